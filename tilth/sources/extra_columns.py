@@ -1,0 +1,78 @@
+"""Columns beyond the five reading columns: what to call them and which type to store them as.
+
+Uploads may name and type them in any way, while a table needs distinct, plain names and one type per
+column for good.
+"""
+
+from __future__ import annotations
+
+import itertools
+import re
+from collections.abc import Collection, Sequence
+from typing import NamedTuple
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from tilth.operators.outliers import SCORE_COLUMNS
+from tilth.schema import BIGINT, BOOLEAN, DOUBLE, PUBLISHED_SCHEMA, READING_COLUMNS, STRING, TIMESTAMP, struct
+
+# Each kind that a column can be stored as, narrowest first: its type and the uploaded kinds that it holds.
+# Text holds every kind.
+_STORED_KINDS = {
+    "boolean": (BOOLEAN, {"boolean"}),
+    "timestamp": (TIMESTAMP, {"timestamp"}),
+    "integer": (BIGINT, {"integer"}),
+    "float": (DOUBLE, {"integer", "float"}),
+    "text": (STRING, None),
+}
+_RESERVED_NAMES = frozenset({*PUBLISHED_SCHEMA.names, *SCORE_COLUMNS, "path", "batch_id", "imputed"})
+
+
+class ExtraColumn(NamedTuple):
+    """The uploaded column ``source`` is stored under ``name`` as a column of ``kind``."""
+
+    source: str
+    name: str
+    kind: str
+
+
+def extra_schema(columns: Sequence[ExtraColumn]) -> StructType:
+    """The stored names and types."""
+    return struct(**{column.name: _STORED_KINDS[column.kind][0] for column in columns})
+
+
+def plan_extra_columns(files: DataFrame, known: Sequence[ExtraColumn] = ()) -> list[ExtraColumn]:
+    """One stored column for each extra column of the judged files, reusing ``known`` ones that can hold it.
+
+    A new column takes its uploaded name, with a number added if that is taken. That happens when names
+    differ only in case or punctuation, or when a column comes back with a type that its stored one cannot
+    hold.
+    """
+    uploaded = (
+        files.select(F.inline("columns"))
+        .where(~F.col("name").isin(*READING_COLUMNS))
+        .groupBy("name")
+        .agg(F.collect_set("kind"))
+    )
+    planned: list[ExtraColumn] = []
+    for source, kinds in sorted(uploaded.collect()):
+        column = next((old for old in known if old.source == source and _holds(old.kind, kinds)), None)
+        if column is None:
+            kind = next(kind for kind in _STORED_KINDS if _holds(kind, kinds))
+            column = ExtraColumn(source, _free_name(source, [*known, *planned]), kind)
+        planned.append(column)
+    return planned
+
+
+def _holds(stored_kind: str, uploaded_kinds: Collection[str]) -> bool:
+    holds = _STORED_KINDS[stored_kind][1]
+    return holds is None or holds.issuperset(uploaded_kinds)
+
+
+def _free_name(source: str, others: Sequence[ExtraColumn]) -> str:
+    taken = _RESERVED_NAMES | {column.name.casefold() for column in others}
+    plain = re.sub(r"\W", "_", source).lstrip("_") or "extra"
+    names = itertools.chain([plain], (f"{plain}_{number}" for number in itertools.count(2)))
+    return next(name for name in names if name.casefold() not in taken)
