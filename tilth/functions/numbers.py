@@ -33,6 +33,6 @@ def sample_std(number: Column) -> Column:
     return F.when(constant, 0.0).otherwise(F.stddev_samp(number))
 
 
-def z_score(number: Column, mean: Column, std: Column) -> Column:
-    """Signed distance from ``mean`` in deviations; null unless ``std`` is positive and finite."""
-    return F.when((std > 0) & is_finite(std), (number - mean) / std)
+def usable_spread(std: Column) -> Column:
+    """The deviation if it is positive and finite, so that distances can be measured in it, and otherwise null."""
+    return F.when((std > 0) & is_finite(std), std)

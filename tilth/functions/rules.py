@@ -2,6 +2,9 @@
 
 Rules are settings, a handful per fleet, so they travel inside the plan as a literal map. Applying them
 takes no join and works the same on a stream.
+
+Each expression mentions its value as seldom as it can. A filter on the result inlines the whole chain from capping
+to flagging, and copies multiply until the generated method is too large for the JVM to compile.
 """
 
 from __future__ import annotations
@@ -17,7 +20,7 @@ from tilth.settings import Calibration, ValidRange
 def calibrated(value: Column, reading_type: Column, calibration: Mapping[str, Calibration]) -> Column:
     """The value in physical units; unchanged for a type without a rule."""
     multiplier, offset = _look_up(reading_type, calibration)
-    return F.coalesce(value * multiplier + offset, value)
+    return value * F.coalesce(multiplier, F.lit(1.0)) + F.coalesce(offset, F.lit(0.0))
 
 
 def valid_range(reading_type: Column, ranges: Mapping[str, ValidRange]) -> tuple[Column, Column]:
@@ -25,17 +28,11 @@ def valid_range(reading_type: Column, ranges: Mapping[str, ValidRange]) -> tuple
     return _look_up(reading_type, ranges)
 
 
-def broken_bound(value: Column, reading_type: Column, ranges: Mapping[str, ValidRange]) -> Column:
-    """A struct of the ``side`` (``min`` or ``max``) and ``expected`` bound that a value breaks, or null."""
-    low, high = valid_range(reading_type, ranges)
-    below = F.struct(F.lit("min").alias("side"), low.alias("expected"))
-    above = F.struct(F.lit("max").alias("side"), high.alias("expected"))
-    return F.when(value < low, below).when((value > high) & ~F.isnan(value), above)
-
-
 def is_out_of_range(value: Column, reading_type: Column, ranges: Mapping[str, ValidRange]) -> Column:
     """Whether the value is strictly outside its type's range; never null."""
-    return broken_bound(value, reading_type, ranges).isNotNull()
+    low, high = valid_range(reading_type, ranges)
+    # Spark orders NaN above every number, so only "less than" is false for it.
+    return F.coalesce((value < low) | (-value < -high), F.lit(False))
 
 
 def _look_up(reading_type: Column, pairs: Mapping[str, tuple[float, float]]) -> tuple[Column, Column]:

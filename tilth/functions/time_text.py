@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tilth.functions.clock import HOUR_SECONDS, offset_seconds, wall_seconds
+from tilth.functions.clock import HOUR_SECONDS, hour_of_day, local_date, offset_seconds, wall_seconds
 
 _DATE = r"(?!0000)\d{4}-\d{2}-\d{2}"
 _TIME = r"[ T](?:[01]\d|2[0-3]):[0-5]\d:[0-5]\d(?:\.\d{1,9})?"
@@ -20,6 +20,7 @@ _LAYOUT = rf"\A{_DATE}(?:{_TIME}(?:{_ZONE})?)?\z"
 _DATE_LENGTH = len("yyyy-MM-dd")
 _WALL_LENGTH = len("yyyy-MM-dd HH:mm:ss")
 _WALL_EPOCH = "TIMESTAMP_NTZ '1970-01-01 00:00:00'"
+_TWO_DIGITS = " ".join(f"{number:02}" for number in range(60))
 
 
 def is_time_text(text: Column) -> Column:
@@ -43,7 +44,7 @@ def to_instant(text: Column) -> Column:
 
 def try_to_instant(text: Column) -> Column:
     """Like :func:`to_instant`, but null for text that does not parse."""
-    return F.when(is_time_text(text), to_instant(text))
+    return F.when(text.rlike(_LAYOUT), to_instant(text))
 
 
 def unparsable_error(text: Column) -> Column:
@@ -52,17 +53,21 @@ def unparsable_error(text: Column) -> Column:
 
 
 def to_local_text(instant: Column, zone: str, offset_separator: str = "") -> Column:
-    """Local time with the offset then in force, such as ``2024-01-02T00:00:00+0530``."""
-    wall = F.expr(_WALL_EPOCH) + wall_seconds(instant, zone).cast("interval second")
+    """Local time with the offset then in force, such as ``2024-01-02T00:00:00+0530``.
+
+    ``date_format`` only knows the session's zone, so the text is put together from its fields.
+    """
+    digits = F.split(F.lit(_TWO_DIGITS), " ")
+    within_hour = F.pmod(wall_seconds(instant, zone), HOUR_SECONDS)
     offset = offset_seconds(instant, zone)
+
+    def padded(number: Column) -> Column:
+        return F.get(digits, number.cast("int"))
+
     return F.concat(
-        F.replace(wall.cast("string"), F.lit(" "), F.lit("T")),
+        local_date(instant, zone).cast("string"),
+        F.lit("T"),
+        F.concat_ws(":", padded(hour_of_day(instant, zone)), padded(within_hour / 60), padded(within_hour % 60)),
         F.when(offset < 0, "-").otherwise("+"),
-        _two_digits(F.abs(offset) / HOUR_SECONDS),
-        F.lit(offset_separator),
-        _two_digits(F.abs(offset) % HOUR_SECONDS / 60),
+        F.concat_ws(offset_separator, padded(F.abs(offset) / HOUR_SECONDS), padded(F.abs(offset) / 60 % 60)),
     )
-
-
-def _two_digits(number: Column) -> Column:
-    return F.lpad(number.cast("int").cast("string"), 2, "0")

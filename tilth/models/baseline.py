@@ -5,12 +5,10 @@ from __future__ import annotations
 from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tilth.functions.numbers import z_score
-from tilth.operators.lookup import GroupLookup
-from tilth.operators.outliers import is_outlier, statistics_lookup, type_statistics, with_z_scores
+from tilth.operators.outliers import is_outlier, statistics_lookup, type_statistics, with_z_scores, z_score
 from tilth.schema import BIGINT, DOUBLE, STRING, struct
 from tilth.settings import DEFAULT_SIGMAS
 from tilth.storage.location import Location
@@ -46,16 +44,16 @@ def iterative_bounds(readings: DataFrame, sigmas: float = DEFAULT_SIGMAS) -> Dat
     """
     counts = stage(readings.groupBy("reading_type", "value").agg(F.count("*").alias("copies")), "value-counts")
     reach = F.col("type_std") * sigmas
-    unsettled = _is_beyond("lowest", sigmas) | _is_beyond("highest", sigmas)
+    unsettled = is_outlier(sigmas, z_score("lowest")) | is_outlier(sigmas, z_score("highest"))
 
     passes = []
     kept = counts
     while True:
-        statistics = GroupLookup(_weighted_statistics(kept), ["reading_type"], weight="distinct_values")
+        statistics = statistics_lookup(_weighted_statistics(kept))
         passes.append(statistics.table)
         if statistics.table.where(unsettled).isEmpty():
             break
-        still_in = F.col("value").between(F.col("lowest"), F.col("highest")) & ~_is_beyond("value", sigmas)
+        still_in = F.col("value").between(F.col("lowest"), F.col("highest")) & ~is_outlier(sigmas, z_score())
         kept = statistics.attach(counts).where(unsettled & still_in).select(counts.columns)
 
     history = reduce(DataFrame.union, passes)
@@ -63,20 +61,15 @@ def iterative_bounds(readings: DataFrame, sigmas: float = DEFAULT_SIGMAS) -> Dat
         history.groupBy("reading_type")
         .agg(
             (F.count("*") - 1).cast("int").alias("rounds"),
-            F.min("kept_rows").alias("kept_rows"),
-            (F.max("kept_rows") - F.min("kept_rows")).alias("removed_rows"),
-            F.min_by("type_mean", "kept_rows").alias("type_mean"),
-            F.min_by("type_std", "kept_rows").alias("type_std"),
+            F.min("type_rows").alias("kept_rows"),
+            (F.max("type_rows") - F.min("type_rows")).alias("removed_rows"),
+            F.min_by("type_mean", "type_rows").alias("type_mean"),
+            F.min_by("type_std", "type_rows").alias("type_std"),
         )
         .withColumns({"lower_bound": F.col("type_mean") - reach, "upper_bound": F.col("type_mean") + reach})
     )
 
 
-def _is_beyond(column: str, sigmas: float) -> Column:
-    score = z_score(F.col(column), F.col("type_mean"), F.col("type_std"))
-    return F.coalesce(F.abs(score) > sigmas, F.lit(False))
-
-
 def _weighted_statistics(counts: DataFrame) -> DataFrame:
     """Mean and deviation of values that each stand for several ``copies``.
 
@@ -84,7 +77,6 @@ def _weighted_statistics(counts: DataFrame) -> DataFrame:
     those few classes avoids the cancellation that sums of squares suffer next to huge error codes.
     """
     classes = counts.groupBy("reading_type", "copies").agg(
-        F.count("*").alias("distinct_values"),
         F.sum("copies").alias("rows"),
         F.avg("value").alias("mean"),
         F.var_pop("value").alias("variance"),
@@ -98,8 +90,7 @@ def _weighted_statistics(counts: DataFrame) -> DataFrame:
         classes.withColumn("type_mean", F.sum(rows * F.col("mean")).over(of_type) / F.sum(rows).over(of_type))
         .groupBy("reading_type")
         .agg(
-            F.sum("distinct_values").alias("distinct_values"),
-            F.sum(rows).alias("kept_rows"),
+            F.sum(rows).alias("type_rows"),
             F.first("type_mean").alias("type_mean"),
             F.sqrt(F.try_divide(F.when(constant, 0.0).otherwise(squares), F.sum(rows) - 1)).alias("type_std"),
             F.min("lowest").alias("lowest"),

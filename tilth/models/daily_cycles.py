@@ -24,15 +24,16 @@ _SENSORS_PER_TASK = 200_000
 
 def daily_profiles(readings: DataFrame, zone: str, reading_type: str = "temperature") -> DataFrame:
     """Per sensor with unflagged readings in all 24 local hours: its mean in each, minus the mean of the 24."""
-    usable = (F.col("reading_type") == reading_type) & ~F.col("anomalous_reading") & is_finite(F.col("value"))
-    by_hour = [F.avg(F.when(F.col("hour") == hour, F.col("value"))) for hour in _HOURS]
+    usable = (F.col("reading_type") == reading_type) & ~F.col("anomalous_reading")
     return (
         readings.where(usable)
-        .withColumn("hour", hour_of_day(F.col("timestamp_dt"), zone))
+        .groupBy("sensor_id", hour_of_day(F.col("timestamp_dt"), zone).alias("hour"))
+        .agg(F.avg("value").alias("mean"))
+        .where(is_finite(F.col("mean")))
         .groupBy("sensor_id")
-        .agg(F.array(*by_hour).alias("means"))
+        .agg(F.sort_array(F.collect_list(F.struct("hour", "mean")))["mean"].alias("means"))
+        .where(F.size("means") == len(_HOURS))
         .withColumn("level", _total(F.col("means")) / len(_HOURS))
-        .where(F.col("level").isNotNull())
         .select("sensor_id", F.transform("means", lambda mean: mean - F.col("level")).alias("profile"))
     )
 
@@ -42,10 +43,7 @@ def cluster_profiles(profiles: DataFrame, groups: int = GROUPS) -> DataFrame:
 
     The best of several seeded starts wins. Groups are numbered by their swing, flattest first.
     """
-    profiles = stage(profiles, "profiles").withColumn("features", array_to_vector("profile"))
-    sensors = profiles.count()
-    assigned = _fit(profiles, sensors, groups).transform(profiles) if sensors else profiles.withColumn("prediction", F.lit(0))
-
+    assigned = _assign(stage(profiles, "profiles"), groups)
     centre = F.array(*[F.avg(F.col("profile")[hour]) for hour in _HOURS])
     centres = assigned.groupBy("prediction").agg(centre.alias("centre"))
     ranked = centres.agg(F.array_sort(F.collect_list(F.struct(_swing("centre"), "centre", "prediction"))).alias("all"))
@@ -60,18 +58,25 @@ def cluster_profiles(profiles: DataFrame, groups: int = GROUPS) -> DataFrame:
     )
 
 
-def _fit(profiles: DataFrame, sensors: int, groups: int) -> KMeansModel:
-    # Seeding draws per partition and position, so both are fixed by the data alone to get the same groups each time.
+def _assign(profiles: DataFrame, groups: int) -> DataFrame:
+    """Add each profile's cluster as ``prediction``."""
+    sensors, different = profiles.agg(F.count("*"), F.count_distinct(F.xxhash64("profile"))).first()
+    groups = min(groups, different)
+    if groups < 2:
+        return profiles.withColumn("prediction", F.lit(0))
+
+    # Seeding draws by partition and position, so both are fixed by the data alone to get the same groups each time.
+    features = profiles.withColumn("features", array_to_vector("profile"))
     tasks = max(_MIN_TASKS, sensors // _SENSORS_PER_TASK)
-    ordered = profiles.repartition(tasks, "sensor_id").sortWithinPartitions("sensor_id")
-    starts = [KMeans(k=groups, seed=seed, initSteps=3, maxIter=100, tol=1e-6) for seed in _SEEDS]
+    ordered = features.repartition(tasks, "sensor_id").sortWithinPartitions("sensor_id")
+    starts = [KMeans(k=groups, seed=seed, initSteps=groups, maxIter=100, tol=1e-6) for seed in _SEEDS]
     models = together(profiles.sparkSession, *[partial(start.fit, ordered) for start in starts])
 
     def shortfall(model: KMeansModel) -> tuple[int, float]:
         filled = sum(size > 0 for size in model.summary.clusterSizes)
         return groups - filled, model.summary.trainingCost
 
-    return min(models, key=shortfall)
+    return min(models, key=shortfall).transform(features)
 
 
 def _swing(profile: str) -> Column:

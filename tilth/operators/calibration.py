@@ -7,7 +7,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tilth.functions.rules import broken_bound, calibrated, is_out_of_range
+from tilth.functions.rules import calibrated, is_out_of_range, valid_range
 from tilth.settings import Calibration, ValidRange
 
 
@@ -24,5 +24,8 @@ def flag_anomalies(readings: DataFrame, ranges: Mapping[str, ValidRange]) -> Dat
 
 def out_of_range(readings: DataFrame, ranges: Mapping[str, ValidRange]) -> DataFrame:
     """Only the anomalous readings, each with the ``side`` and the ``expected`` bound that it breaks."""
-    bound = broken_bound(F.col("value"), F.col("reading_type"), ranges)
-    return readings.where(bound.isNotNull()).withColumns({"side": bound["side"], "expected": bound["expected"]})
+    value, reading_type = F.col("value"), F.col("reading_type")
+    low, high = valid_range(reading_type, ranges)
+    return readings.where(is_out_of_range(value, reading_type, ranges)).withColumns(
+        {"side": F.when(value < low, "min").otherwise("max"), "expected": F.when(value < low, low).otherwise(high)}
+    )

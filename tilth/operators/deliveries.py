@@ -23,9 +23,10 @@ def resent_files(delivered: DataFrame) -> DataFrame:
 
     Each distinct reading is credited to its earliest delivery, and to the smallest file name on a tie.
     """
+    # This aggregate sorts its input, which is much faster on a leading number than on ids with a common prefix.
     credited = (
         nan_as_null(delivered)
-        .groupBy(*READING_COLUMNS)
+        .groupBy(F.xxhash64("sensor_id", "timestamp", "reading_type"), *READING_COLUMNS)
         .agg(F.min(F.struct("arrived_at", "source_file"))["source_file"].alias("source_file"))
         .groupBy("source_file")
         .agg(F.count("*").alias("new_rows"))

@@ -64,13 +64,13 @@ def hourly_presence(readings: DataFrame, zone: str) -> DataFrame:
     return _each_hour(blocks).select(
         *SERIES,
         hour_start(F.col("hour"), zone).alias("expected_hour"),
-        (F.col("hour_bits").bitwiseAND(_hour_bit()) != 0).alias("present"),
+        _is_observed().alias("present"),
     )
 
 
 def outage_intervals(readings: DataFrame, zone: str) -> DataFrame:
     """One row per unbroken run of missing hours, from ``gap_start`` up to the observed hour ``gap_end``."""
-    hours = readings.select(*SERIES, hour_number(F.col("timestamp_dt"), zone).alias("hour")).distinct()
+    hours = _each_hour(hour_blocks(readings, zone).repartition(*SERIES)).where(_is_observed())
     return (
         hours.withColumn("next_hour", F.lead("hour").over(Window.partitionBy(*SERIES).orderBy("hour")))
         .where(F.col("next_hour") > F.col("hour") + 1)
@@ -188,5 +188,9 @@ def _observed_hours() -> list[Column]:
     ]
 
 
+def _is_observed() -> Column:
+    return F.col("hour_bits").bitwiseAND(_hour_bit()) != 0
+
+
 def _hour_bit() -> Column:
     return F.expr(f"shiftleft(1L, int(pmod(hour, {_BLOCK_HOURS})))")

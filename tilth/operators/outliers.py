@@ -7,11 +7,11 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tilth.functions.numbers import sample_std, z_score
+from tilth.functions.numbers import sample_std, usable_spread
 from tilth.operators.lookup import GroupLookup
 from tilth.settings import DEFAULT_SIGMAS, LowTail
 
-SCORE_COLUMNS = ("type_rows", "type_mean", "type_std", "z_score")
+SCORE_COLUMNS = ("type_rows", "type_mean", "type_std", "type_spread", "z_score")
 
 
 def type_statistics(readings: DataFrame, by: Sequence[str] = ()) -> DataFrame:
@@ -25,18 +25,23 @@ def type_statistics(readings: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 
 def statistics_lookup(statistics: DataFrame, by: Sequence[str] = ()) -> GroupLookup:
     """Prepare :func:`type_statistics` for joining; a few types hold nearly all rows."""
-    return GroupLookup(statistics, [*by, "reading_type"], weight="type_rows")
+    with_spread = statistics.withColumn("type_spread", usable_spread(F.col("type_std")))
+    return GroupLookup(with_spread, [*by, "reading_type"], weight="type_rows")
+
+
+def z_score(column: str = "value") -> Column:
+    """Signed distance from the type's mean in deviations; null where the type has no usable spread."""
+    return (F.col(column) - F.col("type_mean")) / F.col("type_spread")
 
 
 def with_z_scores(readings: DataFrame, statistics: GroupLookup) -> DataFrame:
-    """Add the type's statistics and ``z_score``, which is null where the type has no usable spread."""
-    score = z_score(F.col("value"), F.col("type_mean"), F.col("type_std"))
-    return statistics.attach(readings).withColumn("z_score", score)
+    """Add the statistics of each reading's type and its ``z_score``."""
+    return statistics.attach(readings).withColumn("z_score", z_score())
 
 
-def is_outlier(sigmas: float = DEFAULT_SIGMAS) -> Column:
+def is_outlier(sigmas: float = DEFAULT_SIGMAS, score: Column | str = "z_score") -> Column:
     """Whether a scored row lies strictly more than ``sigmas`` deviations out; never null."""
-    return F.coalesce(F.abs("z_score") > sigmas, F.lit(False))
+    return F.coalesce(F.abs(score) > sigmas, F.lit(False))
 
 
 def capped_value(sigmas: float = DEFAULT_SIGMAS, low_tail: LowTail = "lower") -> Column:
@@ -45,10 +50,6 @@ def capped_value(sigmas: float = DEFAULT_SIGMAS, low_tail: LowTail = "lower") ->
     ``low_tail="upper"`` moves low outliers to the upper bound too, for continuity with tables that were
     built that way.
     """
-    reach = F.col("type_std") * sigmas
-    bounds = {"lower": F.col("type_mean") - reach, "upper": F.col("type_mean") + reach}
-    return (
-        F.when(F.col("z_score") > sigmas, bounds["upper"])
-        .when(F.col("z_score") < -sigmas, bounds[low_tail])
-        .otherwise(F.col("value"))
-    )
+    value, reach = F.col("value"), F.col("type_spread") * sigmas
+    lower, upper = F.col("type_mean") - reach, F.col("type_mean") + reach
+    return F.when(value > upper, upper).when(value < lower, upper if low_tail == "upper" else lower).otherwise(value)

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tilth.operators.cleaning import nan_as_null
-from tilth.schema import BIGINT, DOUBLE, READING_COLUMNS, STRING, struct
+from tilth.schema import BIGINT, DOUBLE, READING_COLUMNS, SERIES, STRING, struct
 
 _MISSING_COLUMNS = tuple(f"missing_{name}" for name in READING_COLUMNS)
 
@@ -39,27 +39,26 @@ def value_profile(readings: DataFrame, file_column: str) -> DataFrame:
 
 
 def file_profile(readings: DataFrame, file_column: str) -> DataFrame:
-    """:func:`file_summary` and the missing cells of :func:`null_profile` in one pass."""
+    """:func:`file_summary` together with the missing cells of :func:`null_profile`."""
     # Two distinct counts make Spark duplicate their input, so they run over series rather than rows.
-    series = (
+    counts = (
         nan_as_null(readings)
-        .groupBy(file_column, "sensor_id", "reading_type")
+        .groupBy(file_column, *SERIES)
+        .agg(F.count("*").alias("total_records"), *_missing_counts())
+        .groupBy(file_column)
         .agg(
-            F.count("*").alias("total_records"),
-            F.min("timestamp").alias("earliest_timestamp"),
-            F.max("timestamp").alias("latest_timestamp"),
-            *_missing_counts(),
+            F.sum("total_records").alias("total_records"),
+            F.count_distinct("sensor_id").alias("unique_sensors"),
+            F.count_distinct("reading_type").alias("unique_reading_types"),
+            *[F.sum(name).alias(name) for name in _MISSING_COLUMNS],
         )
     )
-    files = series.groupBy(file_column).agg(
-        F.sum("total_records").alias("total_records"),
-        F.count_distinct("sensor_id").alias("unique_sensors"),
-        F.count_distinct("reading_type").alias("unique_reading_types"),
-        F.min("earliest_timestamp").alias("earliest_timestamp"),
-        F.max("latest_timestamp").alias("latest_timestamp"),
-        *[F.sum(name).alias(name) for name in _MISSING_COLUMNS],
+    # The extremes of text need sorted input. Kept apart, that is a sort by file, which rows already come in.
+    spans = readings.groupBy(file_column).agg(
+        F.min("timestamp").alias("earliest_timestamp"),
+        F.max("timestamp").alias("latest_timestamp"),
     )
-    return _with_missing_cells(files)
+    return _with_missing_cells(counts).join(spans, file_column)
 
 
 def file_summary(readings: DataFrame, file_column: str) -> DataFrame:

@@ -14,8 +14,8 @@ from pyspark.sql.types import NumericType
 
 from tilth.functions.clock import hours_between
 from tilth.functions.numbers import nan_to_null, percent
-from tilth.functions.rules import broken_bound
 from tilth.functions.time_text import is_bad_time_text, to_local_text
+from tilth.operators.calibration import out_of_range
 from tilth.operators.gaps import hour_blocks, hour_coverage
 from tilth.schema import MEASURES
 from tilth.settings import ValidRange
@@ -58,7 +58,11 @@ def overview(series: DataFrame) -> DataFrame:
 def type_issues(profile: DataFrame) -> DataFrame:
     """One row per column of the batch whose time text does not parse or whose measures are not numbers."""
     findings = [
-        F.struct(F.lit(name).alias("column_name"), F.lit(issue).alias("issue"), F.sum(f"bad_{name}").alias("bad_values"))
+        F.struct(
+            F.lit(name).alias("column_name"),
+            F.lit(issue).alias("issue"),
+            F.sum(f"bad_{name}").alias("bad_values"),
+        )
         for name, issue in TYPE_ISSUES.items()
     ]
     return profile.agg(F.array(*findings).alias("findings")).select(F.inline("findings")).where("bad_values > 0")
@@ -67,11 +71,10 @@ def type_issues(profile: DataFrame) -> DataFrame:
 def range_issues(profile: DataFrame, ranges: Mapping[str, ValidRange]) -> DataFrame:
     """Up to two rows per type: its ``actual`` minimum or maximum where that breaks the ``expected`` bound."""
     extremes = profile.groupBy("reading_type").agg(F.min("min_value").alias("min"), F.max("max_value").alias("max"))
-    bound = broken_bound(F.col("actual"), F.col("reading_type"), ranges)
     return (
-        extremes.unpivot("reading_type", ["min", "max"], "side", "actual")
-        .where(bound["side"] == F.col("side"))
-        .withColumn("expected", bound["expected"])
+        out_of_range(extremes.unpivot("reading_type", ["min", "max"], "extreme", "value"), ranges)
+        .where(F.col("side") == F.col("extreme"))
+        .select("reading_type", "side", F.col("value").alias("actual"), "expected")
     )
 
 

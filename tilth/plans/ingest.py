@@ -46,7 +46,7 @@ class Intake:
 
 
 def take_in(store: Store, input_dir: str, incremental: bool = True) -> Intake:
-    """Judge the uploads that no run has accepted yet, or all of them, and open a batch over the good ones.
+    """Judge the uploads that no run has accepted yet, or all of them, and propose a batch of the good ones.
 
     Failed and empty files are listed in the quarantine table and stay where they are, to be tried again.
     If an earlier run stopped before recording its batch, an incremental run takes up that batch instead.
@@ -59,14 +59,14 @@ def take_in(store: Store, input_dir: str, incremental: bool = True) -> Intake:
     with scratch_scope():
         files = list_candidates(Location(store.spark, input_dir))
         files = stage(progress.not_yet_accepted(files) if incremental else files, "listing")
-        verdicts = stage(judge_files(files), "verdicts")
-        counts, _ = together(
-            store.spark,
-            lambda: IngestCounts.of(verdicts),
-            lambda: store.quarantine.overwrite(verdicts.where(~is_loaded())),
-        )
-        logger.info("Examined %s: %s", input_dir, counts)
-        return Intake(counts, progress.begin(verdicts, rebuild=not incremental) if counts.files_loaded else None)
+        batch = progress.propose(judge_files(files), rebuild=not incremental)
+    counts, _ = together(
+        store.spark,
+        lambda: IngestCounts.of(batch.verdicts),
+        lambda: store.quarantine.overwrite(batch.verdicts.where(~is_loaded())),
+    )
+    logger.info("Examined %s: %s", input_dir, counts)
+    return Intake(counts, batch if counts.files_loaded else None)
 
 
 def load_batch(store: Store, batch: FileBatch, keep_extra_columns: bool = True) -> DataFrame:
@@ -94,8 +94,11 @@ def ingest(store: Store, input_dir: str, run_time: datetime | None = None) -> In
     """Only ingest: add the rows of the new acceptable uploads to the raw table, then record their paths."""
     store.require(feed="raw uploads")
     intake = take_in(store, input_dir)
-    if intake.batch:
-        uploaded = load_batch(store, intake.batch)
-        store.raw.write(intake.batch.batch_id, uploaded)
-        store.progress.commit(intake.batch, run_time or datetime.now(timezone.utc))
+    if batch := intake.batch:
+        store.adopt(feed="raw uploads")
+        uploaded = load_batch(store, batch)
+        raw = store.raw
+        raw.write(batch.batch_id, uploaded.to(raw.schema))
+        store.progress.begin(batch)
+        store.progress.commit(batch, run_time or datetime.now(timezone.utc))
     return intake

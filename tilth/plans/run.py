@@ -69,13 +69,17 @@ def write_outputs(
     store: Store, settings: JobSettings, incremental: bool = True, run_time: datetime | None = None
 ) -> Intake:
     """Everything in a run up to recording its progress: the batch is stored but stays open."""
-    store.require(rebuild=not incremental, feed="uploads", zone=settings.rules.zone)
+    conventions = {"feed": "uploads", "zone": settings.rules.zone}
+    if incremental:
+        store.require(**conventions)
     intake = take_in(store, settings.input_dir, incremental)
     if (batch := intake.batch) is None:
         return intake
 
     with scratch_scope():
         uploaded = stage(load_batch(store, batch, settings.keep_extra_columns), "uploaded")
+        store.progress.begin(batch)
+        store.adopt(**conventions)
         together(
             store.spark,
             lambda: process_batch(

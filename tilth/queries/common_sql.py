@@ -42,10 +42,13 @@ WITH delivered AS (
 )"""
 
 
-def cleaned_rows(zone: str = "Asia/Kolkata", batch: str = "0") -> str:
-    """:func:`raw_rows`, then ``uniq``, ``complete``, ``scored`` and ``cleaned``, per value of ``batch``."""
+def cleaned_rows(zone: str = "Asia/Kolkata", batch: str = "0", extras: str = "NULL") -> str:
+    """:func:`raw_rows`, then ``uniq``, ``complete``, ``scored`` and ``cleaned``, per value of ``batch``.
+
+    Rows that differ in the expression ``extras`` are not repeats of each other.
+    """
     return f"""{raw_rows(zone)}, uniq AS (
-    SELECT DISTINCT {batch} AS batch, {READING}, timestamp_dt, wall, date, hour_start FROM raw
+    SELECT DISTINCT {batch} AS batch, {extras} AS extras, {READING}, timestamp_dt, wall, date, hour_start FROM raw
 ), medians AS (
     SELECT batch, median(battery_level) AS battery_median FROM uniq GROUP BY batch
 ), complete AS (
@@ -65,9 +68,9 @@ def cleaned_rows(zone: str = "Asia/Kolkata", batch: str = "0") -> str:
 )"""
 
 
-def transformed_rows(zone: str = "Asia/Kolkata", batch: str = "0") -> str:
+def transformed_rows(zone: str = "Asia/Kolkata", batch: str = "0", extras: str = "NULL") -> str:
     """:func:`cleaned_rows`, then ``prepared``, ``daily`` and ``transformed``; the means span all batches."""
-    return f"""{cleaned_rows(zone, batch)}, prepared AS (
+    return f"""{cleaned_rows(zone, batch, extras)}, prepared AS (
     {calibrated("cleaned")} WHERE timestamp_dt IS NOT NULL
 ), daily AS (
     {daily_means("prepared")}

@@ -16,7 +16,8 @@ PEER_CALIBRATION = f"""{TRANSFORMED}, hours AS (
 ), compared AS (
     SELECT *, avg(x) OVER others AS y FROM hours
     WINDOW others AS (
-        PARTITION BY reading_type, hour_start ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING EXCLUDE CURRENT ROW
+        PARTITION BY reading_type, hour_start
+        ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING EXCLUDE CURRENT ROW
     )
     QUALIFY count(*) OVER others >= 2
 ), lines AS (

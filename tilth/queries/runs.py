@@ -86,7 +86,9 @@ def full_rebuild(
     return _published(spark, settings)
 
 
-def _set_up(spark: SparkSession, data_dir: str, keep_extra_columns: bool = True) -> tuple[Archive, Location, JobSettings]:
+def _set_up(
+    spark: SparkSession, data_dir: str, keep_extra_columns: bool = True
+) -> tuple[Archive, Location, JobSettings]:
     archive, folder = Archive(spark, data_dir), scratch_folder(spark, "job")
     inbox = folder / "uploads"
     settings = JobSettings(

@@ -6,24 +6,17 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
-STARTUP_CONF = {
-    "spark.ui.enabled": "false",
-    # Recording the Python call site of every expression costs more than planning a small batch.
-    "spark.python.sql.dataFrameDebugging.enabled": "false",
-}
-
-RUNTIME_CONF = {
-    "spark.sql.session.timeZone": "UTC",
+RECOMMENDED_CONF = {
     # Unlike the default INT96, this type has min/max statistics, which time-ordered files can use.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # One batch generates more classes than the default cache holds, so each would compile them all again.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # Recording the Python call site of every expression costs more than planning a small batch.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.ui.enabled": "false",
 }
 
 
 def build_session(app_name: str = "tilth", conf: Mapping[str, str] | None = None) -> SparkSession:
     """Start or join a session; ``conf`` wins over the recommended settings."""
-    builder = SparkSession.builder.appName(app_name)
-    spark = builder.config(map={**STARTUP_CONF, **(conf or {})}).getOrCreate()
-    for key, value in RUNTIME_CONF.items():
-        if spark.conf.get(key, None) is None:
-            spark.conf.set(key, value)
-    return spark
+    return SparkSession.builder.appName(app_name).config(map={**RECOMMENDED_CONF, **(conf or {})}).getOrCreate()

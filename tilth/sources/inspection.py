@@ -23,7 +23,9 @@ ACCEPTED_KINDS = {
 
 _REPORTED_KINDS = ("text", "integer", "float", "timestamp")
 _COLUMNS = ArrayType(struct(name=STRING, kind=STRING))
-_FINDINGS_SCHEMA = struct(FILE_SCHEMA, folder=STRING, columns=_COLUMNS, footer_rows=BIGINT, rows_read=BIGINT, error=STRING)
+_FINDINGS_SCHEMA = struct(
+    FILE_SCHEMA, folder=STRING, columns=_COLUMNS, footer_rows=BIGINT, rows_read=BIGINT, error=STRING
+)
 _OUTCOME_SCHEMA = struct(status=STRING, reason=STRING, num_rows=BIGINT, error=STRING)
 
 VERDICT_SCHEMA = struct(FILE_SCHEMA, _OUTCOME_SCHEMA, folder=STRING, columns=_COLUMNS)

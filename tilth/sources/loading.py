@@ -35,7 +35,8 @@ def find_type_issues(files: DataFrame) -> DataFrame:
 
     ``bad_values`` counts the unparsable texts, or all non-null cells of a column of the wrong type.
     """
-    examined = stage(judge_files(files).where(F.col("num_rows").isNotNull() & (F.size(missing_columns()) == 0)), "files")
+    complete_and_readable = F.col("num_rows").isNotNull() & (F.size(missing_columns()) == 0)
+    examined = stage(judge_files(files).where(complete_and_readable), "files")
     as_text = struct(path=STRING, **dict.fromkeys(TYPE_ISSUES, STRING))
     pieces = into_pieces(files).join(examined, "path", "left_semi")
     counts = (

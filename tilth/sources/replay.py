@@ -20,7 +20,8 @@ def by_arrival_month(archived: DataFrame) -> Iterator[DataFrame]:
     micros = F.unix_micros("arrived_at")
     spans = archived.groupBy(arrival_month().alias("month")).agg(F.min(micros), F.max(micros)).drop("month")
     for first, last in sorted(spans.collect()):
-        yield archived.where(F.col("arrived_at").between(F.timestamp_micros(F.lit(first)), F.timestamp_micros(F.lit(last))))
+        start, end = F.timestamp_micros(F.lit(first)), F.timestamp_micros(F.lit(last))
+        yield archived.where(F.col("arrived_at").between(start, end))
 
 
 def split_at(archived: DataFrame, instant: datetime) -> tuple[DataFrame, DataFrame]:

@@ -30,9 +30,10 @@ class FileBatch:
 
 
 class Progress:
-    """A batch's files are saved before any output and enter the ledger only after all of it.
+    """The life of a batch: proposed with its files, begun before the first output, committed after the last.
 
-    A run that stops in between leaves the batch open, and the next run repeats exactly that batch.
+    A run that stops between the last two leaves the batch open, and the next run repeats exactly that batch. A
+    batch that was only proposed binds nobody; the next run judges the files afresh and takes over its id.
     """
 
     def __init__(self, location: Location) -> None:
@@ -51,13 +52,16 @@ class Progress:
         """The files whose path has no ledger entry. A file rewritten after its entry is not among them."""
         return files.join(self.ledger.read(), "path", "left_anti")
 
-    def begin(self, verdicts: DataFrame, rebuild: bool) -> FileBatch:
-        """Open a new batch over the judged files."""
-        batch_id = max([0, *self.ledger.batch_ids(), *self.manifests.batch_ids()]) + 1
+    def propose(self, verdicts: DataFrame, rebuild: bool) -> FileBatch:
+        """Save judged files as the manifest of the next batch."""
+        batch_id = max([self._open_batch.read_json().get("batch_id", 0), *self.ledger.batch_ids()]) + 1
         self.manifests.write(batch_id, verdicts)
-        self._open_batch.write_json({"batch_id": batch_id, "rebuild": rebuild})
         return FileBatch(batch_id, self.manifests.read(batch_id), rebuild)
 
+    def begin(self, batch: FileBatch) -> None:
+        """Bind later runs to finishing this batch."""
+        self._open_batch.write_json({"batch_id": batch.batch_id, "rebuild": batch.rebuild})
+
     def commit(self, batch: FileBatch, run_time: datetime) -> None:
         """Record the batch's loaded files. The others get no entry and so are examined again next time."""
         entries = batch.verdicts.where(is_loaded()).withColumn("processed_at", F.lit(run_time))

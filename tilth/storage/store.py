@@ -62,17 +62,20 @@ class Store:
         """Declare the extra columns; do so before writing rows that have them."""
         self._extra_columns.write_json({"columns": [column._asdict() for column in columns]})
 
-    def require(self, rebuild: bool = False, **conventions: str) -> None:
-        """Refuse to add to history that was built under other conventions, such as another zone."""
+    def require(self, **conventions: str) -> None:
+        """Refuse to add to history that was built under other conventions."""
         saved = self._conventions.read_json()
         for name, value in conventions.items():
-            if not rebuild and saved.get(name, value) != value:
+            if saved.get(name, value) != value:
                 raise ValueError(
                     f"{self.location.path} was built with {name} {saved[name]!r}, not {value!r}. "
                     "Rebuild it or use another output folder."
                 )
-        if not conventions.items() <= saved.items():
-            self._conventions.write_json(saved | conventions)
+
+    def adopt(self, **conventions: str) -> None:
+        """Record what all batches must agree on: the zone of the dates, and the feed that numbers the batches."""
+        if self._conventions.read_json() != conventions:
+            self._conventions.write_json(conventions)
 
 
 def table_by_date(location: Location, schema: StructType) -> Table:

@@ -75,6 +75,7 @@ def _merge_spells(spells: DataFrame, patience: timedelta) -> DataFrame:
         .withColumn("spell", F.count_if("after_silence").over(in_order))
         .groupBy(*SERIES, "spell")
         .agg(*extent)
-        .withColumns({"raised_at": F.col("last_contact") + patience, "cleared_at": F.lead("first_contact").over(in_order)})
+        .withColumn("raised_at", F.col("last_contact") + patience)
+        .withColumn("cleared_at", F.lead("first_contact").over(in_order))
         .withColumn("state", state.otherwise("reporting"))
     )

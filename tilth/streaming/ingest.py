@@ -48,6 +48,7 @@ def published_readings(
     """The whole job, continuously: each micro-batch is transformed, assessed and merged into a store at ``output``."""
     store = Store(output.spark, output.path)
     store.require(feed="stream", zone=rules.zone)
+    store.adopt(feed="stream", zone=rules.zone)
     report_file = report_file or output / JobSettings.report_file
 
     def publish(batch: DataFrame, batch_id: int) -> None:

@@ -2,37 +2,41 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
-from pyspark.sql.types import StructType
 
 from tilth.schema import DELIVERED_SCHEMA
 from tilth.storage.location import Location
 from tilth.storage.scratch import scratch_scope, stage
 
-_STATE_STORE_CONF = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-}
+_STATE_STORE_CONF = "spark.sql.streaming.stateStore.providerClass"
+_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
+# By default Spark ignores a file that is dated a week before the newest one, as a delayed copy can be.
+_ANY_AGE = "36500d"
 
-def watch(folder: Location, schema: StructType = DELIVERED_SCHEMA, max_files: int | None = None) -> DataFrame:
-    """A stream of the Parquet files that appear in ``folder``, each read once, ``max_files`` per batch at most.
 
-    Files are read with the declared schema and are not judged one by one; untrusted uploads belong to
-    :func:`tilth.plans.run.run_job`.
+def watch(folder: Location, max_files: int | None = None) -> DataFrame:
+    """A stream of the readings in the Parquet files that appear in ``folder``, each file read once.
+
+    Rows without ``source_file`` or ``arrived_at`` get the name and the time of their file. Files are read with the
+    declared schema and are not judged one by one; untrusted uploads belong to :func:`tilth.plans.run.run_job`.
     """
     folder.make_folder()
-    reader = folder.spark.readStream.schema(schema)
+    reader = folder.spark.readStream.schema(DELIVERED_SCHEMA).option("pathGlobFilter", "*.parquet")
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
-    return reader.parquet(folder.path)
+    return reader.option("maxFileAge", _ANY_AGE).parquet(folder.path).withColumns(
+        {
+            "source_file": F.coalesce("source_file", "_metadata.file_name"),
+            "arrived_at": F.coalesce("arrived_at", "_metadata.file_modification_time"),
+        }
+    )
 
 
 @dataclass(frozen=True)
@@ -59,7 +63,7 @@ class StreamJob:
 
     def _start(self, **trigger: str | bool) -> StreamingQuery:
         writer = self.writer.trigger(**trigger).option("checkpointLocation", (self.output / "checkpoint").path)
-        with _session_defaults(self.output.spark, _STATE_STORE_CONF):
+        with _state_on_disk(self.output.spark):
             return writer.start()
 
 
@@ -88,13 +92,13 @@ def on_updates(
 
 
 @contextmanager
-def _session_defaults(spark: SparkSession, conf: Mapping[str, str]) -> Iterator[None]:
-    """Apply the settings that the session leaves open; a query copies them when it starts."""
-    unset = [key for key in conf if spark.conf.get(key, None) is None]
-    for key in unset:
-        spark.conf.set(key, conf[key])
+def _state_on_disk(spark: SparkSession) -> Iterator[None]:
+    """Choose RocksDB unless the session has chosen a state store; a query copies the setting when it starts."""
+    if spark.conf.get(_STATE_STORE_CONF, None):
+        yield
+        return
+    spark.conf.set(_STATE_STORE_CONF, _ROCKSDB)
     try:
         yield
     finally:
-        for key in unset:
-            spark.conf.unset(key)
+        spark.conf.unset(_STATE_STORE_CONF)
