@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections import Counter
 from pathlib import Path
 
 import duckdb
@@ -25,6 +26,16 @@ def run_sql(sql: str, data_dir: str | Path, **replaced: pa.Table) -> pa.Table:
         return connection.sql(sql).to_arrow_table()
 
 
+def rows_of(result: DataFrame) -> Counter:
+    """How often each row occurs, as a tuple in which instants carry their zone."""
+    return Counter(tuple(row.values()) for row in result.toArrow().to_pylist())
+
+
+def data_files(folder: str | Path) -> set[Path]:
+    """The Parquet files below a folder. Spark never reuses a file name, so equal names mean untouched files."""
+    return set(Path(folder).rglob("part-*.parquet"))
+
+
 def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table) -> None:
     """Same columns, types and rows in any order; doubles may differ by rounding error."""
     actual, expected = _normalized(actual), _normalized(expected)
@@ -45,10 +56,11 @@ def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Tabl
 def _normalized(rows: DataFrame | pa.Table) -> pa.Table:
     table = rows if isinstance(rows, pa.Table) else rows.toArrow()
     columns = {name: table[name].cast(_plain_type(table[name].type)) for name in table.column_names}
-    exact = {n: c for n, c in columns.items() if not pa.types.is_floating(c.type) and not pa.types.is_list(c.type)}
-    # Doubles sort at single precision, so that rounding error cannot put rows in a different order.
-    inexact = {n: pc.round(c, 9).cast(pa.float32()) for n, c in columns.items() if pa.types.is_floating(c.type)}
-    keys = pa.table(exact | inexact)
+    exact = [c for c in columns.values() if not pa.types.is_floating(c.type) and not pa.types.is_list(c.type)]
+    doubles = [column for column in columns.values() if pa.types.is_floating(column.type)]
+    # Doubles sort at single precision first, so that rounding error decides only between rows that otherwise tie.
+    order = [*exact, *[pc.round(column, 9).cast(pa.float32()) for column in doubles], *doubles]
+    keys = pa.table({str(position): column for position, column in enumerate(order)})
     return pa.table(columns).take(pc.sort_indices(keys, [(name, "ascending") for name in keys.column_names]))
 
 
