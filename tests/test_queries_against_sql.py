@@ -41,6 +41,8 @@ REFERENCE_SQL = {
     deliveries.value_profile: deliveries_sql.VALUE_PROFILE,
     deliveries.resent_files: deliveries_sql.RESENT_FILES,
     deliveries.conflicting_readings: deliveries_sql.CONFLICTING_READINGS,
+    deliveries.name_variants: deliveries_sql.NAME_VARIANTS,
+    deliveries.clock_faults: deliveries_sql.CLOCK_FAULTS,
     deliveries.late_arrivals: deliveries_sql.LATE_ARRIVALS,
     cleaning.deduplicate: cleaning_sql.DISTINCT_READINGS,
     cleaning.impute_battery: cleaning_sql.IMPUTED_BATTERY,
@@ -49,6 +51,7 @@ REFERENCE_SQL = {
     cleaning.cap_outliers: cleaning_sql.CAPPED_VALUES,
     cleaning.clean_readings: cleaning_sql.CLEAN_READINGS,
     cleaning.cleaning_audit: cleaning_sql.CLEANING_AUDIT,
+    cleaning.rejected_rows: cleaning_sql.REJECTED_ROWS,
     enrichment.normalize_timestamps: enrichment_sql.NORMALIZED_TIMESTAMPS,
     enrichment.calendar_columns: enrichment_sql.CALENDAR_COLUMNS,
     enrichment.calibrate: enrichment_sql.CALIBRATED_VALUES,
@@ -66,6 +69,7 @@ REFERENCE_SQL = {
     coverage.time_gaps: coverage_sql.TIME_GAPS,
     coverage.outage_intervals: coverage_sql.OUTAGE_INTERVALS,
     coverage.daily_completeness: coverage_sql.DAILY_COMPLETENESS,
+    coverage.reporting_cadence: coverage_sql.REPORTING_CADENCE,
     coverage.time_coverage: coverage_sql.TIME_COVERAGE,
     quality.quality_report: quality_sql.QUALITY_REPORT,
     quality.write_report_csv: quality_sql.HEADLINE_METRICS,

@@ -3,10 +3,13 @@
 from __future__ import annotations
 
 from collections import Counter, defaultdict
+from decimal import Decimal
 from pathlib import Path
 
+import pyarrow as pa
 import pytest
 from pyspark.errors import PythonException
+from pyspark.sql import functions as F
 
 from tests import brute_force, samples
 from tests.compare import rows_of
@@ -84,6 +87,14 @@ def test_ingest_landing(spark, archive):
     assert rows_of(uploads.ingest_landing(spark, archive)) == Counter(expected)
 
 
+def test_union_batches(spark, archive):
+    result = uploads.union_batches(spark, archive)
+    files = brute_force.loaded(archive)
+    expected = [(file.path, *cells, extras.get("signal_dbm")) for file in files for cells, extras in file.rows()]
+    assert rows_of(result.select("path", *brute_force.READING_COLUMNS, "signal_dbm")) == Counter(expected)
+    assert len(result.columns) == 1 + len({name for file in files for name in file.table.column_names})
+
+
 def test_incremental_ingest(spark, archive):
     ledger = spark.read.parquet(f"{archive}/ingest_ledger.parquet").collect()
     known, next_id = {entry.path for entry in ledger}, max(entry.batch_id for entry in ledger) + 1
@@ -137,6 +148,38 @@ def test_extra_columns_keep_their_type_and_never_clash(spark, settings):
     ]
 
 
+def test_no_type_or_extreme_of_an_extra_column_stops_the_load(spark, settings):
+    extras = {
+        "raw.bytes": pa.array([b"\xff\x00"]),
+        "fixed": pa.array([b"0123456789abcdef"], pa.binary(16)),
+        "id": pa.array([b"0123456789abcdef"], pa.uuid()),
+        "nested": pa.array([{"at": utc(2024, 1, 1), "tags": ["a"]}]),
+        "pairs": pa.array([[("k", 1)]], pa.map_(pa.string(), pa.int8())),
+        "times": pa.array([[2**62]], pa.list_(pa.timestamp("ms"))),
+        "far_instant": pa.array([2**62], pa.timestamp("ms", "UTC")),
+        "far_date": pa.array([2**31 - 1], pa.date32()),
+        "clock": pa.array([1], pa.time64("ns")),
+        "uptime": pa.array([2**62], pa.duration("s")),
+        "huge": pa.array([2**64 - 1], pa.uint64()),
+        "wide": pa.array([Decimal(10) ** 50], pa.decimal256(60, 0)),
+        "half": pa.array([1.5]).cast(pa.float16()),
+        "": pa.array(["nameless"]),
+    }
+    upload(settings.input_dir, "a.parquet", [reading()], nothing=pa.nulls(1), **extras)
+    far_off = samples.arrow_table([reading()]).set_column(1, "timestamp", pa.array([2**62], pa.timestamp("ms")))
+    twice = samples.arrow_table([reading()]).append_column("value", [[1.0]])
+    for name, table in (("far off", far_off), ("twice", twice)):
+        Path(settings.input_dir, f"{name}.parquet").write_bytes(samples.parquet_bytes(table))
+
+    store = Store(spark, settings.output_dir)
+    assert ingest(store, settings.input_dir).counts == IngestCounts(3, 3, 0, 0)
+    raw = store.raw.read()
+    filled = raw.select([F.count(column.name).alias(column.source) for column in store.extra_columns()])
+    assert filled.first().asDict() == {"nothing": 0, **dict.fromkeys(extras, 1)}
+    assert raw.agg(F.max("huge").cast("string")).first()[0] == str(2**64 - 1)
+    assert brute_force.parse_time(raw.where("path = 'far off.parquet'").first().timestamp) is None
+
+
 def test_large_file_is_shared_among_tasks_and_fails_as_a_whole(spark, settings, set_conf):
     set_conf(PIECE_BYTES_CONF, 2000)
     inbox = Path(settings.input_dir)

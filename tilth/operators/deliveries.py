@@ -1,8 +1,8 @@
-"""How readings were delivered: sent again, sent late, or sent in versions that disagree."""
+"""How readings were delivered: sent again, sent late, in versions that disagree or under misspelled names."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tilth.functions.clock import hours_between, local_date, month_text
@@ -56,6 +56,27 @@ def conflicting_readings(distinct: DataFrame) -> DataFrame:
     )
 
 
+def name_variants(readings: DataFrame) -> DataFrame:
+    """The sensor ids and reading types that differ from a more common one only in case or surrounding white space.
+
+    Names compare exactly everywhere, so a variant is a series of its own and escapes its type's rules.
+    """
+    spellings = (
+        readings.unpivot([], list(SERIES), "column_name", "name")
+        .where(F.col("name").isNotNull())
+        .groupBy("column_name", "name")
+        .agg(F.count("*").alias("row_count"))
+    )
+    folded = F.lower(F.regexp_replace("name", r"\A\s+|\s+\z", ""))
+    most_common_first = Window.partitionBy("column_name", folded).orderBy(F.desc("row_count"), "name")
+    return spellings.withColumns(
+        {
+            "usual_name": F.first("name").over(most_common_first),
+            "usual_row_count": F.first("row_count").over(most_common_first),
+        }
+    ).where(F.col("name") != F.col("usual_name"))
+
+
 def late_arrivals(delivered: DataFrame, zone: str, late_after_days: int = LATE_AFTER_DAYS) -> DataFrame:
     """Per local date of arrival: how far parsed rows lag behind their measurement.
 

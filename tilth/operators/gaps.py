@@ -68,17 +68,23 @@ def hourly_presence(readings: DataFrame, zone: str) -> DataFrame:
     )
 
 
+def hour_steps(readings: DataFrame, zone: str) -> DataFrame:
+    """Each numbered ``hour`` in which a series reported, except its last, and the ``step`` to the next such hour."""
+    hours = _each_hour(hour_blocks(readings, zone).repartition(*SERIES)).where(_is_observed())
+    step = F.lead("hour").over(Window.partitionBy(*SERIES).orderBy("hour")) - F.col("hour")
+    return hours.select(*SERIES, "hour", step.alias("step")).where(F.col("step").isNotNull())
+
+
 def outage_intervals(readings: DataFrame, zone: str) -> DataFrame:
     """One row per unbroken run of missing hours, from ``gap_start`` up to the observed hour ``gap_end``."""
-    hours = _each_hour(hour_blocks(readings, zone).repartition(*SERIES)).where(_is_observed())
     return (
-        hours.withColumn("next_hour", F.lead("hour").over(Window.partitionBy(*SERIES).orderBy("hour")))
-        .where(F.col("next_hour") > F.col("hour") + 1)
+        hour_steps(readings, zone)
+        .where(F.col("step") > 1)
         .select(
             *SERIES,
             hour_start(F.col("hour") + 1, zone).alias("gap_start"),
-            hour_start(F.col("next_hour"), zone).alias("gap_end"),
-            (F.col("next_hour") - F.col("hour") - 1).alias("missing_hours"),
+            hour_start(F.col("hour") + F.col("step"), zone).alias("gap_end"),
+            (F.col("step") - 1).alias("missing_hours"),
         )
     )
 

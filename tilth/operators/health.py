@@ -1,12 +1,21 @@
-"""One maintenance line per sensor."""
+"""What maintenance needs to know about each sensor: its overall state, its clock and its pace."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from datetime import timedelta
+
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tilth.functions.clock import hours_between
 from tilth.functions.numbers import nan_to_null
 from tilth.functions.time_text import try_to_instant
+from tilth.operators.gaps import hour_steps
+from tilth.schema import SERIES
+
+# A reading dated this much after its own arrival, or this much before it, comes from a wrong clock.
+AHEAD_BY = timedelta(hours=1)
+BEHIND_BY = timedelta(days=180)
 
 
 def sensor_health(raw: DataFrame, profile: DataFrame) -> DataFrame:
@@ -31,6 +40,54 @@ def sensor_health(raw: DataFrame, profile: DataFrame) -> DataFrame:
     )
 
 
+def clock_faults(delivered: DataFrame, ahead_by: timedelta = AHEAD_BY, behind_by: timedelta = BEHIND_BY) -> DataFrame:
+    """Per sensor and ``fault`` (ahead, behind or unparsable): how many rows show it, when, and how far off they are.
+
+    A device's clock is checked against the time at which its file arrived. Wrong times pass every other check, yet
+    they open stray date folders and account for most missing hours.
+    """
+    lead_hours, hour = F.col("lead_hours"), timedelta(hours=1)
+    fault = (
+        F.when(lead_hours.isNull(), "unparsable")
+        .when(lead_hours > ahead_by / hour, "ahead")
+        .when(lead_hours < -behind_by / hour, "behind")
+    )
+    return (
+        delivered.dropna(subset=["sensor_id", "timestamp"])
+        .withColumn("lead_hours", hours_between(F.col("arrived_at"), try_to_instant(F.col("timestamp"))))
+        .withColumn("fault", fault)
+        .groupBy("sensor_id", "fault")
+        .agg(
+            F.count("fault").alias("row_count"),
+            F.min("arrived_at").alias("first_arrival"),
+            F.max("arrived_at").alias("last_arrival"),
+            F.min(lead_hours).alias("min_lead_hours"),
+            F.max(lead_hours).alias("max_lead_hours"),
+        )
+        .where(F.col("row_count") > 0)
+    )
+
+
+def reporting_cadence(readings: DataFrame, zone: str) -> DataFrame:
+    """Per series seen in two or more hours: its most common step between them, and the reports missed at that pace.
+
+    The gap check expects a reading every hour, so it blames a sensor that is set to report every six. This tells
+    such a sensor from one that loses data. On a tie the shorter step wins.
+    """
+    steps = hour_steps(readings, zone).groupBy(*SERIES, "step").count()
+    most_common_first = Window.partitionBy(*SERIES).orderBy(F.desc("count"), "step")
+    skipped = F.greatest(F.round(F.col("step") / F.col("usual_step_hours")).cast("long") - 1, F.lit(0))
+    return (
+        steps.withColumn("usual_step_hours", F.first("step").over(most_common_first))
+        .groupBy(*SERIES, "usual_step_hours")
+        .agg(
+            (F.sum("count") + 1).alias("actual_hours"),
+            F.sum(F.col("count") * (F.col("step") - 1)).alias("missing_hours"),
+            F.sum(F.col("count") * skipped).alias("missed_reports"),
+        )
+    )
+
+
 def _raw_activity(raw: DataFrame) -> DataFrame:
     levels = raw.where(F.col("sensor_id").isNotNull()).select(
         "sensor_id",

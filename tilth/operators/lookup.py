@@ -16,9 +16,9 @@ DEFAULT_BROADCAST_BYTES = 32 << 20
 class GroupLookup:
     """One row of fixed-width results per group, computed once and joined as often as needed.
 
-    The table is measured, and broadcast if it is within ``spark.tilth.broadcastBytes``. From a larger one,
-    only as many of the heaviest groups as fit that size are broadcast, and their rows skip the shuffle.
-    With ``n`` groups taken out like this, none left in the shuffle join holds over ``1 / n`` of the rows.
+    The table is measured, and broadcast if it is within ``spark.tilth.broadcastBytes``. Otherwise, if ``n`` of its
+    rows fit that size, the groups that each hold more than ``1 / n`` of all rows are broadcast. There cannot be
+    more than ``n`` of them, and their rows skip the shuffle join that serves the rest.
 
     Args:
         groups: The keys and results, one row per group.
@@ -29,19 +29,20 @@ class GroupLookup:
     def __init__(self, groups: DataFrame, keys: Sequence[str], weight: str) -> None:
         self.keys = list(keys)
         self.table = stage(groups, "lookup")
-        self._heaviest = None
 
         budget = int(groups.sparkSession.conf.get(BROADCAST_BYTES_CONF, str(DEFAULT_BROADCAST_BYTES)))
         row_bytes = F.octet_length(F.concat_ws("", *keys)) + 8 * (len(groups.columns) + 1)
-        total_bytes, widest_row = self.table.agg(F.sum(row_bytes), F.max(row_bytes)).first()
+        sizes = self.table.agg(F.sum(row_bytes), F.max(row_bytes), F.sum(weight))
+        total_bytes, widest_row, total_weight = sizes.first()
+        self._heavy = None
         if (total_bytes or 0) > budget:
-            heaviest = self.table.orderBy(F.desc(weight), *keys).limit(budget // widest_row)
-            self._heaviest = stage(heaviest, "heavy-groups")
+            fitting_rows = max(budget // widest_row, 1)
+            self._heavy = self.table.where(F.col(weight) > total_weight // fitting_rows)
 
     def attach(self, rows: DataFrame) -> DataFrame:
         """Add the result columns to every row; they are null for a row without a group."""
-        if self._heaviest is None:
+        if self._heavy is None:
             return rows.join(F.broadcast(self.table), self.keys, "left")
-        heavy = rows.join(F.broadcast(self._heaviest), self.keys)
-        light = rows.join(F.broadcast(self._heaviest.select(self.keys)), self.keys, "left_anti")
+        heavy = rows.join(F.broadcast(self._heavy), self.keys)
+        light = rows.join(F.broadcast(self._heavy.select(self.keys)), self.keys, "left_anti")
         return heavy.unionByName(light.join(self.table, self.keys, "left"))

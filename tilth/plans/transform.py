@@ -27,12 +27,19 @@ from tilth.settings import Rules
 from tilth.storage.scratch import stage
 
 
-def distinct_readings(raw: DataFrame, parse: bool = False) -> DataFrame:
-    """The staged batch without repeats; ``parse`` adds ``timestamp_dt``, null where the text is unusable."""
-    distinct = deduplicate(raw)
-    if parse:
-        distinct = distinct.withColumn("timestamp_dt", try_to_instant(F.col("timestamp")))
-    return stage(distinct, "distinct")
+def distinct_readings(raw: DataFrame) -> DataFrame:
+    """The batch without repeats, staged."""
+    return stage(deduplicate(raw), "distinct")
+
+
+def parsed_readings(raw: DataFrame) -> DataFrame:
+    """The batch without repeats and with ``timestamp_dt``, null where the text is unusable, staged.
+
+    Text that parses is of no further use, and blanking it removes the widest column from every later scan.
+    """
+    parsed = deduplicate(raw).withColumn("timestamp_dt", try_to_instant(F.col("timestamp")))
+    text = F.when(F.col("timestamp_dt").isNull(), F.col("timestamp")).otherwise("")
+    return stage(parsed.withColumn("timestamp", text), "parsed")
 
 
 def score(distinct: DataFrame, by: Sequence[str] = ()) -> DataFrame:
@@ -52,7 +59,7 @@ def prepare(raw: DataFrame, rules: Rules) -> DataFrame:
     if rules.strict_timestamps:
         parsed = F.when(parsed | ~is_complete(), True).otherwise(unparsable_error(F.col("timestamp")))
     return (
-        _clean(distinct_readings(raw, parse=True), rules)
+        _clean(parsed_readings(raw), rules)
         .where(parsed)
         .transform(localize, rules.zone)
         .transform(calibrate, rules.calibration)

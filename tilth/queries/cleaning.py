@@ -58,3 +58,8 @@ def cleaning_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """An account of every row that cleaning and transformation remove, cap or flag."""
     archive = Archive(spark, data_dir)
     return audit.cleaning_audit(archive.readings(), archive.rules())
+
+
+def rejected_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The readings that transformation removes and why, to trace losses back to devices or to repair them."""
+    return audit.rejected_rows(Archive(spark, data_dir).readings())

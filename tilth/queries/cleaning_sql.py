@@ -40,3 +40,9 @@ FROM (UNPIVOT totals ON COLUMNS(*) INTO NAME metric VALUE row_count)
 UNION ALL
 SELECT 'outliers', reading_type, count(*) FROM scored WHERE abs(z_score) > 3 GROUP BY reading_type
 """
+
+REJECTED_ROWS = f"""{CLEANED}
+SELECT {READING}, 'duplicate' AS reason, count(*) - 1 AS row_count FROM raw GROUP BY ALL HAVING count(*) > 1
+UNION ALL SELECT {READING}, 'incomplete', 1 FROM (FROM uniq EXCEPT FROM complete)
+UNION ALL SELECT {READING}, 'unparsable', 1 FROM complete WHERE timestamp_dt IS NULL
+"""

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tilth.operators import gaps, hourly, quality
+from tilth.operators import gaps, health, hourly, quality
 from tilth.operators.cleaning import deduplicate
 from tilth.operators.localize import usable_readings
 from tilth.settings import DEFAULT_ZONE
@@ -41,6 +41,11 @@ def daily_completeness(spark: SparkSession, data_dir: str, *, zone: str = DEFAUL
     return gaps.daily_completeness(_usable(spark, data_dir), zone)
 
 
+def reporting_cadence(spark: SparkSession, data_dir: str, *, zone: str = DEFAULT_ZONE) -> DataFrame:
+    """How often each series usually reports, and how many reports it missed at that pace rather than hourly."""
+    return health.reporting_cadence(_usable(spark, data_dir), zone)
+
+
 def time_coverage(spark: SparkSession, data_dir: str, *, zone: str = DEFAULT_ZONE) -> DataFrame:
     """The period that each sensor's readings cover."""
     return quality.time_coverage(_usable(spark, data_dir), zone, start="timestamp_dt", end="timestamp_dt")

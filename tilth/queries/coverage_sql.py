@@ -44,6 +44,19 @@ SELECT reading_type, (expected_hour + INTERVAL 330 MINUTE)::DATE AS date,
 FROM presence GROUP BY ALL
 """
 
+REPORTING_CADENCE = f"""{_PRESENCE}, steps AS (
+    SELECT {SERIES}, date_diff('hour', lag(hour_start) OVER (PARTITION BY {SERIES} ORDER BY hour_start), hour_start)
+        AS step
+    FROM observed QUALIFY step IS NOT NULL
+), usual AS (
+    SELECT DISTINCT ON ({SERIES}) {SERIES}, step AS usual_step_hours
+    FROM steps GROUP BY {SERIES}, step ORDER BY count(*) DESC, step
+)
+SELECT {SERIES}, usual_step_hours, count(*) + 1 AS actual_hours, sum(step - 1)::BIGINT AS missing_hours,
+       sum(greatest(round(step / usual_step_hours) - 1, 0))::BIGINT AS missed_reports
+FROM steps JOIN usual USING ({SERIES}) GROUP BY ALL
+"""
+
 TIME_COVERAGE = f"""{RAW}
 SELECT sensor_id, {local_text("min(timestamp_dt)", "min(wall)", ":")} AS start_time,
        {local_text("max(timestamp_dt)", "max(wall)", ":")} AS end_time,

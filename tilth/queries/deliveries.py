@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tilth.operators import deliveries, profiling
+from tilth.operators import deliveries, health, profiling
 from tilth.operators.cleaning import deduplicate
 from tilth.operators.localize import parse_timestamps, usable_readings
 from tilth.settings import DEFAULT_ZONE
@@ -36,6 +36,16 @@ def conflicting_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     return deliveries.conflicting_readings(usable_readings(deduplicate(Archive(spark, data_dir).readings())))
 
 
+def name_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The padded or differently cased spellings of sensor ids and types, which split series and escape the rules."""
+    return deliveries.name_variants(Archive(spark, data_dir).readings())
+
+
+def clock_faults(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The sensors whose clocks run ahead, are far behind or send unusable text, judged by when their files arrive."""
+    return health.clock_faults(Archive(spark, data_dir).deliveries())
+
+
 def late_arrivals(spark: SparkSession, data_dir: str, *, zone: str = DEFAULT_ZONE) -> DataFrame:
     """Per date of arrival: how late readings came and how many earlier date folders they reopen."""
     return deliveries.late_arrivals(parse_timestamps(Archive(spark, data_dir).deliveries()), zone)

@@ -36,6 +36,26 @@ SELECT {SERIES}, timestamp_dt, count(*) AS row_count, count(DISTINCT value) AS d
 FROM (SELECT DISTINCT {READING}, timestamp_dt FROM usable) GROUP BY ALL HAVING count(*) > 1
 """
 
+NAME_VARIANTS = r"""
+SELECT column_name, name, count(*) AS row_count,
+       first(name) OVER alike AS usual_name, first(count(*)) OVER alike AS usual_row_count
+FROM (UNPIVOT readings ON sensor_id, reading_type INTO NAME column_name VALUE name)
+GROUP BY column_name, name
+WINDOW alike AS (PARTITION BY column_name, lower(regexp_replace(name, '^\s+|\s+$', '', 'g')) ORDER BY -count(*), name)
+QUALIFY name <> usual_name
+"""
+
+CLOCK_FAULTS = f"""{RAW}
+SELECT sensor_id,
+       CASE WHEN timestamp_dt IS NULL THEN 'unparsable'
+            WHEN timestamp_dt > arrived_at + INTERVAL 1 HOUR THEN 'ahead'
+            WHEN timestamp_dt < arrived_at - INTERVAL 180 DAY THEN 'behind' END AS fault,
+       count(*) AS row_count, min(arrived_at) AS first_arrival, max(arrived_at) AS last_arrival,
+       epoch(min(timestamp_dt - arrived_at)) / 3600 AS min_lead_hours,
+       epoch(max(timestamp_dt - arrived_at)) / 3600 AS max_lead_hours
+FROM raw WHERE sensor_id IS NOT NULL AND timestamp IS NOT NULL AND fault IS NOT NULL GROUP BY ALL
+"""
+
 LATE_ARRIVALS = f"""{RAW}, lags AS (
     SELECT (arrived_at + INTERVAL 330 MINUTE)::DATE AS arrival_date, date,
            epoch(arrived_at - timestamp_dt) / 3600 AS lag_hours

@@ -7,6 +7,7 @@ checkpoint for the next, and the query returns the table that it has kept.
 from __future__ import annotations
 
 from collections.abc import Callable
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -17,6 +18,8 @@ from tilth.storage.scratch import scratch_folder
 from tilth.streaming import alerts, ingest, summaries
 from tilth.streaming.job import StreamJob, watch
 
+_ROWS_PER_STATE_PARTITION = 5_000_000
+
 
 def stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw table: every delivered row exactly as often as it was delivered."""
@@ -69,10 +72,12 @@ def stream_sensor_status(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _replay(archive: Archive, define: Callable[..., StreamJob], *settings: Rules) -> DataFrame:
-    folder = scratch_folder(archive.spark, "stream")
+    spark, deliveries = archive.spark, archive.deliveries()
+    folder = scratch_folder(spark, "stream")
     inbox = folder / "deliveries"
-    job = define(watch(inbox), folder / "output", *settings)
-    for month in by_arrival_month(archive.deliveries()):
+    partitions = max(spark.sparkContext.defaultParallelism, deliveries.count() // _ROWS_PER_STATE_PARTITION)
+    job = replace(define(watch(inbox), folder / "output", *settings), state_partitions=partitions)
+    for month in by_arrival_month(deliveries):
         deliver(month, inbox)
         job.drain()
     return job.result()

@@ -14,8 +14,10 @@ from tilth.queries.inputs import new_store
 from tilth.schema import UPLOADED_SCHEMA
 from tilth.sources import inspection
 from tilth.sources.archive import Archive
-from tilth.sources.loading import find_type_issues
-from tilth.sources.uploads import is_candidate, restore_snapshot, snapshot_candidates
+from tilth.sources.extra_columns import plan_extra_columns
+from tilth.sources.loading import find_type_issues, load_files
+from tilth.sources.uploads import is_candidate, list_candidates, restore_snapshot, snapshot_candidates
+from tilth.storage.location import Location
 from tilth.storage.progress import audit_ledger
 from tilth.storage.scratch import scratch_folder, stage
 
@@ -55,20 +57,26 @@ def ledger_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ingest_landing(spark: SparkSession, data_dir: str, *, extra_column: str = "farm") -> DataFrame:
     """Every row of every acceptable upload, from a raw table that keeps all extra columns; one is shown as text."""
-    inbox, store = scratch_folder(spark, "uploads"), new_store(spark)
-    restore_snapshot(Archive(spark, data_dir).upload_snapshot(), inbox)
-    ingest(store, inbox.path)
+    store = new_store(spark)
+    ingest(store, _restored_folder(spark, data_dir).path)
     stored = next((F.col(extra.name) for extra in store.extra_columns() if extra.source == extra_column), F.lit(None))
     return store.raw.read().select(*UPLOADED_SCHEMA.names, stored.cast("string").alias(extra_column))
 
 
+def union_batches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The acceptable uploads as one table with every extra column in its own type, read in place and not stored."""
+    files = stage(list_candidates(_restored_folder(spark, data_dir)), "listing")
+    accepted = stage(inspection.judge_files(files).where(inspection.is_loaded()), "verdicts")
+    return load_files(accepted, plan_extra_columns(accepted))
+
+
 def incremental_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """What two runs that start from a copy of the archived ledger load, per file; the second adds nothing."""
-    archive, inbox, store = Archive(spark, data_dir), scratch_folder(spark, "uploads"), new_store(spark)
-    together(
+    store = new_store(spark)
+    inbox, _ = together(
         spark,
-        lambda: restore_snapshot(archive.upload_snapshot(), inbox),
-        lambda: store.progress.ledger.overwrite(archive.ledger()),
+        lambda: _restored_folder(spark, data_dir),
+        lambda: store.progress.ledger.overwrite(Archive(spark, data_dir).ledger()),
     )
     for _ in range(2):
         ingest(store, inbox.path)
@@ -78,3 +86,9 @@ def incremental_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _candidates(spark: SparkSession, data_dir: str) -> DataFrame:
     return snapshot_candidates(Archive(spark, data_dir).upload_snapshot())
+
+
+def _restored_folder(spark: SparkSession, data_dir: str) -> Location:
+    folder = scratch_folder(spark, "uploads")
+    restore_snapshot(Archive(spark, data_dir).upload_snapshot(), folder)
+    return folder

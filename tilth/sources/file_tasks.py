@@ -14,8 +14,8 @@ import json
 import posixpath
 import sys
 import uuid
-from collections.abc import Iterable, Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from contextlib import contextmanager, suppress
 from functools import cache
 from urllib.parse import quote
 
@@ -30,9 +30,11 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 Batches = Iterable[pa.RecordBatch]
 
 _ROWS_PER_BATCH = 10_000
+_MAX_MILLISECONDS = (2**63 - 1) // 1000
 _READ_ERRORS = (pa.ArrowException, OSError, ValueError)
 _KINDS = {
     "text": (pa.types.is_string, pa.types.is_large_string, pa.types.is_string_view),
+    "wide integer": (pa.types.is_uint64,),
     "integer": (pa.types.is_integer,),
     "float": (pa.types.is_float32, pa.types.is_float64),
     "other number": (pa.types.is_decimal, pa.types.is_float16),
@@ -68,7 +70,7 @@ def write_files(batches: Batches, schema: pa.Schema, folder: str) -> Iterator[pa
 
 
 def inspect_pieces(batches: Batches, schema: pa.Schema, check_pages: bool) -> Iterator[pa.RecordBatch]:
-    """What the footer of each piece's file says and, if asked, how many rows and cells the piece yields.
+    """What the footer of each piece's file says and, if asked, how many rows the piece yields.
 
     Findings from the first read error on are null; no file makes the task fail.
     """
@@ -88,12 +90,18 @@ def inspect_pieces(batches: Batches, schema: pa.Schema, check_pages: bool) -> It
         yield pa.RecordBatch.from_pylist(findings, schema)
 
 
-def decode_pieces(batches: Batches, schema: pa.Schema, sources: Sequence[str]) -> Iterator[pa.RecordBatch]:
-    """The rows of each piece as its ``path`` followed by the ``sources`` columns, converted to ``schema``."""
+def decode_pieces(
+    batches: Batches, schema: pa.Schema, sources: Sequence[str], skip_errors: bool = False
+) -> Iterator[pa.RecordBatch]:
+    """The rows of each piece as its ``path`` followed by the ``sources`` columns, converted to ``schema``.
+
+    A read error fails the task, or with ``skip_errors`` just ends the piece.
+    """
     connect = cache(_connect)
+    skipped = _READ_ERRORS if skip_errors else ()
     for batch in batches:
         for piece in batch.to_pylist():
-            with _open(piece, connect) as file:
+            with suppress(*skipped), _open(piece, connect) as file:
                 for part in _read(file, piece, sources):
                     columns = [_column(part, name, target) for name, target in zip(sources, schema.types[1:])]
                     yield pa.record_batch([pa.repeat(piece["path"], part.num_rows), *columns], schema=schema)
@@ -107,7 +115,7 @@ def _connect(folder: str) -> tuple[fs.FileSystem, str]:
 
 
 @contextmanager
-def _open(piece: dict, connect) -> Iterator[pq.ParquetFile]:
+def _open(piece: dict, connect: Callable[[str], tuple[fs.FileSystem, str]]) -> Iterator[pq.ParquetFile]:
     if "content" in piece:
         source = pa.BufferReader(piece["content"])
     else:
@@ -139,10 +147,29 @@ def _column(part: pa.RecordBatch, name: str, target: pa.DataType) -> pa.Array:
     if pa.types.is_dictionary(cells.type):
         cells = cells.dictionary_decode()
     if pa.types.is_timestamp(cells.type):
-        in_utc = cells.cast(pa.timestamp(cells.type.unit))
-        cells = pc.floor_temporal(in_utc, unit="microsecond").cast(pa.timestamp("us"), safe=False)
+        cells = _utc_microseconds(cells)
     elif pa.types.is_decimal(cells.type):
         cells = cells.cast(pa.string())
     elif _kind(cells.type) == "other" and not pa.types.is_temporal(cells.type):
-        return pa.array([None if cell is None else json.dumps(cell, default=str) for cell in cells.tolist()], target)
+        return pa.array([_describe(cell) if cell.is_valid else None for cell in cells], target)
     return cells.cast(target, safe=False)
+
+
+def _utc_microseconds(instants: pa.Array) -> pa.Array:
+    """Zone-less UTC. A time too far off to convert stays far off instead of wrapping around to a plausible one."""
+    unit, ticks = instants.type.unit, instants.cast(pa.int64())
+    if unit == "ms":
+        ticks = pc.min_element_wise(ticks, _MAX_MILLISECONDS, skip_nulls=False)
+        ticks = pc.max_element_wise(ticks, -_MAX_MILLISECONDS, skip_nulls=False)
+    in_utc = ticks.cast(pa.timestamp(unit))
+    if unit == "ns":
+        in_utc = pc.floor_temporal(in_utc, unit="microsecond")
+    return in_utc.cast(pa.timestamp("us"), safe=False)
+
+
+def _describe(cell: pa.Scalar) -> str:
+    """A nested or binary cell as JSON, or in Arrow's notation if it holds something that Python cannot."""
+    try:
+        return json.dumps(cell.as_py(), default=str)
+    except (ArithmeticError, ValueError):
+        return pa.repeat(cell, 1).to_string(container_window=2**30, skip_new_lines=True)

@@ -10,18 +10,18 @@ from tilth.schema import BIGINT, READING_COLUMNS, STRING, struct
 from tilth.sources import file_tasks
 from tilth.sources.uploads import FILE_SCHEMA, into_pieces, run_file_task
 
-NUMBER_KINDS = ("integer", "float", "other number")
+INTEGER_KINDS = ("integer", "wide integer")
+NUMBER_KINDS = (*INTEGER_KINDS, "float", "other number")
 
 # The kinds of Parquet column that can be converted to each reading column.
 ACCEPTED_KINDS = {
-    "sensor_id": ("text", "integer"),
+    "sensor_id": ("text", *INTEGER_KINDS),
     "timestamp": ("text", "timestamp"),
     "reading_type": ("text",),
     "value": NUMBER_KINDS,
     "battery_level": NUMBER_KINDS,
 }
 
-_REPORTED_KINDS = ("text", "integer", "float", "timestamp")
 _COLUMNS = ArrayType(struct(name=STRING, kind=STRING))
 _FINDINGS_SCHEMA = struct(
     FILE_SCHEMA, folder=STRING, columns=_COLUMNS, footer_rows=BIGINT, rows_read=BIGINT, error=STRING
@@ -103,7 +103,11 @@ def schema_drift(footers: DataFrame) -> DataFrame:
     """Per column name and kind of type: how many files and rows use it, and when it was first and last seen."""
 
     def as_reported(column: Column) -> Column:
-        kind = F.when(column["kind"].isin(*_REPORTED_KINDS), column["kind"]).otherwise("other")
+        kind = (
+            F.when(column["kind"].isin(*INTEGER_KINDS), "integer")
+            .when(column["kind"].isin("text", "float", "timestamp"), column["kind"])
+            .otherwise("other")
+        )
         return F.struct(column["name"].alias("column_name"), kind.alias("kind"))
 
     return (

@@ -15,7 +15,6 @@ from tilth.sources import file_tasks
 from tilth.sources.extra_columns import ExtraColumn, extra_schema
 from tilth.sources.inspection import ill_typed_columns, judge_files, missing_columns
 from tilth.sources.uploads import into_pieces, run_file_task
-from tilth.storage.scratch import stage
 
 
 def load_files(files: DataFrame, extras: Sequence[ExtraColumn] = ()) -> DataFrame:
@@ -36,11 +35,12 @@ def find_type_issues(files: DataFrame) -> DataFrame:
     ``bad_values`` counts the unparsable texts, or all non-null cells of a column of the wrong type.
     """
     complete_and_readable = F.col("num_rows").isNotNull() & (F.size(missing_columns()) == 0)
-    examined = stage(judge_files(files).where(complete_and_readable), "files")
+    examined = judge_files(files).where(complete_and_readable)
     as_text = struct(path=STRING, **dict.fromkeys(TYPE_ISSUES, STRING))
-    pieces = into_pieces(files).join(examined, "path", "left_semi")
+    # All files are counted and the verdicts applied to the counts; joining first would shuffle a snapshot's bytes.
     counts = (
-        run_file_task(pieces, file_tasks.decode_pieces, as_text, sources=list(TYPE_ISSUES))
+        into_pieces(files)
+        .transform(run_file_task, file_tasks.decode_pieces, as_text, sources=list(TYPE_ISSUES), skip_errors=True)
         .groupBy("path")
         .agg(
             F.map_from_arrays(F.lit(list(TYPE_ISSUES)), F.array(*map(F.count, TYPE_ISSUES))).alias("cells"),

@@ -25,6 +25,7 @@ DEFAULT_PIECE_BYTES = 64 << 20
 
 # Opening a file takes about as long as decoding this many bytes.
 _OPEN_COST_BYTES = 64 << 10
+_SMALLEST_PIECE_BYTES = 4 << 20
 
 
 def is_candidate() -> Column:
@@ -61,10 +62,12 @@ def into_pieces(files: DataFrame) -> DataFrame:
         return whole.withColumns({"pieces": F.lit(1), "piece": F.lit(0)})
 
     spark = files.sparkSession
-    piece_bytes = int(spark.conf.get(PIECE_BYTES_CONF, str(DEFAULT_PIECE_BYTES)))
+    cores = spark.sparkContext.defaultParallelism
+    count, work = files.agg(F.count("*"), F.coalesce(F.sum(F.col("size") + _OPEN_COST_BYTES), F.lit(0))).first()
+    largest_piece = int(spark.conf.get(PIECE_BYTES_CONF, str(DEFAULT_PIECE_BYTES)))
+    piece_bytes = min(largest_piece, max(work // cores, _SMALLEST_PIECE_BYTES))
+    tasks = max(work // piece_bytes, min(count, cores), 1)
     pieces = F.greatest(F.ceil(F.col("size") / piece_bytes), F.lit(1))
-    work, piece_count = files.agg(F.sum(F.col("size") + _OPEN_COST_BYTES), F.sum(pieces)).first()
-    tasks = min(max(spark.sparkContext.defaultParallelism, (work or 0) // piece_bytes), piece_count or 1)
     return (
         files.select(*FILE_SCHEMA.names, "folder", pieces.alias("pieces"))
         .withColumn("piece", F.explode(F.sequence(F.lit(0), F.col("pieces") - 1)))

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import dataclass
 
@@ -47,11 +47,14 @@ class StreamJob:
         writer: The stream with its sink.
         output: The folder that holds the job's tables and its checkpoint.
         result: Reads what the job has stored so far.
+        state_partitions: Into how many parts the first start divides the state, for good. By default this is the
+            session's number of shuffle partitions.
     """
 
     writer: DataStreamWriter
     output: Location
     result: Callable[[], DataFrame]
+    state_partitions: int | None = None
 
     def start(self, interval: str = "1 minute") -> StreamingQuery:
         """Run until stopped, looking for new files every ``interval``."""
@@ -63,7 +66,11 @@ class StreamJob:
 
     def _start(self, **trigger: str | bool) -> StreamingQuery:
         writer = self.writer.trigger(**trigger).option("checkpointLocation", (self.output / "checkpoint").path)
-        with _state_on_disk(self.output.spark):
+        spark = self.output.spark
+        conf = {_STATE_STORE_CONF: spark.conf.get(_STATE_STORE_CONF, _ROCKSDB)}
+        if self.state_partitions:
+            conf["spark.sql.shuffle.partitions"] = str(self.state_partitions)
+        with _briefly_set(spark, conf):
             return writer.start()
 
 
@@ -92,13 +99,16 @@ def on_updates(
 
 
 @contextmanager
-def _state_on_disk(spark: SparkSession) -> Iterator[None]:
-    """Choose RocksDB unless the session has chosen a state store; a query copies the setting when it starts."""
-    if spark.conf.get(_STATE_STORE_CONF, None):
-        yield
-        return
-    spark.conf.set(_STATE_STORE_CONF, _ROCKSDB)
+def _briefly_set(spark: SparkSession, conf: Mapping[str, str]) -> Iterator[None]:
+    """A query copies the session's settings when it starts, so the session can have its own back afterwards."""
+    original = {key: spark.conf.get(key, None) for key in conf}
+    for key, value in conf.items():
+        spark.conf.set(key, value)
     try:
         yield
     finally:
-        spark.conf.unset(_STATE_STORE_CONF)
+        for key, value in original.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
