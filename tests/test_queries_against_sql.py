@@ -6,6 +6,7 @@ import pytest
 
 from tests.compare import assert_same_rows, run_sql
 from tilth.operators.lookup import BROADCAST_BYTES_CONF
+from tilth.operators.partitioning import CROWDED_ROWS_CONF
 from tilth.queries import (
     averages,
     averages_sql,
@@ -112,10 +113,19 @@ def test_query_matches_sql(spark, archive, query):
 
 @pytest.mark.parametrize(
     "query",
-    [enrichment.transform_readings, quality.quality_by_batch, models.fit_sensor_calibration, runs.incremental_run],
+    [
+        enrichment.transform_readings,
+        deliveries.conflicting_readings,
+        coverage.hourly_counts,
+        quality.dataset_overview,
+        quality.quality_by_batch,
+        models.fit_sensor_calibration,
+        runs.incremental_run,
+    ],
 )
-def test_result_is_the_same_when_lookups_are_too_large_to_broadcast(spark, odd_archive, set_conf, query):
+def test_result_is_the_same_on_the_paths_for_large_and_skewed_data(spark, odd_archive, set_conf, query):
     set_conf(BROADCAST_BYTES_CONF, 600)
+    set_conf(CROWDED_ROWS_CONF, 10)
     set_conf("spark.sql.autoBroadcastJoinThreshold", -1)
     assert_same_rows(query(spark, odd_archive), run_sql(REFERENCE_SQL[query], odd_archive))
 

@@ -15,7 +15,7 @@ import pytest
 from tests import brute_force, samples
 from tests.compare import assert_same_rows, data_files, rows_of, run_sql
 from tests.samples import reading, upload, utc
-from tilth import Location, Rules, Store, run_job
+from tilth import Location, Rules, Store, recalibrate, run_job
 from tilth.plans.run import write_outputs
 from tilth.queries import runs
 from tilth.queries.common_sql import ARRIVAL_MONTH, CALENDAR, CUT_OFF, transformed_rows
@@ -171,6 +171,16 @@ def test_retry_covers_the_same_files_even_if_more_have_arrived(spark, settings):
     assert store.readings.read().count() == store.sensor_summary.read().first().record_count == 3
 
 
+def test_retry_keeps_the_rules_of_the_stopped_run(spark, settings):
+    store = Store(spark, settings.output_dir)
+    upload(settings.input_dir, "a.parquet", [reading(value=20.0)])
+    write_outputs(store, replace(settings, rules=Rules(calibration={"temperature": (2, 0)})))
+    with pytest.raises(RuntimeError, match="stopped run"):
+        recalibrate(store, Rules())
+    run_job(spark, settings)
+    assert store.readings.read().first().value == store.daily_summary.read().first().avg_value == 40.0
+
+
 def test_other_zone_needs_a_rebuild_which_equals_a_first_run(spark, settings, tmp_path):
     for name in ("first", "repeat"):
         upload(settings.input_dir, f"{name}.parquet", [reading("2024-01-01 20:00:00")])

@@ -15,6 +15,7 @@ from tests.compare import assert_same_rows
 from tests.samples import frame
 from tilth.operators.lookup import BROADCAST_BYTES_CONF, GroupLookup
 from tilth.operators.median import exact_median, exact_medians
+from tilth.operators.partitioning import CROWDED_ROWS_CONF, per_series
 from tilth.queries import averages, cleaning, coverage, deliveries, enrichment, quality
 from tilth.schema import DOUBLE, STRING, struct
 
@@ -63,6 +64,24 @@ def test_lookup_keeps_a_hot_group_spread_over_tasks(spark, set_conf):
     assert largest_task.first()[0] < 30_000 / 6
 
 
+def test_ordinary_series_stay_together_and_crowded_ones_are_spread(spark, set_conf):
+    set_conf(CROWDED_ROWS_CONF, 100)
+    set_conf("spark.sql.adaptive.enabled", "false")
+    rows = spark.range(30_000).selectExpr(
+        "CASE WHEN id % 3 > 0 THEN string(id % 500) END AS sensor_id", "string(id % 2) AS reading_type", "id"
+    )
+    placed = per_series(rows, lambda part: part.dropDuplicates()).withColumn("task", F.spark_partition_id())
+    tasks = dict(placed.groupBy("sensor_id").agg(F.count_distinct("task")).collect())
+    assert tasks.pop(None) == 8
+    assert sum(count == 1 for count in tasks.values()) > 0.95 * len(tasks)
+    assert_same_rows(placed.drop("task"), rows)
+
+
+@pytest.mark.parametrize("query", [coverage.hourly_counts, deliveries.conflicting_readings])
+def test_grouping_a_series_several_times_takes_one_shuffle(spark, odd_archive, capsys, query):
+    assert plan_of(query(spark, odd_archive), capsys).count("hashpartitioning") == 1
+
+
 @pytest.mark.parametrize(
     "query",
     [

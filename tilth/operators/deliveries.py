@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tilth.functions.clock import hours_between, local_date, month_text
 from tilth.operators.cleaning import nan_as_null
 from tilth.operators.median import exact_medians
+from tilth.operators.partitioning import per_series
 from tilth.schema import READING_COLUMNS, SERIES
 
 LATE_AFTER_DAYS = 2
@@ -23,14 +24,7 @@ def resent_files(delivered: DataFrame) -> DataFrame:
 
     Each distinct reading is credited to its earliest delivery, and to the smallest file name on a tie.
     """
-    # This aggregate sorts its input, which is much faster on a leading number than on ids with a common prefix.
-    credited = (
-        nan_as_null(delivered)
-        .groupBy(F.xxhash64("sensor_id", "timestamp", "reading_type"), *READING_COLUMNS)
-        .agg(F.min(F.struct("arrived_at", "source_file"))["source_file"].alias("source_file"))
-        .groupBy("source_file")
-        .agg(F.count("*").alias("new_rows"))
-    )
+    credited = per_series(delivered, _first_deliveries).groupBy("source_file").agg(F.count("*").alias("new_rows"))
     return (
         delivered.groupBy("source_file")
         .agg(F.count("*").alias("total_rows"))
@@ -105,3 +99,13 @@ def late_arrivals(delivered: DataFrame, zone: str, late_after_days: int = LATE_A
         F.col("median").alias("median_lag_hours"),
         "max_lag_hours",
     )
+
+
+def _first_deliveries(delivered: DataFrame) -> DataFrame:
+    # This aggregate sorts its input, which is much faster on a leading number than on ids with a common prefix.
+    return (
+        nan_as_null(delivered)
+        .groupBy(F.hash("sensor_id", "timestamp", "reading_type"), *READING_COLUMNS)
+        .agg(F.min(F.struct("arrived_at", "source_file")).alias("first"))
+        .select("first.source_file")
+    )

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tilth.functions.clock import local_date
 from tilth.functions.time_text import is_time_text, to_instant, to_local_text, unparsable_error
-from tilth.operators.cleaning import drop_incomplete, nan_as_null
+from tilth.operators.cleaning import deduplicate, drop_incomplete, nan_as_null
 
 
 def parse_timestamps(readings: DataFrame, strict: bool = False) -> DataFrame:
@@ -30,6 +30,11 @@ def usable_readings(readings: DataFrame) -> DataFrame:
     return readings.transform(drop_incomplete).transform(nan_as_null).transform(parse_timestamps)
 
 
+def distinct_usable_readings(readings: DataFrame) -> DataFrame:
+    """:func:`usable_readings` without repeats; one instant in two spellings stays twice."""
+    return usable_readings(deduplicate(readings))
+
+
 def with_local_date(readings: DataFrame, zone: str) -> DataFrame:
     """Add the ``date`` of ``timestamp_dt`` in ``zone``."""
     return readings.withColumn("date", local_date(F.col("timestamp_dt"), zone))

@@ -24,6 +24,8 @@ def recalibrate(store: Store, rules: Rules) -> DataFrame:
     No upload is read and no row is cleaned again. Returns, per series and date, the mean and the number of
     anomalies before and after.
     """
+    if store.progress.unfinished():
+        raise RuntimeError("A stopped run has to be finished before the store can be recalibrated.")
     readings = store.readings
     for table in (readings, store.daily_summary, store.sensor_summary):
         table.recover()

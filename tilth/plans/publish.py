@@ -31,7 +31,6 @@ def process_batch(
     batch_id: int,
     rules: Rules,
     report_file: Location,
-    *,
     rebuild: bool = False,
     run_time: datetime | None = None,
 ) -> None:

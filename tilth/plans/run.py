@@ -13,13 +13,16 @@ from pyspark.sql import functions as F
 from tilth.concurrency import together
 from tilth.plans.ingest import IngestCounts, Intake, load_batch, profile_batch, take_in
 from tilth.plans.publish import process_batch
-from tilth.settings import JobSettings
+from tilth.settings import JobSettings, Rules
 from tilth.storage.location import Location
+from tilth.storage.progress import FileBatch
 from tilth.storage.scratch import scratch_scope, stage
 from tilth.storage.store import Store
 
 logger = logging.getLogger(__name__)
 
+_FEED = "uploads"
+
 
 @dataclass(frozen=True)
 class RunResult:
@@ -69,28 +72,34 @@ def write_outputs(
     store: Store, settings: JobSettings, incremental: bool = True, run_time: datetime | None = None
 ) -> Intake:
     """Everything in a run up to recording its progress: the batch is stored but stays open."""
-    conventions = {"feed": "uploads", "zone": settings.rules.zone}
     if incremental:
-        store.require(**conventions)
+        store.require(feed=_FEED, zone=settings.rules.zone)
     intake = take_in(store, settings.input_dir, incremental)
     if (batch := intake.batch) is None:
         return intake
 
+    rules, keep_extra_columns = _choices(settings, batch)
+    report_file = Location(store.spark, settings.report_file)
     with scratch_scope():
-        uploaded = stage(load_batch(store, batch, settings.keep_extra_columns), "uploaded")
-        store.progress.begin(batch)
-        store.adopt(**conventions)
+        uploaded = stage(load_batch(store, batch, keep_extra_columns), "uploaded")
+        store.progress.begin(batch, rules=asdict(rules), keep_extra_columns=keep_extra_columns)
+        store.adopt(feed=_FEED, zone=rules.zone)
+        raw = uploaded.drop("path")
         together(
             store.spark,
-            lambda: process_batch(
-                store,
-                uploaded.drop("path"),
-                batch.batch_id,
-                settings.rules,
-                Location(store.spark, settings.report_file),
-                rebuild=batch.rebuild,
-                run_time=run_time,
-            ),
+            lambda: process_batch(store, raw, batch.batch_id, rules, report_file, batch.rebuild, run_time),
             lambda: profile_batch(store, uploaded, batch.batch_id),
         )
     return intake
+
+
+def _choices(settings: JobSettings, batch: FileBatch) -> tuple[Rules, bool]:
+    """The rules for a batch, and whether it keeps extra columns.
+
+    Some tables may already hold a batch that is being repeated, so the others have to get the same numbers even if
+    the settings have changed since. Strictness alters no number, and relaxing it is how such a batch gets through.
+    """
+    if not batch.choices:
+        return settings.rules, settings.keep_extra_columns
+    rules = Rules(**batch.choices["rules"] | {"strict_timestamps": settings.rules.strict_timestamps})
+    return rules, batch.choices["keep_extra_columns"]

@@ -4,8 +4,8 @@ The order of the steps is part of the result. Repeats go first, so that they wei
 statistic. The battery median is taken before incomplete rows are dropped, and the outlier statistics before
 unparsable times are.
 
-Removing repeats is the only step that shuffles every row. Its result is staged, so these functions start
-Spark jobs when called; the statistics and all later steps are narrow scans of it.
+The batch without repeats is staged, so these functions start Spark jobs when called, and the statistics and all
+later steps are narrow scans. The raw batch is read more than once; stage it first unless it is a plain scan.
 """
 
 from __future__ import annotations
@@ -22,6 +22,7 @@ from tilth.operators.calibration import calibrate, flag_anomalies
 from tilth.operators.cleaning import battery_median, deduplicate, drop_incomplete, fill_battery, is_complete
 from tilth.operators.localize import localize
 from tilth.operators.outliers import SCORE_COLUMNS, capped_value, statistics_lookup, type_statistics, with_z_scores
+from tilth.operators.partitioning import per_series
 from tilth.schema import TRANSFORMED_SCHEMA
 from tilth.settings import Rules
 from tilth.storage.scratch import stage
@@ -37,7 +38,7 @@ def parsed_readings(raw: DataFrame) -> DataFrame:
 
     Text that parses is of no further use, and blanking it removes the widest column from every later scan.
     """
-    parsed = deduplicate(raw).withColumn("timestamp_dt", try_to_instant(F.col("timestamp")))
+    parsed = per_series(raw, deduplicate).withColumn("timestamp_dt", try_to_instant(F.col("timestamp")))
     text = F.when(F.col("timestamp_dt").isNull(), F.col("timestamp")).otherwise("")
     return stage(parsed.withColumn("timestamp", text), "parsed")
 

@@ -5,15 +5,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tilth.operators import gaps, health, hourly, quality
-from tilth.operators.cleaning import deduplicate
-from tilth.operators.localize import usable_readings
+from tilth.operators.localize import distinct_usable_readings, usable_readings
+from tilth.operators.partitioning import per_series
 from tilth.settings import DEFAULT_ZONE
 from tilth.sources.archive import Archive
 
 
 def hourly_counts(spark: SparkSession, data_dir: str, *, zone: str = DEFAULT_ZONE) -> DataFrame:
     """The number of distinct readings of each series per local clock hour."""
-    return hourly.hourly_counts(usable_readings(deduplicate(Archive(spark, data_dir).readings())), zone)
+    raw = Archive(spark, data_dir).readings()
+    return per_series(raw, lambda readings: hourly.hourly_counts(distinct_usable_readings(readings), zone))
 
 
 def hourly_spine(spark: SparkSession, data_dir: str, *, zone: str = DEFAULT_ZONE) -> DataFrame:

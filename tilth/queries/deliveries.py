@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tilth.operators import deliveries, health, profiling
-from tilth.operators.cleaning import deduplicate
-from tilth.operators.localize import parse_timestamps, usable_readings
+from tilth.operators.localize import distinct_usable_readings, parse_timestamps
+from tilth.operators.partitioning import per_series
 from tilth.settings import DEFAULT_ZONE
 from tilth.sources.archive import Archive
 
@@ -33,7 +33,8 @@ def resent_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def conflicting_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The seconds in which a series has several differing rows, all of which stay in the averages."""
-    return deliveries.conflicting_readings(usable_readings(deduplicate(Archive(spark, data_dir).readings())))
+    raw = Archive(spark, data_dir).readings()
+    return per_series(raw, lambda readings: deliveries.conflicting_readings(distinct_usable_readings(readings)))
 
 
 def name_variants(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -26,8 +26,8 @@ def normalize_timestamps(
     Rows whose text does not parse are dropped and their number is logged; with ``strict`` they fail the job.
     """
     readings = Archive(spark, data_dir).readings().withColumn("raw_timestamp", F.col("timestamp"))
-    if not strict:
-        logger.info("Dropping %d rows without a parsable timestamp", count_unparsable(readings))
+    if not strict and (dropped := count_unparsable(readings)):
+        logger.warning("Dropping %d rows without a parsable timestamp", dropped)
     localized = localize(parse_timestamps(readings, strict), zone)
     return localized.select(*SERIES, "raw_timestamp", "timestamp", "timestamp_dt")
 

@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 from tilth.concurrency import together
 from tilth.operators import episodes, health, quality
-from tilth.operators.cleaning import deduplicate
 from tilth.operators.deliveries import arrival_month
-from tilth.operators.localize import usable_readings
+from tilth.operators.localize import distinct_usable_readings
+from tilth.operators.partitioning import per_series
 from tilth.plans import audit
 from tilth.plans.assess import assess
 from tilth.queries.inputs import new_store, prepared_readings
@@ -61,7 +61,7 @@ def anomaly_pct(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dataset_overview(spark: SparkSession, data_dir: str) -> DataFrame:
     """The number of distinct usable readings and of their sensors, and the list of their types."""
-    readings = usable_readings(deduplicate(Archive(spark, data_dir).readings()))
+    readings = per_series(Archive(spark, data_dir).readings(), distinct_usable_readings)
     return quality.overview(readings.groupBy(*SERIES).agg(F.count("*").alias("total_rows")))
 
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from datetime import datetime
 
 from pyspark.sql import DataFrame
@@ -22,11 +22,13 @@ class FileBatch:
         batch_id: Above that of every earlier batch.
         verdicts: One row per examined file.
         rebuild: Whether the batch replaces all history instead of adding to it.
+        choices: For a batch that is being repeated, the settings that its first attempt saved.
     """
 
     batch_id: int
     verdicts: DataFrame
     rebuild: bool
+    choices: dict = field(default_factory=dict)
 
 
 class Progress:
@@ -46,7 +48,7 @@ class Progress:
         state = self._open_batch.read_json()
         if not state:
             return None
-        return FileBatch(state["batch_id"], self.manifests.read(state["batch_id"]), state["rebuild"])
+        return FileBatch(verdicts=self.manifests.read(state["batch_id"]), **state)
 
     def not_yet_accepted(self, files: DataFrame) -> DataFrame:
         """The files whose path has no ledger entry. A file rewritten after its entry is not among them."""
@@ -58,9 +60,9 @@ class Progress:
         self.manifests.write(batch_id, verdicts)
         return FileBatch(batch_id, self.manifests.read(batch_id), rebuild)
 
-    def begin(self, batch: FileBatch) -> None:
-        """Bind later runs to finishing this batch."""
-        self._open_batch.write_json({"batch_id": batch.batch_id, "rebuild": batch.rebuild})
+    def begin(self, batch: FileBatch, **choices: object) -> None:
+        """Bind later runs to finishing this batch, and save the ``choices`` that they have to repeat."""
+        self._open_batch.write_json({"batch_id": batch.batch_id, "rebuild": batch.rebuild, "choices": choices})
 
     def commit(self, batch: FileBatch, run_time: datetime) -> None:
         """Record the batch's loaded files. The others get no entry and so are examined again next time."""
