@@ -56,9 +56,9 @@ def test_iterative_bounds_stay_accurate_beside_huge_error_codes(spark):
 def test_baseline_is_used_as_saved(spark, folder):
     later = frame(spark, [reading(value=6.0), reading(value=5.0), reading(reading_type="new")])
     with pytest.raises(FileNotFoundError):
-        Baseline(folder / "baseline").score(later)
-    Baseline(folder / "baseline").learn(frame(spark, [reading(value=value) for value in (1.0, 2.0, 3.0)]))
-    scores = Baseline(folder / "baseline").score(later).select("z_score", "is_outlier")
+        Baseline(folder).score(later)
+    Baseline(folder).learn(frame(spark, [reading(value=value) for value in (1.0, 2.0, 3.0)]))
+    scores = Baseline(folder).score(later).select("z_score", "is_outlier")
     assert set(scores.collect()) == {(4.0, True), (3.0, False), (None, False)}
 
 

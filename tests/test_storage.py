@@ -12,7 +12,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from tests.compare import assert_same_rows, data_files, run_sql
-from tests.samples import CALIBRATION, ODD_SENSORS, ODD_TYPES, frame, odd_deliveries, reading
+from tests.samples import CALIBRATION, ODD_SENSORS, ODD_TYPES, frame, odd_deliveries, reading, upload
 from tilth import Rules, Store, compact, prepare, recalibrate, scratch_scope
 from tilth.concurrency import together
 from tilth.operators.localize import usable_readings, with_local_date
@@ -139,6 +139,15 @@ def test_rewrite_that_stops_after_emptying_the_table_is_finished_by_the_next_wri
     assert_same_rows(table.read(), spark.range(5))
 
 
+def test_folder_that_somebody_else_filled_is_never_written_to(spark, folder):
+    theirs = upload((folder / "readings").path, "theirs.parquet", [reading()])
+    table = Table(folder / "readings", spark.range(0).schema)
+    for write in (table.overwrite, table.append, table.replace_partitions, table.rewrite):
+        with pytest.raises(FileExistsError):
+            write(spark.range(3))
+    assert list(theirs.parent.iterdir()) == [theirs]
+
+
 def test_report_is_one_standard_csv_file_that_keeps_odd_names(spark, folder):
     report_file = folder / "reports" / "quality.csv"
     write_metrics_csv(spark.sql("SELECT 0 AS rank, 'stale' AS metric, 0D AS value"), report_file)

@@ -7,6 +7,8 @@ changes by whole hours.
 
 from __future__ import annotations
 
+from datetime import timedelta
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -60,5 +62,10 @@ def hours_between(start: Column, end: Column) -> Column:
     return (F.unix_micros(end) - F.unix_micros(start)) / (HOUR_SECONDS * 1e6)
 
 
+def later(instant: Column, duration: timedelta) -> Column:
+    """The instant after ``duration`` has elapsed. Adding an interval would count days on the session's calendar."""
+    return F.timestamp_micros(F.unix_micros(instant) + duration // timedelta(microseconds=1))
+
+
 def _hour_phase(instant: Column, zone: str) -> Column:
     return F.pmod(offset_seconds(instant, zone), HOUR_SECONDS)

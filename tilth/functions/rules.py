@@ -20,7 +20,8 @@ from tilth.settings import Calibration, ValidRange
 def calibrated(value: Column, reading_type: Column, calibration: Mapping[str, Calibration]) -> Column:
     """The value in physical units; unchanged for a type without a rule."""
     multiplier, offset = _look_up(reading_type, calibration)
-    return value * F.coalesce(multiplier, F.lit(1.0)) + F.coalesce(offset, F.lit(0.0))
+    # Adding minus zero is the one offset that leaves every double as it is.
+    return value * F.coalesce(multiplier, F.lit(1.0)) + F.coalesce(offset, F.lit(-0.0))
 
 
 def valid_range(reading_type: Column, ranges: Mapping[str, ValidRange]) -> tuple[Column, Column]:

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
 from functools import reduce
 
 from pyspark.sql import DataFrame, Window
@@ -18,21 +17,21 @@ from tilth.storage.table import Table
 BASELINE_SCHEMA = struct(reading_type=STRING, type_rows=BIGINT, type_mean=DOUBLE, type_std=DOUBLE)
 
 
-@dataclass(frozen=True)
 class Baseline:
-    """Each reading type's mean and deviation, learned once and saved at ``location``."""
+    """Each reading type's mean and deviation, learned once and saved in a table under ``folder``."""
 
-    location: Location
+    def __init__(self, folder: Location) -> None:
+        self.table = Table(folder / "baseline", BASELINE_SCHEMA)
 
     def learn(self, history: DataFrame) -> None:
         """Replace the baseline with the statistics of ``history``, which is distinct and complete readings."""
-        Table(self.location, BASELINE_SCHEMA).overwrite(type_statistics(history))
+        self.table.overwrite(type_statistics(history))
 
     def score(self, readings: DataFrame, sigmas: float = DEFAULT_SIGMAS) -> DataFrame:
         """Add ``z_score``, null for a type without a usable baseline, and ``is_outlier``."""
-        if not self.location.exists():
-            raise FileNotFoundError(f"No baseline has been learned at {self.location.path}")
-        scored = with_z_scores(readings, statistics_lookup(Table(self.location, BASELINE_SCHEMA).read()))
+        if not self.table.exists():
+            raise FileNotFoundError(f"No baseline has been learned at {self.table.location.path}")
+        scored = with_z_scores(readings, statistics_lookup(self.table.read()))
         return scored.select(*readings.columns, "z_score", is_outlier(sigmas).alias("is_outlier"))
 
 

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tilth.operators.lookup import GroupLookup
-from tilth.schema import MEAN_COLUMNS, SERIES, SERIES_DAY
+from tilth.schema import SERIES, SERIES_DAY
 from tilth.settings import ROLLING_DAYS
 
 
@@ -37,17 +37,12 @@ def with_calendar_mean(daily: DataFrame) -> DataFrame:
     )
 
 
-def revised_means(daily: DataFrame) -> DataFrame:
-    """The daily and rolling means to republish, given the daily means of whole series with a ``changed`` flag.
+def with_revised_means(daily: DataFrame) -> DataFrame:
+    """Add the rolling mean and ``revised`` to the daily means of whole series, some of which are flagged ``changed``.
 
-    A changed date revises itself and its series' next six observed dates; no other date is returned.
+    A changed date revises itself and its series' next six observed dates.
     """
-    return (
-        with_rolling_mean(daily)
-        .withColumn("revised", F.max("changed").over(_observed_week()))
-        .where("revised")
-        .select(*SERIES_DAY, *MEAN_COLUMNS)
-    )
+    return with_rolling_mean(daily).withColumn("revised", F.max("changed").over(_observed_week())).drop("changed")
 
 
 def means_lookup(means: DataFrame) -> GroupLookup:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tilth.schema import SERIES
@@ -15,6 +15,11 @@ DEFAULT_CROWDED_ROWS = 100_000
 _BUCKETS_PER_TASK = 16
 
 
+def crowded_rows(spark: SparkSession) -> int:
+    """The size up to which a group is no burden to any task, however small the others are."""
+    return int(spark.conf.get(CROWDED_ROWS_CONF, str(DEFAULT_CROWDED_ROWS)))
+
+
 def per_series(readings: DataFrame, step: Callable[[DataFrame], DataFrame]) -> DataFrame:
     """The result of ``step(readings)``, for a step that treats each series on its own.
 
@@ -25,11 +30,10 @@ def per_series(readings: DataFrame, step: Callable[[DataFrame], DataFrame]) -> D
     crowded if it exceeds both half a task's share and ``spark.tilth.crowdedRows``. Its rows go through the step
     ungathered, where Spark pre-aggregates them and spreads them by the step's own, finer keys.
     """
-    conf = readings.sparkSession.conf
-    tasks = int(conf.get("spark.sql.shuffle.partitions"))
+    tasks = int(readings.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     bucket = F.pmod(F.xxhash64(*SERIES), tasks * _BUCKETS_PER_TASK)
     sizes = dict(readings.groupBy(bucket).count().collect())
-    limit = max(sum(sizes.values()) / tasks / 2, int(conf.get(CROWDED_ROWS_CONF, str(DEFAULT_CROWDED_ROWS))))
+    limit = max(sum(sizes.values()) / tasks / 2, crowded_rows(readings.sparkSession))
 
     crowded = [number for number, rows in sizes.items() if rows > limit]
     if not crowded:

@@ -21,40 +21,25 @@ from tilth.storage.table import Table
 def recalibrate(store: Store, rules: Rules) -> DataFrame:
     """Apply other calibration and ranges to the stored ``raw_value``, refreshing flags, means and summaries.
 
-    No upload is read and no row is cleaned again. Returns, per series and date, the mean and the number of
-    anomalies before and after.
+    No upload is read and no row is cleaned again, so a recalibration that stops is simply repeated. Returns, per
+    series and date, the mean and the number of anomalies before and after.
     """
     if store.progress.unfinished():
         raise RuntimeError("A stopped run has to be finished before the store can be recalibrated.")
     readings = store.readings
     for table in (readings, store.daily_summary, store.sensor_summary):
         table.recover()
-    before = stage(_day_totals(readings.read(), "old"), "before")
+    before = stage(store.daily_summary.read(), "before")
+    last_batch = before.agg(F.max("batch_id")).first()[0] or 0
 
     with scratch_scope():
         rows = calibrate(readings.read().drop(*MEAN_COLUMNS), rules.calibration, source="raw_value")
-        readings.rewrite(attach_means(flag_anomalies(rows, rules.ranges)))
-
-    refreshed = readings.read()
-    last_batch = before.agg(F.max("old_last_batch")).first()[0] or 0
-    together(
-        store.spark,
-        lambda: store.daily_summary.rewrite(summarize_days(refreshed, last_batch)),
-        lambda: store.sensor_summary.rewrite(summarize_series(refreshed, last_batch)),
-    )
-    return (
-        _day_totals(refreshed, "new")
-        .join(before, list(SERIES_DAY))
-        .select(
-            *SERIES_DAY,
-            F.col("new_record_count").alias("record_count"),
-            "old_avg_value",
-            "new_avg_value",
-            "old_anomaly_count",
-            "new_anomaly_count",
-            F.col("new_rolling_7day_avg").alias("rolling_7day_avg"),
+        rows = flag_anomalies(rows, rules.ranges)
+        with_means, _ = together(
+            store.spark, lambda: attach_means(rows), lambda: _rewrite_summaries(store, rows, last_batch)
         )
-    )
+        readings.rewrite(with_means)
+    return _compare_days(before, readings.read())
 
 
 def compact(table: Table, dates: Collection[str] | None = None) -> None:
@@ -102,12 +87,26 @@ def file_layout(table: Table) -> DataFrame:
     )
 
 
-def _day_totals(published: DataFrame, prefix: str) -> DataFrame:
-    totals = {
-        "record_count": F.count("*"),
-        "avg_value": F.avg("value"),
-        "anomaly_count": F.count_if("anomalous_reading"),
-        "rolling_7day_avg": F.first("rolling_7day_avg"),
-        "last_batch": F.max("batch_id"),
-    }
-    return published.groupBy(*SERIES_DAY).agg(*[total.alias(f"{prefix}_{name}") for name, total in totals.items()])
+def _rewrite_summaries(store: Store, readings: DataFrame, last_batch: int) -> None:
+    together(
+        store.spark,
+        lambda: store.daily_summary.rewrite(summarize_days(readings, last_batch)),
+        lambda: store.sensor_summary.rewrite(summarize_series(readings, last_batch)),
+    )
+
+
+def _compare_days(old_summary: DataFrame, published: DataFrame) -> DataFrame:
+    new = published.groupBy(*SERIES_DAY).agg(
+        F.avg("value").alias("new_avg_value"),
+        F.count_if("anomalous_reading").alias("new_anomaly_count"),
+        F.first("rolling_7day_avg").alias("rolling_7day_avg"),
+    )
+    return old_summary.join(new, list(SERIES_DAY)).select(
+        *SERIES_DAY,
+        "record_count",
+        F.col("avg_value").alias("old_avg_value"),
+        "new_avg_value",
+        F.col("anomaly_count").alias("old_anomaly_count"),
+        "new_anomaly_count",
+        "rolling_7day_avg",
+    )

@@ -12,8 +12,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tilth.concurrency import together
-from tilth.operators.averages import attach_means, means_lookup, revised_means
+from tilth.operators.averages import attach_means, means_lookup, with_revised_means
 from tilth.operators.localize import with_calendar
+from tilth.operators.partitioning import crowded_rows
 from tilth.operators.summaries import merge_day_summaries, merge_series_summaries, summarize_days, summarize_series
 from tilth.plans.assess import assess
 from tilth.plans.transform import prepare
@@ -99,16 +100,20 @@ def merge_sensor_summary(store: Store, prepared: DataFrame, batch_id: int) -> No
 
 
 def _means_changed_by(store: Store, days: DataFrame, batch_id: int) -> DataFrame:
-    """Rolling means reach back any distance, so they come from the daily summary and not from readings."""
-    history = store.daily_summary.read().join(days, list(SERIES), "left_semi")
-    return revised_means(
-        history.select(
-            *SERIES_DAY,
-            F.col("avg_value").alias("daily_avg_value"),
-            F.col("record_count").alias("daily_record_count"),
-            (F.col("batch_id") >= batch_id).alias("changed"),
-        )
+    """The means that the batch has ``revised``. They reach back any distance, so they come from the daily summary.
+
+    Crowded series-days are listed even if they are unchanged, because their folder may be rewritten all the same
+    and a lookup can only keep the groups that it knows out of its shuffle.
+    """
+    history = store.daily_summary.read().select(
+        *SERIES_DAY,
+        F.col("avg_value").alias("daily_avg_value"),
+        F.col("record_count").alias("daily_record_count"),
+        (F.col("batch_id") >= batch_id).alias("changed"),
     )
+    crowded = F.col("daily_record_count") > crowded_rows(store.spark)
+    series = days.select(*SERIES).union(history.where(crowded).select(*SERIES))
+    return with_revised_means(history.join(series, list(SERIES), "left_semi")).where(F.col("revised") | crowded)
 
 
 def _merge_readings(store: Store, prepared: DataFrame, batch_id: int, changed_means: DataFrame) -> None:
@@ -116,7 +121,8 @@ def _merge_readings(store: Store, prepared: DataFrame, batch_id: int, changed_me
     readings = store.readings
     readings.recover()
     means = means_lookup(changed_means)
-    earlier = readings.read(readings.partitions_of(means.table)).where(F.col("batch_id") != batch_id)
+    dates = readings.partitions_of(means.table.where("revised"))
+    earlier = readings.read(dates).where(F.col("batch_id") != batch_id)
     rows = earlier.unionByName(_as_stored(prepared, batch_id), allowMissingColumns=True)
     with_both = means.attach(rows.withColumnsRenamed({name: f"_stored_{name}" for name in MEAN_COLUMNS}))
     readings.rewrite(with_both.withColumns({name: F.coalesce(name, f"_stored_{name}") for name in MEAN_COLUMNS}))

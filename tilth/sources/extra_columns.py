@@ -27,7 +27,7 @@ _STORED_KINDS = {
     "float": (DOUBLE, {"integer", "float"}),
     "text": (STRING, None),
 }
-_RESERVED_NAMES = frozenset({*PUBLISHED_SCHEMA.names, *SCORE_COLUMNS, "path", "batch_id", "imputed"})
+_RESERVED_NAMES = frozenset({*PUBLISHED_SCHEMA.names, *SCORE_COLUMNS, "path", "batch_id", "imputed", "revised"})
 
 
 class ExtraColumn(NamedTuple):

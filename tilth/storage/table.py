@@ -1,4 +1,8 @@
-"""Plain Parquet tables and the few ways in which the jobs change them. A table has one writer at a time."""
+"""Plain Parquet tables and the few ways in which the jobs change them. A table has one writer at a time.
+
+The first write leaves a state file under ``_tables`` beside the table. A folder that has content but no such file
+belongs to somebody else and is never written to.
+"""
 
 from __future__ import annotations
 
@@ -68,8 +72,8 @@ class Table:
     def overwrite(self, rows: DataFrame) -> None:
         """Replace the whole table, including partitions that ``rows`` do not touch."""
         self._writer(rows).mode("overwrite").option("partitionOverwriteMode", "static").save()
-        if self._pending.read_json():
-            self._pending.write_json({})
+        if self._state.read_json():
+            self._state.write_json({})
 
     def replace_partitions(self, rows: DataFrame) -> None:
         """Replace exactly the innermost partitions that ``rows`` fall into; other files stay untouched."""
@@ -83,18 +87,23 @@ class Table:
         new content is first saved as a draft, from which :meth:`recover` can finish the swap. Call that
         before reading the rows to rewrite.
         """
-        draft = self._drafts.new_folder("draft")
-        rows.select(self.schema.names).write.parquet(draft.path)
-        self._pending.write_json({"draft": draft.name})
+        _claim(self.location)
+        draft = self._state.parent.new_folder("draft")
+        try:
+            rows.select(self.schema.names).write.parquet(draft.path)
+        except Exception:
+            draft.remove()
+            raise
+        self._state.write_json({"pending_draft": draft.name})
         self.recover()
         draft.remove()
 
     def recover(self) -> None:
         """Finish a :meth:`rewrite` that was stopped, if there is one."""
-        if pending := self._pending.read_json():
-            draft = self._drafts / pending["draft"]
+        if name := self._state.read_json().get("pending_draft"):
+            draft = self._state.parent / name
             self._swap_in(_scan(draft, self.schema, [draft]))
-            self._pending.write_json({})
+            self._state.write_json({})
 
     def merge(self, changes: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame]) -> None:
         """Replace the partitions that ``changes`` touch with ``combine(their stored rows, changes)``.
@@ -113,17 +122,14 @@ class Table:
         self.merge(changes, lambda stored, new: upserted(stored, new, keys))
 
     @property
-    def _drafts(self) -> Location:
-        return self.location.parent / "_drafts" / self.location.name
-
-    @property
-    def _pending(self) -> Location:
-        return self._drafts / "pending.json"
+    def _state(self) -> Location:
+        return _state_file(self.location)
 
     def _swap_in(self, rows: DataFrame) -> None:
         self._writer(rows).mode("overwrite").option("partitionOverwriteMode", "dynamic").save()
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
+        _claim(self.location)
         # Rebalancing gathers a partition into few files but still splits one that is too large for a task.
         rows = rows.select(self.schema.names).withColumns(dict(self.derived)).hint("rebalance", *self.partition_by)
         if self.order_by:
@@ -150,6 +156,7 @@ class BatchTable:
 
     def write(self, batch_id: int, rows: DataFrame) -> None:
         """Store the rows of one batch in place of any earlier attempt at it."""
+        _claim(self.location)
         rows.select(self.schema.names).write.parquet(self._folder(batch_id).path, "overwrite", compression="snappy")
 
     def overwrite(self, rows: DataFrame) -> None:
@@ -165,6 +172,19 @@ def upserted(stored: DataFrame, changes: DataFrame, keys: Sequence[str]) -> Data
     return stored.join(changes, list(keys), "left_anti").unionByName(changes.select(stored.columns))
 
 
+def _state_file(table: Location) -> Location:
+    return table.parent / "_tables" / table.name / "state.json"
+
+
+def _claim(table: Location) -> None:
+    state = _state_file(table)
+    if state.exists():
+        return
+    if table.children():
+        raise FileExistsError(f"{table.path} already holds files that are not a table of this library")
+    state.write_json({})
+
+
 def _scan(root: Location, schema: StructType, folders: Sequence[Location]) -> DataFrame:
     if not folders:
         return root.spark.range(0).select([F.lit(None).cast(column.dataType).alias(column.name) for column in schema])

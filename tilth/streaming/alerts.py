@@ -7,6 +7,7 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tilth.functions.clock import later
 from tilth.operators.calibration import calibrate, out_of_range
 from tilth.operators.localize import usable_readings
 from tilth.schema import SERIES, SERIES_SCHEMA, STRING, TIMESTAMP, struct
@@ -71,11 +72,11 @@ def _merge_spells(spells: DataFrame, patience: timedelta) -> DataFrame:
     return (
         spells.groupBy(*SERIES, period)
         .agg(*extent)
-        .withColumn("after_silence", F.col("first_contact") > heard_until + patience)
+        .withColumn("after_silence", F.col("first_contact") > later(heard_until, patience))
         .withColumn("spell", F.count_if("after_silence").over(in_order))
         .groupBy(*SERIES, "spell")
         .agg(*extent)
-        .withColumn("raised_at", F.col("last_contact") + patience)
+        .withColumn("raised_at", later(F.col("last_contact"), patience))
         .withColumn("cleared_at", F.lead("first_contact").over(in_order))
         .withColumn("state", state.otherwise("reporting"))
     )

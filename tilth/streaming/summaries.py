@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tilth.functions.clock import local_date
 from tilth.operators import hourly
-from tilth.operators.averages import daily_means, revised_means
+from tilth.operators.averages import daily_means, with_revised_means
 from tilth.operators.calibration import calibrate, flag_anomalies
 from tilth.operators.gaps import hour_blocks, series_with_gaps
 from tilth.operators.localize import usable_readings, with_local_date
@@ -44,7 +44,7 @@ def rolling_average(deliveries: DataFrame, output: Location, rules: Rules) -> St
         current = upserted(
             history.withColumn("changed", F.lit(False)), changes.withColumn("changed", F.lit(True)), SERIES_DAY
         )
-        table.upsert(stage(revised_means(current), "revised"), SERIES_DAY)
+        table.upsert(stage(with_revised_means(current).where("revised"), "revised"), SERIES_DAY)
 
     return on_updates(days, output, revise, table.read)
 
