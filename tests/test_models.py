@@ -156,6 +156,7 @@ def test_planted_faults_are_found_in_held_out_days_and_normal_readings_are_not(s
         "constant": lambda hour, since: 0.1,
         "stuck": lambda hour, since: 20.0 if since >= 0 else chance.gauss(20, 0.5),
         "drift": lambda hour, since: normal(hour) + max(since, 0) * 0.06,
+        "spike": lambda hour, since: normal(hour) + 500 * (since == 30),
         "out_of_hours": lambda hour, since: normal(hour + 12 * (since == 30)),
     }
     rows = [
@@ -169,8 +170,8 @@ def test_planted_faults_are_found_in_held_out_days_and_normal_readings_are_not(s
     scores = score_behaviour(readings.where(held_out), hourly_behaviour(readings.where(held_out), "UTC"), model, "UTC")
 
     found = rows_of(scores.where("suspicious").select("sensor_id", "reason"))
-    assert found.keys() == {("stuck", "stuck"), ("drift", "drift"), ("out_of_hours", "out_of_hours")}
-    assert found["stuck", "stuck"] == 96 and found["drift", "drift"] > 48 and found["out_of_hours", "out_of_hours"] == 1
+    assert found.pop(("drift", "drift")) > 48
+    assert found == {("stuck", "stuck"): 96, ("out_of_hours", "out_of_hours"): 1, ("spike", "out_of_hours"): 1}
     assert scores.where("sensor_id = 'new'").select("anomaly_score", "suspicious").collect() == [(None, False)]
 
 
@@ -179,3 +180,5 @@ def test_every_reading_in_range_is_scored_and_few_are_suspicious(spark, archive)
     in_range = f"{TRANSFORMED} SELECT {SERIES}, timestamp_dt, value FROM prepared WHERE NOT anomalous_reading"
     assert_same_rows(scores.select(range(4)), run_sql(in_range, archive))
     assert scores["suspicious"].to_numpy().mean() < 0.03
+    rows = scores.to_pandas()
+    assert (rows["reason"] == "out_of_hours").groupby(rows["reading_type"]).mean().max() < 0.01
