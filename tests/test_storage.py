@@ -20,6 +20,7 @@ from tilth.plans.maintain import file_layout
 from tilth.plans.publish import add_to_history
 from tilth.queries import tables
 from tilth.queries.common_sql import RAW
+from tilth.storage.parquet import ROW_GROUP_ROWS, parquet_writer
 from tilth.storage.report_csv import read_metrics_csv, write_metrics_csv
 from tilth.storage.scratch import scratch_folder, stage
 from tilth.storage.store import table_by_date, table_by_sensor_day
@@ -123,6 +124,13 @@ def test_hot_date_is_written_by_several_tasks(spark, folder, set_conf):
     assert len(data_files(table.location.path)) >= 4
 
 
+def test_file_of_compressible_rows_has_several_row_groups(spark, folder):
+    rows = spark.range(2 * ROW_GROUP_ROWS + 1, numPartitions=1).selectExpr("'echo' AS sensor_id")
+    parquet_writer(rows).save((folder / "rows").path)
+    (path,) = data_files(folder.path)
+    assert pq.ParquetFile(path).num_row_groups == 3
+
+
 def test_rewrite_that_stops_after_emptying_the_table_is_finished_by_the_next_writer(spark, folder, monkeypatch):
     table = Table(folder / "table", spark.range(0).schema)
     table.overwrite(spark.range(3))

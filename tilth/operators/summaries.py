@@ -38,7 +38,7 @@ STORED_DAILY_SCHEMA = struct(DAILY_SUMMARY_SCHEMA, battery_count=BIGINT, batch_i
 STORED_SENSOR_SCHEMA = struct(SENSOR_SUMMARY_SCHEMA, record_count=BIGINT, batch_id=BIGINT)
 
 
-def summarize_days(readings: DataFrame, batch_id: int = 0) -> DataFrame:
+def summarize_days(readings: DataFrame, batch_id: int) -> DataFrame:
     """Values, anomalies and battery level of one batch per series and local date."""
     return readings.groupBy("date", *SERIES).agg(
         *_value_statistics(),
@@ -49,7 +49,7 @@ def summarize_days(readings: DataFrame, batch_id: int = 0) -> DataFrame:
     )
 
 
-def summarize_series(readings: DataFrame, batch_id: int = 0) -> DataFrame:
+def summarize_series(readings: DataFrame, batch_id: int) -> DataFrame:
     """Level, spread, anomalies and first and last reading of one batch per series."""
     return readings.groupBy(*SERIES).agg(
         *_value_statistics(),

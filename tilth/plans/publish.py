@@ -16,7 +16,7 @@ from tilth.operators.averages import attach_means, means_lookup, with_revised_me
 from tilth.operators.localize import with_calendar
 from tilth.operators.partitioning import crowded_rows
 from tilth.operators.summaries import merge_day_summaries, merge_series_summaries, summarize_days, summarize_series
-from tilth.plans.assess import assess
+from tilth.plans.assess import QualityReport, assess
 from tilth.plans.transform import prepare
 from tilth.schema import MEAN_COLUMNS, SERIES, SERIES_DAY
 from tilth.settings import Rules
@@ -37,17 +37,21 @@ def process_batch(
 ) -> None:
     """Transform, assess and publish one batch of raw readings; ``rebuild`` replaces all history with it."""
     prepared = prepare(raw, rules)
+    save_readings = replace_history if rebuild else add_to_history
+    together(
+        store.spark,
+        lambda: save_readings(store, prepared, batch_id),
+        lambda: save_report(store, assess(prepared, rules, run_time), batch_id, report_file),
+    )
 
-    def report_quality() -> None:
-        report = assess(prepared, rules, run_time)
-        together(
-            store.spark,
-            lambda: store.quality.write(batch_id, report.full()),
-            lambda: write_metrics_csv(report.headline_metrics(), report_file),
-        )
 
-    save = replace_history if rebuild else add_to_history
-    together(store.spark, lambda: save(store, prepared, batch_id), report_quality)
+def save_report(store: Store, report: QualityReport, batch_id: int, report_file: Location) -> None:
+    """Keep the batch's full report in the store, and replace the CSV with its headline metrics."""
+    together(
+        store.spark,
+        lambda: store.quality.write(batch_id, report.full()),
+        lambda: write_metrics_csv(report.headline_metrics(), report_file),
+    )
 
 
 def replace_history(store: Store, prepared: DataFrame, batch_id: int) -> None:
@@ -55,7 +59,8 @@ def replace_history(store: Store, prepared: DataFrame, batch_id: int) -> None:
     together(
         store.spark,
         lambda: replace_readings(store, prepared, batch_id),
-        lambda: replace_summaries(store, prepared, batch_id),
+        lambda: replace_daily_summary(store, prepared, batch_id),
+        lambda: replace_sensor_summary(store, prepared, batch_id),
     )
 
 
@@ -65,13 +70,14 @@ def replace_readings(store: Store, prepared: DataFrame, batch_id: int) -> None:
     readings.overwrite(_as_stored(attach_means(prepared), batch_id).to(readings.schema))
 
 
-def replace_summaries(store: Store, prepared: DataFrame, batch_id: int) -> None:
-    """Overwrite the daily and the sensor summary."""
-    together(
-        store.spark,
-        lambda: store.daily_summary.overwrite(summarize_days(prepared, batch_id)),
-        lambda: store.sensor_summary.overwrite(summarize_series(prepared, batch_id)),
-    )
+def replace_daily_summary(store: Store, prepared: DataFrame, batch_id: int) -> None:
+    """Overwrite the summary per series and date."""
+    store.daily_summary.overwrite(summarize_days(prepared, batch_id))
+
+
+def replace_sensor_summary(store: Store, prepared: DataFrame, batch_id: int) -> None:
+    """Overwrite the summary per series."""
+    store.sensor_summary.overwrite(summarize_series(prepared, batch_id))
 
 
 def add_to_history(store: Store, prepared: DataFrame, batch_id: int) -> None:

@@ -5,19 +5,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tilth.concurrency import together
 from tilth.operators import episodes, health, quality
 from tilth.operators.deliveries import arrival_month
 from tilth.operators.localize import distinct_usable_readings
 from tilth.operators.partitioning import per_series
 from tilth.plans import audit
 from tilth.plans.assess import assess
+from tilth.plans.publish import save_report
 from tilth.queries.inputs import new_store, prepared_readings
 from tilth.schema import READING_COLUMNS, SERIES
 from tilth.settings import JobSettings
 from tilth.sources.archive import Archive
 from tilth.storage.report_csv import read_metrics_csv, write_metrics_csv
-from tilth.storage.scratch import scratch_folder
+from tilth.storage.scratch import scratch_folder, scratch_scope
 
 
 def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -25,20 +25,17 @@ def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Stores the full report, which adds the run time and the reading types, and writes its CSV.
     """
-    report = assess(*prepared_readings(spark, data_dir))
     store = new_store(spark)
-    together(
-        spark,
-        lambda: store.quality.write(0, report.full()),
-        lambda: write_metrics_csv(report.headline_metrics(), store.location / JobSettings.report_file),
-    )
+    with scratch_scope():
+        save_report(store, assess(*prepared_readings(spark, data_dir)), 1, store.location / JobSettings.report_file)
     return store.quality.read().where(F.col("section") != "run").drop("batch_id")
 
 
 def write_report_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """The headline quality metrics, written as one ``metric,value`` CSV file and read back."""
     report_file = scratch_folder(spark, "report") / JobSettings.report_file
-    write_metrics_csv(assess(*prepared_readings(spark, data_dir)).headline_metrics(), report_file)
+    with scratch_scope():
+        write_metrics_csv(assess(*prepared_readings(spark, data_dir)).headline_metrics(), report_file)
     return read_metrics_csv(report_file)
 
 

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tilth.operators.localize import usable_readings, with_local_date
-from tilth.operators.summaries import DAILY_SUMMARY_SCHEMA, SENSOR_SUMMARY_SCHEMA, summarize_days, summarize_series
+from tilth.operators.summaries import DAILY_SUMMARY_SCHEMA, SENSOR_SUMMARY_SCHEMA
 from tilth.plans import maintain, publish
 from tilth.plans.transform import prepare
 from tilth.queries.inputs import CUT_OFF, new_store, prepared_readings
@@ -21,6 +21,8 @@ from tilth.sources.replay import by_arrival_month, split_at
 from tilth.storage.scratch import scratch_folder, scratch_scope, stage
 from tilth.storage.store import Store, table_by_date, table_by_sensor_day
 
+_SaveBatch = Callable[[Store, DataFrame, int], object]
+
 _UNCLEANED_SCHEMA = struct(
     date=DATE, sensor_id=STRING, timestamp_dt=TIMESTAMP, reading_type=STRING, value=DOUBLE, battery_level=DOUBLE
 )
@@ -28,7 +30,7 @@ _UNCLEANED_SCHEMA = struct(
 
 def write_partitioned(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the readings by date, write the latest date once more, and return a digest of each date folder."""
-    table = _published_store(spark, data_dir).readings
+    table = _store_batch(spark, data_dir, publish.replace_readings).readings
     table.rewrite(table.read(table.partitions()[-1:]))
     return maintain.date_digest(table.read())
 
@@ -37,23 +39,20 @@ def read_date_range(
     spark: SparkSession, data_dir: str, *, first: date = date(2024, 11, 25), last: date = date(2024, 12, 8)
 ) -> DataFrame:
     """Publish the readings by date and extract a range of local dates, opening only their folders."""
-    return _published_store(spark, data_dir).read_dates(first, last).select(PUBLISHED_SCHEMA.names)
+    store = _store_batch(spark, data_dir, publish.replace_readings)
+    return store.read_dates(first, last).select(PUBLISHED_SCHEMA.names)
 
 
 def daily_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored summary of each sensor's values, anomalies and battery level per type and local date."""
-    readings, _ = prepared_readings(spark, data_dir)
-    table = new_store(spark).daily_summary
-    table.overwrite(summarize_days(readings))
-    return table.read().select(DAILY_SUMMARY_SCHEMA.names)
+    store = _store_batch(spark, data_dir, publish.replace_daily_summary)
+    return store.daily_summary.read().select(DAILY_SUMMARY_SCHEMA.names)
 
 
 def sensor_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored summary of each series' level, spread, anomalies and first and last reading."""
-    readings, _ = prepared_readings(spark, data_dir)
-    table = new_store(spark).sensor_summary
-    table.overwrite(summarize_series(readings))
-    return table.read().select(SENSOR_SUMMARY_SCHEMA.names)
+    store = _store_batch(spark, data_dir, publish.replace_sensor_summary)
+    return store.sensor_summary.read().select(SENSOR_SUMMARY_SCHEMA.names)
 
 
 def upsert_daily_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -74,7 +73,7 @@ def recalibrate_history(spark: SparkSession, data_dir: str) -> DataFrame:
     rules = archive.rules()
     with scratch_scope():
         uncalibrated = prepare(archive.readings(), replace(rules, calibration=DEFAULT_CALIBRATION))
-        publish.replace_history(store, uncalibrated, batch_id=0)
+        publish.replace_history(store, uncalibrated, batch_id=1)
     return maintain.recalibrate(store, rules)
 
 
@@ -98,15 +97,15 @@ def cluster_for_storage(spark: SparkSession, data_dir: str) -> DataFrame:
     return after.join(before, "date").withColumn("files_after", F.col("files")).drop("files")
 
 
-def _published_store(spark: SparkSession, data_dir: str) -> Store:
+def _store_batch(spark: SparkSession, data_dir: str, save: _SaveBatch) -> Store:
     store = new_store(spark)
     with scratch_scope():
         readings, _ = prepared_readings(spark, data_dir)
-        publish.replace_readings(store, readings, batch_id=0)
+        save(store, readings, 1)
     return store
 
 
-def _merge_each_month(spark: SparkSession, data_dir: str, merge: Callable[[Store, DataFrame, int], object]) -> Store:
+def _merge_each_month(spark: SparkSession, data_dir: str, merge: _SaveBatch) -> Store:
     archive, store = Archive(spark, data_dir), new_store(spark)
     rules = archive.rules()
     months = list(by_arrival_month(archive.deliveries()))

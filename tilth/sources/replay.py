@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from tilth.operators.deliveries import arrival_month
 from tilth.storage.location import Location
+from tilth.storage.parquet import parquet_writer
 
 
 def by_arrival_month(archived: DataFrame) -> Iterator[DataFrame]:
@@ -32,4 +33,4 @@ def split_at(archived: DataFrame, instant: datetime) -> tuple[DataFrame, DataFra
 
 def deliver(readings: DataFrame, folder: Location) -> None:
     """Add the rows to ``folder`` as new Parquet files, as gateways would."""
-    readings.write.parquet(folder.path, mode="append")
+    parquet_writer(readings).save(folder.path, mode="append")

@@ -12,9 +12,7 @@ from py4j.protocol import Py4JError
 from pyspark.sql import DataFrame, SparkSession
 
 from tilth.storage.location import Location, OwnFolder
-
-# Small row groups let the next scan split a file that one task wrote.
-_ROW_GROUP_BYTES = 16 << 20
+from tilth.storage.parquet import parquet_writer
 
 _kept_until_exit: list[OwnFolder] = []
 _scope: ContextVar[list[OwnFolder]] = ContextVar("scratch_scope", default=_kept_until_exit)
@@ -34,7 +32,7 @@ def stage(rows: DataFrame, label: str, spark: SparkSession | None = None) -> Dat
     """
     spark = spark or rows.sparkSession
     folder = scratch_folder(spark, label)
-    rows.write.option("parquet.block.size", _ROW_GROUP_BYTES).parquet(folder.path)
+    parquet_writer(rows).save(folder.path)
     return spark.read.schema(rows.schema).parquet(folder.path)
 
 

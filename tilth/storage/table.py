@@ -15,6 +15,7 @@ from pyspark.sql.types import StructType
 
 from tilth.schema import BIGINT, STRING, struct
 from tilth.storage.location import Location
+from tilth.storage.parquet import parquet_writer
 
 
 @dataclass(frozen=True)
@@ -90,7 +91,7 @@ class Table:
         _claim(self.location)
         draft = self._state.parent.new_folder("draft")
         try:
-            rows.select(self.schema.names).write.parquet(draft.path)
+            parquet_writer(rows.select(self.schema.names)).save(draft.path)
         except Exception:
             draft.remove()
             raise
@@ -134,8 +135,7 @@ class Table:
         rows = rows.select(self.schema.names).withColumns(dict(self.derived)).hint("rebalance", *self.partition_by)
         if self.order_by:
             rows = rows.sortWithinPartitions(*self.partition_by, *self.order_by)
-        writer = rows.write.format("parquet").options(path=self.location.path, compression="snappy")
-        return writer.partitionBy(*self.partition_by)
+        return parquet_writer(rows).partitionBy(*self.partition_by).option("path", self.location.path)
 
 
 @dataclass(frozen=True)
@@ -157,7 +157,7 @@ class BatchTable:
     def write(self, batch_id: int, rows: DataFrame) -> None:
         """Store the rows of one batch in place of any earlier attempt at it."""
         _claim(self.location)
-        rows.select(self.schema.names).write.parquet(self._folder(batch_id).path, "overwrite", compression="snappy")
+        parquet_writer(rows.select(self.schema.names)).save(self._folder(batch_id).path, mode="overwrite")
 
     def overwrite(self, rows: DataFrame) -> None:
         """Replace all batches with ``rows``, which carry their own ``batch_id``."""
