@@ -24,6 +24,7 @@ RANGES = {"temperature": (-20.0, 30.0), "humidity": (0.0, 100.0), "unbounded": (
 
 ODD_SENSORS = ["007", "7", "", " s1", "S1", "a/b=c", "खेत", "café", "café", "x" * 400, "\U0001f331", "～"]
 ODD_TYPES = ["", "Temperature", "humidity ", 'a,"b"', "two\nlines", "cr\r\nlf", "back\\slash"]
+# Made up for the tests: near misses of the accepted layouts, and what a broken clock might send.
 UNPARSABLE_TIMES = [
     "",
     "junk",

@@ -102,8 +102,9 @@ def test_compacting_chosen_dates_orders_them_and_leaves_the_rest(spark, folder):
     for _ in range(3):
         replace(table, order_by=()).append(rows)
     compact(table, ["2024-01-02"])
-    layout = file_layout(table).orderBy("date").select("row_count", "files", "rows_out_of_order")
-    assert layout.collect() == [(9, 3, 3), (9, 1, 0)]
+    for chunk_rows in (1, 2, 100):
+        layout = file_layout(table, chunk_rows).orderBy("date").select("row_count", "files", "rows_out_of_order")
+        assert layout.collect() == [(9, 3, 3), (9, 1, 0)]
 
 
 def test_cluster_for_storage(spark, archive):

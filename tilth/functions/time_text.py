@@ -7,6 +7,8 @@ of up to nine digits, and ``Z`` or an offset of at most 18 hours. Spark's own ca
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -42,9 +44,15 @@ def to_instant(text: Column) -> Column:
     return F.timestamp_seconds((wall - F.expr(_WALL_EPOCH)).cast("long") - offset)
 
 
-def try_to_instant(text: Column) -> Column:
-    """Like :func:`to_instant`, but null for text that does not parse."""
-    return F.when(text.rlike(_LAYOUT), to_instant(text))
+def try_to_instant(text: Column, other_formats: Sequence[str] = ()) -> Column:
+    """Like :func:`to_instant`, but null for text that does not parse.
+
+    ``other_formats`` are Spark datetime patterns without a zone, tried in turn on such text and taken as UTC.
+    """
+    with_zone = F.concat(text, F.lit("|Z"))
+    others = [F.try_to_timestamp(with_zone, F.lit(f"{pattern}|X")) for pattern in other_formats]
+    whole_seconds = [F.timestamp_seconds(F.unix_seconds(instant)) for instant in others]
+    return F.coalesce(F.when(text.rlike(_LAYOUT), to_instant(text)), *whole_seconds)
 
 
 def unparsable_error(text: Column) -> Column:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tilth.schema import SERIES
 
 CROWDED_ROWS_CONF = "spark.tilth.crowdedRows"
-DEFAULT_CROWDED_ROWS = 100_000
+DEFAULT_CROWDED_ROWS = 10_000
 
 _BUCKETS_PER_TASK = 16
 

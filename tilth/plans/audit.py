@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tilth.functions.numbers import percent
-from tilth.functions.time_text import is_time_text
+from tilth.functions.time_text import try_to_instant
 from tilth.operators.calibration import calibrate, flag_anomalies
 from tilth.operators.cleaning import is_complete, nan_as_null
 from tilth.operators.outliers import capped_value, is_outlier
@@ -20,7 +20,7 @@ from tilth.storage.scratch import stage
 
 def cleaning_audit(raw: DataFrame, rules: Rules) -> DataFrame:
     """Where the rows of a batch went, as one ``row_count`` per ``metric``; capped outliers are per type."""
-    distinct = parsed_readings(raw)
+    distinct = parsed_readings(raw, rules)
     outcomes = stage(_outcomes(distinct, rules), "outcomes")
     counts = (
         outcomes.select("cleaned_rows", "final_rows", "anomalies")
@@ -42,12 +42,13 @@ def cleaning_audit(raw: DataFrame, rules: Rules) -> DataFrame:
     return outliers.unionByName(totals.unpivot([], totals.columns, "metric", "row_count"), allowMissingColumns=True)
 
 
-def rejected_rows(raw: DataFrame) -> DataFrame:
+def rejected_rows(raw: DataFrame, rules: Rules) -> DataFrame:
     """The rows behind :func:`cleaning_audit`: each distinct reading that loses rows, once per ``reason``.
 
     ``row_count`` is how many rows go for that reason: ``duplicate``, ``incomplete`` or ``unparsable``.
     """
-    flaw = F.when(~is_complete(), "incomplete").when(~is_time_text(F.col("timestamp")), "unparsable")
+    instant = try_to_instant(F.col("timestamp"), rules.timestamp_formats)
+    flaw = F.when(~is_complete(), "incomplete").when(instant.isNull(), "unparsable")
     losses = F.array(
         F.struct(F.lit("duplicate").alias("reason"), (F.col("_copies") - 1).alias("row_count")),
         F.struct(flaw.alias("reason"), F.lit(1).cast("long").alias("row_count")),
@@ -67,7 +68,7 @@ def quality_by_batch(raw: DataFrame, batch_column: str, rules: Rules) -> DataFra
     Every batch is cleaned by its own statistics, but all of them in the same pass.
     """
     keys = [batch_column, "reading_type"]
-    outcomes = _outcomes(parsed_readings(raw), rules, by=[batch_column])
+    outcomes = _outcomes(parsed_readings(raw, rules), rules, by=[batch_column])
     return (
         missing_share(raw, batch_column)
         .join(outcomes, keys, "left")

@@ -65,16 +65,20 @@ def file_counts(table: Table) -> DataFrame:
     return table.read_with_positions().where(F.col("row_index") == 0).groupBy("date").agg(F.count("*").alias("files"))
 
 
-def file_layout(table: Table) -> DataFrame:
+def file_layout(table: Table, chunk_rows: int = 10_000) -> DataFrame:
     """Per date folder: its rows, sensors, time span and ``files``, and the rows that are out of time order.
 
-    A row is out of order when it sorts before its predecessor in the same file.
+    A row is out of order when it sorts before its predecessor in the same file. Files are checked in chunks, each of
+    which also gets the last row of the chunk before.
     """
     position = F.struct(*TIME_ORDER)
-    predecessor = F.lag(position).over(Window.partitionBy("date", "file_name").orderBy("row_index"))
+    own_chunk, successors_chunk = (F.floor((F.col("row_index") + step) / chunk_rows) for step in (0, 1))
+    predecessor = F.lag(position).over(Window.partitionBy("date", "file_name", "chunk").orderBy("row_index"))
     return (
         table.read_with_positions()
+        .withColumn("chunk", F.explode(F.sequence(own_chunk, successors_chunk)))
         .withColumn("out_of_order", position < predecessor)
+        .where(F.col("chunk") == own_chunk)
         .groupBy("date")
         .agg(
             F.count("*").alias("row_count"),

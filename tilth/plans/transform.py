@@ -33,12 +33,13 @@ def distinct_readings(raw: DataFrame) -> DataFrame:
     return stage(deduplicate(raw), "distinct")
 
 
-def parsed_readings(raw: DataFrame) -> DataFrame:
+def parsed_readings(raw: DataFrame, rules: Rules) -> DataFrame:
     """The batch without repeats and with ``timestamp_dt``, null where the text is unusable, staged.
 
     Text that parses is of no further use, and blanking it removes the widest column from every later scan.
     """
-    parsed = per_series(raw, deduplicate).withColumn("timestamp_dt", try_to_instant(F.col("timestamp")))
+    instant = try_to_instant(F.col("timestamp"), rules.timestamp_formats)
+    parsed = per_series(raw, deduplicate).withColumn("timestamp_dt", instant)
     text = F.when(F.col("timestamp_dt").isNull(), F.col("timestamp")).otherwise("")
     return stage(parsed.withColumn("timestamp", text), "parsed")
 
@@ -60,7 +61,7 @@ def prepare(raw: DataFrame, rules: Rules) -> DataFrame:
     if rules.strict_timestamps:
         parsed = F.when(parsed | ~is_complete(), True).otherwise(unparsable_error(F.col("timestamp")))
     return (
-        _clean(parsed_readings(raw), rules)
+        _clean(parsed_readings(raw, rules), rules)
         .where(parsed)
         .transform(localize, rules.zone)
         .transform(calibrate, rules.calibration)

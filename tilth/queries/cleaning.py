@@ -62,4 +62,4 @@ def cleaning_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rejected_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The readings that transformation removes and why, to trace losses back to devices or to repair them."""
-    return audit.rejected_rows(Archive(spark, data_dir).readings())
+    return audit.rejected_rows(Archive(spark, data_dir).readings(), Rules())

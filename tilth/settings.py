@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 from typing import Literal, NamedTuple
 from zoneinfo import ZoneInfo, ZoneInfoNotFoundError
@@ -24,6 +24,7 @@ class ValidRange(NamedTuple):
 
 LowTail = Literal["lower", "upper"]
 
+# The local zone, the outlier threshold in standard deviations, and the length of the rolling mean.
 DEFAULT_ZONE = "Asia/Kolkata"
 DEFAULT_SIGMAS = 3.0
 ROLLING_DAYS = 7
@@ -52,6 +53,7 @@ class Rules:
         ranges: Valid calibrated values, by reading type.
         sigmas: How many standard deviations from its type's mean a value may lie before it is capped.
         low_tail: The bound that replaces a value that is too low.
+        timestamp_formats: Spark datetime patterns for UTC time text that devices send besides ISO 8601.
         strict_timestamps: Fail on time text that does not parse, instead of dropping its row.
     """
 
@@ -60,6 +62,7 @@ class Rules:
     ranges: Mapping[str, ValidRange] = field(default_factory=DEFAULT_RANGES.copy)
     sigmas: float = DEFAULT_SIGMAS
     low_tail: LowTail = "lower"
+    timestamp_formats: Sequence[str] = ()
     strict_timestamps: bool = False
 
     def __post_init__(self) -> None:
