@@ -43,14 +43,18 @@ _KINDS = {
 }
 
 
-def list_folder(_: Batches, schema: pa.Schema, folder: str) -> Iterator[pa.RecordBatch]:
-    """Name, time of the last write and size of each file directly under the folder."""
-    file_system, root = _connect(folder)
-    entries = file_system.get_file_info(fs.FileSelector(root, allow_not_found=True))
-    for start in range(0, len(entries), _ROWS_PER_BATCH):
-        files = [entry for entry in entries[start : start + _ROWS_PER_BATCH] if entry.is_file]
-        rows = [{"path": file.base_name, "arrived_at": file.mtime, "size": file.size} for file in files]
-        yield pa.RecordBatch.from_pylist(rows, schema)
+def list_folders(batches: Batches, schema: pa.Schema) -> Iterator[pa.RecordBatch]:
+    """Name, time of the last write and size of each file directly under each ``folder``."""
+    for folder in (name for batch in batches for name in batch["folder"].to_pylist()):
+        file_system, root = _connect(folder)
+        entries = file_system.get_file_info(fs.FileSelector(root, allow_not_found=True))
+        for start in range(0, len(entries), _ROWS_PER_BATCH):
+            files = [
+                {"path": entry.base_name, "arrived_at": entry.mtime, "size": entry.size, "folder": folder}
+                for entry in entries[start : start + _ROWS_PER_BATCH]
+                if entry.is_file
+            ]
+            yield pa.RecordBatch.from_pylist(files, schema)
 
 
 def write_files(batches: Batches, schema: pa.Schema, folder: str) -> Iterator[pa.RecordBatch]:

@@ -35,9 +35,8 @@ def is_candidate() -> Column:
 
 def list_candidates(folder: Location) -> DataFrame:
     """The candidates in a folder, none if it is missing. Each action lists anew, so stage the result."""
-    uri = folder.absolute().path
-    listing = run_file_task(folder.spark.range(1, numPartitions=1), file_tasks.list_folder, FILE_SCHEMA, folder=uri)
-    return listing.where(is_candidate()).withColumn("folder", F.lit(uri))
+    folders = folder.spark.range(1, numPartitions=1).select(F.lit(folder.uri).alias("folder"))
+    return run_file_task(folders, file_tasks.list_folders, struct(FILE_SCHEMA, folder=STRING)).where(is_candidate())
 
 
 def snapshot_candidates(snapshot: DataFrame) -> DataFrame:
@@ -48,7 +47,7 @@ def snapshot_candidates(snapshot: DataFrame) -> DataFrame:
 def restore_snapshot(snapshot: DataFrame, folder: Location) -> None:
     """Write every file of a snapshot below ``folder``."""
     files = _use_all_cores(snapshot.select("path", "content"))
-    written = run_file_task(files, file_tasks.write_files, struct(path=STRING), folder=folder.absolute().path)
+    written = run_file_task(files, file_tasks.write_files, struct(path=STRING), folder=folder.uri)
     written.write.format("noop").mode("append").save()
 
 

@@ -4,8 +4,11 @@ from __future__ import annotations
 
 import json
 import uuid
+from contextlib import closing
 from dataclasses import dataclass
+from functools import cached_property
 
+from py4j.java_gateway import JavaClass, JavaObject
 from pyspark.sql import SparkSession
 
 
@@ -22,26 +25,27 @@ class Location:
     @property
     def name(self) -> str:
         """The last part of the path."""
-        return self._hadoop_path().getName()
+        return self._path.getName()
 
-    @property
+    @cached_property
     def parent(self) -> Location:
         """The folder that holds this location."""
-        return Location(self.spark, self.absolute()._hadoop_path().getParent().toString())
+        return Location(self.spark, self._qualified.getParent().toString())
 
-    def absolute(self) -> Location:
-        """The same location with its scheme and without reference to a working directory."""
-        return Location(self.spark, self._file_system().makeQualified(self._hadoop_path()).toString())
+    @property
+    def uri(self) -> str:
+        """The path with its scheme and without reference to a working directory."""
+        return self._qualified.toString()
 
     def exists(self) -> bool:
         """Whether there is a file or folder here."""
-        return self._file_system().exists(self._hadoop_path())
+        return self._file_system.exists(self._path)
 
     def children(self) -> list[str]:
         """Sorted names directly under this folder; none if it does not exist."""
         if not self.exists():
             return []
-        return sorted(entry.getPath().getName() for entry in self._file_system().listStatus(self._hadoop_path()))
+        return sorted(entry.getPath().getName() for entry in self._file_system.listStatus(self._path))
 
     def partition_values(self, column: str) -> list[str]:
         """The values that the ``column=value`` folders here stand for."""
@@ -50,68 +54,65 @@ class Location:
 
     def make_folder(self) -> None:
         """Create this folder and its parents where they are missing."""
-        self._file_system().mkdirs(self._hadoop_path())
+        self._file_system.mkdirs(self._path)
+
+    def new_folder(self, label: str) -> OwnFolder:
+        """Reserve a child folder whose name no earlier or concurrent run can have used."""
+        return OwnFolder(self.spark, (self / f"{label}-{uuid.uuid4().hex}").path)
 
     def read_json(self) -> dict:
         """The content of a small JSON file; empty if there is no such file."""
         if not self.exists():
             return {}
-        stream = self._file_system().open(self._hadoop_path())
-        try:
+        with closing(self._file_system.open(self._path)) as stream:
             return json.loads(stream.readAllBytes())
-        finally:
-            stream.close()
 
     def write_json(self, content: dict) -> None:
-        """Replace this small JSON file in one step, so that no reader sees half of it."""
+        """Replace this small JSON file by renaming a new one onto it, so that no reader sees half of it."""
+        if content == self.read_json():
+            return
         draft = self._draft()
-        stream = self._file_system().create(draft._hadoop_path())
-        try:
+        with closing(self._file_system.create(draft._path)) as stream:
             stream.write(json.dumps(content).encode())
-        finally:
-            stream.close()
         self._replace_with(draft)
 
     def copy_from(self, source: Location) -> None:
-        """Replace this file in one step with a copy of ``source``, which may be on another file system."""
+        """Replace this file in the same way with a copy of ``source``, which may be on another file system."""
         draft = self._draft()
-        self._hadoop().FileUtil.copy(
-            source._file_system(),
-            source._hadoop_path(),
-            self._file_system(),
-            draft._hadoop_path(),
-            False,
-            self._configuration(),
-        )
+        copy = self._hadoop("FileUtil").copy
+        copy(source._file_system, source._path, self._file_system, draft._path, False, self._configuration)
         self._replace_with(draft)
 
-    def new_folder(self, label: str) -> OwnFolder:
-        """Reserve a child folder whose name no earlier or concurrent run can have used."""
-        return OwnFolder(self.spark, (self / f"{label}-{uuid.uuid4().hex}").path)
-
     def _draft(self) -> Location:
+        if self._file_system.isDirectory(self._path):
+            raise IsADirectoryError(self.path)
         return self.parent / f".{self.name}.{uuid.uuid4().hex}"
 
     def _replace_with(self, draft: Location) -> None:
-        if self._file_system().isDirectory(self._hadoop_path()):
-            raise IsADirectoryError(self.path)
-        rename = self._hadoop().Options.Rename
+        rename = self._hadoop("Options$Rename")
         options = self.spark.sparkContext._gateway.new_array(rename, 1)
         options[0] = rename.OVERWRITE
-        context = self._hadoop().FileContext.getFileContext(self._file_system().getUri(), self._configuration())
-        context.rename(draft._hadoop_path(), self.absolute()._hadoop_path(), options)
+        context = self._hadoop("FileContext").getFileContext(self._file_system.getUri(), self._configuration)
+        context.rename(draft._path, self._qualified, options)
 
-    def _hadoop(self):
-        return self.spark._jvm.org.apache.hadoop.fs
+    def _hadoop(self, class_name: str) -> JavaClass:
+        return getattr(self.spark._jvm, f"org.apache.hadoop.fs.{class_name}")
 
-    def _configuration(self):
+    @property
+    def _configuration(self) -> JavaObject:
         return self.spark._jsc.hadoopConfiguration()
 
-    def _hadoop_path(self):
-        return self._hadoop().Path(self.path)
+    @cached_property
+    def _path(self) -> JavaObject:
+        return self._hadoop("Path")(self.path)
+
+    @cached_property
+    def _file_system(self) -> JavaObject:
+        return self._path.getFileSystem(self._configuration)
 
-    def _file_system(self):
-        return self._hadoop_path().getFileSystem(self._configuration())
+    @property
+    def _qualified(self) -> JavaObject:
+        return self._file_system.makeQualified(self._path)
 
 
 class OwnFolder(Location):
@@ -119,4 +120,4 @@ class OwnFolder(Location):
 
     def remove(self) -> None:
         """Delete the folder with everything in it."""
-        self._file_system().delete(self._hadoop_path(), True)
+        self._file_system.delete(self._path, True)

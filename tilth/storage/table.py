@@ -1,7 +1,7 @@
 """Plain Parquet tables and the few ways in which the jobs change them. A table has one writer at a time.
 
-The first write leaves a state file under ``_tables`` beside the table. A folder that has content but no such file
-belongs to somebody else and is never written to.
+The first write makes a folder for the table's drafts under ``_tables`` beside it. A location that has content but
+no such folder belongs to somebody else and is never written to.
 """
 
 from __future__ import annotations
@@ -73,8 +73,7 @@ class Table:
     def overwrite(self, rows: DataFrame) -> None:
         """Replace the whole table, including partitions that ``rows`` do not touch."""
         self._writer(rows).mode("overwrite").option("partitionOverwriteMode", "static").save()
-        if self._state.read_json():
-            self._state.write_json({})
+        self._state.write_json({})
 
     def replace_partitions(self, rows: DataFrame) -> None:
         """Replace exactly the innermost partitions that ``rows`` fall into; other files stay untouched."""
@@ -89,7 +88,7 @@ class Table:
         before reading the rows to rewrite.
         """
         _claim(self.location)
-        draft = self._state.parent.new_folder("draft")
+        draft = _drafts_of(self.location).new_folder("draft")
         try:
             parquet_writer(rows.select(self.schema.names)).save(draft.path)
         except Exception:
@@ -102,7 +101,7 @@ class Table:
     def recover(self) -> None:
         """Finish a :meth:`rewrite` that was stopped, if there is one."""
         if name := self._state.read_json().get("pending_draft"):
-            draft = self._state.parent / name
+            draft = _drafts_of(self.location) / name
             self._swap_in(_scan(draft, self.schema, [draft]))
             self._state.write_json({})
 
@@ -124,7 +123,7 @@ class Table:
 
     @property
     def _state(self) -> Location:
-        return _state_file(self.location)
+        return _drafts_of(self.location) / "state.json"
 
     def _swap_in(self, rows: DataFrame) -> None:
         self._writer(rows).mode("overwrite").option("partitionOverwriteMode", "dynamic").save()
@@ -172,17 +171,17 @@ def upserted(stored: DataFrame, changes: DataFrame, keys: Sequence[str]) -> Data
     return stored.join(changes, list(keys), "left_anti").unionByName(changes.select(stored.columns))
 
 
-def _state_file(table: Location) -> Location:
-    return table.parent / "_tables" / table.name / "state.json"
+def _drafts_of(table: Location) -> Location:
+    return table.parent / "_tables" / table.name
 
 
 def _claim(table: Location) -> None:
-    state = _state_file(table)
-    if state.exists():
+    drafts = _drafts_of(table)
+    if drafts.exists():
         return
     if table.children():
         raise FileExistsError(f"{table.path} already holds files that are not a table of this library")
-    state.write_json({})
+    drafts.make_folder()
 
 
 def _scan(root: Location, schema: StructType, folders: Sequence[Location]) -> DataFrame:
