@@ -9,6 +9,7 @@ from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import StreamingQueryException
 
 from tests import samples
 from tests.compare import assert_same_rows, data_files, rows_of, run_sql
@@ -25,7 +26,7 @@ RULES = Rules(calibration=samples.CALIBRATION, ranges=samples.RANGES)
 STREAMS = {
     "raw": (raw_readings, streams_sql.RAW_TABLE),
     "distinct": (first_occurrences, cleaning_sql.DISTINCT_READINGS),
-    "silence": (alerts.silence_alerts, streams_sql.SILENCE_ALERTS),
+    "silence": (partial(alerts.silence_alerts, rules=RULES), streams_sql.SILENCE_ALERTS),
     "anomalies": (partial(alerts.anomaly_alerts, rules=RULES), streams_sql.ANOMALY_ALERTS),
     "hourly": (partial(summaries.hourly_summary, rules=RULES), streams_sql.HOURLY_SUMMARY),
     "rolling": (partial(summaries.rolling_average, rules=RULES), streams_sql.UNCAPPED_ROLLING_AVERAGE),
@@ -117,9 +118,20 @@ def test_file_dated_long_ago_is_still_read_and_lends_its_rows_their_lineage(fold
     assert sorted(lineage.elements()) == [("new.parquet", utc(2024, 6, 1)), ("old.parquet", utc(2020, 1, 1))]
 
 
+def test_streams_follow_the_timestamp_rules(folder):
+    inbox, rules = folder / "inbox", Rules(timestamp_formats=["dd/MM/yyyy"], strict_timestamps=True)
+    job = alerts.anomaly_alerts(watch(inbox), folder / "output", rules)
+    upload(inbox.path, "a.parquet", [reading("02/01/2024", 99.0), reading("junk", None), reading(None)])
+    job.drain()
+    assert list(rows_of(job.result().select("timestamp_dt"))) == [(utc(2024, 1, 2),)]
+    upload(inbox.path, "b.parquet", [reading("junk")])
+    with pytest.raises(StreamingQueryException, match="Unparsable timestamp"):
+        job.drain()
+
+
 def test_silence_alert_opens_and_clears_whatever_the_device_clock_says(folder):
     inbox = folder / "inbox"
-    job = alerts.silence_alerts(watch(inbox), folder / "output", patience=timedelta(hours=2))
+    job = alerts.silence_alerts(watch(inbox), folder / "output", Rules(), patience=timedelta(hours=2))
 
     def alerts_after(hour, *sensors):
         rows = [reading("2030-01-01", sensor_id=name) for name in sensors]

@@ -36,7 +36,7 @@ _STREAMS = {
     "time-gaps": summaries.time_gaps,
     "sensor-status": summaries.sensor_status,
     "anomaly-alerts": alerts.anomaly_alerts,
-    "silence-alerts": lambda deliveries, output, _: alerts.silence_alerts(deliveries, output),
+    "silence-alerts": alerts.silence_alerts,
 }
 
 

@@ -54,8 +54,7 @@ def time_gaps(readings: DataFrame, zone: str) -> DataFrame:
 
 def hourly_spine(readings: DataFrame, zone: str) -> DataFrame:
     """One row per series and ``expected_hour``."""
-    blocks = _expected_blocks(hour_blocks(readings, zone)).repartition(*SERIES, "block")
-    return _each_hour(blocks).select(*SERIES, hour_start(F.col("hour"), zone).alias("expected_hour"))
+    return hourly_presence(readings, zone).drop("present")
 
 
 def hourly_presence(readings: DataFrame, zone: str) -> DataFrame:

@@ -2,32 +2,42 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tilth.functions.clock import local_date
-from tilth.functions.time_text import is_time_text, to_instant, to_local_text, unparsable_error
+from tilth.functions.time_text import is_time_text, to_instant, to_local_text, try_to_instant, unparsable_error
 from tilth.operators.cleaning import deduplicate, drop_incomplete, nan_as_null
+from tilth.settings import Rules
 
 
-def parse_timestamps(readings: DataFrame, strict: bool = False) -> DataFrame:
+def parse_timestamps(readings: DataFrame, strict: bool = False, other_formats: Sequence[str] = ()) -> DataFrame:
     """Add ``timestamp_dt``, the whole-second instant, and drop the rows that have none.
 
     With ``strict``, such a row fails the job instead.
     """
     text = F.col("timestamp")
-    keep = F.when(is_time_text(text), True).otherwise(unparsable_error(text)) if strict else is_time_text(text)
-    return readings.where(keep).withColumn("timestamp_dt", to_instant(text))
+    if other_formats:
+        instant = try_to_instant(text, other_formats)
+        parses = instant.isNotNull()
+    else:
+        # Checking and converting apart is cheaper, because a filter on the instant would convert twice.
+        instant, parses = to_instant(text), is_time_text(text)
+    keep = F.when(parses, True).otherwise(unparsable_error(text)) if strict else parses
+    return readings.where(keep).withColumn("timestamp_dt", instant)
 
 
 def count_unparsable(readings: DataFrame) -> int:
-    """The number of rows that :func:`parse_timestamps` drops."""
+    """The number of rows that :func:`parse_timestamps` drops when it knows no other formats."""
     return readings.where(~F.coalesce(is_time_text(F.col("timestamp")), F.lit(False))).count()
 
 
-def usable_readings(readings: DataFrame) -> DataFrame:
+def usable_readings(readings: DataFrame, rules: Rules | None = None) -> DataFrame:
     """The complete rows whose time parses, with ``timestamp_dt``. Repeats stay; works on streams."""
-    return readings.transform(drop_incomplete).transform(nan_as_null).transform(parse_timestamps)
+    rules = rules or Rules()
+    return parse_timestamps(nan_as_null(drop_incomplete(readings)), rules.strict_timestamps, rules.timestamp_formats)
 
 
 def distinct_usable_readings(readings: DataFrame) -> DataFrame:

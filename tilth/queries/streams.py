@@ -45,7 +45,7 @@ def stream_anomaly_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_silence_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """One alert for each time a series was overdue: ``open`` while it is silent, ``cleared`` once it reports."""
-    return _replay(Archive(spark, data_dir), alerts.silence_alerts)
+    return _replay(Archive(spark, data_dir), alerts.silence_alerts, Rules())
 
 
 def stream_hourly_summary(spark: SparkSession, data_dir: str) -> DataFrame:

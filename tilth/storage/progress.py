@@ -52,7 +52,7 @@ class Progress:
 
     def not_yet_accepted(self, files: DataFrame) -> DataFrame:
         """The files whose path has no ledger entry. A file rewritten after its entry is not among them."""
-        return files.join(self.ledger.read(), "path", "left_anti")
+        return files.join(self.ledger.read().select("path").distinct(), "path", "left_anti")
 
     def propose(self, verdicts: DataFrame, rebuild: bool) -> FileBatch:
         """Save judged files as the manifest of the next batch."""

@@ -33,11 +33,11 @@ _SPELL_SCHEMA = struct(
 
 def anomaly_alerts(deliveries: DataFrame, output: Location, rules: Rules) -> StreamJob:
     """Append one alert per reading whose calibrated, uncapped value breaks a bound of its type."""
-    alerts = out_of_range(calibrate(usable_readings(deliveries), rules.calibration), rules.ranges)
+    alerts = out_of_range(calibrate(usable_readings(deliveries, rules), rules.calibration), rules.ranges)
     return append_to_table(alerts.select(*SERIES, "timestamp_dt", "value", "side", "expected", "source_file"), output)
 
 
-def silence_alerts(deliveries: DataFrame, output: Location, patience: timedelta = PATIENCE) -> StreamJob:
+def silence_alerts(deliveries: DataFrame, output: Location, rules: Rules, patience: timedelta = PATIENCE) -> StreamJob:
     """One alert each time no usable reading of a series arrives for longer than ``patience``.
 
     An alert is ``open`` from ``raised_at`` until the series reports again, and ``cleared`` from then on. Time is
@@ -55,8 +55,8 @@ def silence_alerts(deliveries: DataFrame, output: Location, patience: timedelta
     def alerts() -> DataFrame:
         return spells.read().where(F.col("state") != "reporting").drop("first_contact")
 
-    arrival = F.col("arrived_at")
-    stream = usable_readings(deliveries).select(*SERIES, arrival.alias("first_contact"), arrival.alias("last_contact"))
+    contact = [F.col("arrived_at").alias(name) for name in ("first_contact", "last_contact")]
+    stream = usable_readings(deliveries, rules).select(*SERIES, *contact)
     return StreamJob(stream.writeStream.foreachBatch(note_contacts), output, alerts)
 
 

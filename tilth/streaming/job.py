@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import threading
 from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import dataclass
@@ -20,6 +21,8 @@ _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProv
 # By default Spark ignores a file that is dated a week before the newest one, as a delayed copy can be.
 _ANY_AGE = "36500d"
 
+_starting = threading.Lock()
+
 
 def watch(folder: Location, max_files: int | None = None) -> DataFrame:
     """A stream of the readings in the Parquet files that appear in ``folder``, each file read once.
@@ -70,7 +73,7 @@ class StreamJob:
         conf = {_STATE_STORE_CONF: spark.conf.get(_STATE_STORE_CONF, _ROCKSDB)}
         if self.state_partitions:
             conf["spark.sql.shuffle.partitions"] = str(self.state_partitions)
-        with _briefly_set(spark, conf):
+        with _starting, _briefly_set(spark, conf):
             return writer.start()
 
 

@@ -25,7 +25,7 @@ _BLOCKS_PER_FOLDER = 16
 
 def hourly_summary(deliveries: DataFrame, output: Location, rules: Rules) -> StreamJob:
     """Count, mean and extremes of the calibrated values per series and local clock hour."""
-    hours = hourly.hourly_summary(calibrate(usable_readings(deliveries), rules.calibration), rules.zone)
+    hours = hourly.hourly_summary(calibrate(usable_readings(deliveries, rules), rules.calibration), rules.zone)
     keys = [*SERIES, "hour_start"]
     date = local_date(F.col("hour_start"), rules.zone).cast("string")
     table = Table(output / "table", hours.schema, ["date"], order_by=keys, derived={"date": date})
@@ -34,7 +34,7 @@ def hourly_summary(deliveries: DataFrame, output: Location, rules: Rules) -> Str
 
 def rolling_average(deliveries: DataFrame, output: Location, rules: Rules) -> StreamJob:
     """Daily and rolling means of the calibrated values. A stream has no row windows, so the sink rolls them."""
-    readings = with_local_date(calibrate(usable_readings(deliveries), rules.calibration), rules.zone)
+    readings = with_local_date(calibrate(usable_readings(deliveries, rules), rules.calibration), rules.zone)
     days = daily_means(readings)
     table = table_by_month(output / "table", struct(days.schema, rolling_7day_avg=DOUBLE))
 
@@ -51,7 +51,7 @@ def rolling_average(deliveries: DataFrame, output: Location, rules: Rules) -> St
 
 def time_gaps(deliveries: DataFrame, output: Location, rules: Rules) -> StreamJob:
     """The series with missing hours. A series is withdrawn when late readings have closed all its gaps."""
-    blocks = hour_blocks(usable_readings(deliveries), rules.zone)
+    blocks = hour_blocks(usable_readings(deliveries, rules), rules.zone)
     period = F.floor(F.col("block") / _BLOCKS_PER_FOLDER).cast("string")
     observed = Table(output / "observed_hours", blocks.schema, ["period"], SERIES, derived={"period": period})
     gaps = Table(output / "table", series_with_gaps(observed.read()).schema, order_by=SERIES)
@@ -71,7 +71,7 @@ def sensor_status(deliveries: DataFrame, output: Location, rules: Rules) -> Stre
     """
     latest = F.max(F.struct("timestamp_dt", "arrived_at", "value", "battery_level"))
     status = (
-        usable_readings(deliveries)
+        usable_readings(deliveries, rules)
         .groupBy(*SERIES)
         .agg(latest.alias("latest"), F.count("*").alias("rows_seen"))
         .select(*SERIES, "latest.*", "rows_seen")
