@@ -44,6 +44,7 @@ def cluster_profiles(profiles: DataFrame, groups: int = GROUPS) -> DataFrame:
     The best of several seeded starts wins. Groups are numbered by their swing, flattest first.
     """
     assigned = _assign(stage(profiles, "profiles"), groups)
+    # There is one centre per group, so they can be gathered, ranked and broadcast.
     centre = F.array(*[F.avg(F.col("profile")[hour]) for hour in _HOURS])
     centres = assigned.groupBy("prediction").agg(centre.alias("centre"))
     ranked = centres.agg(F.array_sort(F.collect_list(F.struct(_swing("centre"), "centre", "prediction"))).alias("all"))

@@ -27,15 +27,16 @@ def per_series(readings: DataFrame, step: Callable[[DataFrame], DataFrame]) -> D
     groups, and a series' rows stay together, so that later aggregations shrink them before shuffling.
 
     To find the series too large for that, rows are counted by hash bucket in a pass over two columns. A bucket is
-    crowded if it exceeds both half a task's share and ``spark.tilth.crowdedRows``. Its rows go through the step
-    ungathered, where Spark pre-aggregates them and spreads them by the step's own, finer keys.
+    crowded if it exceeds both half a task's share and ``spark.tilth.crowdedRows``, so at most two per task are. Their
+    rows go through the step ungathered, where Spark pre-aggregates them and spreads them by the step's finer keys.
     """
-    tasks = int(readings.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    spark = readings.sparkSession
+    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
     bucket = F.pmod(F.xxhash64(*SERIES), tasks * _BUCKETS_PER_TASK)
-    sizes = dict(readings.groupBy(bucket).count().collect())
-    limit = max(sum(sizes.values()) / tasks / 2, crowded_rows(readings.sparkSession))
+    sizes = readings.groupBy(bucket).count()
+    limit = sizes.agg(F.greatest(F.sum("count") / tasks / 2, F.lit(crowded_rows(spark)))).scalar()
 
-    crowded = [number for number, rows in sizes.items() if rows > limit]
+    crowded = [number for number, _ in sizes.where(F.col("count") > limit).collect()]
     if not crowded:
         return step(readings.repartition(*SERIES))
     ordinary = step(readings.where(~bucket.isin(crowded)).repartition(*SERIES))
