@@ -46,7 +46,7 @@ _KINDS = {
 def list_folders(batches: Batches, schema: pa.Schema) -> Iterator[pa.RecordBatch]:
     """Name, time of the last write and size of each file directly under each ``folder``."""
     for folder in (name for batch in batches for name in batch["folder"].to_pylist()):
-        file_system, root = _connect(folder)
+        file_system, root = connect(folder)
         entries = file_system.get_file_info(fs.FileSelector(root, allow_not_found=True))
         for start in range(0, len(entries), _ROWS_PER_BATCH):
             files = [
@@ -59,7 +59,7 @@ def list_folders(batches: Batches, schema: pa.Schema) -> Iterator[pa.RecordBatch
 
 def write_files(batches: Batches, schema: pa.Schema, folder: str) -> Iterator[pa.RecordBatch]:
     """Write each ``content`` to its ``path`` below the folder. A file appears whole or not at all."""
-    file_system, root = _connect(folder)
+    file_system, root = connect(folder)
     for batch in batches:
         for file in batch.to_pylist():
             target = posixpath.normpath(posixpath.join(root, file["path"]))
@@ -78,12 +78,12 @@ def inspect_pieces(batches: Batches, schema: pa.Schema, check_pages: bool) -> It
 
     Findings from the first read error on are null; no file makes the task fail.
     """
-    connect = cache(_connect)
+    connection = cache(connect)
     for batch in batches:
         findings = []
         for piece in batch.to_pylist():
             try:
-                with _open(piece, connect) as file:
+                with _open(piece, connection) as file:
                     piece["columns"] = [{"name": f.name, "kind": _kind(f.type)} for f in file.schema_arrow]
                     piece["footer_rows"] = file.metadata.num_rows
                     if check_pages:
@@ -101,29 +101,30 @@ def decode_pieces(
 
     A read error fails the task, or with ``skip_errors`` just ends the piece.
     """
-    connect = cache(_connect)
+    connection = cache(connect)
     skipped = _READ_ERRORS if skip_errors else ()
     for batch in batches:
         for piece in batch.to_pylist():
-            with suppress(*skipped), _open(piece, connect) as file:
+            with suppress(*skipped), _open(piece, connection) as file:
                 for part in _read(file, piece, sources):
                     columns = [_column(part, name, target) for name, target in zip(sources, schema.types[1:])]
                     yield pa.record_batch([pa.repeat(piece["path"], part.num_rows), *columns], schema=schema)
 
 
-def _connect(folder: str) -> tuple[fs.FileSystem, str]:
-    scheme, _, rest = folder.partition(":")
+def connect(uri: str) -> tuple[fs.FileSystem, str]:
+    """Arrow's file system for a qualified Hadoop path, and the path within it."""
+    scheme, _, rest = uri.partition(":")
     if scheme == "file":
         return fs.LocalFileSystem(), rest
     return fs.FileSystem.from_uri(f"{'s3' if scheme == 's3a' else scheme}:{quote(rest, safe='/:@')}")
 
 
 @contextmanager
-def _open(piece: dict, connect: Callable[[str], tuple[fs.FileSystem, str]]) -> Iterator[pq.ParquetFile]:
+def _open(piece: dict, connection: Callable[[str], tuple[fs.FileSystem, str]]) -> Iterator[pq.ParquetFile]:
     if "content" in piece:
         source = pa.BufferReader(piece["content"])
     else:
-        file_system, root = connect(piece["folder"])
+        file_system, root = connection(piece["folder"])
         source = file_system.open_input_file(posixpath.join(root, piece["path"]))
     with source:
         if source.size() != piece["size"]:
