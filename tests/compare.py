@@ -15,9 +15,9 @@ ARCHIVE_TABLES = ("readings", "landing_files", "ingest_ledger", "calibration_rul
 
 
 def run_sql(sql: str, data_dir: str | Path, **replaced: pa.Table) -> pa.Table:
-    """Run DuckDB SQL over an archive folder, with some of its tables optionally replaced."""
+    """Run DuckDB SQL over an archive folder, with some tables optionally replaced or added."""
     with duckdb.connect() as connection:
-        for name in ARCHIVE_TABLES:
+        for name in {*ARCHIVE_TABLES, *replaced}:
             path = Path(data_dir, f"{name}.parquet")
             if name in replaced:
                 connection.register(name, replaced[name])
