@@ -32,8 +32,11 @@ STEM_LENGTHS = (3, 5, 7)
 _TERMS_PER_LINK = 4096
 # The G statistic that a term unrelated to the label exceeds once in 100,000 times.
 _SIGNIFICANT = 19.5
-# How much more weight an earlier probability may take than a typical term, for the same penalty.
-_PROBABILITY_SCALE = 4.0
+# How many times more common a term must be with the label than without it, and at which ratio it has the usual penalty.
+_LEAST_RATIO = 2.0
+_TYPICAL_RATIO = 4.0
+# How much more weight an earlier probability and the constant may take than such a term, for the same penalty.
+_PROBABILITY_SCALE = 16.0
 _CONSTANT_SCALE = 10.0
 
 
@@ -140,11 +143,11 @@ def split_by_cues(sample: Sample, cues: Mapping[str, Sequence[str]]) -> Sample:
 
 
 def train_chain(sample: Sample, folds: int = 3) -> ToxicityChain:
-    """Fit one link per label of the sample, in their order. Equal texts share a fold."""
+    """Fit one link per label of the sample, in their order."""
     # The empty text is a harmless example that every sample gets, so that none is without one.
     texts, weights = [*sample.texts, b""], np.append(sample.weights / sample.weights.min(initial=np.inf), 1)
     labels = [np.append(has_label, False) for has_label in sample.labels.values()]
-    fold_of = np.array([zlib.crc32(text) % folds for text in texts])
+    fold_of = _deal_folds(texts, labels[-1], folds)
     vocabulary, counts, context = _features(texts, np.logical_or.reduce(labels))
 
     links = []
@@ -184,6 +187,18 @@ def drop_toxic(docs: DataFrame, chain: ToxicityChain, threshold: float = 0.5) ->
     return scored.where(~F.col("rejected")).select("row.*")
 
 
+def _deal_folds(texts: Sequence[bytes], toxic: np.ndarray, folds: int) -> np.ndarray:
+    """The fold of each text. Equal texts share one, and each gets its share of both classes.
+
+    Otherwise a fold rich in toxic texts would be judged by a model that expects few, and the next link would learn
+    that a low probability means toxic.
+    """
+    checksums, fold_of = np.array(list(map(zlib.crc32, texts))), np.zeros(len(texts), dtype=int)
+    for members in (toxic, ~toxic):
+        fold_of[members] = np.unique(checksums[members], return_inverse=True)[1] % folds
+    return fold_of
+
+
 def _base_context(word_counts: np.ndarray) -> np.ndarray:
     return np.stack([np.ones(len(word_counts)), np.log1p(word_counts)])
 
@@ -221,7 +236,7 @@ def _telling_terms(
 
     rates = (present + sizes / sizes.sum()) / sizes
     log_ratios = np.log(rates[0] / rates[1])
-    candidates = np.flatnonzero((evidence > _SIGNIFICANT) & (log_ratios > 0))
+    candidates = np.flatnonzero((evidence > _SIGNIFICANT) & (log_ratios > np.log(_LEAST_RATIO)))
     chosen = candidates[np.argsort(-evidence[candidates], kind="stable")[:_TERMS_PER_LINK]]
     return chosen, log_ratios[chosen]
 
@@ -235,7 +250,7 @@ def _fit_link(
     numbers[chosen] = np.arange(len(chosen))
     cells = np.flatnonzero((numbers >= 0)[counts.terms])
     counts = TermCounts(counts.texts, counts.rows[cells], numbers[counts.terms[cells]], counts.values[cells])
-    scales = np.concatenate([(log_ratios / 3) ** 2, [_CONSTANT_SCALE, 1], [_PROBABILITY_SCALE] * (len(context) - 2)])
+    scales = np.concatenate([(log_ratios / np.log(_TYPICAL_RATIO)) ** 2, [_CONSTANT_SCALE, 1], [_PROBABILITY_SCALE] * (len(context) - 2)])
 
     def loss(point: np.ndarray) -> tuple[float, np.ndarray]:
         for_terms, for_context = np.split(point * scales, [len(chosen)])
