@@ -129,7 +129,9 @@ def _propagate(
 def _requests(homes: DataFrame, edges: DataFrame, number: int, lots: int) -> DataFrame | None:
     """The documents that ask to move in this pass, with ``target``, ``gain`` and ``lot``; None if all are content.
 
-    Of two neighbours that both want to move, only one asks. Otherwise they could swap places for ever.
+    Of two neighbours that both want to move, only one asks, or they could swap places for ever. In even passes that
+    is the one with fewer links, so that a star gathers at once. In odd passes it is the other, so that a hub can leave
+    a full shard.
     """
     neighbours = homes.select(F.col("doc_id").alias("neighbour"), F.col("shard").alias("target"), "degree")
     votes = attach(edges, neighbours, "neighbour", "degree").dropna().groupBy("doc_id", "target").count()
@@ -144,13 +146,12 @@ def _requests(homes: DataFrame, edges: DataFrame, number: int, lots: int) -> Dat
     if not wishes.count():
         return None
 
-    def precedence(column: str) -> Column:
-        return F.xxhash64(F.lit(number), F.col(column).cast("long"))
-
-    rivals = wishes.select(F.col("doc_id").alias("neighbour"), "degree")
-    waiting = attach(edges.where(precedence("neighbour") > precedence("doc_id")), rivals, "neighbour", "degree")
-    asking = wishes.join(waiting.dropna().select("doc_id").distinct(), "doc_id", "left_anti")
-    return stage(asking.withColumn("lot", F.pmod(precedence("doc_id"), F.lit(lots))), "requests")
+    luck = F.xxhash64(F.lit(number), "doc_id")
+    turn = F.struct(F.col("degree") * (-1 if number % 2 else 1), luck, "doc_id")
+    rivals = wishes.select(F.col("doc_id").alias("neighbour"), "degree", turn.alias("rival"))
+    firsts = attach(edges, rivals, "neighbour", "degree").dropna().groupBy("doc_id").agg(F.min("rival").alias("rival"))
+    asking = wishes.join(firsts, "doc_id", "left").where(F.col("rival").isNull() | (turn < F.col("rival")))
+    return stage(asking.drop("rival").withColumn("lot", F.pmod(luck, F.lit(lots))), "requests")
 
 
 def _level(placed: DataFrame, loads: np.ndarray, total: int, mean_size: float) -> DataFrame:
