@@ -23,25 +23,15 @@ def connected_components(links: DataFrame) -> DataFrame:
     pointed = [F.greatest(left, right).alias("node"), F.least(left, right).alias("parent")]
     edges = stage(links.toDF("left", "right").where(left != right).select(*pointed).distinct(), "edges")
     while True:
-        shortened = stage(_shorten(edges), "edges")
-        edges = shortened.select("node", "parent")
-        if not shortened.where("moved").count():
+        ends = edges.select(F.stack(F.lit(2), "node", "parent", "parent", F.lit(None)).alias("node", "parent"))
+        nodes = stage(ends.groupBy("node").agg(F.min("parent").alias("lowest"), F.count("*").alias("degree")), "nodes")
+        if not nodes.where(F.col("lowest").isNotNull() & (F.col("degree") > 1)).count():
             return edges.withColumnRenamed("parent", "root")
+        edges = stage(_shorten(edges, nodes), "edges")
 
 
-def _shorten(edges: DataFrame) -> DataFrame:
-    ends = edges.union(edges.select("parent", F.lit(None)))
-    nodes = stage(ends.groupBy("node").agg(F.min("parent").alias("lowest"), F.count("*").alias("degree")), "nodes")
-
-    has_lower = F.col("parent") != F.col("lowest")
-    hooked = attach(edges, nodes, "node", "degree").select(
-        F.when(has_lower, F.col("parent")).otherwise(F.col("node")).alias("child"),
-        F.col("lowest").alias("node"),
-        has_lower.alias("moved"),
-    )
-    skipped = attach(hooked, nodes, "node", "degree").select(
-        F.col("child").alias("node"),
-        F.coalesce("lowest", "node").alias("parent"),
-        (F.col("moved") | F.col("lowest").isNotNull()).alias("moved"),
-    )
-    return skipped.groupBy("node", "parent").agg(F.max("moved").alias("moved"))
+def _shorten(edges: DataFrame, nodes: DataFrame) -> DataFrame:
+    child = F.when(F.col("parent") == F.col("lowest"), F.col("node")).otherwise(F.col("parent"))
+    hooked = attach(edges, nodes, "node", "degree").select(child.alias("child"), F.col("lowest").alias("node"))
+    skipped = attach(hooked, nodes, "node", "degree").select("child", F.coalesce("lowest", "node"))
+    return skipped.toDF("node", "parent").distinct()
