@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from datetime import date
+from datetime import date, timedelta
 
 import pytest
 from pyspark.sql import functions as F
@@ -11,7 +11,9 @@ from tests.compare import rows_of
 from tests.samples import frame, reading, utc
 from tilth import Rules, assess, prepare
 from tilth.operators import gaps
+from tilth.operators.deliveries import name_variants
 from tilth.operators.episodes import anomaly_episodes
+from tilth.operators.health import reporting_cadence
 from tilth.operators.hourly import fill_hourly_gaps
 from tilth.operators.localize import usable_readings
 
@@ -84,3 +86,30 @@ def test_report_finds_ill_typed_columns_without_failing(three_sensors):
     spoiled = prepare(three_sensors, Rules()).withColumns({"timestamp": F.lit("noon"), "value": F.lit("warm")})
     issues = assess(spoiled, Rules()).findings().where(F.col("section") == "types").select("metric", "detail")
     assert dict(issues.collect()) == {"timestamp": "Invalid timestamp format", "value": "Value column is not numeric"}
+
+
+@pytest.mark.parametrize("zone", ["Asia/Kolkata", "America/New_York"])
+def test_report_accepts_the_local_time_of_the_first_and_last_date(spark, zone):
+    rules = Rules(zone=zone)
+    prepared = prepare(frame(spark, [reading("9999-12-31 23:59:59"), reading("0001-01-01")]), rules)
+    assert assess(prepared, rules).type_issues().isEmpty()
+
+
+def test_cadence_follows_each_series_own_pace(spark):
+    jitter, lost = [0, 20, -15, 40, 5], {4, 11, 12}
+    seconds = {
+        "quarterly": [900 * step + jitter[step % 5] for step in range(20) if step not in lost] * 2,
+        "six-hourly": [21600 * step for step in (0, 1, 2, 3, 9)],
+        "odd": [0, 420, 840],
+        "once": [0],
+    }
+    start = utc(2024, 1, 1, 21, 10)
+    rows = [reading(f"{start + timedelta(seconds=at)}", sensor_id=name) for name in seconds for at in seconds[name]]
+    cadence = reporting_cadence(usable_readings(frame(spark, rows))).drop("reading_type")
+    assert sorted(cadence.collect()) == [("odd", 420, 3, 0), ("quarterly", 900, 17, 3), ("six-hourly", 21600, 5, 5)]
+
+
+def test_names_padded_with_any_unicode_space_are_variants(spark):
+    padded = ["s1\u00a0", "\u3000S1"]
+    variants = name_variants(frame(spark, [reading(sensor_id=name) for name in ["s1", "s1", *padded]]))
+    assert dict(variants.select("name", "usual_name").collect()) == dict.fromkeys(padded, "s1")

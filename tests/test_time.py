@@ -49,6 +49,12 @@ def test_local_text_and_calendar(spark, text, zone, local):
     assert localized.select("timestamp", "date", "year", "month", "day").collect() == [expected]
 
 
+@pytest.mark.parametrize("zone", ["Asia/Kolkata", "America/St_Johns"])
+def test_normalizing_again_changes_nothing_even_under_local_mean_time(spark, zone):
+    once = localize(parse_timestamps(frame(spark, map(reading, ["1900-01-01", "1850-06-30 18:06:45"]))), zone)
+    assert rows_of(localize(parse_timestamps(once), zone)) == rows_of(once)
+
+
 def test_unparsable_rows_are_dropped_and_counted(spark):
     readings = frame(spark, map(reading, [*UNPARSABLE_TIMES, None, "2024-01-01"]))
     assert parse_timestamps(readings).select("timestamp").collect() == [("2024-01-01",)]

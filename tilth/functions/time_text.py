@@ -12,12 +12,14 @@ from collections.abc import Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tilth.functions.clock import HOUR_SECONDS, hour_of_day, local_date, offset_seconds, wall_seconds
+from tilth.functions.clock import DAY_SECONDS, HOUR_SECONDS, offset_seconds
 
 _DATE = r"(?!0000)\d{4}-\d{2}-\d{2}"
 _TIME = r"[ T](?:[01]\d|2[0-3]):[0-5]\d:[0-5]\d(?:\.\d{1,9})?"
 _ZONE = r"Z|[+-](?:(?:0\d|1[0-7]):?[0-5]\d|18:?00)"
 _LAYOUT = rf"\A{_DATE}(?:{_TIME}(?:{_ZONE})?)?\z"
+# An offset can move the first and the last accepted date into a year that no device may send.
+_BEYOND_THE_CALENDAR = rf"\A(?:0000-12-3[01]|\+10000-01-0[12]){_TIME}(?:{_ZONE})\z"
 
 _DATE_LENGTH = len("yyyy-MM-dd")
 _WALL_LENGTH = len("yyyy-MM-dd HH:mm:ss")
@@ -35,6 +37,11 @@ def is_bad_time_text(text: Column) -> Column:
     return text.isNotNull() & ~is_time_text(text)
 
 
+def is_bad_local_text(text: Column) -> Column:
+    """Like :func:`is_bad_time_text`, but accepting everything that :func:`to_local_text` writes."""
+    return is_bad_time_text(text) & ~text.rlike(_BEYOND_THE_CALENDAR)
+
+
 def to_instant(text: Column) -> Column:
     """The whole-second instant of text that passed :func:`is_time_text`; UTC unless it has an offset."""
     wall = F.substring(text, 1, _WALL_LENGTH).try_cast("timestamp_ntz")
@@ -63,19 +70,21 @@ def unparsable_error(text: Column) -> Column:
 def to_local_text(instant: Column, zone: str, offset_separator: str = "") -> Column:
     """Local time with the offset then in force, such as ``2024-01-02T00:00:00+0530``.
 
-    ``date_format`` only knows the session's zone, so the text is put together from its fields.
+    ``date_format`` only knows the session's zone, so the text is put together from its fields. The seconds of
+    an old local mean time's offset are left out of both the offset and the time, so the text names the same instant.
     """
     digits = F.split(F.lit(_TWO_DIGITS), " ")
-    within_hour = F.pmod(wall_seconds(instant, zone), HOUR_SECONDS)
-    offset = offset_seconds(instant, zone)
+    offset = (offset_seconds(instant, zone) / 60).cast("long") * 60
+    wall = F.unix_seconds(instant) + offset
+    within_day = F.pmod(wall, DAY_SECONDS)
 
     def padded(number: Column) -> Column:
         return F.get(digits, number.cast("int"))
 
     return F.concat(
-        local_date(instant, zone).cast("string"),
+        F.date_from_unix_date(F.floor(wall / DAY_SECONDS).cast("int")).cast("string"),
         F.lit("T"),
-        F.concat_ws(":", padded(hour_of_day(instant, zone)), padded(within_hour / 60), padded(within_hour % 60)),
+        F.concat_ws(":", padded(within_day / HOUR_SECONDS), padded(within_day / 60 % 60), padded(within_day % 60)),
         F.when(offset < 0, "-").otherwise("+"),
         F.concat_ws(offset_separator, padded(F.abs(offset) / HOUR_SECONDS), padded(F.abs(offset) / 60 % 60)),
     )

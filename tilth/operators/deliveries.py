@@ -61,7 +61,7 @@ def name_variants(readings: DataFrame) -> DataFrame:
         .groupBy("column_name", "name")
         .agg(F.count("*").alias("row_count"))
     )
-    folded = F.lower(F.regexp_replace("name", r"\A\s+|\s+\z", ""))
+    folded = F.lower(F.regexp_replace("name", r"(?U)\A\s+|\s+\z", ""))
     most_common_first = Window.partitionBy("column_name", folded).orderBy(F.desc("row_count"), "name")
     return spellings.withColumns(
         {

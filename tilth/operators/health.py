@@ -7,16 +7,22 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tilth.functions.clock import hours_between
+from tilth.functions.clock import DAY_SECONDS, HOUR_SECONDS, hours_between
 from tilth.functions.numbers import nan_to_null
 from tilth.functions.time_text import try_to_instant
-from tilth.operators.gaps import hour_steps
 from tilth.schema import SERIES
+from tilth.storage.scratch import stage
 
 # A reading dated this much after its own arrival, or this much before it, comes from a wrong clock.
 AHEAD_BY = timedelta(hours=1)
 BEHIND_BY = timedelta(days=180)
 
+# The intervals that devices are usually set to, in seconds.
+COMMON_STEPS = [
+    *(minutes * 60 for minutes in (1, 2, 5, 10, 15, 20, 30)),
+    *(hours * HOUR_SECONDS for hours in (1, 2, 3, 4, 6, 8, 12, 24)),
+]
+
 
 def sensor_health(raw: DataFrame, profile: DataFrame) -> DataFrame:
     """Usable rows, anomalies, missing hours, last contact and last measured battery level of every sensor.
@@ -68,24 +74,45 @@ def clock_faults(delivered: DataFrame, ahead_by: timedelta = AHEAD_BY, behind_by
     )
 
 
-def reporting_cadence(readings: DataFrame, zone: str) -> DataFrame:
-    """Per series seen in two or more hours: its most common step between them, and the reports missed at that pace.
+def reporting_cadence(readings: DataFrame) -> DataFrame:
+    """Per series seen at two or more instants: its usual step, its ``reports`` and those it missed at that pace.
 
-    The gap check expects a reading every hour, so it blames a sensor that is set to report every six. This tells
-    such a sensor from one that loses data. On a tie the shorter step wins.
+    The gap check expects a reading every hour, so it blames a sensor that is set to report every six and overlooks
+    the losses of one that reports every quarter. The usual step is the lower median of the steps between distinct
+    instants. Clocks jitter, so a median within a tenth of one of ``COMMON_STEPS`` is taken to mean that.
     """
-    steps = hour_steps(readings, zone).groupBy(*SERIES, "step").count()
-    most_common_first = Window.partitionBy(*SERIES).orderBy(F.desc("count"), "step")
-    skipped = F.greatest(F.round(F.col("step") / F.col("usual_step_hours")).cast("long") - 1, F.lit(0))
+    step, series = F.col("step"), Window.partitionBy(*SERIES)
+    in_upper_half = 2 * F.sum("count").over(series.orderBy("step")) >= F.sum("count").over(series)
+    common = F.filter(F.lit(COMMON_STEPS), lambda seconds: 10 * F.abs(seconds - F.col("median")) <= seconds)
+    skipped = F.greatest(F.round(step / F.col("usual_step_seconds")).cast("long") - 1, F.lit(0))
     return (
-        steps.withColumn("usual_step_hours", F.first("step").over(most_common_first))
-        .groupBy(*SERIES, "usual_step_hours")
-        .agg(
-            (F.sum("count") + 1).alias("actual_hours"),
-            F.sum(F.col("count") * (F.col("step") - 1)).alias("missing_hours"),
-            F.sum(F.col("count") * skipped).alias("missed_reports"),
-        )
+        _step_counts(readings)
+        .withColumn("upper_step", F.when(in_upper_half, step))
+        .withColumn("median", F.min("upper_step").over(series))
+        .withColumn("usual_step_seconds", F.coalesce(F.get(common, 0), "median"))
+        .groupBy(*SERIES, "usual_step_seconds")
+        .agg((F.sum("count") + 1).alias("reports"), F.sum(F.col("count") * skipped).alias("missed_reports"))
+    )
+
+
+def _step_counts(readings: DataFrame) -> DataFrame:
+    """How often each series took each ``step``, in seconds.
+
+    Steps are taken within days and then between them, so no task ever sorts a whole series.
+    """
+    second = F.col("second")
+    instants = readings.select(*SERIES, F.unix_seconds("timestamp_dt").alias("second")).distinct()
+    within_days = (
+        instants.withColumn("day", F.floor(second / DAY_SECONDS))
+        .withColumn("step", second - F.lag(second).over(Window.partitionBy(*SERIES, "day").orderBy(second)))
+        .groupBy(*SERIES, "day", "step")
+        .agg(F.count("*").alias("count"), F.min(second).alias("first"), F.max(second).alias("last"))
     )
+    within_days = stage(within_days, "steps")
+    days = within_days.groupBy(*SERIES, "day").agg(F.min("first").alias("first"), F.max("last").alias("last"))
+    overnight = F.col("first") - F.lag("last").over(Window.partitionBy(*SERIES).orderBy("day"))
+    steps = within_days.select(*SERIES, "step", "count").union(days.select(*SERIES, overnight, F.lit(1)))
+    return steps.where(F.col("step").isNotNull()).groupBy(*SERIES, "step").agg(F.sum("count").alias("count"))
 
 
 def _raw_activity(raw: DataFrame) -> DataFrame:

@@ -14,11 +14,11 @@ from pyspark.sql.types import NumericType
 
 from tilth.functions.clock import hours_between
 from tilth.functions.numbers import nan_to_null, percent
-from tilth.functions.time_text import is_bad_time_text, to_local_text
+from tilth.functions.time_text import is_bad_local_text, to_local_text
 from tilth.operators.calibration import out_of_range
 from tilth.operators.gaps import hour_blocks, hour_coverage
 from tilth.schema import MEASURES
-from tilth.settings import ValidRange
+from tilth.settings import RuleSet
 
 # The wording of a type issue, by the column that has it.
 TYPE_ISSUES = {
@@ -68,7 +68,7 @@ def type_issues(profile: DataFrame) -> DataFrame:
     return profile.agg(F.array(*findings).alias("findings")).select(F.inline("findings")).where("bad_values > 0")
 
 
-def range_issues(profile: DataFrame, ranges: Mapping[str, ValidRange]) -> DataFrame:
+def range_issues(profile: DataFrame, ranges: RuleSet) -> DataFrame:
     """Up to two rows per type: its ``actual`` minimum or maximum where that breaks the ``expected`` bound."""
     extremes = profile.groupBy("reading_type").agg(F.min("min_value").alias("min"), F.max("max_value").alias("max"))
     return (
@@ -122,7 +122,7 @@ def _measurements(readings: DataFrame) -> tuple[dict[str, Column], dict[str, Col
         "total_rows": F.count("*"),
         "missing_rows": F.count_if(value.isNull()),
         "anomaly_rows": F.count_if("anomalous_reading"),
-        "bad_timestamp": F.count_if(is_bad_time_text(F.col("timestamp"))),
+        "bad_timestamp": F.count_if(is_bad_local_text(F.col("timestamp"))),
     }
     for name in MEASURES:
         numeric = isinstance(readings.schema[name].dataType, NumericType)

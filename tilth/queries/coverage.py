@@ -42,9 +42,9 @@ def daily_completeness(spark: SparkSession, data_dir: str, *, zone: str = DEFAUL
     return gaps.daily_completeness(_usable(spark, data_dir), zone)
 
 
-def reporting_cadence(spark: SparkSession, data_dir: str, *, zone: str = DEFAULT_ZONE) -> DataFrame:
+def reporting_cadence(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often each series usually reports, and how many reports it missed at that pace rather than hourly."""
-    return health.reporting_cadence(_usable(spark, data_dir), zone)
+    return health.reporting_cadence(_usable(spark, data_dir))
 
 
 def time_coverage(spark: SparkSession, data_dir: str, *, zone: str = DEFAULT_ZONE) -> DataFrame:

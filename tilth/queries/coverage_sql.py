@@ -1,5 +1,6 @@
 """Reference SQL for the coverage queries. It spells out every expected hour, which the queries avoid."""
 
+from tilth.operators.health import COMMON_STEPS
 from tilth.queries.common_sql import RAW, READING, SERIES, local_text
 
 _PRESENCE = f"""{RAW}, observed AS (
@@ -44,16 +45,16 @@ SELECT reading_type, (expected_hour + INTERVAL 330 MINUTE)::DATE AS date,
 FROM presence GROUP BY ALL
 """
 
-REPORTING_CADENCE = f"""{_PRESENCE}, steps AS (
-    SELECT {SERIES}, date_diff('hour', lag(hour_start) OVER (PARTITION BY {SERIES} ORDER BY hour_start), hour_start)
-        AS step
-    FROM observed QUALIFY step IS NOT NULL
+REPORTING_CADENCE = f"""{RAW}, steps AS (
+    SELECT {SERIES}, second - lag(second) OVER (PARTITION BY {SERIES} ORDER BY second) AS step
+    FROM (SELECT DISTINCT {SERIES}, epoch(timestamp_dt)::BIGINT AS second FROM usable) QUALIFY step IS NOT NULL
 ), usual AS (
-    SELECT DISTINCT ON ({SERIES}) {SERIES}, step AS usual_step_hours
-    FROM steps GROUP BY {SERIES}, step ORDER BY count(*) DESC, step
+    SELECT {SERIES}, coalesce(common, middle) AS usual_step_seconds
+    FROM (SELECT {SERIES}, quantile_disc(step, 0.5) AS middle FROM steps GROUP BY ALL)
+    LEFT JOIN (SELECT unnest({COMMON_STEPS}) AS common) ON middle BETWEEN 0.9 * common AND 1.1 * common
 )
-SELECT {SERIES}, usual_step_hours, count(*) + 1 AS actual_hours, sum(step - 1)::BIGINT AS missing_hours,
-       sum(greatest(round(step / usual_step_hours) - 1, 0))::BIGINT AS missed_reports
+SELECT {SERIES}, usual_step_seconds, count(*) + 1 AS reports,
+       sum(greatest(round(step / usual_step_seconds) - 1, 0))::BIGINT AS missed_reports
 FROM steps JOIN usual USING ({SERIES}) GROUP BY ALL
 """
 

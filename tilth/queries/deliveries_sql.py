@@ -41,7 +41,10 @@ SELECT column_name, name, count(*) AS row_count,
        first(name) OVER alike AS usual_name, first(count(*)) OVER alike AS usual_row_count
 FROM (UNPIVOT readings ON sensor_id, reading_type INTO NAME column_name VALUE name)
 GROUP BY column_name, name
-WINDOW alike AS (PARTITION BY column_name, lower(regexp_replace(name, '^\s+|\s+$', '', 'g')) ORDER BY -count(*), name)
+WINDOW alike AS (
+    PARTITION BY column_name, lower(regexp_replace(name, '^[\s\v\x85\pZ]+|[\s\v\x85\pZ]+$', '', 'g'))
+    ORDER BY -count(*), name
+)
 QUALIFY name <> usual_name
 """
 

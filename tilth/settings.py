@@ -24,6 +24,9 @@ class ValidRange(NamedTuple):
 
 LowTail = Literal["lower", "upper"]
 
+# Two numbers by reading type, or the path of a Parquet table with those three columns in which a type comes once.
+RuleSet = Mapping[str, tuple[float, float]] | str
+
 # The local zone, the outlier threshold in standard deviations, and the length of the rolling mean.
 DEFAULT_ZONE = "Asia/Kolkata"
 DEFAULT_SIGMAS = 3.0
@@ -45,7 +48,7 @@ class Rules:
     """How raw readings become published ones.
 
     A given ``calibration`` or ``ranges`` replaces the defaults whole, so an empty mapping switches
-    that rule off. Their values may be plain pairs.
+    that rule off. Their values may be plain pairs, and either may be the path of a table instead.
 
     Attributes:
         zone: The zone whose dates and clock hours readings are grouped by.
@@ -58,8 +61,8 @@ class Rules:
     """
 
     zone: str = DEFAULT_ZONE
-    calibration: Mapping[str, Calibration] = field(default_factory=DEFAULT_CALIBRATION.copy)
-    ranges: Mapping[str, ValidRange] = field(default_factory=DEFAULT_RANGES.copy)
+    calibration: RuleSet = field(default_factory=DEFAULT_CALIBRATION.copy)
+    ranges: RuleSet = field(default_factory=DEFAULT_RANGES.copy)
     sigmas: float = DEFAULT_SIGMAS
     low_tail: LowTail = "lower"
     timestamp_formats: Sequence[str] = ()
@@ -97,5 +100,7 @@ class JobSettings:
     keep_extra_columns: bool = True
 
 
-def _as_pairs(pair_type: type, pairs: Mapping[str, tuple[float, float]]) -> dict:
+def _as_pairs(pair_type: type, pairs: RuleSet) -> RuleSet:
+    if isinstance(pairs, str):
+        return pairs
     return {name: pair_type(float(first), float(second)) for name, (first, second) in pairs.items()}
