@@ -1,7 +1,7 @@
 """Calibration and valid ranges as expressions.
 
-Rules are settings, a handful per fleet, so they travel inside the plan as a literal map. Applying them
-takes no join and works the same on a stream.
+The usual handful of rules travels inside the plan as a literal map, which takes no join. A table of rules, of any
+size, is joined. Both work the same on a stream.
 
 Each expression mentions its value as seldom as it can. A filter on the result inlines the whole chain from capping
 to flagging, and copies multiply until the generated method is too large for the JVM to compile.
@@ -9,35 +9,39 @@ to flagging, and copies multiply until the generated method is too large for the
 
 from __future__ import annotations
 
-from collections.abc import Mapping
-
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tilth.settings import Calibration, ValidRange
+from tilth.settings import RuleSet
 
+RULE = "_rule"
 
-def calibrated(value: Column, reading_type: Column, calibration: Mapping[str, Calibration]) -> Column:
-    """The value in physical units; unchanged for a type without a rule."""
-    multiplier, offset = _look_up(reading_type, calibration)
-    # Adding minus zero is the one offset that leaves every double as it is.
-    return value * F.coalesce(multiplier, F.lit(1.0)) + F.coalesce(offset, F.lit(-0.0))
 
+def with_rule(readings: DataFrame, rules: RuleSet) -> DataFrame:
+    """Add the column ``RULE``: the two numbers of the rule for each row's reading type, or null."""
+    if isinstance(rules, str):
+        table = readings.sparkSession.read.parquet(rules).toDF("_type", "first", "second")
+        pairs = table.select("_type", F.array("first", "second").cast("array<double>").alias(RULE))
+        return readings.join(pairs, F.col("reading_type") == F.col("_type"), "left").drop("_type")
+    names = F.lit(list(rules)).cast("array<string>")
+    numbers = F.lit([[float(number) for number in pair] for pair in rules.values()]).cast("array<array<double>>")
+    return readings.withColumn(RULE, F.try_element_at(F.map_from_arrays(names, numbers), F.col("reading_type")))
 
-def valid_range(reading_type: Column, ranges: Mapping[str, ValidRange]) -> tuple[Column, Column]:
-    """The lowest and highest valid value; both null for a type without a range."""
-    return _look_up(reading_type, ranges)
+
+def calibrated(value: Column) -> Column:
+    """The value in physical units by the row's rule; unchanged without one."""
+    multiplier, offset = rule_numbers()
+    # Adding minus zero is the one offset that leaves every double as it is.
+    return value * F.coalesce(multiplier, F.lit(1.0)) + F.coalesce(offset, F.lit(-0.0))
 
 
-def is_out_of_range(value: Column, reading_type: Column, ranges: Mapping[str, ValidRange]) -> Column:
-    """Whether the value is strictly outside its type's range; never null."""
-    low, high = valid_range(reading_type, ranges)
+def is_out_of_range(value: Column) -> Column:
+    """Whether the value is strictly outside the range that is the row's rule; never null."""
+    low, high = rule_numbers()
     # Spark orders NaN above every number, so only "less than" is false for it.
     return F.coalesce((value < low) | (-value < -high), F.lit(False))
 
 
-def _look_up(reading_type: Column, pairs: Mapping[str, tuple[float, float]]) -> tuple[Column, Column]:
-    names = F.lit(list(pairs)).cast("array<string>")
-    numbers = F.lit([[float(number) for number in pair] for pair in pairs.values()])
-    pair = F.try_element_at(F.map_from_arrays(names, numbers.cast("array<array<double>>")), reading_type)
-    return pair[0], pair[1]
+def rule_numbers() -> tuple[Column, Column]:
+    """The two numbers of the row's rule: multiplier and offset, or lowest and highest valid value."""
+    return F.col(RULE)[0], F.col(RULE)[1]

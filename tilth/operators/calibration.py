@@ -2,30 +2,26 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tilth.functions.rules import calibrated, is_out_of_range, valid_range
-from tilth.settings import Calibration, ValidRange
+from tilth.functions.rules import RULE, calibrated, is_out_of_range, rule_numbers, with_rule
+from tilth.settings import RuleSet
 
 
-def calibrate(readings: DataFrame, calibration: Mapping[str, Calibration], source: str = "value") -> DataFrame:
+def calibrate(readings: DataFrame, calibration: RuleSet, source: str = "value") -> DataFrame:
     """Keep the device's number from ``source`` as ``raw_value`` and put the physical one in ``value``."""
     raw = F.col(source)
-    return readings.withColumns({"raw_value": raw, "value": calibrated(raw, F.col("reading_type"), calibration)})
+    return with_rule(readings, calibration).withColumns({"raw_value": raw, "value": calibrated(raw)}).drop(RULE)
 
 
-def flag_anomalies(readings: DataFrame, ranges: Mapping[str, ValidRange]) -> DataFrame:
+def flag_anomalies(readings: DataFrame, ranges: RuleSet) -> DataFrame:
     """Add ``anomalous_reading``, true where the calibrated value is strictly outside its type's range."""
-    return readings.withColumn("anomalous_reading", is_out_of_range(F.col("value"), F.col("reading_type"), ranges))
+    return with_rule(readings, ranges).withColumn("anomalous_reading", is_out_of_range(F.col("value"))).drop(RULE)
 
 
-def out_of_range(readings: DataFrame, ranges: Mapping[str, ValidRange]) -> DataFrame:
+def out_of_range(readings: DataFrame, ranges: RuleSet) -> DataFrame:
     """Only the anomalous readings, each with the ``side`` and the ``expected`` bound that it breaks."""
-    value, reading_type = F.col("value"), F.col("reading_type")
-    low, high = valid_range(reading_type, ranges)
-    return readings.where(is_out_of_range(value, reading_type, ranges)).withColumns(
-        {"side": F.when(value < low, "min").otherwise("max"), "expected": F.when(value < low, low).otherwise(high)}
-    )
+    value, (low, high) = F.col("value"), rule_numbers()
+    breach = {"side": F.when(value < low, "min").otherwise("max"), "expected": F.when(value < low, low).otherwise(high)}
+    return with_rule(readings, ranges).where(is_out_of_range(value)).withColumns(breach).drop(RULE)

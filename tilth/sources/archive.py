@@ -9,14 +9,15 @@ from pyspark.sql.types import BinaryType, StructType
 
 from tilth.concurrency import together
 from tilth.schema import BIGINT, DELIVERED_SCHEMA, DOUBLE, READING_COLUMNS, STRING, TIMESTAMP, struct
-from tilth.settings import Rules
+from tilth.settings import Rules, RuleSet
 
 SNAPSHOT_SCHEMA = struct(path=STRING, arrived_at=TIMESTAMP, content=BinaryType())
 LEDGER_SCHEMA = struct(path=STRING, batch_id=BIGINT, processed_at=TIMESTAMP)
 CALIBRATION_SCHEMA = struct(reading_type=STRING, multiplier=DOUBLE, offset_value=DOUBLE)
 RANGE_SCHEMA = struct(reading_type=STRING, min_expected=DOUBLE, max_expected=DOUBLE)
 
-MAX_RULES = 10_000
+# A table of up to this many rules becomes part of the plan; a larger one is joined.
+INLINED_RULES = 100
 
 
 @dataclass(frozen=True)
@@ -42,11 +43,11 @@ class Archive:
         """The paths that earlier runs over the upload folder accepted."""
         return self._table("ingest_ledger", LEDGER_SCHEMA)
 
-    def calibration(self) -> dict[str, tuple[float, float]]:
+    def calibration(self) -> RuleSet:
         """Multiplier and offset by reading type."""
         return self._settings("calibration_rules", CALIBRATION_SCHEMA)
 
-    def ranges(self) -> dict[str, tuple[float, float]]:
+    def ranges(self) -> RuleSet:
         """Lowest and highest valid value by reading type."""
         return self._settings("range_rules", RANGE_SCHEMA)
 
@@ -56,10 +57,13 @@ class Archive:
         return Rules(calibration=calibration, ranges=ranges)
 
     def _table(self, name: str, schema: StructType) -> DataFrame:
-        return self.spark.read.schema(schema).parquet(f"{self.path}/{name}.parquet")
+        return self.spark.read.schema(schema).parquet(self._path_of(name))
 
-    def _settings(self, name: str, schema: StructType) -> dict[str, tuple[float, float]]:
-        rows = self._table(name, schema).take(MAX_RULES + 1)
-        if len(rows) > MAX_RULES:
-            raise ValueError(f"{name} holds settings and may not have more than {MAX_RULES} rows")
+    def _path_of(self, name: str) -> str:
+        return f"{self.path}/{name}.parquet"
+
+    def _settings(self, name: str, schema: StructType) -> RuleSet:
+        rows = self._table(name, schema).take(INLINED_RULES + 1)
+        if len(rows) > INLINED_RULES:
+            return self._path_of(name)
         return {reading_type: (first, second) for reading_type, first, second in rows}
