@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 import random
 import statistics
+from collections import Counter
 from datetime import date, timedelta
 
 import numpy as np
@@ -12,11 +13,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests import brute_force
-from tests.compare import assert_same_rows, rows_of, run_sql
-from tests.samples import frame, reading, utc
+from tests.compare import assert_same_rows, run_sql
+from tests.samples import CALIBRATION, frame, reading, utc, write_archive
+from tilth.models import baseline
 from tilth.models.baseline import Baseline, iterative_bounds
 from tilth.models.battery import fit_battery_drain
-from tilth.models.behaviour import hourly_behaviour, learn_behaviour, score_behaviour
 from tilth.models.daily_cycles import cluster_profiles
 from tilth.models.forecast import fit_forecast, forecast_features, predict
 from tilth.models.peer_calibration import fit_peer_calibration
@@ -53,6 +54,16 @@ def test_iterative_bounds_stay_accurate_beside_huge_error_codes(spark):
     assert row.type_std == pytest.approx(statistics.stdev(values[:80]), rel=1e-5)
 
 
+def test_later_passes_read_only_the_ranges_that_a_bound_cuts(spark, monkeypatch):
+    chance, sizes, moments = random.Random(2), [], baseline._moments
+    values = [round(chance.gauss(0, 1) * chance.choice([1] * 30 + [9]), 3) for _ in range(4000)]
+    monkeypatch.setattr(baseline, "_moments", lambda rows: sizes.append(rows.count()) or moments(rows))
+    row = iterative_bounds(frame(spark, [reading(value=value) for value in values]), ranges=50).first()
+    passes, kept = brute_force.trim_repeatedly(values)
+    assert (row.rounds, row.kept_rows, row.type_std) == (passes, len(kept), pytest.approx(statistics.stdev(kept)))
+    assert passes > 2 and sizes[0] == len(set(values)) and 0 < max(sizes[1:]) < sizes[0] / 20
+
+
 def test_baseline_is_used_as_saved(spark, folder):
     later = frame(spark, [reading(value=6.0), reading(value=5.0), reading(reading_type="new")])
     with pytest.raises(FileNotFoundError):
@@ -144,35 +155,45 @@ def test_there_are_fewer_groups_only_with_fewer_different_profiles(spark, swings
     assert sorted(set(result.select("group_id", "daily_swing").collect())) == list(enumerate(sorted(set(swings))))
 
 
-def test_planted_faults_are_found_in_held_out_days_and_normal_readings_are_not(spark):
-    chance, training_hours = random.Random(3), 14 * 24
+def test_query_finds_lasting_faults_and_spares_what_is_normal_for_a_type(spark, tmp_path):
+    chance, hours = random.Random(3), 18 * 24
 
     def normal(hour):
-        return 20 + 8 * math.sin(hour / 24 * math.tau) + chance.gauss(0, 0.5)
-
-    faults = {
-        "sound": lambda hour, since: normal(hour),
-        "dark at night": lambda hour, since: normal(hour) if hour % 24 < 12 else 0.0,
-        "constant": lambda hour, since: 0.1,
-        "stuck": lambda hour, since: 20.0 if since >= 0 else chance.gauss(20, 0.5),
-        "drift": lambda hour, since: normal(hour) + max(since, 0) * 0.06,
-        "spike": lambda hour, since: normal(hour) + 500 * (since == 30),
-        "out_of_hours": lambda hour, since: normal(hour + 12 * (since == 30)),
+        return -5 + 8 * math.sin(hour / 24 * math.tau) + chance.gauss(0, 0.5)
+
+    degrees = {
+        **dict.fromkeys(("sound 1", "sound 2", "sound 3", "new"), normal),
+        "stuck lately": lambda hour: normal(hour) if hour < hours - 96 else -5.0,
+        "stuck throughout": lambda hour: -5.0,
+        "short and stuck": lambda hour: normal(hour) if hour < 24 else -5.0,
+        "drifting 4 days": lambda hour: normal(hour) + max(hour - 14 * 24, 0) * 0.06,
+        "drifting 9 days": lambda hour: normal(hour) + max(hour - 9 * 24, 0) * 0.06,
+        "drifting throughout": lambda hour: normal(hour) + hour * 0.06,
+        "spike": lambda hour: normal(hour) + 15 * (hour == 360),
+        "out of hours": lambda hour: normal(hour + 12 * (hour == 366)),
     }
+    lengths = {"new": 1, "short and stuck": 71}
+    multiplier, offset = CALIBRATION["temperature"]
     rows = [
-        reading(at_hour(hour), value(hour, hour - training_hours), name)
-        for name, value in faults.items()
-        for hour in range(training_hours + 96)
+        reading(at_hour(hour), (value(hour) - offset) / multiplier, name)
+        for name, value in degrees.items()
+        for hour in range(lengths.get(name, hours))
     ]
-    readings = usable_readings(frame(spark, [*rows, reading(at_hour(training_hours), sensor_id="new")]))
-    held_out = F.col("timestamp") >= at_hour(training_hours)
-    model = learn_behaviour(hourly_behaviour(readings.where(~held_out), "UTC"))
-    scores = score_behaviour(readings.where(held_out), hourly_behaviour(readings.where(held_out), "UTC"), model, "UTC")
-
-    found = rows_of(scores.where("suspicious").select("sensor_id", "reason"))
-    assert found.pop(("drift", "drift")) > 48
-    assert found == {("stuck", "stuck"): 96, ("out_of_hours", "out_of_hours"): 1, ("spike", "out_of_hours"): 1}
-    assert scores.where("sensor_id = 'new'").select("anomaly_score", "suspicious").collect() == [(None, False)]
+    for hour in range(hours):
+        rows.append(reading(at_hour(hour), 1.0, "constant", "heartbeat"))
+        rows.append(reading(at_hour(hour), 20 + normal(hour) if hour % 24 < 12 else 0.0, "dark at night", "light"))
+    archive = write_archive(tmp_path, [(*row, "file", utc(2024, 2, 1)) for row in rows], {})
+
+    scores = models.learned_anomaly_scores(spark, archive).collect()
+    assert len(scores) == len(rows) and all(row.anomaly_score is not None for row in scores)
+    flagged = Counter(row.sensor_id for row in scores if row.suspicious)
+    reasons = Counter((row.sensor_id, row.reason) for row in scores)
+    for name, least in (("drifting 4 days", 40), ("drifting 9 days", 150), ("drifting throughout", 100)):
+        assert flagged.pop(name) >= reasons[name, "drift"] > least
+    assert (flagged.pop("spike"), flagged.pop("out of hours")) == (1, 1)
+    assert flagged == {"stuck lately": 96, "stuck throughout": hours, "short and stuck": 47}
+    assert reasons["spike", "out_of_hours"] == reasons["out of hours", "out_of_hours"] == 1
+    assert reasons["stuck throughout", "stuck"] == hours
 
 
 def test_every_reading_in_range_is_scored_and_few_are_suspicious(spark, archive):
@@ -181,4 +202,5 @@ def test_every_reading_in_range_is_scored_and_few_are_suspicious(spark, archive)
     assert_same_rows(scores.select(range(4)), run_sql(in_range, archive))
     assert scores["suspicious"].to_numpy().mean() < 0.03
     rows = scores.to_pandas()
+    assert np.isfinite(rows[np.isfinite(rows["value"])].filter(like="_score")).all(axis=None)
     assert (rows["reason"] == "out_of_hours").groupby(rows["reading_type"]).mean().max() < 0.01

@@ -4,9 +4,10 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from tilth.functions.numbers import usable_spread
 from tilth.operators.outliers import is_outlier, statistics_lookup, type_statistics, with_z_scores, z_score
 from tilth.schema import BIGINT, DOUBLE, STRING, struct
 from tilth.settings import DEFAULT_SIGMAS
@@ -15,6 +16,9 @@ from tilth.storage.scratch import stage
 from tilth.storage.table import Table
 
 BASELINE_SCHEMA = struct(reading_type=STRING, type_rows=BIGINT, type_mean=DOUBLE, type_std=DOUBLE)
+VALUE_RANGES = 4096
+
+_RANGE = ["reading_type", "range"]
 
 
 class Baseline:
@@ -35,31 +39,35 @@ class Baseline:
         return scored.select(*readings.columns, "z_score", is_outlier(sigmas).alias("is_outlier"))
 
 
-def iterative_bounds(readings: DataFrame, sigmas: float = DEFAULT_SIGMAS) -> DataFrame:
+def iterative_bounds(readings: DataFrame, sigmas: float = DEFAULT_SIGMAS, ranges: int = VALUE_RANGES) -> DataFrame:
     """Per reading type, the statistics and bounds left once repeating the sigma test removes nothing more.
 
-    The readings are reduced to a count per distinct value first. What a type still keeps is always an interval
-    of those values, so a pass is one aggregation over the counts of the types that have not yet settled.
+    The distinct values are sorted, cut into about ``ranges`` ranges and reduced to each range's moments, once. A pass
+    keeps or drops whole ranges by their moments and reads the values only of those that a bound cuts, at most two
+    per type that has not yet settled.
     """
-    counts = stage(readings.groupBy("reading_type", "value").agg(F.count("*").alias("copies")), "value-counts")
-    reach = F.col("type_std") * sigmas
-    unsettled = is_outlier(sigmas, z_score("lowest")) | is_outlier(sigmas, z_score("highest"))
+    values = _ranged_values(readings, ranges)
+    unsettled = is_outlier(sigmas, z_score("type_lowest")) | is_outlier(sigmas, z_score("type_highest"))
+    whole = ~is_outlier(sigmas, z_score("lowest")) & ~is_outlier(sigmas, z_score("highest"))
+    is_cut = ~whole & (z_score("lowest") <= sigmas) & (z_score("highest") >= -sigmas)
+    still_in = F.col("value").between(F.col("lowest"), F.col("highest")) & ~is_outlier(sigmas, z_score())
 
-    passes = []
-    kept = counts
+    passes, kept = [], _moments(values)
     while True:
-        statistics = statistics_lookup(_weighted_statistics(kept))
-        passes.append(statistics.table)
-        if statistics.table.where(unsettled).isEmpty():
+        passes.append(stage(_with_type_statistics(kept), "ranges"))
+        open_ranges = passes[-1].where(unsettled)
+        remaining, cut = open_ranges.agg(F.count("*"), F.collect_set(F.when(is_cut, F.col("range")))).first()
+        if not remaining:
             break
-        still_in = F.col("value").between(F.col("lowest"), F.col("highest")) & ~is_outlier(sigmas, z_score())
-        kept = statistics.attach(counts).where(unsettled & still_in).select(counts.columns)
+        reread = values.where(F.col("range").isin(cut)).join(open_ranges.where(is_cut), _RANGE).where(still_in)
+        kept = open_ranges.where(whole).select(kept.columns).union(_moments(reread))
 
-    history = reduce(DataFrame.union, passes)
+    reach = F.col("type_std") * sigmas
     return (
-        history.groupBy("reading_type")
+        reduce(DataFrame.union, passes)
+        .groupBy("reading_type")
         .agg(
-            (F.count("*") - 1).cast("int").alias("rounds"),
+            (F.count_distinct("type_rows") - 1).cast("int").alias("rounds"),
             F.min("type_rows").alias("kept_rows"),
             (F.max("type_rows") - F.min("type_rows")).alias("removed_rows"),
             F.min_by("type_mean", "type_rows").alias("type_mean"),
@@ -69,30 +77,61 @@ def iterative_bounds(readings: DataFrame, sigmas: float = DEFAULT_SIGMAS) -> Dat
     )
 
 
-def _weighted_statistics(counts: DataFrame) -> DataFrame:
-    """Mean and deviation of values that each stand for several ``copies``.
+def _ranged_values(readings: DataFrame, ranges: int) -> DataFrame:
+    """Each distinct value's ``copies`` and ``range``, stored in order so that a scan can skip to a range."""
+    order = ["reading_type", "value"]
+    counts = stage(readings.groupBy(*order).agg(F.count("*").alias("copies")), "value-counts")
+    number = F.shiftright(F.monotonically_increasing_id(), (counts.count() // ranges).bit_length())
+    return stage(counts.orderBy(*order).withColumn("range", number), "value-ranges")
+
+
+def _moments(values: DataFrame) -> DataFrame:
+    """Per range: the rows, mean, variance and extremes of values that each stand for several ``copies``.
 
     Spark has no weighted variance. Values with the same number of copies need no weights, though, and pooling
     those few classes avoids the cancellation that sums of squares suffer next to huge error codes.
     """
-    classes = counts.groupBy("reading_type", "copies").agg(
+    classes = values.groupBy(*_RANGE, "copies").agg(
         F.sum("copies").alias("rows"),
         F.avg("value").alias("mean"),
         F.var_pop("value").alias("variance"),
         F.min("value").alias("lowest"),
         F.max("value").alias("highest"),
     )
-    rows, of_type = F.col("rows"), Window.partitionBy("reading_type")
-    squares = F.sum(rows * (F.col("variance") + (F.col("mean") - F.col("type_mean")) ** 2))
-    constant = F.max("highest") - F.min("lowest") == 0
     return (
-        classes.withColumn("type_mean", F.sum(rows * F.col("mean")).over(of_type) / F.sum(rows).over(of_type))
-        .groupBy("reading_type")
+        classes.withColumn("range_mean", _pooled_mean(Window.partitionBy(*_RANGE)))
+        .groupBy(*_RANGE)
         .agg(
-            F.sum(rows).alias("type_rows"),
-            F.first("type_mean").alias("type_mean"),
-            F.sqrt(F.try_divide(F.when(constant, 0.0).otherwise(squares), F.sum(rows) - 1)).alias("type_std"),
+            F.sum("rows").alias("rows"),
+            F.first("range_mean").alias("mean"),
+            (_squares_around("range_mean") / F.sum("rows")).alias("variance"),
             F.min("lowest").alias("lowest"),
             F.max("highest").alias("highest"),
         )
     )
+
+
+def _with_type_statistics(moments: DataFrame) -> DataFrame:
+    """Add its type's statistics to each range. A window holds a type's ranges, whose number is bounded."""
+    of_type = Window.partitionBy("reading_type")
+    totals = {
+        "type_rows": F.sum("rows").over(of_type),
+        "type_mean": _pooled_mean(of_type),
+        "type_lowest": F.min("lowest").over(of_type),
+        "type_highest": F.max("highest").over(of_type),
+    }
+    constant = F.col("type_highest") - F.col("type_lowest") == 0
+    squares = F.when(constant, 0.0).otherwise(_squares_around("type_mean").over(of_type))
+    return (
+        moments.withColumns(totals)
+        .withColumn("type_std", F.sqrt(F.try_divide(squares, F.col("type_rows") - 1)))
+        .withColumn("type_spread", usable_spread(F.col("type_std")))
+    )
+
+
+def _pooled_mean(group: WindowSpec) -> Column:
+    return F.sum(F.col("rows") * F.col("mean")).over(group) / F.sum("rows").over(group)
+
+
+def _squares_around(mean: str) -> Column:
+    return F.sum(F.col("rows") * (F.col("variance") + (F.col("mean") - F.col(mean)) ** 2))

@@ -18,6 +18,8 @@ GROUPS = 4
 
 _HOURS = range(24)
 _SEEDS = (1, 2, 3)
+# Every step lowers the cost, so k-means always settles; this only switches its limit on steps off.
+_UNTIL_SETTLED = 2**31 - 1
 _MIN_TASKS = 4
 _SENSORS_PER_TASK = 200_000
 
@@ -70,7 +72,7 @@ def _assign(profiles: DataFrame, groups: int) -> DataFrame:
     features = profiles.withColumn("features", array_to_vector("profile"))
     tasks = max(_MIN_TASKS, sensors // _SENSORS_PER_TASK)
     ordered = features.repartition(tasks, "sensor_id").sortWithinPartitions("sensor_id")
-    starts = [KMeans(k=groups, seed=seed, initSteps=groups, maxIter=100, tol=1e-6) for seed in _SEEDS]
+    starts = [KMeans(k=groups, seed=seed, initSteps=groups, maxIter=_UNTIL_SETTLED, tol=1e-6) for seed in _SEEDS]
     models = together(profiles.sparkSession, *[partial(start.fit, ordered) for start in starts])
 
     def shortfall(model: KMeansModel) -> tuple[int, float]:
