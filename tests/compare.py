@@ -10,6 +10,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 ARCHIVE_TABLES = ("readings", "landing_files", "ingest_ledger", "calibration_rules", "range_rules")
 
@@ -32,10 +33,24 @@ def rows_of(result: DataFrame) -> Counter:
 
 
 def data_files(folder: str | Path) -> set[Path]:
-    """The Parquet files below a folder. Spark never reuses a file name, so equal names mean untouched files."""
+    """The Parquet files below a folder."""
     return set(Path(folder).rglob("part-*.parquet"))
 
 
+class Files:
+    """The Parquet files below a folder as they are now, to tell later which of them have been written since."""
+
+    def __init__(self, folder: str | Path) -> None:
+        self.folder = folder
+        self._written_at = {path: path.stat().st_mtime_ns for path in data_files(folder)}
+
+    def written(self) -> set[Path]:
+        return {path for path in data_files(self.folder) if self._written_at.get(path) != path.stat().st_mtime_ns}
+
+    def untouched(self) -> set[Path]:
+        return data_files(self.folder) - self.written()
+
+
 def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table) -> None:
     """Same columns, types and rows in any order; doubles may differ by rounding error."""
     actual, expected = _normalized(actual), _normalized(expected)
@@ -54,6 +69,8 @@ def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Tabl
 
 
 def _normalized(rows: DataFrame | pa.Table) -> pa.Table:
+    if isinstance(rows, DataFrame):
+        rows = rows.withColumns({name: F.to_json(name) for name, kind in rows.dtypes if kind.startswith("map")})
     table = rows if isinstance(rows, pa.Table) else rows.toArrow()
     columns = {name: table[name].cast(_plain_type(table[name].type)) for name in table.column_names}
     exact = [c for c in columns.values() if not pa.types.is_floating(c.type) and not pa.types.is_list(c.type)]

@@ -12,12 +12,14 @@ from pathlib import Path
 
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from tilth.schema import DELIVERED_SCHEMA, READING_SCHEMA
 from tilth.sources.archive import CALIBRATION_SCHEMA, LEDGER_SCHEMA, RANGE_SCHEMA, SNAPSHOT_SCHEMA
+from tilth.storage.location import Location
 
 CALIBRATION = {"temperature": (0.5, -25.0), "humidity": (1.25, 2.0), "": (-1.0, 0.0), "rainfall": (0.2, 0.0)}
 RANGES = {"temperature": (-20.0, 30.0), "humidity": (0.0, 100.0), "unbounded": (0.0, 50.0), "rainfall": (0.0, 300.0)}
@@ -96,6 +98,18 @@ def upload(folder: str | Path, name: str, rows: Iterable[tuple], **extra_columns
     return path
 
 
+def stop_before_writing_json(patch: pytest.MonkeyPatch, owner: str, opening: bool) -> None:
+    """Fail where the table or log ``owner`` is about to record that work is under way, or that it is over."""
+    write_json = Location.write_json
+
+    def stop_there(location: Location, content: dict) -> None:
+        if location.parent.name == owner and bool(content) == opening:
+            raise ConnectionError("made-up outage")
+        write_json(location, content)
+
+    patch.setattr(Location, "write_json", stop_there)
+
+
 def write_archive(
     folder: Path, deliveries: Iterable[tuple], uploads: Mapping[str, bytes], ledger: Iterable[tuple] | None = None
 ) -> str:

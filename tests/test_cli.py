@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import json
+import os
+import time
 from pathlib import Path
 
 import pytest
@@ -51,6 +53,21 @@ def test_ingest_and_stream(spark, tilth, settings, tmp_path):
     assert alerts.select("value", "side", "source_file").collect() == [(100.0, "max", "a.parquet")]
 
 
+def test_upload_stream_withdraw_and_expire(tilth, settings):
+    upload(settings.input_dir, "a.parquet", [reading()])
+    tilth("stream", "uploads", "--input", settings.input_dir, "--output", settings.output_dir)
+    assert json.loads(tilth("withdraw", 7, "--output", settings.output_dir)) == {"rows_withdrawn": 0}
+    expired = json.loads(tilth("expire", "2024-02-01", "--output", settings.output_dir))
+    assert expired == {"dates_expired": ["2024-01-01"]}
+
+
+def test_patience_of_silence_alerts(spark, tilth, settings):
+    two_hours_ago = time.time() - 7200
+    os.utime(upload(settings.input_dir, "a.parquet", [reading()]), (two_hours_ago, two_hours_ago))
+    tilth("stream", "silence-alerts", "--patience", 1.5, "--input", settings.input_dir, "--output", settings.output_dir)
+    assert spark.read.parquet(f"{settings.output_dir}/open").select("sensor_id").collect() == [("s1",)]
+
+
 def test_query_is_shown_or_saved(spark, tilth, odd_archive, tmp_path):
     assert "missing_hours" in tilth("query", "time_gaps", odd_archive)
     tilth("query", "ingest_metrics", odd_archive, "--save", tmp_path / "metrics")

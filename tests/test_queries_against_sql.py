@@ -36,6 +36,7 @@ from tilth.queries.catalog import all_queries
 REFERENCE_SQL = {
     runs.incremental_run: runs_sql.PUBLISHED_MONTHLY_BATCHES,
     runs.full_rebuild: runs_sql.PUBLISHED_IN_NEW_YORK,
+    runs.withdraw_batch: runs_sql.PUBLISHED_WITHOUT_NOVEMBER,
     uploads.ledger_audit: uploads_sql.LEDGER_AUDIT,
     deliveries.ingest_summary: deliveries_sql.FILE_SUMMARY,
     deliveries.null_profile: deliveries_sql.NULL_PROFILE,
@@ -88,6 +89,7 @@ REFERENCE_SQL = {
     tables.upsert_daily_summary: tables_sql.DAILY_SUMMARY_OF_MONTHLY_BATCHES,
     tables.upsert_sensor_summary: tables_sql.SENSOR_SUMMARY_OF_MONTHLY_BATCHES,
     tables.recalibrate_history: tables_sql.RECALIBRATION_CHANGES,
+    tables.expire_history: tables_sql.HOURLY_HISTORY,
     tables.replace_sensor_days: tables_sql.REPLACED_SENSOR_DAYS,
     streams.stream_ingest: streams_sql.RAW_TABLE,
     streams.stream_deduplicate: cleaning_sql.DISTINCT_READINGS,

@@ -4,24 +4,30 @@ from __future__ import annotations
 
 import csv
 import itertools
+import shutil
+from collections import Counter
 from collections.abc import Sequence
 from dataclasses import replace
 from datetime import date
 from pathlib import Path
 
 import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 
 from tests import brute_force, samples
-from tests.compare import assert_same_rows, data_files, rows_of, run_sql
+from tests.compare import Files, assert_same_rows, data_files, rows_of, run_sql
 from tests.samples import reading, upload, utc
-from tilth import Location, Rules, Store, recalibrate, run_job
+from tilth import Rules, Store, expire, hourly_history, recalibrate, run_job, withdraw
+from tilth.plans.audit import METRICS
 from tilth.plans.run import write_outputs
 from tilth.queries import runs
 from tilth.queries.common_sql import ARRIVAL_MONTH, CALENDAR, CUT_OFF, transformed_rows
 from tilth.queries.tables_sql import DAYS_OF_PREPARED
 from tilth.schema import DELIVERED_SCHEMA, MEAN_COLUMNS
 from tilth.storage.scratch import scratch_folder
+from tilth.storage.table import Table
+from tilth.streaming.ingest import published_uploads
 
 
 def one_per_day(days: Sequence[int], sensor_id: str = "s1") -> list[tuple]:
@@ -69,18 +75,50 @@ def test_scheduled_runs(spark, archive):
     assert sorted(runs.scheduled_runs(spark, archive).collect()) == expected
 
 
+def test_run_accounting(spark, archive):
+    counts = """SELECT 'input' AS step, strftime(arrived_at, '%Y-%m') AS batch, NULL AS kind FROM raw
+        UNION ALL SELECT 'distinct', batch, NULL FROM uniq UNION ALL SELECT 'cleaned', batch, NULL FROM cleaned
+        UNION ALL SELECT 'final', batch, NULL FROM prepared
+        UNION ALL SELECT 'flagged', batch, NULL FROM prepared WHERE anomalous_reading
+        UNION ALL SELECT 'capped', batch, reading_type FROM scored WHERE abs(z_score) > 3"""
+    rows = Counter(tuple(row.values()) for row in over_uploads(archive, ARRIVAL_MONTH, counts).to_pylist())
+    expected = []
+    for number, month in enumerate(sorted({f"{file.arrived_at:%Y-%m}" for file in brute_force.candidates(archive)}), 1):
+        loaded, distinct, cleaned, final, flagged = (
+            rows[step, month, None] for step in ("input", "distinct", "cleaned", "final", "flagged")
+        )
+        totals = [loaded, loaded - distinct, distinct - cleaned, cleaned, cleaned - final, final, flagged]
+        expected += [(number, metric, None, total) for metric, total in zip(METRICS, totals) if loaded]
+        expected += [(number, "outliers", key[2], total) for key, total in rows.items() if key[:2] == ("capped", month)]
+    assert rows_of(runs.run_accounting(spark, archive)) == Counter(expected)
+
+
+def test_stream_untrusted_uploads(spark, odd_archive):
+    expected = over_uploads(odd_archive, ARRIVAL_MONTH, f"SELECT *, {CALENDAR} FROM transformed")
+    assert_same_rows(runs.stream_untrusted_uploads(spark, odd_archive), expected)
+
+
+def test_upload_stream_restarts_past_bad_files_and_loads_a_repaired_one(spark, settings):
+    store, job = Store(spark, settings.output_dir), published_uploads(spark, settings)
+    upload(settings.input_dir, "a.parquet", [reading()]).write_bytes(b"")
+    job.drain()
+    assert store.quarantine.read().select("path", "reason").collect() == [("a.parquet", "unreadable")]
+    upload(settings.input_dir, "a.parquet", [reading()])
+    for _ in range(2):
+        job.drain()
+    assert (job.result().count(), store.quarantine.read().count()) == (1, 0)
+
+
 def test_one_run_writes_every_output(spark, settings):
     rows = [reading(value=70.0), reading(value=70.0), reading("2024-01-01 03:00:00", 10.0), reading(value=None)]
     upload(settings.input_dir, "a.parquet", rows, farm=["north"] * 4)
     Path(settings.input_dir, "broken.parquet").write_bytes(b"")
     result = run_job(spark, settings, run_time=utc(2024, 2, 1))
-    assert list(result.summary().values()) == ["success", 1, 4, 1, 0, 2]
+    assert list(result.summary().values()) == ["success", 1, 4, 1, 0, 2, 4, 1, 1, 2, 0, 2, 1, 0]
 
     store = Store(spark, settings.output_dir)
-    assert sorted(store.readings.read().select("value", "anomalous_reading", "daily_avg_value", "farm").collect()) == [
-        (10.0, False, 40.0, "north"),
-        (70.0, True, 40.0, "north"),
-    ]
+    stored = store.readings.read().select("value", "anomalous_reading", "daily_avg_value", "extras.farm")
+    assert sorted(stored.collect()) == [(10.0, False, 40.0, "north"), (70.0, True, 40.0, "north")]
     assert store.daily_summary.read().select("record_count", "anomaly_count").collect() == [(2, 1)]
     assert store.sensor_summary.read().select("min_value", "max_value").collect() == [(10.0, 70.0)]
     profiles = store.file_profiles.read().select("path", "total_records", "missing_cells")
@@ -106,15 +144,14 @@ def test_late_row_repairs_seven_observed_dates_and_leaves_the_other_folders(spar
     days = [1, 2, 3, 4, 5, 6, 7, 20, 21]
     upload(settings.input_dir, "first.parquet", one_per_day(days) + one_per_day([2, 10], "s2"))
     run_job(spark, settings)
-    published = Path(settings.output_dir, "readings")
-    before = data_files(published)
+    files = Files(Path(settings.output_dir, "readings"))
 
     assert run_job(spark, settings).status == "no_data"
-    assert data_files(published) == before
+    assert not files.written()
 
     upload(settings.input_dir, "late.parquet", [reading("2024-01-02 07:00:00", 4.0)], farm=["north"])
     assert run_job(spark, settings).rows_processed == 1
-    untouched = {path.parent.name for path in before & data_files(published)}
+    untouched = {path.parent.name for path in files.untouched()}
     assert untouched == {"date=2024-01-01", "date=2024-01-10", "date=2024-01-21"}
 
     stored = Store(spark, settings.output_dir).readings.read().collect()
@@ -125,6 +162,87 @@ def test_late_row_repairs_seven_observed_dates_and_leaves_the_other_folders(spar
     assert means["s2", 2] == (2.0, 1, 2.0)
 
 
+def test_run_writes_its_own_rows_and_those_of_revised_files_once(spark, settings, monkeypatch):
+    upload(settings.input_dir, "north.parquet", [row for n in range(30) for row in one_per_day([1, 2, 3], f"n{n}")])
+    run_job(spark, settings)
+    upload(settings.input_dir, "south.parquet", one_per_day([1, 2, 3]))
+    run_job(spark, settings)
+    files, drafted, draft = Files(Path(settings.output_dir, "readings")), Counter(), Table.draft
+
+    def count_rows(table, write):
+        folder = draft(table, write)
+        drafted[table.location.name] += spark.read.parquet(folder.path).count()
+        return folder
+
+    monkeypatch.setattr(Table, "draft", count_rows)
+    upload(settings.input_dir, "late.parquet", [reading("2024-01-02 07:00:00"), *one_per_day([4], "n0")])
+    run_job(spark, settings)
+    assert sum(pq.read_metadata(path).num_rows for path in files.written()) == drafted["readings"] == 4
+
+
+def test_run_under_other_calibration_or_ranges_is_refused(spark, settings, monkeypatch):
+    upload(settings.input_dir, "a.parquet", [reading()])
+    run_job(spark, settings)
+    store, doubled = Store(spark, settings.output_dir), Rules(calibration={"temperature": (2, 0)})
+    with pytest.raises(ValueError, match="was built with ranges"):
+        run_job(spark, replace(settings, rules=Rules(calibration={}, ranges={})))
+
+    with monkeypatch.context() as patch, pytest.raises(ConnectionError):
+        samples.stop_before_writing_json(patch, "readings", opening=True)
+        recalibrate(store, doubled)
+    with pytest.raises(ValueError, match="has not finished"):
+        run_job(spark, replace(settings, rules=doubled))
+    recalibrate(store, doubled)
+    with pytest.raises(ValueError, match="was built with calibration"):
+        run_job(spark, settings)
+    assert run_job(spark, replace(settings, rules=doubled)).status == "no_data"
+
+
+def test_withdrawn_batch_leaves_no_trace_and_stays_out_of_a_rebuild(spark, settings, tmp_path, monkeypatch):
+    upload(settings.input_dir, "good.parquet", one_per_day([1, *range(3, 12)]))
+    run_job(spark, settings)
+    store, without = Store(spark, settings.output_dir), Store(spark, str(tmp_path / "without"))
+    shutil.copytree(settings.output_dir, without.location.path)
+    upload(settings.input_dir, "bad.parquet", [*one_per_day([2, 3]), reading("2023-06-01", sensor_id="ghost")])
+    bad, files = run_job(spark, settings).batch_id, Files(store.readings.location.path)
+
+    with monkeypatch.context() as patch, pytest.raises(ConnectionError):
+        samples.stop_before_writing_json(patch, "readings", opening=True)
+        withdraw(store, bad)
+    assert [withdraw(store, batch_id) for batch_id in (bad, bad, 99)] == [3, 0, 0]
+    assert {path.parent.name[-2:] for path in files.untouched()} == {"01", "10", "11"}
+    for name in ("readings", "daily_summary", "sensor_summary"):
+        table, expected = getattr(store, name), getattr(without, name)
+        assert_same_rows(table.read().drop("batch_id"), expected.read().drop("batch_id"))
+        assert not table.partition_by or table.partitions() == expected.partitions()
+    assert run_job(spark, settings, incremental=False).rows_processed == 10
+
+
+def test_expiry_keeps_all_history_through_stops_repeats_and_late_rows(spark, settings, monkeypatch):
+    upload(settings.input_dir, "a.parquet", one_per_day([1, 2, 3]))
+    run_job(spark, settings)
+    store, files = Store(spark, settings.output_dir), Files(settings.output_dir)
+
+    def history() -> list:
+        return hourly_history(store).orderBy("hour_start").select("archived", "record_count", "avg_value").collect()
+
+    with monkeypatch.context() as patch:
+        patch.setattr(Table, "retire", lambda table, partitions: None)
+        expire(store, date(2024, 1, 3))
+    assert history() == [(False, 1, 1.0), (False, 1, 2.0), (False, 1, 3.0)]
+    assert [expire(store, date(2024, 1, 3)) for _ in range(2)] == [["2024-01-01", "2024-01-02"], []]
+    assert store.readings.partitions() == ["2024-01-03"]
+    assert {path.relative_to(settings.output_dir).parts[0] for path in files.written()} == {"hourly_archive", "_tables"}
+    assert len(data_files(Path(settings.output_dir, "_tables", "readings", "retired"))) == 2
+
+    upload(settings.input_dir, "late.parquet", [reading("2024-01-01 06:10:00", 5.0)])
+    run_job(spark, settings)
+    expire(store, date(2024, 1, 3))
+    assert history() == [(True, 2, 3.0), (True, 1, 2.0), (False, 1, 3.0)]
+    with pytest.raises(RuntimeError, match="have expired"):
+        recalibrate(store, Rules())
+
+
 def test_batch_without_a_usable_row_is_recorded_and_changes_no_reading(spark, settings):
     for name, row in (("a", reading("junk")), ("b", reading()), ("c", reading(value=None))):
         upload(settings.input_dir, f"{name}.parquet", [row])
@@ -143,21 +261,15 @@ def test_run_that_keeps_failing_at_later_points_ends_like_an_uninterrupted_one(s
     upload(settings.input_dir, "second.parquet", one_per_day([2, 4]) + one_per_day([2], "s2"))
     run_job(spark, undisturbed)
 
-    write_json = Location.write_json
-    stops = [*itertools.product(["daily_summary", "readings"], [True, False]), ("progress", False)]
-    for owner, opening in stops:
-
-        def stop_there(location, content, owner=owner, opening=opening):
-            if location.parent.name == owner and bool(content) == opening:
-                raise ConnectionError("made-up outage")
-            write_json(location, content)
-
+    for owner, opening in [*itertools.product(["daily_summary", "readings"], [True, False]), ("progress", False)]:
         with monkeypatch.context() as patch, pytest.raises(ConnectionError):
-            patch.setattr(Location, "write_json", stop_there)
+            samples.stop_before_writing_json(patch, owner, opening)
             run_job(spark, settings)
 
     assert run_job(spark, settings).batch_id == 2
-    assert_same_tables(Store(spark, settings.output_dir), Store(spark, undisturbed.output_dir))
+    store, other = Store(spark, settings.output_dir), Store(spark, undisturbed.output_dir)
+    assert_same_tables(store, other)
+    assert_same_rows(store.accounts.read(), other.accounts.read())
 
 
 def test_retry_covers_the_same_files_even_if_more_have_arrived(spark, settings):

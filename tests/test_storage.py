@@ -10,10 +10,20 @@ from types import SimpleNamespace
 
 import pyarrow.parquet as pq
 import pytest
-
-from tests.compare import assert_same_rows, data_files, run_sql
-from tests.samples import CALIBRATION, ODD_SENSORS, ODD_TYPES, frame, odd_deliveries, reading, upload
-from tilth import Rules, Store, compact, prepare, recalibrate, scratch_scope
+from pyspark.sql import functions as F
+
+from tests.compare import Files, assert_same_rows, data_files, run_sql
+from tests.samples import (
+    CALIBRATION,
+    ODD_SENSORS,
+    ODD_TYPES,
+    frame,
+    odd_deliveries,
+    reading,
+    stop_before_writing_json,
+    upload,
+)
+from tilth import Location, Rules, Store, compact, prepare, recalibrate, scratch_scope
 from tilth.concurrency import together
 from tilth.operators.localize import usable_readings, with_local_date
 from tilth.plans.maintain import file_layout
@@ -23,7 +33,8 @@ from tilth.queries.common_sql import RAW
 from tilth.storage.parquet import ROW_GROUP_ROWS, parquet_writer
 from tilth.storage.report_csv import read_metrics_csv, write_metrics_csv
 from tilth.storage.scratch import scratch_folder, stage
-from tilth.storage.store import table_by_date, table_by_sensor_day
+from tilth.storage.sensor_days import SensorDayTable
+from tilth.storage.store import table_by_date
 from tilth.storage.table import Table
 
 TABLE_NAMES = ("readings", "daily_summary", "sensor_summary")
@@ -80,22 +91,59 @@ def test_recalibrated_store_equals_one_built_with_those_rules(spark, tmp_path, p
         assert_same_rows(getattr(store, name).read().drop("batch_id"), getattr(published, name).read().drop("batch_id"))
 
 
-def test_sensor_day_is_replaced_alone_and_each_file_holds_one_sensor(spark, folder):
+def test_sensor_day_is_replaced_alone_and_each_file_holds_one_sensor(spark, folder, monkeypatch):
     first = dated(spark, [reading(day, 1.0, sensor) for day in ("2024-01-01", "2024-01-02") for sensor in ODD_SENSORS])
-    table = table_by_sensor_day(folder / "readings", first.schema)
-    table.replace_partitions(first)
-    before = data_files(table.location.path)
-
-    table.replace_partitions(dated(spark, [reading("2024-01-02", 2.0, "007", "humidity")]))
-    after = data_files(table.location.path)
-    assert len(before - after) == len(after - before) == 1
-    assert all(len(pq.ParquetFile(path).read()["sensor_id"].unique()) == 1 for path in after)
+    table, moved, move_to = SensorDayTable(folder / "readings", first.schema), set(), Location.move_to
+    monkeypatch.setattr(Location, "move_to", lambda source, target: moved.add(target.name) or move_to(source, target))
+    table.replace(first)
+    files = Files(folder.path)
+
+    table.replace(dated(spark, [reading("2024-01-02", 2.0, "007", "humidity")]))
+    assert (len(files.written()), len(files.untouched()), moved) == (1, 2 * len(ODD_SENSORS) - 1, {"state.json"})
+    for file in map(pq.ParquetFile, data_files(folder.path)):
+        assert len(file.read()["sensor_id"].unique()) == 1
+        assert file.metadata.row_group(0).column(0).compression == "SNAPPY"
     assert sorted(table.read().where("sensor_id = '007'").select("reading_type", "value").collect()) == [
         ("humidity", 2.0),
         ("temperature", 1.0),
     ]
 
 
+def test_hot_sensor_day_is_split_and_replaced_whole_even_after_a_stop(spark, folder, set_conf, monkeypatch):
+    set_conf("spark.sql.adaptive.advisoryPartitionSizeInBytes", "20k")
+    rows = spark.range(40_000, numPartitions=8).selectExpr(
+        "DATE '1970-01-01' AS date", "'mast' AS sensor_id", "timestamp_seconds(id) AS timestamp_dt"
+    )
+    table = SensorDayTable(folder / "readings", rows.schema)
+    table.replace(rows)
+    assert len(data_files(folder.path)) >= 4
+    assert_same_rows(table.read(), rows)
+
+    with monkeypatch.context() as patch, pytest.raises(ConnectionError):
+        stop_before_writing_json(patch, "readings", opening=False)
+        table.replace(rows.limit(3))
+    table.replace(rows.limit(2).withColumn("sensor_id", F.lit("other")))
+    assert dict(table.read().groupBy("sensor_id").count().collect()) == {"mast": 3, "other": 2}
+
+
+def test_replacing_files_that_stops_between_renames_is_finished_by_the_next_writer(spark, folder, monkeypatch):
+    rows = spark.range(6).selectExpr("id", "string(id % 3) AS part")
+    table, move_to = Table(folder / "table", rows.schema, ["part"]), Location.move_to
+    table.overwrite(rows)
+    files = table.files_of(table.read_with_positions())
+
+    def stop_at_second_partition(source, target):
+        if target.parent.name == "part=1":
+            raise ConnectionError("made-up outage")
+        move_to(source, target)
+
+    with monkeypatch.context() as patch, pytest.raises(ConnectionError):
+        patch.setattr(Location, "move_to", stop_at_second_partition)
+        table.replace_files(files, table.read_files(files).where("id < 2"), added=rows.where("id = 1"))
+    table.recover()
+    assert (sorted(table.read().collect()), table.partitions()) == ([(0, "0"), (1, "1"), (1, "1")], ["0", "1"])
+
+
 def test_compacting_chosen_dates_orders_them_and_leaves_the_rest(spark, folder):
     rows = dated(spark, [reading(f"2024-01-0{day} 0{hour}:00:00") for day in (1, 2) for hour in (3, 1, 2)]).coalesce(1)
     table = table_by_date(folder / "readings", rows.schema)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import threading
 from datetime import timedelta
 from functools import partial
 from pathlib import Path
@@ -12,7 +13,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from tests import samples
-from tests.compare import assert_same_rows, data_files, rows_of, run_sql
+from tests.compare import Files, assert_same_rows, data_files, rows_of, run_sql
 from tests.samples import reading, upload, utc
 from tilth import Rules, run_job
 from tilth.queries import cleaning_sql, coverage_sql, streams_sql
@@ -22,11 +23,12 @@ from tilth.streaming.ingest import first_occurrences, published_readings, raw_re
 from tilth.streaming.job import StreamJob, watch
 
 RULES = Rules(calibration=samples.CALIBRATION, ranges=samples.RANGES)
+LAST_ARRIVAL = max(row[-1] for row in samples.odd_deliveries())
 
 STREAMS = {
     "raw": (raw_readings, streams_sql.RAW_TABLE),
     "distinct": (first_occurrences, cleaning_sql.DISTINCT_READINGS),
-    "silence": (partial(alerts.silence_alerts, rules=RULES), streams_sql.SILENCE_ALERTS),
+    "silence": (partial(alerts.silence_alerts, rules=RULES, clock=lambda: LAST_ARRIVAL), streams_sql.SILENCE_ALERTS),
     "anomalies": (partial(alerts.anomaly_alerts, rules=RULES), streams_sql.ANOMALY_ALERTS),
     "hourly": (partial(summaries.hourly_summary, rules=RULES), streams_sql.HOURLY_SUMMARY),
     "rolling": (partial(summaries.rolling_average, rules=RULES), streams_sql.UNCAPPED_ROLLING_AVERAGE),
@@ -63,6 +65,37 @@ def test_result_is_the_same_for_any_cut_and_order_and_after_a_replay(folder, odd
     assert_same_rows(job.result(), run_sql(sql, odd_archive))
 
 
+@pytest.mark.parametrize("name", ["rolling", "gaps", "status", "silence"])
+def test_delivery_of_one_series_neither_reads_nor_writes_most_files(folder, name):
+    def rows(sensor, month):
+        days = [utc(2024, month, day) for day in range(1, 15, 2)]
+        return [(*reading(day.isoformat(), sensor_id=sensor), "file", day) for day in days]
+
+    inbox = folder / "inbox"
+    job = STREAMS[name][0](watch(inbox), folder / "output")
+    history = [row for sensor in range(60) for month in (1, 2, 3, 4) for row in rows(f"s{sensor}", month)]
+    deliver(inbox, "history", history)
+    job.drain()
+
+    # Made-up damage: the stream would fail if it opened any of these.
+    files = data_files(job.output.path)
+    others = {path for path in files if "s1" not in pq.ParquetFile(path).read()["sensor_id"].to_pylist()}
+    others |= {path for path in files if path.parent.name in ("month=2024-01", "month=2024-02", "month=2024-03")}
+    contents = {path: path.read_bytes() for path in others}
+    for path in others:
+        path.write_bytes(b"damaged")
+    deliver(inbox, "new", rows("s1", 5))
+    job.drain()
+
+    assert len(others) > 0.8 * len(files) and {path.read_bytes() for path in others} == {b"damaged"}
+    for path, content in contents.items():
+        path.write_bytes(content)
+    # The replayed clock stands at the last arrival, which a row without a reading marks.
+    delivered = [*history, *rows("s1", 5), (*reading(None), "file", LAST_ARRIVAL)]
+    archive = samples.write_archive(Path(folder.path, "archive"), delivered, {})
+    assert_same_rows(job.result(), run_sql(STREAMS[name][1], archive))
+
+
 def test_replayed_batch_is_published_once(folder):
     inbox = folder / "inbox"
     job = published_readings(watch(inbox), folder / "store", Rules())
@@ -99,12 +132,12 @@ def test_running_stream_rewrites_only_the_dates_that_a_delivery_touches(folder):
     query = job.start("100 milliseconds")
     try:
         query.processAllAvailable()
-        before = data_files((job.output / "table").path)
+        files = Files((job.output / "table").path)
         upload(inbox.path, "b.tmp", [reading("2024-01-02", 40.0)]).rename(Path(inbox.path, "b.parquet"))
         query.processAllAvailable()
     finally:
         query.stop()
-    assert {path.parent.name for path in before & data_files(job.output.path)} == {"date=2024-01-01"}
+    assert {path.parent.name for path in files.untouched()} == {"date=2024-01-01"}
     assert sorted(job.result().select("record_count", "avg_value").collect()) == [(1, 20.0), (2, 30.0)]
 
 
@@ -130,16 +163,38 @@ def test_streams_follow_the_timestamp_rules(folder):
 
 
 def test_silence_alert_opens_and_clears_whatever_the_device_clock_says(folder):
-    inbox = folder / "inbox"
-    job = alerts.silence_alerts(watch(inbox), folder / "output", Rules(), patience=timedelta(hours=2))
+    inbox, now = folder / "inbox", []
+    job = alerts.silence_alerts(watch(inbox), folder / "output", Rules(), timedelta(hours=2), lambda: now[-1])
 
     def alerts_after(hour, *sensors):
-        rows = [reading("2030-01-01", sensor_id=name) for name in sensors]
-        deliver(inbox, hour, [(*row, "file", utc(2024, 1, 1, hour)) for row in rows])
+        now.append(utc(2024, 1, 1, hour))
+        if sensors:
+            deliver(inbox, hour, [(*reading("2030-01-01", sensor_id=name), "file", now[-1]) for name in sensors])
         job.drain()
-        return list(rows_of(job.result().select("sensor_id", "raised_at", "cleared_at", "state")))
+        return sorted(rows_of(job.result().select("sensor_id", "raised_at", "cleared_at", "state")))
 
+    cleared = ("flaky", utc(2024, 1, 1, 2), utc(2024, 1, 1, 5), "cleared")
     assert alerts_after(0, "steady", "flaky") == []
     assert alerts_after(2, "steady") == []
     assert alerts_after(4, "steady") == [("flaky", utc(2024, 1, 1, 2), None, "open")]
-    assert alerts_after(5, "flaky") == [("flaky", utc(2024, 1, 1, 2), utc(2024, 1, 1, 5), "cleared")]
+    assert alerts_after(5, "flaky") == [cleared]
+    assert alerts_after(7) == [cleared, ("steady", utc(2024, 1, 1, 6), None, "open")]
+
+
+def test_running_stream_raises_an_alert_although_nothing_arrives(folder):
+    inbox, hours, judged = folder / "inbox", iter(range(3)), threading.Event()
+
+    def clock():
+        hour = next(hours, None)
+        if hour is None:
+            judged.set()
+        return utc(2024, 1, 1, 2 if hour is None else hour)
+
+    job = alerts.silence_alerts(watch(inbox), folder / "output", Rules(), timedelta(minutes=90), clock)
+    deliver(inbox, "only", [(*reading(), "file", utc(2024, 1, 1))])
+    query = job.start("100 milliseconds")
+    try:
+        assert judged.wait(120)
+    finally:
+        query.stop()
+    assert list(rows_of(job.result().select("raised_at", "state"))) == [(utc(2024, 1, 1, 1, 30), "open")]

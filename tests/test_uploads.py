@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import io
 from collections import Counter, defaultdict
 from decimal import Decimal
 from pathlib import Path
+from types import SimpleNamespace
 
 import pyarrow as pa
 import pytest
@@ -14,11 +16,14 @@ from pyspark.sql import functions as F
 from tests import brute_force, samples
 from tests.compare import rows_of
 from tests.samples import reading, upload, utc
-from tilth import Location, Store, ingest
-from tilth.plans.ingest import IngestCounts, load_batch, take_in
+from tilth import Location, Store, ingest, run_job
+from tilth.plans.ingest import IngestCounts
+from tilth.plans.run import write_outputs
 from tilth.queries import uploads
+from tilth.sources import file_tasks
 from tilth.sources.archive import SNAPSHOT_SCHEMA
 from tilth.sources.inspection import judge_files
+from tilth.sources.loading import with_extra_columns
 from tilth.sources.uploads import PIECE_BYTES_CONF, into_pieces, list_candidates, restore_snapshot
 
 
@@ -92,7 +97,8 @@ def test_union_batches(spark, archive):
     files = brute_force.loaded(archive)
     expected = [(file.path, *cells, extras.get("signal_dbm")) for file in files for cells, extras in file.rows()]
     assert rows_of(result.select("path", *brute_force.READING_COLUMNS, "signal_dbm")) == Counter(expected)
-    assert len(result.columns) == 1 + len({name for file in files for name in file.table.column_names})
+    names = Counter((name,) for file in files for _, extras in file.rows() for name in extras)
+    assert rows_of(result.select(F.explode(F.map_keys("extras")))) == names
 
 
 def test_incremental_ingest(spark, archive):
@@ -132,22 +138,88 @@ def test_failed_files_are_retried_and_rewritten_ones_are_not(spark, settings):
     ]
 
 
-def test_extra_columns_keep_their_type_and_never_clash(spark, settings):
+def test_extra_columns_keep_their_exact_names_and_convert_back(spark, settings):
     store, inbox = Store(spark, settings.output_dir), settings.input_dir
-    upload(inbox, "a.parquet", [reading(value=1.0)], dbm=[-70], gain=[1], Date=["x"], **{"row no.": [True]})
-    upload(inbox, "b.parquet", [reading(value=2.0)], gain=[1.5], seen=[utc(2024, 1, 1)])
+    upload(inbox, "a.parquet", [reading(value=1.0)], dbm=[-70], gain=[1], Value=["x"], **{"row no.": [True]})
+    upload(inbox, "b.parquet", [reading(value=2.0)], gain=[0.1], seen=[utc(2024, 1, 1)], extras=["y"], path=["z"])
     ingest(store, inbox)
-    upload(inbox, "c.parquet", [reading(value=3.0)], dbm=["weak"], gain=[2])
+    upload(inbox, "c.parquet", [reading(value=3.0), reading(value=4.0)], dbm=["weak", None])
     ingest(store, inbox)
 
-    stored = store.raw.read().select("value", "dbm", "dbm_2", "gain", "Date_2", "row_no_", "seen")
-    assert sorted(rows_of(stored)) == [
-        (1.0, -70, None, 1.0, "x", True, None),
-        (2.0, None, None, 1.5, None, None, utc(2024, 1, 1)),
-        (3.0, None, "weak", 2.0, None, None, None),
+    stored = with_extra_columns(store.raw.read(), {"dbm": "int", "gain": "double"}).orderBy("value")
+    assert stored.select("extras", "dbm", "gain").collect() == [
+        ({"Value": "x", "dbm": "-70", "gain": "1", "row no.": "true"}, -70, 1.0),
+        ({"extras": "y", "gain": "0.1", "path": "z", "seen": "2024-01-01 00:00:00.000000"}, None, 0.1),
+        ({"dbm": "weak"}, None, None),
+        (None, None, None),
     ]
 
 
+def test_upload_with_thousands_of_columns_does_not_widen_the_store(spark, settings):
+    extras = {f"c{number}": [number, None] for number in range(3000)}
+    upload(settings.input_dir, "wide.parquet", [reading()] * 2, **extras)
+    assert run_job(spark, settings).rows_processed == 2
+    stored = spark.read.parquet(f"{settings.output_dir}/readings")
+    assert len(stored.columns) == 17
+    assert stored.dropna().first().extras == {name: str(cells[0]) for name, cells in extras.items()}
+
+
+def test_run_decodes_each_file_once(spark, settings, tmp_path, monkeypatch):
+    log, read = tmp_path / "decoded", file_tasks._read
+
+    # Task functions travel by value, and take this stand-in with them.
+    def logged(file, piece):
+        with log.open("a") as lines:
+            lines.write(f"{piece['path']} ")
+        return read(file, piece)
+
+    monkeypatch.setattr(file_tasks, "_read", logged)
+    for name in ("a.parquet", "b.parquet"):
+        upload(settings.input_dir, name, [reading()])
+    run_job(spark, settings)
+    assert sorted(log.read_text().split()) == ["a.parquet", "b.parquet"]
+
+
+@pytest.mark.parametrize("sound_reads", [None, 0, 1])
+def test_storage_timeout_fails_the_run_and_quarantines_nothing(spark, settings, monkeypatch, sound_reads):
+    content = upload(settings.input_dir, "a.parquet", [reading()]).read_bytes()
+
+    class FlakyFile(io.BytesIO):
+        def __init__(self, path):
+            if sound_reads is None:
+                raise TimeoutError("made-up timeout")
+            super().__init__(content)
+            self.reads_left = sound_reads
+
+        def size(self):
+            return len(content)
+
+        def read(self, size):
+            self.reads_left -= 1
+            if self.reads_left < 0:
+                raise OSError("made-up timeout")
+            return super().read(size)
+
+    open_file, flaky = file_tasks._open, SimpleNamespace(open_input_file=FlakyFile)
+    store = Store(spark, settings.output_dir)
+    with monkeypatch.context() as patch, pytest.raises(PythonException, match="a.parquet could not be"):
+        patch.setattr(file_tasks, "_open", lambda piece, _: open_file(piece, lambda folder: (flaky, "")))
+        ingest(store, settings.input_dir)
+    assert not store.quarantine.exists()
+
+
+def test_listing_comes_in_pages_without_being_held_whole(tmp_path, monkeypatch):
+    monkeypatch.setattr(file_tasks, "_ROWS_PER_BATCH", 2)
+    paths = [tmp_path / str(number) for number in range(5)]
+    for path in paths:
+        path.touch()
+    pages = file_tasks.list_folders([pa.record_batch({"folder": [f"file:{tmp_path}"]})], pa.schema({"size": "int64"}))
+    assert next(pages)["size"].to_pylist() == [0, 0]
+    for path in paths:
+        path.write_bytes(b"grown")
+    assert [page["size"].to_pylist() for page in pages] == [[5, 5], [5]]
+
+
 def test_no_type_or_extreme_of_an_extra_column_stops_the_load(spark, settings):
     extras = {
         "raw.bytes": pa.array([b"\xff\x00"]),
@@ -174,9 +246,9 @@ def test_no_type_or_extreme_of_an_extra_column_stops_the_load(spark, settings):
     store = Store(spark, settings.output_dir)
     assert ingest(store, settings.input_dir).counts == IngestCounts(3, 3, 0, 0)
     raw = store.raw.read()
-    filled = raw.select([F.count(column.name).alias(column.source) for column in store.extra_columns()])
-    assert filled.first().asDict() == {"nothing": 0, **dict.fromkeys(extras, 1)}
-    assert raw.agg(F.max("huge").cast("string")).first()[0] == str(2**64 - 1)
+    cells = dict(raw.select(F.explode("extras")).collect())
+    assert cells.keys() == {*extras, "value'"} and all(cells.values())
+    assert cells["huge"] == str(2**64 - 1)
     assert brute_force.parse_time(raw.where("path = 'far off.parquet'").first().timestamp) is None
 
 
@@ -197,14 +269,13 @@ def test_large_file_is_shared_among_tasks_and_fails_as_a_whole(spark, settings,
     assert store.raw.read().count() == store.raw.read().select("timestamp").distinct().count() == 900
 
 
-def test_file_that_changes_after_its_verdict_fails_the_load_and_is_judged_again(spark, settings):
-    store = Store(spark, settings.output_dir)
+def test_file_of_a_stopped_run_that_has_changed_fails_the_retry_until_a_rebuild(spark, settings):
     upload(settings.input_dir, "a.parquet", [reading()])
-    batch = take_in(store, settings.input_dir).batch
+    write_outputs(Store(spark, settings.output_dir), settings)
     upload(settings.input_dir, "a.parquet", [reading(), reading(value=1.0)])
-    with pytest.raises(PythonException, match="has changed"):
-        load_batch(store, batch).collect()
-    assert ingest(store, settings.input_dir).counts == IngestCounts(1, 2, 0, 0)
+    with pytest.raises(RuntimeError, match="a.parquet of batch 1 has changed"):
+        run_job(spark, settings)
+    assert run_job(spark, settings, incremental=False).counts == IngestCounts(1, 2, 0, 0)
 
 
 def test_folder_name_is_taken_literally(spark, tmp_path):

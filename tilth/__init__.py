@@ -3,6 +3,7 @@
 from tilth.plans.assess import QualityReport, assess
 from tilth.plans.ingest import ingest
 from tilth.plans.maintain import compact, recalibrate
+from tilth.plans.retention import expire, hourly_history, withdraw
 from tilth.plans.run import RunResult, run_job
 from tilth.plans.transform import clean, prepare, transform
 from tilth.session import build_session
@@ -24,10 +25,13 @@ __all__ = [
     "build_session",
     "clean",
     "compact",
+    "expire",
+    "hourly_history",
     "ingest",
     "prepare",
     "recalibrate",
     "run_job",
     "scratch_scope",
     "transform",
+    "withdraw",
 ]

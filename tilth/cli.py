@@ -7,7 +7,7 @@ import json
 import logging
 from collections.abc import Callable, Sequence
 from dataclasses import asdict
-from datetime import date
+from datetime import date, timedelta
 from pathlib import Path
 
 from pyspark.sql import SparkSession
@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from tilth.plans.ingest import ingest
 from tilth.plans.maintain import compact, recalibrate
+from tilth.plans.retention import expire, withdraw
 from tilth.plans.run import run_job
 from tilth.queries.catalog import all_queries
 from tilth.session import build_session
@@ -22,8 +23,8 @@ from tilth.settings import JobSettings, Rules
 from tilth.storage.location import Location
 from tilth.storage.store import Store
 from tilth.streaming import alerts, summaries
-from tilth.streaming.ingest import first_occurrences, published_readings, raw_readings
-from tilth.streaming.job import watch
+from tilth.streaming.ingest import first_occurrences, published_readings, published_uploads, raw_readings
+from tilth.streaming.job import StreamJob, watch
 
 logger = logging.getLogger(__name__)
 
@@ -68,8 +69,7 @@ def _ingest(spark: SparkSession, arguments: argparse.Namespace) -> None:
 
 def _stream(spark: SparkSession, arguments: argparse.Namespace) -> None:
     """Keep a table up to date from a watched folder."""
-    deliveries = watch(Location(spark, arguments.input), max_files=arguments.max_files)
-    job = _STREAMS[arguments.job](deliveries, Location(spark, arguments.output), _rules(arguments))
+    job = _stream_job(spark, arguments)
     if arguments.every:
         job.start(arguments.every).awaitTermination()
     else:
@@ -83,6 +83,16 @@ def _recalibrate(spark: SparkSession, arguments: argparse.Namespace) -> None:
     print(json.dumps(changes.agg(*totals).fillna(0).first().asDict()))
 
 
+def _withdraw(spark: SparkSession, arguments: argparse.Namespace) -> None:
+    """Take a bad batch back out of the published tables."""
+    print(json.dumps({"rows_withdrawn": withdraw(Store(spark, arguments.output), arguments.batch)}))
+
+
+def _expire(spark: SparkSession, arguments: argparse.Namespace) -> None:
+    """Condense the readings before a date into the hourly archive."""
+    print(json.dumps({"dates_expired": expire(Store(spark, arguments.output), arguments.before)}))
+
+
 def _compact(spark: SparkSession, arguments: argparse.Namespace) -> None:
     """Rewrite published date folders into few ordered files."""
     dates = arguments.dates and [day.isoformat() for day in arguments.dates]
@@ -98,6 +108,16 @@ def _query(spark: SparkSession, arguments: argparse.Namespace) -> None:
         result.show(truncate=40)
 
 
+def _stream_job(spark: SparkSession, arguments: argparse.Namespace) -> StreamJob:
+    output, rules = Location(spark, arguments.output), _rules(arguments)
+    if arguments.job == "uploads":
+        report_file = (output / JobSettings.report_file).path
+        return published_uploads(spark, JobSettings(arguments.input, arguments.output, report_file, rules))
+    options = {"patience": timedelta(hours=arguments.patience)} if arguments.job == "silence-alerts" else {}
+    deliveries = watch(Location(spark, arguments.input), max_files=arguments.max_files)
+    return _STREAMS[arguments.job](deliveries, output, rules, **options)
+
+
 def _rules(arguments: argparse.Namespace) -> Rules:
     chosen = json.loads(arguments.rules.read_text(encoding="utf-8")) if arguments.rules else {}
     if getattr(arguments, "zone", None):
@@ -131,11 +151,20 @@ def _parser() -> argparse.ArgumentParser:
     add(_ingest, "--input", "--output")
 
     stream = add(_stream, *shared)
-    stream.add_argument("job", choices=_STREAMS)
+    stream.add_argument("job", choices=["uploads", *_STREAMS])
     stream.add_argument("--every", metavar="INTERVAL", help="keep running, such as '5 minutes'; default: catch up once")
     stream.add_argument("--max-files", type=int, help="most files per micro-batch")
+    stream.add_argument(
+        "--patience",
+        type=float,
+        metavar="HOURS",
+        default=alerts.PATIENCE / timedelta(hours=1),
+        help="how long a series may be silent before an alert opens (default: %(default)s)",
+    )
 
     add(_recalibrate, "--output").add_argument("--rules", required=True, **shared["--rules"])
+    add(_withdraw, "--output").add_argument("batch", type=int, help="the batch_id to take out")
+    add(_expire, "--output").add_argument("before", type=date.fromisoformat, help="the first local date to keep")
     add(_compact, "--output").add_argument("--dates", nargs="+", type=date.fromisoformat, help="default: all dates")
 
     query = add(_query)

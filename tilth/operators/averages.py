@@ -5,7 +5,7 @@ Windows run over one row per series and date, so even the busiest series is a fe
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tilth.operators.lookup import GroupLookup
@@ -40,9 +40,12 @@ def with_calendar_mean(daily: DataFrame) -> DataFrame:
 def with_revised_means(daily: DataFrame) -> DataFrame:
     """Add the rolling mean and ``revised`` to the daily means of whole series, some of which are flagged ``changed``.
 
-    A changed date revises itself and its series' next six observed dates.
+    A changed date revises itself and its series' next six observed dates. One that has lost all its readings, and
+    so has no count, does that too but is no longer observed itself.
     """
-    return with_rolling_mean(daily).withColumn("revised", F.max("changed").over(_observed_week())).drop("changed")
+    observed = _observed_week(F.col("daily_record_count").isNull())
+    revised = daily.withColumn("revised", F.max("changed").over(_observed_week())).drop("changed")
+    return revised.withColumn("rolling_7day_avg", F.avg("daily_avg_value").over(observed))
 
 
 def means_lookup(means: DataFrame) -> GroupLookup:
@@ -60,5 +63,5 @@ def in_series_order(daily: DataFrame) -> DataFrame:
     return daily.orderBy(*SERIES_DAY)
 
 
-def _observed_week() -> WindowSpec:
-    return Window.partitionBy(*SERIES).orderBy("date").rowsBetween(1 - ROLLING_DAYS, 0)
+def _observed_week(*apart: Column) -> WindowSpec:
+    return Window.partitionBy(*SERIES, *apart).orderBy("date").rowsBetween(1 - ROLLING_DAYS, 0)

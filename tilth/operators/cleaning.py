@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import MapType
 
 from tilth.functions.numbers import nan_to_null
 from tilth.operators.median import exact_median
@@ -22,7 +23,10 @@ def deduplicate(readings: DataFrame) -> DataFrame:
 
     Leave lineage columns out of the input, or a row that came in two files stays twice.
     """
-    return nan_as_null(readings).distinct()
+    # Spark cannot compare maps, only their sorted entries.
+    maps = [column.name for column in readings.schema if isinstance(column.dataType, MapType)]
+    comparable = nan_as_null(readings).withColumns({name: F.sort_array(F.map_entries(name)) for name in maps})
+    return comparable.distinct().withColumns({name: F.map_from_entries(name) for name in maps})
 
 
 def is_complete() -> Column:

@@ -1,4 +1,4 @@
-"""Summaries per series-day, series and month, and how a stored summary absorbs a new batch."""
+"""Summaries per hour, series-day, series and month, and how a stored summary absorbs a new batch."""
 
 from __future__ import annotations
 
@@ -7,6 +7,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tilth.functions.clock import hour_number, hour_start
 from tilth.functions.numbers import sample_std
 from tilth.operators.localize import with_calendar
 from tilth.schema import BIGINT, DATE, DOUBLE, SERIES, SERIES_DAY, SERIES_SCHEMA, TIMESTAMP, struct
@@ -37,6 +38,12 @@ SENSOR_SUMMARY_SCHEMA = struct(
 STORED_DAILY_SCHEMA = struct(DAILY_SUMMARY_SCHEMA, battery_count=BIGINT, batch_id=BIGINT)
 STORED_SENSOR_SCHEMA = struct(SENSOR_SUMMARY_SCHEMA, record_count=BIGINT, batch_id=BIGINT)
 
+# Archived hours are kept apart by batch, so that archiving them again replaces them and a late batch adds to them.
+HOURLY_KEY_SCHEMA = struct(SERIES_SCHEMA, date=DATE, hour_start=TIMESTAMP, batch_id=BIGINT)
+STORED_HOURLY_SCHEMA = struct(
+    HOURLY_KEY_SCHEMA, avg_value=DOUBLE, min_value=DOUBLE, max_value=DOUBLE, record_count=BIGINT, anomaly_count=BIGINT
+)
+
 
 def summarize_days(readings: DataFrame, batch_id: int) -> DataFrame:
     """Values, anomalies and battery level of one batch per series and local date."""
@@ -61,6 +68,15 @@ def summarize_series(readings: DataFrame, batch_id: int) -> DataFrame:
     )
 
 
+def summarize_hours(stored: DataFrame, zone: str) -> DataFrame:
+    """Values and anomalies of stored readings per series, local clock hour and batch."""
+    return (
+        stored.withColumn("hour_start", hour_start(hour_number(F.col("timestamp_dt"), zone), zone))
+        .groupBy(HOURLY_KEY_SCHEMA.names)
+        .agg(*_value_statistics(), F.count_if("anomalous_reading").alias("anomaly_count"))
+    )
+
+
 def summarize_months(readings: DataFrame) -> DataFrame:
     """The whole fleet per local calendar month and reading type; every reading weighs the same."""
     return (

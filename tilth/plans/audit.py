@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tilth.functions.numbers import percent
@@ -13,33 +14,40 @@ from tilth.operators.calibration import calibrate, flag_anomalies
 from tilth.operators.cleaning import is_complete, nan_as_null
 from tilth.operators.outliers import capped_value, is_outlier
 from tilth.operators.quality import missing_share
-from tilth.plans.transform import parsed_readings, score
+from tilth.plans.transform import Batch, parsed_readings, score
+from tilth.schema import ACCOUNT_SCHEMA
 from tilth.settings import Rules
-from tilth.storage.scratch import stage
+
+_KEPT = ("cleaned_rows", "unparsable_dropped", "final_rows", "anomalies")
+METRICS = ("input_rows", "duplicates_removed", "incomplete_dropped", *_KEPT, "outliers")
 
 
 def cleaning_audit(raw: DataFrame, rules: Rules) -> DataFrame:
-    """Where the rows of a batch went, as one ``row_count`` per ``metric``; capped outliers are per type."""
-    distinct = parsed_readings(raw, rules)
-    outcomes = stage(_outcomes(distinct, rules), "outcomes")
-    counts = (
-        outcomes.select("cleaned_rows", "final_rows", "anomalies")
-        .unionByName(raw.agg(F.count("*").alias("input_rows")), allowMissingColumns=True)
-        .unionByName(distinct.agg(F.count("*").alias("distinct_rows")), allowMissingColumns=True)
-    )
-    totals = counts.agg(*[F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in counts.columns]).select(
-        "input_rows",
-        (F.col("input_rows") - F.col("distinct_rows")).alias("duplicates_removed"),
-        (F.col("distinct_rows") - F.col("cleaned_rows")).alias("incomplete_dropped"),
-        "cleaned_rows",
-        (F.col("cleaned_rows") - F.col("final_rows")).alias("unparsable_dropped"),
-        "final_rows",
-        "anomalies",
-    )
-    outliers = outcomes.where(F.col("outlier_rows") > 0).select(
-        F.lit("outliers").alias("metric"), "reading_type", F.col("outlier_rows").alias("row_count")
+    """Where the rows of a batch go, as one ``row_count`` per ``metric``; capped outliers are per type."""
+    return account_for(Batch(raw, rules))
+
+
+def account_for(batch: Batch) -> DataFrame:
+    """The :func:`cleaning_audit` of a batch that is being prepared anyway, from one more narrow scan of it."""
+    rows, cleaned, final = F.col("count"), F.col("cleaned_rows"), F.col("final_rows")
+    outcomes = _outcomes(batch.cleaned, batch.rules)
+    shares = [
+        _shares(batch.raw.groupBy().count(), input_rows=rows, duplicates_removed=rows, **dict.fromkeys(_KEPT, 0)),
+        _shares(batch.distinct.groupBy().count(), duplicates_removed=-rows, incomplete_dropped=rows),
+        _shares(
+            outcomes,
+            incomplete_dropped=-cleaned,
+            **dict(zip(_KEPT, (cleaned, cleaned - final, final, F.col("anomalies")))),
+            outliers=F.col("outlier_rows"),
+        ),
+    ]
+    is_per_type = F.col("metric") == "outliers"
+    return (
+        reduce(DataFrame.union, shares)
+        .groupBy("metric", F.when(is_per_type, F.col("reading_type")).alias("reading_type"))
+        .agg(F.sum("row_count").alias("row_count"))
+        .where(~is_per_type | (F.col("row_count") > 0))
     )
-    return outliers.unionByName(totals.unpivot([], totals.columns, "metric", "row_count"), allowMissingColumns=True)
 
 
 def rejected_rows(raw: DataFrame, rules: Rules) -> DataFrame:
@@ -68,7 +76,8 @@ def quality_by_batch(raw: DataFrame, batch_column: str, rules: Rules) -> DataFra
     Every batch is cleaned by its own statistics, but all of them in the same pass.
     """
     keys = [batch_column, "reading_type"]
-    outcomes = _outcomes(parsed_readings(raw, rules), rules, by=[batch_column])
+    scored = score(parsed_readings(raw, rules), by=[batch_column])
+    outcomes = _outcomes(scored.withColumn("value", capped_value(rules.sigmas, rules.low_tail)), rules, [batch_column])
     return (
         missing_share(raw, batch_column)
         .join(outcomes, keys, "left")
@@ -86,12 +95,16 @@ def quality_by_batch(raw: DataFrame, batch_column: str, rules: Rules) -> DataFra
     )
 
 
-def _outcomes(distinct: DataFrame, rules: Rules, by: Sequence[str] = ()) -> DataFrame:
+def _shares(counts: DataFrame, **metrics: Column | int) -> DataFrame:
+    """What each row of ``counts`` adds to each of the metrics."""
+    lines = [F.struct(F.lit(name).alias("metric"), F.lit(rows).alias("row_count")) for name, rows in metrics.items()]
+    return counts.select("*", F.inline(F.array(*lines))).to(ACCOUNT_SCHEMA)
+
+
+def _outcomes(capped: DataFrame, rules: Rules, by: Sequence[str] = ()) -> DataFrame:
     parsed = F.col("timestamp_dt").isNotNull()
     return (
-        score(distinct, by)
-        .withColumn("value", capped_value(rules.sigmas, rules.low_tail))
-        .transform(calibrate, rules.calibration)
+        capped.transform(calibrate, rules.calibration)
         .transform(flag_anomalies, rules.ranges)
         .groupBy(*by, "reading_type")
         .agg(

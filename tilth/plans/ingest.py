@@ -10,9 +10,8 @@ from pyspark.sql import DataFrame
 
 from tilth.concurrency import together
 from tilth.operators.profiling import file_profile, value_profile
-from tilth.sources.extra_columns import plan_extra_columns
-from tilth.sources.inspection import ingest_metrics, is_loaded, judge_files
-from tilth.sources.loading import load_files
+from tilth.sources.inspection import ingest_metrics, is_loaded
+from tilth.sources.loading import DecodedFiles
 from tilth.sources.uploads import list_candidates
 from tilth.storage.location import Location
 from tilth.storage.progress import FileBatch
@@ -21,6 +20,8 @@ from tilth.storage.store import Store
 
 logger = logging.getLogger(__name__)
 
+_RAW_FEED = "raw uploads"
+
 
 @dataclass(frozen=True)
 class IngestCounts:
@@ -45,40 +46,35 @@ class Intake:
     batch: FileBatch | None
 
 
-def take_in(store: Store, input_dir: str, incremental: bool = True) -> Intake:
-    """Judge the uploads that no run has accepted yet, or all of them, and propose a batch of the good ones.
+def take_in(
+    store: Store, candidates: DataFrame, incremental: bool = True, keep_extra_columns: bool = True
+) -> tuple[Intake, DataFrame]:
+    """Judge the candidates that no run has accepted yet, or all of them, and propose a batch of the good ones.
 
-    Failed and empty files are listed in the quarantine table and stay where they are, to be tried again.
-    If an earlier run stopped before recording its batch, an incremental run takes up that batch instead.
+    Each file is decoded once. The batch's rows are returned too, and last as long as the scratch scope. Failed and
+    empty files are listed in the quarantine table and stay where they are, to be tried again.
     """
     progress = store.progress
-    if incremental and (unfinished := progress.unfinished()):
-        logger.warning("Repeating batch %d, which an earlier run did not finish", unfinished.batch_id)
-        return Intake(IngestCounts.of(unfinished.verdicts), unfinished)
-
-    with scratch_scope():
-        files = list_candidates(Location(store.spark, input_dir))
-        files = stage(progress.not_yet_accepted(files) if incremental else files, "listing")
-        batch = progress.propose(judge_files(files), rebuild=not incremental)
-    counts, _ = together(
+    files = progress.not_withdrawn(progress.not_yet_accepted(candidates) if incremental else candidates)
+    decoded = DecodedFiles(stage(files, "listing", store.spark), keep_extra_columns)
+    batch = progress.propose(decoded.verdicts(), rebuild=not incremental)
+    counts, rows, _ = together(
         store.spark,
         lambda: IngestCounts.of(batch.verdicts),
+        lambda: decoded.rows(batch.verdicts),
         lambda: store.quarantine.overwrite(batch.verdicts.where(~is_loaded())),
     )
-    logger.info("Examined %s: %s", input_dir, counts)
-    return Intake(counts, batch if counts.files_loaded else None)
+    logger.info("Examined the uploads: %s", counts)
+    return Intake(counts, batch if counts.files_loaded else None), rows
 
 
-def load_batch(store: Store, batch: FileBatch, keep_extra_columns: bool = True) -> DataFrame:
-    """The rows of the batch's accepted files. Extra columns that are new are declared in the store."""
-    accepted = batch.verdicts.where(is_loaded())
-    if not keep_extra_columns:
-        return load_files(accepted)
-    known = store.extra_columns()
-    extras = plan_extra_columns(accepted, known)
-    if added := [column for column in extras if column not in known]:
-        store.save_extra_columns(known + added)
-    return load_files(accepted, extras)
+def take_in_again(batch: FileBatch, keep_extra_columns: bool = True) -> tuple[Intake, DataFrame]:
+    """Like :func:`take_in`, for exactly the files of a batch that an earlier run did not finish."""
+    logger.warning("Repeating batch %d, which an earlier run did not finish", batch.batch_id)
+    decoded = DecodedFiles(batch.verdicts.where(is_loaded()), keep_extra_columns)
+    if lost := decoded.verdicts().where(~is_loaded()).first():
+        raise RuntimeError(f"{lost.path} of batch {batch.batch_id} has changed or gone. Restore it, or rebuild.")
+    return Intake(IngestCounts.of(batch.verdicts), batch), decoded.rows(batch.verdicts)
 
 
 def profile_batch(store: Store, uploaded: DataFrame, batch_id: int) -> None:
@@ -92,13 +88,15 @@ def profile_batch(store: Store, uploaded: DataFrame, batch_id: int) -> None:
 
 def ingest(store: Store, input_dir: str, run_time: datetime | None = None) -> Intake:
     """Only ingest: add the rows of the new acceptable uploads to the raw table, then record their paths."""
-    store.require(feed="raw uploads")
-    intake = take_in(store, input_dir)
-    if batch := intake.batch:
-        store.adopt(feed="raw uploads")
-        uploaded = load_batch(store, batch)
-        raw = store.raw
-        raw.write(batch.batch_id, uploaded.to(raw.schema))
-        store.progress.begin(batch)
-        store.progress.commit(batch, run_time or datetime.now(timezone.utc))
+    store.require(_RAW_FEED)
+    with scratch_scope():
+        if unfinished := store.progress.unfinished():
+            intake, uploaded = take_in_again(unfinished)
+        else:
+            intake, uploaded = take_in(store, list_candidates(Location(store.spark, input_dir)))
+        if batch := intake.batch:
+            store.adopt(_RAW_FEED)
+            store.raw.write(batch.batch_id, uploaded)
+            store.progress.begin(batch)
+            store.progress.commit(batch, run_time or datetime.now(timezone.utc))
     return intake

@@ -21,18 +21,15 @@ from tilth.storage.table import Table
 def recalibrate(store: Store, rules: Rules) -> DataFrame:
     """Apply other calibration and ranges to the stored ``raw_value``, refreshing flags, means and summaries.
 
-    No upload is read and no row is cleaned again, so a recalibration that stops is simply repeated. Returns, per
-    series and date, the mean and the number of anomalies before and after.
+    No upload is read and no row is cleaned again, so a recalibration that stops is simply repeated. Later runs
+    must use the new rules. Returns, per series and date, the mean and the number of anomalies before and after.
     """
-    if store.progress.unfinished():
-        raise RuntimeError("A stopped run has to be finished before the store can be recalibrated.")
+    settle(store, needs_all_readings=True)
     readings = store.readings
-    for table in (readings, store.daily_summary, store.sensor_summary):
-        table.recover()
     before = stage(store.daily_summary.read(), "before")
     last_batch = before.agg(F.max("batch_id")).first()[0] or 0
 
-    with scratch_scope():
+    with scratch_scope(), store.changing_rules(rules):
         rows = calibrate(readings.read().drop(*MEAN_COLUMNS), rules.calibration, source="raw_value")
         rows = flag_anomalies(rows, rules.ranges)
         with_means, _ = together(
@@ -42,6 +39,16 @@ def recalibrate(store: Store, rules: Rules) -> DataFrame:
     return _compare_days(before, readings.read())
 
 
+def settle(store: Store, needs_all_readings: bool = False) -> None:
+    """Finish stopped rewrites before a store is maintained, and refuse if it is in no state for that."""
+    if store.progress.unfinished():
+        raise RuntimeError("A stopped run has to be finished first.")
+    for table in (store.readings, store.daily_summary, store.sensor_summary, store.hourly_archive):
+        table.recover()
+    if needs_all_readings and store.hourly_archive.partitions():
+        raise RuntimeError("Some readings have expired, so the summaries cannot be computed again. Rebuild the store.")
+
+
 def compact(table: Table, dates: Collection[str] | None = None) -> None:
     """Replace the fragments in all date folders, or in the given ones, with few files in the table's order."""
     table.recover()

@@ -17,7 +17,8 @@ from tilth.operators.localize import with_calendar
 from tilth.operators.partitioning import crowded_rows
 from tilth.operators.summaries import merge_day_summaries, merge_series_summaries, summarize_days, summarize_series
 from tilth.plans.assess import QualityReport, assess
-from tilth.plans.transform import prepare
+from tilth.plans.audit import account_for
+from tilth.plans.transform import Batch
 from tilth.schema import MEAN_COLUMNS, SERIES, SERIES_DAY
 from tilth.settings import Rules
 from tilth.storage.location import Location
@@ -35,13 +36,15 @@ def process_batch(
     rebuild: bool = False,
     run_time: datetime | None = None,
 ) -> None:
-    """Transform, assess and publish one batch of raw readings; ``rebuild`` replaces all history with it."""
-    prepared = prepare(raw, rules)
+    """Transform, assess, publish and account for a batch of raw readings; ``rebuild`` replaces all history with it."""
+    batch = Batch(raw, rules)
+    prepared = batch.prepared()
     save_readings = replace_history if rebuild else add_to_history
     together(
         store.spark,
         lambda: save_readings(store, prepared, batch_id),
         lambda: save_report(store, assess(prepared, rules, run_time), batch_id, report_file),
+        lambda: store.accounts.write(batch_id, account_for(batch)),
     )
 
 
@@ -56,6 +59,8 @@ def save_report(store: Store, report: QualityReport, batch_id: int, report_file:
 
 def replace_history(store: Store, prepared: DataFrame, batch_id: int) -> None:
     """Make the batch the only content of the readings table and of both summaries."""
+    if expired := store.hourly_archive.partitions():
+        store.hourly_archive.retire(expired)
     together(
         store.spark,
         lambda: replace_readings(store, prepared, batch_id),
@@ -88,7 +93,7 @@ def add_to_history(store: Store, prepared: DataFrame, batch_id: int) -> None:
 
     def merge_days() -> None:
         days = merge_daily_summary(store, prepared, batch_id)
-        _merge_readings(store, prepared, batch_id, _means_changed_by(store, days, batch_id))
+        revise_readings(store, _means_changed_by(store, days, batch_id), batch_id, prepared)
 
     together(store.spark, merge_days, lambda: merge_sensor_summary(store, prepared, batch_id))
 
@@ -105,33 +110,41 @@ def merge_sensor_summary(store: Store, prepared: DataFrame, batch_id: int) -> No
     store.sensor_summary.merge(summarize_series(prepared, batch_id), merge_series_summaries)
 
 
-def _means_changed_by(store: Store, days: DataFrame, batch_id: int) -> DataFrame:
-    """The means that the batch has ``revised``. They reach back any distance, so they come from the daily summary.
+def revised_means(store: Store, history: DataFrame, days: DataFrame) -> DataFrame:
+    """The means that changes to some ``days`` have ``revised``, from a daily summary with those flagged ``changed``.
 
-    Crowded series-days are listed even if they are unchanged, because their folder may be rewritten all the same
+    A rolling mean reaches back any distance, so it cannot be repaired from the readings of the changed dates alone.
+    Crowded series-days are listed even if they are unchanged, because their files may be rewritten all the same
     and a lookup can only keep the groups that it knows out of its shuffle.
     """
-    history = store.daily_summary.read().select(
-        *SERIES_DAY,
-        F.col("avg_value").alias("daily_avg_value"),
-        F.col("record_count").alias("daily_record_count"),
-        (F.col("batch_id") >= batch_id).alias("changed"),
-    )
+    renamed = {"avg_value": "daily_avg_value", "record_count": "daily_record_count"}
+    history = history.select(*SERIES_DAY, *renamed, "changed").withColumnsRenamed(renamed)
     crowded = F.col("daily_record_count") > crowded_rows(store.spark)
     series = days.select(*SERIES).union(history.where(crowded).select(*SERIES))
     return with_revised_means(history.join(series, list(SERIES), "left_semi")).where(F.col("revised") | crowded)
 
 
-def _merge_readings(store: Store, prepared: DataFrame, batch_id: int, changed_means: DataFrame) -> None:
-    """Rewrite the date folders that have a changed mean, with the batch in place of any earlier attempt at it."""
+def revise_readings(store: Store, means: DataFrame, batch_id: int, prepared: DataFrame | None = None) -> None:
+    """Store :func:`revised_means`, and put ``prepared`` in place of whatever rows a batch has in the table.
+
+    Only the files that hold a revised series-day are rewritten, and the batch's rows go to new files.
+    """
     readings = store.readings
     readings.recover()
-    means = means_lookup(changed_means)
-    dates = readings.partitions_of(means.table.where("revised"))
-    earlier = readings.read(dates).where(F.col("batch_id") != batch_id)
-    rows = earlier.unionByName(_as_stored(prepared, batch_id), allowMissingColumns=True)
-    with_both = means.attach(rows.withColumnsRenamed({name: f"_stored_{name}" for name in MEAN_COLUMNS}))
-    readings.rewrite(with_both.withColumns({name: F.coalesce(name, f"_stored_{name}") for name in MEAN_COLUMNS}))
+    lookup = means_lookup(means)
+    revised = lookup.table.where("revised")
+    stored_days = readings.read_with_positions(readings.partitions_of(revised)).select(*SERIES_DAY, "file_name")
+    files = readings.files_of(stored_days.distinct().join(revised, list(SERIES_DAY), "left_semi"))
+
+    kept = readings.read_files(files).where(F.col("batch_id") != batch_id)
+    with_both = lookup.attach(kept.withColumnsRenamed({name: f"_stored_{name}" for name in MEAN_COLUMNS}))
+    kept = with_both.withColumns({name: F.coalesce(name, f"_stored_{name}") for name in MEAN_COLUMNS})
+    added = None if prepared is None else _as_stored(lookup.attach(prepared), batch_id).to(readings.schema)
+    readings.replace_files(files, kept, added)
+
+
+def _means_changed_by(store: Store, days: DataFrame, batch_id: int) -> DataFrame:
+    return revised_means(store, store.daily_summary.read().withColumn("changed", F.col("batch_id") >= batch_id), days)
 
 
 def _as_stored(readings: DataFrame, batch_id: int) -> DataFrame:

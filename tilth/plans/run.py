@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import logging
-from dataclasses import asdict, dataclass
+from dataclasses import asdict, dataclass, field
 from datetime import datetime, timezone
 from typing import Literal
 
@@ -11,12 +11,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tilth.concurrency import together
-from tilth.plans.ingest import IngestCounts, Intake, load_batch, profile_batch, take_in
+from tilth.plans.audit import METRICS
+from tilth.plans.ingest import IngestCounts, Intake, profile_batch, take_in, take_in_again
 from tilth.plans.publish import process_batch
 from tilth.settings import JobSettings, Rules
+from tilth.sources.uploads import list_candidates
 from tilth.storage.location import Location
 from tilth.storage.progress import FileBatch
-from tilth.storage.scratch import scratch_scope, stage
+from tilth.storage.scratch import scratch_scope
 from tilth.storage.store import Store
 
 logger = logging.getLogger(__name__)
@@ -26,21 +28,33 @@ _FEED = "uploads"
 
 @dataclass(frozen=True)
 class RunResult:
-    """The outcome of one run. Without an acceptable new file there is no batch and no report."""
+    """The outcome of one run. Without an acceptable new file there is no batch and no report.
+
+    ``account`` says where the loaded rows went, by the metrics of the cleaning audit, with all outliers in one figure.
+    """
 
     status: Literal["success", "no_data"]
     counts: IngestCounts
-    rows_processed: int = 0
+    account: dict[str, int] = field(default_factory=lambda: dict.fromkeys(METRICS, 0))
     batch_id: int | None = None
     quality_report: DataFrame | None = None
 
+    @property
+    def rows_processed(self) -> int:
+        """The number of readings that the run published."""
+        return self.account["final_rows"]
+
     def summary(self) -> dict[str, str | int]:
         """The status and all counts as plain values."""
-        return {"status": self.status, **asdict(self.counts), "rows_processed": self.rows_processed}
+        return {"status": self.status, **asdict(self.counts), "rows_processed": self.rows_processed, **self.account}
 
 
 def run_job(
-    spark: SparkSession, settings: JobSettings, incremental: bool = True, run_time: datetime | None = None
+    spark: SparkSession,
+    settings: JobSettings,
+    incremental: bool = True,
+    run_time: datetime | None = None,
+    candidates: DataFrame | None = None,
 ) -> RunResult:
     """Ingest, transform, assess and publish one batch, then record its files as done.
 
@@ -53,53 +67,63 @@ def run_job(
         incremental: Add the files not accepted before to the store. If false, all files are processed as
             one batch that replaces the store's content.
         run_time: The time to put in the report and the ledger; by default, now.
+        candidates: A listing of the upload folder, if the caller has one.
     """
     run_time = run_time or datetime.now(timezone.utc)
     store = Store(spark, settings.output_dir)
-    intake = write_outputs(store, settings, incremental, run_time)
+    intake = write_outputs(store, settings, incremental, run_time, candidates)
     if intake.batch is None:
         logger.info("No new readings in %s", settings.input_dir)
         return RunResult("no_data", intake.counts)
 
-    store.progress.commit(intake.batch, run_time)
-    report = store.quality.read(intake.batch.batch_id)
-    rows_processed = int(report.where(F.col("metric") == "total_records").first()["value"])
-    logger.info("Batch %d: published %d readings to %s", intake.batch.batch_id, rows_processed, settings.output_dir)
-    return RunResult("success", intake.counts, rows_processed, intake.batch.batch_id, report)
+    batch_id = intake.batch.batch_id
+    totals = store.accounts.read(batch_id).groupBy("metric").agg(F.sum("row_count"))
+    found, _ = together(spark, totals.collect, lambda: store.progress.commit(intake.batch, run_time))
+    account = dict.fromkeys(METRICS, 0) | dict(found)
+    level = logging.WARNING if account["unparsable_dropped"] else logging.INFO
+    logger.log(level, "Batch %d is published in %s: %s", batch_id, settings.output_dir, account)
+    return RunResult("success", intake.counts, account, batch_id, store.quality.read(batch_id))
 
 
 def write_outputs(
-    store: Store, settings: JobSettings, incremental: bool = True, run_time: datetime | None = None
+    store: Store,
+    settings: JobSettings,
+    incremental: bool = True,
+    run_time: datetime | None = None,
+    candidates: DataFrame | None = None,
 ) -> Intake:
     """Everything in a run up to recording its progress: the batch is stored but stays open."""
-    if incremental:
-        store.require(feed=_FEED, zone=settings.rules.zone)
-    intake = take_in(store, settings.input_dir, incremental)
-    if (batch := intake.batch) is None:
-        return intake
-
-    rules, keep_extra_columns = _choices(settings, batch)
-    report_file = Location(store.spark, settings.report_file)
+    rules, keep_extra_columns = settings.rules, settings.keep_extra_columns
     with scratch_scope():
-        uploaded = stage(load_batch(store, batch, keep_extra_columns), "uploaded")
-        store.progress.begin(batch, rules=asdict(rules), keep_extra_columns=keep_extra_columns)
-        store.adopt(feed=_FEED, zone=rules.zone)
-        raw = uploaded.drop("path")
-        together(
-            store.spark,
-            lambda: process_batch(store, raw, batch.batch_id, rules, report_file, batch.rebuild, run_time),
-            lambda: profile_batch(store, uploaded, batch.batch_id),
-        )
+        if incremental and (unfinished := store.progress.unfinished()):
+            rules, keep_extra_columns = _saved_choices(unfinished, rules)
+            intake, uploaded = take_in_again(unfinished, keep_extra_columns)
+        else:
+            if incremental:
+                store.require(_FEED, rules)
+            if candidates is None:
+                candidates = list_candidates(Location(store.spark, settings.input_dir))
+            intake, uploaded = take_in(store, candidates, incremental, keep_extra_columns)
+
+        if batch := intake.batch:
+            store.progress.begin(batch, rules=asdict(rules), keep_extra_columns=keep_extra_columns)
+            store.adopt(_FEED, rules)
+            raw, report_file = uploaded.drop("path"), Location(store.spark, settings.report_file)
+            together(
+                store.spark,
+                lambda: process_batch(store, raw, batch.batch_id, rules, report_file, batch.rebuild, run_time),
+                lambda: profile_batch(store, uploaded, batch.batch_id),
+            )
     return intake
 
 
-def _choices(settings: JobSettings, batch: FileBatch) -> tuple[Rules, bool]:
-    """The rules for a batch, and whether it keeps extra columns.
+def _saved_choices(batch: FileBatch, current: Rules) -> tuple[Rules, bool]:
+    """The rules that a stopped run had for its batch, and whether it kept extra columns.
 
-    Some tables may already hold a batch that is being repeated, so the others have to get the same numbers even if
-    the settings have changed since. Strictness alters no number, and relaxing it is how such a batch gets through.
+    Some tables may already hold the batch, so the others have to get the same numbers even if the settings have
+    changed since. Strictness alters no number, and relaxing it is how such a batch gets through.
     """
     if not batch.choices:
-        return settings.rules, settings.keep_extra_columns
-    rules = Rules(**batch.choices["rules"] | {"strict_timestamps": settings.rules.strict_timestamps})
+        raise ValueError(f"Batch {batch.batch_id} belongs to a run that only ingests. Use another output folder.")
+    rules = Rules(**batch.choices["rules"] | {"strict_timestamps": current.strict_timestamps})
     return rules, batch.choices["keep_extra_columns"]

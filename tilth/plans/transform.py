@@ -55,18 +55,37 @@ def clean(raw: DataFrame, rules: Rules) -> DataFrame:
     return _clean(distinct_readings(raw), rules).select(raw.columns)
 
 
+class Batch:
+    """Raw readings on their way to being prepared, with the steps between for whoever has to count them.
+
+    Attributes:
+        raw: The readings as they came.
+        distinct: Their :func:`parsed_readings`.
+        cleaned: The complete ones of those, filled and capped, with their scores.
+    """
+
+    def __init__(self, raw: DataFrame, rules: Rules) -> None:
+        self.raw, self.rules = raw, rules
+        self.distinct = parsed_readings(raw, rules)
+        self.cleaned = _clean(self.distinct, rules)
+
+    def prepared(self) -> DataFrame:
+        """The cleaned readings whose time parses: localized, calibrated and flagged."""
+        parsed = F.col("timestamp_dt").isNotNull()
+        if self.rules.strict_timestamps:
+            parsed = F.when(parsed | ~is_complete(), True).otherwise(unparsable_error(F.col("timestamp")))
+        return (
+            self.cleaned.drop(*SCORE_COLUMNS)
+            .where(parsed)
+            .transform(localize, self.rules.zone)
+            .transform(calibrate, self.rules.calibration)
+            .transform(flag_anomalies, self.rules.ranges)
+        )
+
+
 def prepare(raw: DataFrame, rules: Rules) -> DataFrame:
     """Clean, localize, calibrate and flag: everything about a reading that later batches never change."""
-    parsed = F.col("timestamp_dt").isNotNull()
-    if rules.strict_timestamps:
-        parsed = F.when(parsed | ~is_complete(), True).otherwise(unparsable_error(F.col("timestamp")))
-    return (
-        _clean(parsed_readings(raw, rules), rules)
-        .where(parsed)
-        .transform(localize, rules.zone)
-        .transform(calibrate, rules.calibration)
-        .transform(flag_anomalies, rules.ranges)
-    )
+    return Batch(raw, rules).prepared()
 
 
 def transform(raw: DataFrame, rules: Rules) -> DataFrame:
@@ -77,8 +96,4 @@ def transform(raw: DataFrame, rules: Rules) -> DataFrame:
 
 def _clean(distinct: DataFrame, rules: Rules) -> DataFrame:
     scored, median = together(distinct.sparkSession, lambda: score(distinct), lambda: battery_median(distinct))
-    return (
-        fill_battery(scored, median)
-        .withColumn("value", capped_value(rules.sigmas, rules.low_tail))
-        .drop("imputed", *SCORE_COLUMNS)
-    )
+    return fill_battery(scored, median).withColumn("value", capped_value(rules.sigmas, rules.low_tail)).drop("imputed")

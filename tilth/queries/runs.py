@@ -6,18 +6,21 @@ from dataclasses import replace
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tilth.operators.summaries import DAILY_SUMMARY_SCHEMA
+from tilth.plans.retention import withdraw
 from tilth.plans.run import run_job, write_outputs
 from tilth.queries.inputs import CUT_OFF
-from tilth.schema import BIGINT, INT, PUBLISHED_SCHEMA, READING_COLUMNS, STRING, struct
+from tilth.schema import ACCOUNT_SCHEMA, BIGINT, INT, PUBLISHED_SCHEMA, READING_COLUMNS, STRING, struct
 from tilth.settings import JobSettings
 from tilth.sources.archive import Archive
-from tilth.sources.replay import by_arrival_month, deliver, split_at
+from tilth.sources.replay import Replay, by_arrival_month, deliver, split_at
 from tilth.sources.uploads import restore_snapshot
 from tilth.storage.location import Location
 from tilth.storage.scratch import scratch_folder
 from tilth.storage.store import Store
+from tilth.streaming.ingest import published_uploads
 
 _RUN_SCHEMA = struct(
     run_number=INT,
@@ -40,14 +43,26 @@ def batch_run(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def scheduled_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Status and counts of a run after each month's uploads, and of one more with nothing new."""
+    _, results = _run_on_schedule(spark, data_dir)
+    lines = [{"run_number": number, **result.summary()} for number, result in enumerate(results, start=1)]
+    return spark.createDataFrame(lines, _RUN_SCHEMA)
+
+
+def run_accounting(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored account of each scheduled run that had a batch: what it removed, capped, flagged and published."""
+    store, results = _run_on_schedule(spark, data_dir)
+    batch_ids = F.lit([result.batch_id for result in results]).cast("array<bigint>")
+    run_number = F.array_position(batch_ids, F.col("batch_id")).cast("int").alias("run_number")
+    return store.accounts.read().select(run_number, *ACCOUNT_SCHEMA.names)
+
+
+def stream_untrusted_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The readings that a stream over the upload folder publishes, bad files and a restart each month regardless."""
     archive, inbox, settings = _set_up(spark, data_dir)
-    results = []
     for uploads in by_arrival_month(archive.upload_snapshot()):
         restore_snapshot(uploads, inbox)
-        results.append(run_job(spark, settings))
-    results.append(run_job(spark, settings))
-    lines = [{"run_number": number, **result.summary()} for number, result in enumerate(results, start=1)]
-    return spark.createDataFrame(lines, _RUN_SCHEMA)
+        published_uploads(spark, settings).drain()
+    return _published(spark, settings)
 
 
 def restart_after_failure(spark: SparkSession, data_dir: str, *, cut_off: datetime = CUT_OFF) -> DataFrame:
@@ -65,10 +80,16 @@ def restart_after_failure(spark: SparkSession, data_dir: str, *, cut_off: dateti
 
 def incremental_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """The published readings after a run for each month's deliveries, with means repaired for late rows."""
-    archive, inbox, settings = _set_up(spark, data_dir, keep_extra_columns=False)
-    for month in by_arrival_month(archive.deliveries()):
-        deliver(month.select(*READING_COLUMNS), inbox)
-        run_job(spark, settings)
+    settings, _ = _run_each_month(spark, data_dir)
+    return _published(spark, settings)
+
+
+def withdraw_batch(spark: SparkSession, data_dir: str, *, arrival_month: str = "2024-11") -> DataFrame:
+    """The published readings after one month's batch has been taken back out and the job has run once more."""
+    settings, batch_ids = _run_each_month(spark, data_dir)
+    if batch_ids.get(arrival_month):
+        withdraw(Store(spark, settings.output_dir), batch_ids[arrival_month])
+    run_job(spark, settings)
     return _published(spark, settings)
 
 
@@ -86,6 +107,25 @@ def full_rebuild(
     return _published(spark, settings)
 
 
+def _run_on_schedule(spark: SparkSession, data_dir: str) -> tuple[Store, list[RunResult]]:
+    archive, inbox, settings = _set_up(spark, data_dir)
+    results = []
+    for uploads in by_arrival_month(archive.upload_snapshot()):
+        restore_snapshot(uploads, inbox)
+        results.append(run_job(spark, settings))
+    return Store(spark, settings.output_dir), [*results, run_job(spark, settings)]
+
+
+def _run_each_month(spark: SparkSession, data_dir: str) -> tuple[JobSettings, dict[str, int | None]]:
+    """Deliver and publish the archived readings month by month; returns the job and each month's batch."""
+    archive, inbox, settings = _set_up(spark, data_dir, keep_extra_columns=False)
+    replay, batch_ids = Replay(archive.deliveries()), {}
+    for month in replay:
+        deliver(month.select(*READING_COLUMNS), inbox)
+        batch_ids[f"{replay.now():%Y-%m}"] = run_job(spark, settings).batch_id
+    return settings, batch_ids
+
+
 def _set_up(
     spark: SparkSession, data_dir: str, keep_extra_columns: bool = True
 ) -> tuple[Archive, Location, JobSettings]:

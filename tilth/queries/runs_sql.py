@@ -5,3 +5,8 @@ from tilth.queries.common_sql import CALENDAR, TRANSFORMED_BY_MONTH, transformed
 PUBLISHED_MONTHLY_BATCHES = f"{TRANSFORMED_BY_MONTH} SELECT *, {CALENDAR} FROM transformed"
 
 PUBLISHED_IN_NEW_YORK = f"{transformed_rows('America/New_York')} SELECT *, {CALENDAR} FROM transformed"
+
+PUBLISHED_WITHOUT_NOVEMBER = f"""
+WITH kept AS (FROM readings WHERE strftime(make_timestamp(epoch_us(arrived_at)), '%Y-%m') <> '2024-11')
+FROM (WITH readings AS (FROM kept) FROM ({PUBLISHED_MONTHLY_BATCHES}))
+"""

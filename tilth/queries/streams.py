@@ -8,12 +8,15 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from dataclasses import replace
+from datetime import timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tilth.settings import Rules
 from tilth.sources.archive import Archive
-from tilth.sources.replay import by_arrival_month, deliver
+from tilth.sources.replay import Replay, deliver
+from tilth.storage.location import Location
 from tilth.storage.scratch import scratch_folder
 from tilth.streaming import alerts, ingest, summaries
 from tilth.streaming.job import StreamJob, watch
@@ -43,9 +46,13 @@ def stream_anomaly_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     return _replay(archive, alerts.anomaly_alerts, archive.rules())
 
 
-def stream_silence_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One alert for each time a series was overdue: ``open`` while it is silent, ``cleared`` once it reports."""
-    return _replay(Archive(spark, data_dir), alerts.silence_alerts, Rules())
+def stream_silence_alerts(spark: SparkSession, data_dir: str, *, patience: timedelta = alerts.PATIENCE) -> DataFrame:
+    """One alert for each time a series was overdue: ``open`` while it is silent, ``cleared`` once it reports.
+
+    The job runs on the replay's clock, which stands at the latest arrival delivered so far.
+    """
+    replay = Replay(Archive(spark, data_dir).deliveries())
+    return _play(replay, partial(alerts.silence_alerts, rules=Rules(), patience=patience, clock=replay.now))
 
 
 def stream_hourly_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -72,12 +79,16 @@ def stream_sensor_status(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _replay(archive: Archive, define: Callable[..., StreamJob], *settings: Rules) -> DataFrame:
-    spark, deliveries = archive.spark, archive.deliveries()
+    return _play(Replay(archive.deliveries()), lambda deliveries, output: define(deliveries, output, *settings))
+
+
+def _play(replay: Replay, define: Callable[[DataFrame, Location], StreamJob]) -> DataFrame:
+    spark = replay.archived.sparkSession
     folder = scratch_folder(spark, "stream")
     inbox = folder / "deliveries"
-    partitions = max(spark.sparkContext.defaultParallelism, deliveries.count() // _ROWS_PER_STATE_PARTITION)
-    job = replace(define(watch(inbox), folder / "output", *settings), state_partitions=partitions)
-    for month in by_arrival_month(deliveries):
+    partitions = max(spark.sparkContext.defaultParallelism, replay.archived.count() // _ROWS_PER_STATE_PARTITION)
+    job = replace(define(watch(inbox), folder / "output"), state_partitions=partitions)
+    for month in replay:
         deliver(month, inbox)
         job.drain()
     return job.result()

@@ -18,7 +18,7 @@ SILENCE_ALERTS = f"""{RAW}, contacts AS (
     FROM (SELECT DISTINCT {SERIES}, arrived_at FROM usable)
 )
 SELECT *, if(cleared_at IS NULL, 'open', 'cleared') AS state
-FROM contacts WHERE raised_at < coalesce(cleared_at, (SELECT max(arrived_at) FROM usable))
+FROM contacts WHERE raised_at < coalesce(cleared_at, (SELECT max(arrived_at) FROM raw))
 """
 
 HOURLY_SUMMARY = f"""{_MEASURED}

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tilth.operators.localize import usable_readings, with_local_date
 from tilth.operators.summaries import DAILY_SUMMARY_SCHEMA, SENSOR_SUMMARY_SCHEMA
-from tilth.plans import maintain, publish
+from tilth.plans import maintain, publish, retention
 from tilth.plans.transform import prepare
 from tilth.queries.inputs import CUT_OFF, new_store, prepared_readings
 from tilth.schema import DATE, DOUBLE, PUBLISHED_SCHEMA, READING_COLUMNS, STRING, TIMESTAMP, struct
@@ -19,7 +19,8 @@ from tilth.settings import DEFAULT_CALIBRATION, DEFAULT_ZONE
 from tilth.sources.archive import Archive
 from tilth.sources.replay import by_arrival_month, split_at
 from tilth.storage.scratch import scratch_folder, scratch_scope, stage
-from tilth.storage.store import Store, table_by_date, table_by_sensor_day
+from tilth.storage.sensor_days import SensorDayTable
+from tilth.storage.store import Store, table_by_date
 
 _SaveBatch = Callable[[Store, DataFrame, int], object]
 
@@ -77,11 +78,18 @@ def recalibrate_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return maintain.recalibrate(store, rules)
 
 
+def expire_history(spark: SparkSession, data_dir: str, *, before: date = CUT_OFF.date()) -> DataFrame:
+    """All history by hour, after the readings before a date have been condensed into the hourly archive."""
+    store = _store_batch(spark, data_dir, publish.replace_history)
+    retention.expire(store, before)
+    return retention.hourly_history(store)
+
+
 def replace_sensor_days(spark: SparkSession, data_dir: str, *, cut_off: datetime = CUT_OFF) -> DataFrame:
     """Readings kept by date and sensor, after a later delivery has replaced the sensor-days it contains."""
-    table = table_by_sensor_day(scratch_folder(spark, "store") / "readings", _UNCLEANED_SCHEMA)
+    table = SensorDayTable(scratch_folder(spark, "store") / "readings", _UNCLEANED_SCHEMA)
     for delivery in split_at(Archive(spark, data_dir).deliveries(), cut_off):
-        table.replace_partitions(_dated(delivery))
+        table.replace(_dated(delivery))
     return table.read()
 
 

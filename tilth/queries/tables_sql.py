@@ -39,6 +39,13 @@ SELECT {SERIES}, date, count(*) AS record_count, avg(raw_value) AS old_avg_value
 FROM prepared JOIN daily USING ({SERIES}, date) GROUP BY {SERIES}, date
 """
 
+HOURLY_HISTORY = f"""{TRANSFORMED}
+SELECT {SERIES}, hour_start, date < {CUT_OFF} AS archived, count(*) AS record_count,
+       count(*) FILTER (anomalous_reading) AS anomaly_count,
+       avg(value) AS avg_value, min(value) AS min_value, max(value) AS max_value
+FROM prepared GROUP BY ALL
+"""
+
 REPLACED_SENSOR_DAYS = f"""{RAW}
 SELECT date, sensor_id, timestamp_dt, reading_type, value, battery_level FROM usable
 QUALIFY arrived_at >= {CUT_OFF} OR max(arrived_at) OVER (PARTITION BY date, sensor_id) < {CUT_OFF}

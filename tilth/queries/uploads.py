@@ -5,6 +5,8 @@ Audits work on the archived snapshot directly. Ingestion restores the snapshot a
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,13 +16,15 @@ from tilth.queries.inputs import new_store
 from tilth.schema import UPLOADED_SCHEMA
 from tilth.sources import inspection
 from tilth.sources.archive import Archive
-from tilth.sources.extra_columns import plan_extra_columns
-from tilth.sources.loading import find_type_issues, load_files
+from tilth.sources.loading import DecodedFiles, find_type_issues, with_extra_columns
 from tilth.sources.uploads import is_candidate, list_candidates, restore_snapshot, snapshot_candidates
 from tilth.storage.location import Location
 from tilth.storage.progress import audit_ledger
 from tilth.storage.scratch import scratch_folder, stage
 
+# The extra columns that gateways are known to send, with their types.
+USUAL_EXTRAS = {"farm": "string", "remark": "string", "signal_dbm": "bigint"}
+
 
 def schema_gate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which uploads have a sound Parquet footer and all five reading columns."""
@@ -59,15 +63,13 @@ def ingest_landing(spark: SparkSession, data_dir: str, *, extra_column: str = "f
     """Every row of every acceptable upload, from a raw table that keeps all extra columns; one is shown as text."""
     store = new_store(spark)
     ingest(store, _restored_folder(spark, data_dir).path)
-    stored = next((F.col(extra.name) for extra in store.extra_columns() if extra.source == extra_column), F.lit(None))
-    return store.raw.read().select(*UPLOADED_SCHEMA.names, stored.cast("string").alias(extra_column))
+    return with_extra_columns(store.raw.read(), {extra_column: "string"}).select(*UPLOADED_SCHEMA.names, extra_column)
 
 
-def union_batches(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The acceptable uploads as one table with every extra column in its own type, read in place and not stored."""
-    files = stage(list_candidates(_restored_folder(spark, data_dir)), "listing")
-    accepted = stage(inspection.judge_files(files).where(inspection.is_loaded()), "verdicts")
-    return load_files(accepted, plan_extra_columns(accepted))
+def union_batches(spark: SparkSession, data_dir: str, *, typed: Mapping[str, str] = USUAL_EXTRAS) -> DataFrame:
+    """The acceptable uploads as one table with all their ``extras``, of which the usual ones are typed columns too."""
+    decoded = DecodedFiles(stage(list_candidates(_restored_folder(spark, data_dir)), "listing"))
+    return with_extra_columns(decoded.rows(stage(decoded.verdicts(), "verdicts")), typed)
 
 
 def incremental_ingest(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -36,6 +36,10 @@ DELIVERED_SCHEMA = struct(READING_SCHEMA, source_file=STRING, arrived_at=TIMESTA
 # A reading as loaded from the upload folder.
 UPLOADED_SCHEMA = struct(struct(path=STRING), READING_SCHEMA)
 
+# The non-null cells of an upload's other columns, as text by name; null if there are none. Uploads are untrusted, so
+# however many columns they bring, a table has just this one.
+EXTRAS_SCHEMA = struct(extras=T.MapType(STRING, STRING))
+
 TRANSFORMED_SCHEMA = struct(
     READING_SCHEMA,
     raw_value=DOUBLE,
@@ -52,6 +56,9 @@ PUBLISHED_SCHEMA = struct(TRANSFORMED_SCHEMA, year=INT, month=INT, day=INT)
 # One line of a quality report. Numbers go in ``value`` and text in ``detail``.
 FINDING_SCHEMA = struct(struct(section=STRING), SERIES_SCHEMA, metric=STRING, value=DOUBLE, detail=STRING)
 
+# One line of the account of where a batch's rows went. Only capped outliers are counted per reading type.
+ACCOUNT_SCHEMA = struct(metric=STRING, reading_type=STRING, row_count=BIGINT)
+
 SERIES = tuple(SERIES_SCHEMA.names)
 SERIES_DAY = (*SERIES, "date")
 READING_COLUMNS = tuple(READING_SCHEMA.names)

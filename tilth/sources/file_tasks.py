@@ -10,15 +10,19 @@ lies in. This module is sent along with the tasks and therefore imports nothing
 
 from __future__ import annotations
 
+import io
 import json
+import os
 import posixpath
 import sys
 import uuid
-from collections.abc import Callable, Iterable, Iterator, Sequence
+from collections.abc import Callable, Collection, Iterable, Iterator, Mapping
 from contextlib import contextmanager, suppress
 from functools import cache
+from itertools import islice
 from urllib.parse import quote
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
@@ -30,8 +34,11 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 Batches = Iterable[pa.RecordBatch]
 
 _ROWS_PER_BATCH = 10_000
+_CELLS_PER_BATCH = 1_000_000
 _MAX_MILLISECONDS = (2**63 - 1) // 1000
-_READ_ERRORS = (pa.ArrowException, OSError, ValueError)
+# Arrow reports damaged content in all these ways. Only those of the second line are about the file when opening it.
+_DECODING_ERRORS = (pa.ArrowException, OSError, ValueError)
+_LASTING_ERRORS = (FileNotFoundError, IsADirectoryError, PermissionError)
 _KINDS = {
     "text": (pa.types.is_string, pa.types.is_large_string, pa.types.is_string_view),
     "wide integer": (pa.types.is_uint64,),
@@ -44,17 +51,11 @@ _KINDS = {
 
 
 def list_folders(batches: Batches, schema: pa.Schema) -> Iterator[pa.RecordBatch]:
-    """Name, time of the last write and size of each file directly under each ``folder``."""
+    """Name, time of the last write and size of each file directly under each ``folder``, a page at a time."""
     for folder in (name for batch in batches for name in batch["folder"].to_pylist()):
-        file_system, root = connect(folder)
-        entries = file_system.get_file_info(fs.FileSelector(root, allow_not_found=True))
-        for start in range(0, len(entries), _ROWS_PER_BATCH):
-            files = [
-                {"path": entry.base_name, "arrived_at": entry.mtime, "size": entry.size, "folder": folder}
-                for entry in entries[start : start + _ROWS_PER_BATCH]
-                if entry.is_file
-            ]
-            yield pa.RecordBatch.from_pylist(files, schema)
+        files = ({"path": name, "arrived_at": at, "size": size, "folder": folder} for name, at, size in _files(folder))
+        while page := list(islice(files, _ROWS_PER_BATCH)):
+            yield pa.RecordBatch.from_pylist(page, schema)
 
 
 def write_files(batches: Batches, schema: pa.Schema, folder: str) -> Iterator[pa.RecordBatch]:
@@ -73,44 +74,37 @@ def write_files(batches: Batches, schema: pa.Schema, folder: str) -> Iterator[pa
         yield batch.select(schema.names)
 
 
-def inspect_pieces(batches: Batches, schema: pa.Schema, check_pages: bool) -> Iterator[pa.RecordBatch]:
-    """What the footer of each piece's file says and, if asked, how many rows the piece yields.
+def scan_pieces(
+    batches: Batches, schema: pa.Schema, check_pages: bool, accepted: Mapping[str, Collection[str]]
+) -> Iterator[pa.RecordBatch]:
+    """Decode each piece once, and give its rows followed by one row with the ``finding`` on it.
+
+    Damage only ends the piece and is noted in its finding, so a damaged file may have given rows. An error of the
+    storage fails the task instead, for Spark to try again.
 
-    Findings from the first read error on are null; no file makes the task fail.
+    Args:
+        batches: The pieces.
+        schema: ``path``, the cells to convert, if any, and ``finding``. ``extras`` gathers all other columns.
+        check_pages: Whether to read more than the footer.
+        accepted: Rows are converted only if the file has all these columns, each of one of the given kinds.
     """
     connection = cache(connect)
     for batch in batches:
         findings = []
         for piece in batch.to_pylist():
-            try:
-                with _open(piece, connection) as file:
-                    piece["columns"] = [{"name": f.name, "kind": _kind(f.type)} for f in file.schema_arrow]
-                    piece["footer_rows"] = file.metadata.num_rows
-                    if check_pages:
-                        piece["rows_read"] = sum(part.num_rows for part in _read(file, piece))
-            except _READ_ERRORS as error:
-                piece["error"] = str(error)
-            findings.append(piece)
+            with _noting_damage(piece), _open(piece, connection) as file:
+                columns = [(column.name, _kind(column.type)) for column in file.schema_arrow]
+                piece |= {"columns": columns, "footer_rows": file.metadata.num_rows, "rows_read": 0}
+                kinds = dict(reversed(columns))
+                wanted = len(schema) > 2 and all(kinds.get(name) in accepted[name] for name in accepted)
+                for part in _read(file, piece) if check_pages else []:
+                    piece["rows_read"] += part.num_rows
+                    if wanted:
+                        yield _converted(part, piece["path"], schema)
+            findings.append({"path": piece["path"], "finding": piece})
         yield pa.RecordBatch.from_pylist(findings, schema)
 
 
-def decode_pieces(
-    batches: Batches, schema: pa.Schema, sources: Sequence[str], skip_errors: bool = False
-) -> Iterator[pa.RecordBatch]:
-    """The rows of each piece as its ``path`` followed by the ``sources`` columns, converted to ``schema``.
-
-    A read error fails the task, or with ``skip_errors`` just ends the piece.
-    """
-    connection = cache(connect)
-    skipped = _READ_ERRORS if skip_errors else ()
-    for batch in batches:
-        for piece in batch.to_pylist():
-            with suppress(*skipped), _open(piece, connection) as file:
-                for part in _read(file, piece, sources):
-                    columns = [_column(part, name, target) for name, target in zip(sources, schema.types[1:])]
-                    yield pa.record_batch([pa.repeat(piece["path"], part.num_rows), *columns], schema=schema)
-
-
 def connect(uri: str) -> tuple[fs.FileSystem, str]:
     """Arrow's file system for a qualified Hadoop path, and the path within it."""
     scheme, _, rest = uri.partition(":")
@@ -119,24 +113,107 @@ def connect(uri: str) -> tuple[fs.FileSystem, str]:
     return fs.FileSystem.from_uri(f"{'s3' if scheme == 's3a' else scheme}:{quote(rest, safe='/:@')}")
 
 
+class StorageError(Exception):
+    """The file system failed, which says nothing about the file."""
+
+
+class _Source(io.RawIOBase):
+    """An open file that remembers a failed read. Arrow would pass it on in the same form as damaged content."""
+
+    def __init__(self, file: pa.NativeFile) -> None:
+        self.seek, self.tell, self._file = file.seek, file.tell, file
+        self.failure: OSError | None = None
+
+    def readable(self) -> bool:
+        return True
+
+    def read(self, size: int | None = None) -> bytes:
+        try:
+            return self._file.read(size)
+        except OSError as error:
+            self.failure = error
+            raise
+
+
+def _files(folder: str) -> Iterator[tuple[str, int, int]]:
+    """Name, microsecond of the last write and size. Arrow can only list a folder whole, so a mounted one is walked."""
+    file_system, root = connect(folder)
+    if not isinstance(file_system, fs.LocalFileSystem):
+        entries = file_system.get_file_info(fs.FileSelector(root, allow_not_found=True))
+        yield from ((entry.base_name, entry.mtime_ns // 1000, entry.size) for entry in entries if entry.is_file)
+        return
+    with suppress(FileNotFoundError), os.scandir(root) as entries:
+        for entry in filter(os.DirEntry.is_file, entries):
+            with suppress(FileNotFoundError):
+                name = os.fsencode(entry.name).decode(errors="replace")
+                yield name, entry.stat().st_mtime_ns // 1000, entry.stat().st_size
+
+
+@contextmanager
+def _noting_damage(piece: dict) -> Iterator[None]:
+    try:
+        yield
+    except _DECODING_ERRORS as error:
+        piece["error"] = str(error)
+
+
 @contextmanager
 def _open(piece: dict, connection: Callable[[str], tuple[fs.FileSystem, str]]) -> Iterator[pq.ParquetFile]:
-    if "content" in piece:
-        source = pa.BufferReader(piece["content"])
-    else:
-        file_system, root = connection(piece["folder"])
-        source = file_system.open_input_file(posixpath.join(root, piece["path"]))
-    with source:
-        if source.size() != piece["size"]:
-            raise OSError(f"{piece['path']} has changed since it was listed")
-        yield pq.ParquetFile(source, coerce_int96_timestamp_unit="us", page_checksum_verification=True)
-
-
-def _read(file: pq.ParquetFile, piece: dict, names: Sequence[str] | None = None) -> Batches:
+    try:
+        if "content" in piece:
+            file = pa.BufferReader(piece["content"])
+        else:
+            file_system, root = connection(piece["folder"])
+            file = file_system.open_input_file(posixpath.join(root, piece["path"]))
+    except _LASTING_ERRORS:
+        raise
+    except _DECODING_ERRORS as error:
+        raise StorageError(f"{piece['path']} could not be opened") from error
+
+    with file:
+        if file.size() != piece["size"]:
+            raise ValueError(f"{piece['path']} has changed since it was listed")
+        source = _Source(file)
+        try:
+            yield pq.ParquetFile(source, coerce_int96_timestamp_unit="us", page_checksum_verification=True)
+        finally:
+            if source.failure:
+                raise StorageError(f"{piece['path']} could not be read") from source.failure
+
+
+def _read(file: pq.ParquetFile, piece: dict) -> Batches:
     row_groups = range(piece["piece"], file.num_row_groups, piece["pieces"])
     if not row_groups:
         return []
-    return file.iter_batches(_ROWS_PER_BATCH, row_groups, names, use_threads=False)
+    rows = min(_ROWS_PER_BATCH, _CELLS_PER_BATCH // (len(piece["columns"]) + 1) + 1)
+    return file.iter_batches(rows, row_groups, use_threads=False)
+
+
+def _converted(part: pa.RecordBatch, path: str, schema: pa.Schema) -> pa.RecordBatch:
+    by_name: dict[str, pa.Array] = {}
+    for name, cells in zip(part.schema.names, part.columns):
+        while name in by_name:
+            name += "'"
+        by_name[name] = cells
+    nothing = pa.nulls(part.num_rows)
+    columns = [
+        _extras(by_name, part.num_rows, target) if name == "extras" else _cast(by_name.pop(name, nothing), target)
+        for name, target in zip(schema.names[1:-1], schema.types[1:-1])
+    ]
+    return pa.record_batch([pa.repeat(path, len(part)), *columns, pa.nulls(len(part), schema.types[-1])], schema=schema)
+
+
+def _extras(columns: Mapping[str, pa.Array], rows: int, target: pa.MapType) -> pa.Array:
+    """Each row's cells that are neither null nor NaN, as a map of texts in the order of their names."""
+    if not columns:
+        return pa.nulls(rows, target)
+    names = sorted(columns)
+    cells = pa.concat_arrays([_cast(_without_nan(columns[name]), pa.string()) for name in names])
+    filled = cells.is_valid().to_numpy(zero_copy_only=False).reshape(len(names), rows).T
+    (row, column), counts = np.nonzero(filled), filled.sum(axis=1)
+    offsets = pa.array(np.append(0, counts.cumsum()), pa.int32())
+    keys, items = pa.array(names).take(column), cells.take(column * rows + row)
+    return pa.MapArray.from_arrays(offsets, keys, items, target, mask=pa.array(counts == 0))
 
 
 def _kind(data_type: pa.DataType) -> str:
@@ -145,10 +222,7 @@ def _kind(data_type: pa.DataType) -> str:
     return next((kind for kind, tests in _KINDS.items() if any(test(data_type) for test in tests)), "other")
 
 
-def _column(part: pa.RecordBatch, name: str, target: pa.DataType) -> pa.Array:
-    if name not in part.schema.names:
-        return pa.nulls(part.num_rows, target)
-    cells = part.column(part.schema.names.index(name))
+def _cast(cells: pa.Array, target: pa.DataType) -> pa.Array:
     if pa.types.is_dictionary(cells.type):
         cells = cells.dictionary_decode()
     if pa.types.is_timestamp(cells.type):
@@ -160,6 +234,10 @@ def _column(part: pa.RecordBatch, name: str, target: pa.DataType) -> pa.Array:
     return cells.cast(target, safe=False)
 
 
+def _without_nan(cells: pa.Array) -> pa.Array:
+    return pc.if_else(pc.is_nan(cells), None, cells) if cells.type in (pa.float32(), pa.float64()) else cells
+
+
 def _utc_microseconds(instants: pa.Array) -> pa.Array:
     """Zone-less UTC. A time too far off to convert stays far off instead of wrapping around to a plausible one."""
     unit, ticks = instants.type.unit, instants.cast(pa.int64())

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
+from pyspark.sql.types import ArrayType, StructType
 
 from tilth.schema import BIGINT, READING_COLUMNS, STRING, struct
 from tilth.sources import file_tasks
@@ -23,7 +23,7 @@ ACCEPTED_KINDS = {
 }
 
 _COLUMNS = ArrayType(struct(name=STRING, kind=STRING))
-_FINDINGS_SCHEMA = struct(
+_FINDING_SCHEMA = struct(
     FILE_SCHEMA, folder=STRING, columns=_COLUMNS, footer_rows=BIGINT, rows_read=BIGINT, error=STRING
 )
 _OUTCOME_SCHEMA = struct(status=STRING, reason=STRING, num_rows=BIGINT, error=STRING)
@@ -32,24 +32,40 @@ VERDICT_SCHEMA = struct(FILE_SCHEMA, _OUTCOME_SCHEMA, folder=STRING, columns=_CO
 QUARANTINE_SCHEMA = struct(struct(path=STRING), _OUTCOME_SCHEMA)
 
 
+def scan(pieces: DataFrame, cells: StructType = struct(), accepted_only: bool = False, pages: bool = True) -> DataFrame:
+    """Decode pieces of files once: rows with ``path`` and ``cells``, and for each piece one with a ``finding``.
+
+    Args:
+        pieces: From :func:`~tilth.sources.uploads.into_pieces`.
+        cells: The columns to convert. Without any, there are only findings.
+        accepted_only: Give no rows of files whose reading columns are missing or ill typed.
+        pages: Whether to read more than the footers.
+    """
+    schema = struct(struct(path=STRING), cells, finding=_FINDING_SCHEMA)
+    accepted = ACCEPTED_KINDS if accepted_only else {}
+    return run_file_task(pieces, file_tasks.scan_pieces, schema, check_pages=pages, accepted=accepted)
+
+
 def read_footers(files: DataFrame) -> DataFrame:
     """Per file: its top-level ``columns`` and ``footer_rows``, both null without a sound footer."""
-    first_pieces = into_pieces(files).where(F.col("piece") == 0)
-    return run_file_task(first_pieces, file_tasks.inspect_pieces, _FINDINGS_SCHEMA, check_pages=False)
+    return scan(into_pieces(files).where(F.col("piece") == 0), pages=False).select("finding.*")
 
 
 def judge_files(files: DataFrame) -> DataFrame:
-    """Read every file in full and give it a ``status``, and a ``reason`` unless that is ``loaded``.
+    """Read every file in full and give it a verdict as in :func:`verdicts_of`, keeping none of its rows."""
+    return verdicts_of(scan(into_pieces(files)))
+
+
+def verdicts_of(scanned: DataFrame, **aggregates: Column) -> DataFrame:
+    """Per file of a :func:`scan`: its ``status``, a ``reason`` unless that is ``loaded``, and any ``aggregates``.
 
     The first that applies: failed as ``unreadable``, failed for ``missing_columns``, skipped as ``empty``,
     failed for a ``bad_type``. Extra columns, column order and dirty values never count against a file.
     """
-    findings = run_file_task(into_pieces(files), file_tasks.inspect_pieces, _FINDINGS_SCHEMA, check_pages=True)
-    whole_files = findings.groupBy(*FILE_SCHEMA.names, "folder").agg(
-        F.first("columns", ignorenulls=True).alias("columns"),
-        F.max("footer_rows").alias("footer_rows"),
-        F.sum("rows_read").alias("rows_read"),
-        F.min("error").alias("error"),
+    whole_files = scanned.groupBy("path").agg(
+        *[F.max(f"finding.{name}").alias(name) for name in _FINDING_SCHEMA.names if name not in ("path", "rows_read")],
+        F.sum("finding.rows_read").alias("rows_read"),
+        *[aggregate.alias(name) for name, aggregate in aggregates.items()],
     )
 
     readable = F.col("error").isNull() & (F.col("rows_read") == F.col("footer_rows"))
@@ -63,7 +79,7 @@ def judge_files(files: DataFrame) -> DataFrame:
     return (
         whole_files.withColumns({"reason": reason, "num_rows": F.when(readable, F.col("footer_rows"))})
         .withColumn("status", status)
-        .select(VERDICT_SCHEMA.names)
+        .select(*VERDICT_SCHEMA.names, *aggregates)
     )
 
 

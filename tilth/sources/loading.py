@@ -2,31 +2,45 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tilth.functions.numbers import nan_to_null
 from tilth.functions.time_text import is_bad_time_text
+from tilth.operators.cleaning import nan_as_null
 from tilth.operators.quality import TYPE_ISSUES
-from tilth.schema import DOUBLE, READING_COLUMNS, STRING, UPLOADED_SCHEMA, struct
-from tilth.sources import file_tasks
-from tilth.sources.extra_columns import ExtraColumn, extra_schema
-from tilth.sources.inspection import ill_typed_columns, judge_files, missing_columns
-from tilth.sources.uploads import into_pieces, run_file_task
+from tilth.schema import EXTRAS_SCHEMA, READING_SCHEMA, STRING, struct
+from tilth.sources.inspection import ill_typed_columns, missing_columns, scan, verdicts_of
+from tilth.sources.uploads import into_pieces
+from tilth.storage.scratch import stage
 
 
-def load_files(files: DataFrame, extras: Sequence[ExtraColumn] = ()) -> DataFrame:
-    """Every row of the accepted ``files`` with its ``path``, aligned by exact column name.
+class DecodedFiles:
+    """Files decoded once into scratch space, from where both their verdicts and their rows are taken."""
 
-    Integer ids and native timestamps become text, measures become doubles and NaN becomes null. An extra
-    column is null for the files that lack it.
-    """
-    schema = struct(UPLOADED_SCHEMA, extra_schema(extras))
-    sources = [*READING_COLUMNS, *[column.source for column in extras]]
-    rows = run_file_task(into_pieces(files), file_tasks.decode_pieces, schema, sources=sources)
-    return rows.withColumns({f.name: nan_to_null(F.col(f.name)) for f in schema if f.dataType == DOUBLE})
+    def __init__(self, files: DataFrame, keep_extra_columns: bool = True) -> None:
+        cells = struct(READING_SCHEMA, EXTRAS_SCHEMA) if keep_extra_columns else READING_SCHEMA
+        self._scanned = stage(scan(into_pieces(files), cells, accepted_only=True), "uploaded")
+
+    def verdicts(self) -> DataFrame:
+        """One verdict per file."""
+        return verdicts_of(self._scanned.where(F.col("finding").isNotNull()))
+
+    def rows(self, verdicts: DataFrame) -> DataFrame:
+        """Every row of the files that the stored ``verdicts`` accept, with its ``path``, aligned by exact column name.
+
+        Integer ids and native timestamps become text, measures become doubles and NaN becomes null.
+        """
+        rows = nan_as_null(self._scanned.where(F.col("finding").isNull()).drop("finding"))
+        # Only a file with a sound footer over damaged pages can have given rows before it failed.
+        damaged = verdicts.where((F.col("reason") == "unreadable") & F.col("columns").isNotNull()).select("path")
+        return rows if damaged.isEmpty() else rows.join(stage(damaged, "damaged"), "path", "left_anti")
+
+
+def with_extra_columns(rows: DataFrame, types: Mapping[str, str]) -> DataFrame:
+    """Add chosen ``extras`` as columns of the given SQL types; null where a row lacks one or it does not convert."""
+    return rows.withColumns({name: F.col("extras")[name].try_cast(sql_type) for name, sql_type in types.items()})
 
 
 def find_type_issues(files: DataFrame) -> DataFrame:
@@ -34,18 +48,10 @@ def find_type_issues(files: DataFrame) -> DataFrame:
 
     ``bad_values`` counts the unparsable texts, or all non-null cells of a column of the wrong type.
     """
-    complete_and_readable = F.col("num_rows").isNotNull() & (F.size(missing_columns()) == 0)
-    examined = judge_files(files).where(complete_and_readable)
-    as_text = struct(path=STRING, **dict.fromkeys(TYPE_ISSUES, STRING))
-    # All files are counted and the verdicts applied to the counts; joining first would shuffle a snapshot's bytes.
-    counts = (
-        into_pieces(files)
-        .transform(run_file_task, file_tasks.decode_pieces, as_text, sources=list(TYPE_ISSUES), skip_errors=True)
-        .groupBy("path")
-        .agg(
-            F.map_from_arrays(F.lit(list(TYPE_ISSUES)), F.array(*map(F.count, TYPE_ISSUES))).alias("cells"),
-            F.count_if(is_bad_time_text(F.col("timestamp"))).alias("unparsable"),
-        )
+    examined = verdicts_of(
+        scan(into_pieces(files), struct(**dict.fromkeys(TYPE_ISSUES, STRING))),
+        cells=F.map_from_arrays(F.lit(list(TYPE_ISSUES)), F.array(*map(F.count, TYPE_ISSUES))),
+        unparsable=F.count_if(is_bad_time_text(F.col("timestamp"))),
     )
 
     name = F.col("name")
@@ -53,7 +59,7 @@ def find_type_issues(files: DataFrame) -> DataFrame:
     unparsable = (name == "timestamp") & (F.col("kind") == "text") & (F.col("unparsable") > 0)
     issues = F.map_from_arrays(F.lit(list(TYPE_ISSUES)), F.lit(list(TYPE_ISSUES.values())))
     return (
-        examined.join(counts, "path", "left")
+        examined.where(F.col("num_rows").isNotNull() & (F.size(missing_columns()) == 0))
         .select("*", F.inline(F.array_distinct("columns")))
         .where(name.isin(*TYPE_ISSUES) & (ill_typed | unparsable))
         .select(
@@ -62,5 +68,4 @@ def find_type_issues(files: DataFrame) -> DataFrame:
             issues[name].alias("issue"),
             F.when(ill_typed, F.col("cells")[name]).otherwise(F.col("unparsable")).alias("bad_values"),
         )
-        .fillna(0, "bad_values")
     )

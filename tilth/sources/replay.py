@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
-from datetime import datetime
+from datetime import datetime, timedelta, timezone
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -13,16 +13,30 @@ from tilth.storage.location import Location
 from tilth.storage.parquet import parquet_writer
 
 
+class Replay:
+    """Archived rows, given out by UTC calendar month of ``arrived_at``, and a clock that moves on with them."""
+
+    def __init__(self, archived: DataFrame) -> None:
+        self.archived = archived
+        self._micros = 0
+
+    def __iter__(self) -> Iterator[DataFrame]:
+        """The months, oldest first. Each is a plain range filter, so its scan skips the others' row groups."""
+        micros = F.unix_micros("arrived_at")
+        spans = self.archived.groupBy(arrival_month().alias("month")).agg(F.min(micros), F.max(micros)).drop("month")
+        for first, last in sorted(spans.collect()):
+            self._micros = last
+            start, end = F.timestamp_micros(F.lit(first)), F.timestamp_micros(F.lit(last))
+            yield self.archived.where(F.col("arrived_at").between(start, end))
+
+    def now(self) -> datetime:
+        """The latest arrival given out so far."""
+        return datetime(1970, 1, 1, tzinfo=timezone.utc) + timedelta(microseconds=self._micros)
+
+
 def by_arrival_month(archived: DataFrame) -> Iterator[DataFrame]:
-    """The rows of each UTC calendar month of ``arrived_at``, oldest month first.
-
-    Each month is a plain range filter, so its scan skips the row groups of other months.
-    """
-    micros = F.unix_micros("arrived_at")
-    spans = archived.groupBy(arrival_month().alias("month")).agg(F.min(micros), F.max(micros)).drop("month")
-    for first, last in sorted(spans.collect()):
-        start, end = F.timestamp_micros(F.lit(first)), F.timestamp_micros(F.lit(last))
-        yield archived.where(F.col("arrived_at").between(start, end))
+    """The months of a :class:`Replay`, where its clock is of no interest."""
+    return iter(Replay(archived))
 
 
 def split_at(archived: DataFrame, instant: datetime) -> tuple[DataFrame, DataFrame]:

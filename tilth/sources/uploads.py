@@ -33,9 +33,13 @@ def is_candidate() -> Column:
     return F.col("path").endswith(".parquet") & ~F.col("path").contains("/")
 
 
-def list_candidates(folder: Location) -> DataFrame:
-    """The candidates in a folder, none if it is missing. Each action lists anew, so stage the result."""
-    folders = folder.spark.range(1, numPartitions=1).select(F.lit(folder.uri).alias("folder"))
+def list_candidates(folder: Location, occasions: DataFrame | None = None) -> DataFrame:
+    """The candidates in a folder, none if it is missing. Each action lists anew, so stage the result.
+
+    The folder is listed once, or once for each row of ``occasions``, which may be a stream.
+    """
+    occasions = folder.spark.range(1, numPartitions=1) if occasions is None else occasions
+    folders = occasions.select(F.lit(folder.uri).alias("folder"))
     return run_file_task(folders, file_tasks.list_folders, struct(FILE_SCHEMA, folder=STRING)).where(is_candidate())
 
 

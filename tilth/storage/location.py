@@ -74,27 +74,32 @@ class Location:
         draft = self._draft()
         with closing(self._file_system.create(draft._path)) as stream:
             stream.write(json.dumps(content).encode())
-        self._replace_with(draft)
+        draft.move_to(self)
 
     def copy_from(self, source: Location) -> None:
         """Replace this file in the same way with a copy of ``source``, which may be on another file system."""
         draft = self._draft()
         copy = self._hadoop("FileUtil").copy
         copy(source._file_system, source._path, self._file_system, draft._path, False, self._configuration)
-        self._replace_with(draft)
+        draft.move_to(self)
+
+    def move_to(self, target: Location) -> None:
+        """Rename this file or folder. A file that is already at ``target`` gives way to it in one step."""
+        target.parent.make_folder()
+        if target.exists():
+            rename = self._hadoop("Options$Rename")
+            options = self.spark.sparkContext._gateway.new_array(rename, 1)
+            options[0] = rename.OVERWRITE
+            context = self._hadoop("FileContext").getFileContext(self._file_system.getUri(), self._configuration)
+            context.rename(self._qualified, target._qualified, options)
+        elif not self._file_system.rename(self._path, target._path):
+            raise OSError(f"{self.path} could not be renamed to {target.path}")
 
     def _draft(self) -> Location:
         if self._file_system.isDirectory(self._path):
             raise IsADirectoryError(self.path)
         return self.parent / f".{self.name}.{uuid.uuid4().hex}"
 
-    def _replace_with(self, draft: Location) -> None:
-        rename = self._hadoop("Options$Rename")
-        options = self.spark.sparkContext._gateway.new_array(rename, 1)
-        options[0] = rename.OVERWRITE
-        context = self._hadoop("FileContext").getFileContext(self._file_system.getUri(), self._configuration)
-        context.rename(draft._path, self._qualified, options)
-
     def _hadoop(self, class_name: str) -> JavaClass:
         return getattr(self.spark._jvm, f"org.apache.hadoop.fs.{class_name}")
 

@@ -41,6 +41,7 @@ class Progress:
     def __init__(self, location: Location) -> None:
         self.ledger = BatchTable(location / "ledger", struct(path=STRING, processed_at=TIMESTAMP))
         self.manifests = BatchTable(location / "manifests", VERDICT_SCHEMA)
+        self.withdrawn = BatchTable(location / "withdrawn", struct(path=STRING))
         self._open_batch = location / "open_batch.json"
 
     def unfinished(self) -> FileBatch | None:
@@ -54,6 +55,15 @@ class Progress:
         """The files whose path has no ledger entry. A file rewritten after its entry is not among them."""
         return files.join(self.ledger.read().select("path").distinct(), "path", "left_anti")
 
+    def not_withdrawn(self, files: DataFrame) -> DataFrame:
+        """The files that are not those of a withdrawn batch."""
+        return files.join(self.withdrawn.read(), "path", "left_anti") if self.withdrawn.batch_ids() else files
+
+    def withdraw(self, batch_id: int) -> None:
+        """Keep the files of a committed batch out of every later run, rebuilds included."""
+        if batch_id in self.ledger.batch_ids() and self.withdrawn.read(batch_id).isEmpty():
+            self.withdrawn.write(batch_id, self.ledger.read(batch_id))
+
     def propose(self, verdicts: DataFrame, rebuild: bool) -> FileBatch:
         """Save judged files as the manifest of the next batch."""
         batch_id = max([self._open_batch.read_json().get("batch_id", 0), *self.ledger.batch_ids()]) + 1

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+from dataclasses import replace
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,9 +13,19 @@ from pyspark.sql.types import StructType
 
 from tilth.functions.clock import month_text
 from tilth.operators.profiling import FILE_PROFILE_SCHEMA, VALUE_PROFILE_SCHEMA
-from tilth.operators.summaries import STORED_DAILY_SCHEMA, STORED_SENSOR_SCHEMA
-from tilth.schema import BIGINT, FINDING_SCHEMA, PUBLISHED_SCHEMA, SERIES, STRING, UPLOADED_SCHEMA, struct
-from tilth.sources.extra_columns import ExtraColumn, extra_schema
+from tilth.operators.summaries import STORED_DAILY_SCHEMA, STORED_HOURLY_SCHEMA, STORED_SENSOR_SCHEMA
+from tilth.schema import (
+    ACCOUNT_SCHEMA,
+    BIGINT,
+    EXTRAS_SCHEMA,
+    FINDING_SCHEMA,
+    PUBLISHED_SCHEMA,
+    SERIES,
+    STRING,
+    UPLOADED_SCHEMA,
+    struct,
+)
+from tilth.settings import Calibration, Rules, RuleSet
 from tilth.sources.inspection import QUARANTINE_SCHEMA
 from tilth.storage.location import Location
 from tilth.storage.progress import Progress
@@ -22,59 +35,75 @@ TIME_ORDER = ("timestamp_dt", "sensor_id")
 
 
 class Store:
-    """The published readings, their summaries, what each run found, and the progress of the runs."""
+    """The published readings, their summaries, what each run found, and the progress of the runs.
+
+    Attributes:
+        readings: The published readings, each with its ``extras`` and the ``batch_id`` that brought it.
+        hourly_archive: What is left of expired readings.
+        accounts: Where the rows of each batch went.
+        raw: Uploaded rows as they came, kept by runs that only ingest.
+    """
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.spark = spark
         self.location = root = Location(spark, path)
+        self.readings = table_by_date(root / "readings", struct(PUBLISHED_SCHEMA, EXTRAS_SCHEMA, batch_id=BIGINT))
         self.daily_summary = table_by_month(root / "daily_summary", STORED_DAILY_SCHEMA)
         self.sensor_summary = Table(root / "sensor_summary", STORED_SENSOR_SCHEMA, order_by=SERIES)
+        self.hourly_archive = Table(root / "hourly_archive", STORED_HOURLY_SCHEMA, ["date"], [*SERIES, "hour_start"])
         self.quality = BatchTable(root / "quality", FINDING_SCHEMA)
+        self.accounts = BatchTable(root / "accounts", ACCOUNT_SCHEMA)
+        self.raw = BatchTable(root / "raw", struct(UPLOADED_SCHEMA, EXTRAS_SCHEMA))
         self.file_profiles = BatchTable(root / "file_profiles", struct(struct(path=STRING), FILE_PROFILE_SCHEMA))
         self.value_profiles = BatchTable(root / "value_profiles", struct(struct(path=STRING), VALUE_PROFILE_SCHEMA))
         self.quarantine = Table(root / "quarantine", QUARANTINE_SCHEMA)
         self.progress = Progress(root / "progress")
-        self._extra_columns = root / "extra_columns.json"
         self._conventions = root / "conventions.json"
 
-    @property
-    def readings(self) -> Table:
-        """The published readings, each with the ``batch_id`` that brought it and any extra columns."""
-        schema = struct(PUBLISHED_SCHEMA, extra_schema(self.extra_columns()), batch_id=BIGINT)
-        return table_by_date(self.location / "readings", schema)
-
-    @property
-    def raw(self) -> BatchTable:
-        """Uploaded rows as they came, kept by runs that only ingest."""
-        return BatchTable(self.location / "raw", struct(UPLOADED_SCHEMA, extra_schema(self.extra_columns())))
-
     def read_dates(self, first: date, last: date) -> DataFrame:
         """The published readings of the local dates from ``first`` to ``last``; no other folder is opened."""
-        readings = self.readings
-        wanted = [day for day in readings.partitions() if first.isoformat() <= day <= last.isoformat()]
-        return readings.read(wanted).where(F.col("date").between(first, last))
-
-    def extra_columns(self) -> list[ExtraColumn]:
-        """Every extra column that an upload has brought so far."""
-        return [ExtraColumn(**column) for column in self._extra_columns.read_json().get("columns", [])]
+        wanted = [day for day in self.readings.partitions() if first.isoformat() <= day <= last.isoformat()]
+        return self.readings.read(wanted).where(F.col("date").between(first, last))
 
-    def save_extra_columns(self, columns: list[ExtraColumn]) -> None:
-        """Declare the extra columns; do so before writing rows that have them."""
-        self._extra_columns.write_json({"columns": [column._asdict() for column in columns]})
+    def conventions(self) -> dict:
+        """What all batches agree on: the ``feed`` that numbers them, and ``zone``, ``calibration`` and ``ranges``."""
+        return self._conventions.read_json()
 
-    def require(self, **conventions: str) -> None:
+    def require(self, feed: str, rules: Rules | None = None) -> None:
         """Refuse to add to history that was built under other conventions."""
-        saved = self._conventions.read_json()
-        for name, value in conventions.items():
-            if saved.get(name, value) != value:
+        saved = self.conventions()
+        for name, value in self._described(feed, rules).items():
+            if saved and saved.get(name) != value:
                 raise ValueError(
-                    f"{self.location.path} was built with {name} {saved[name]!r}, not {value!r}. "
-                    "Rebuild it or use another output folder."
+                    f"{self.location.path} was built with {name} {saved.get(name)!r}, not {value!r}. "
+                    "Recalibrate or rebuild it, or use another output folder."
                 )
 
-    def adopt(self, **conventions: str) -> None:
-        """Record what all batches must agree on: the zone of the dates, and the feed that numbers the batches."""
-        self._conventions.write_json(conventions)
+    def adopt(self, feed: str, rules: Rules | None = None) -> None:
+        """Record the conventions that later batches have to follow."""
+        self._conventions.write_json(self._described(feed, rules))
+
+    @contextmanager
+    def changing_rules(self, rules: Rules) -> Iterator[None]:
+        """Refuse every batch until the block has succeeded, and then those without these calibration and ranges."""
+        saved = self.conventions()
+        if saved:
+            self._conventions.write_json(saved | {"calibration": "of a recalibration that has not finished"})
+        yield
+        if saved:
+            self.adopt(saved["feed"], replace(rules, zone=saved.get("zone", rules.zone)))
+
+    def _described(self, feed: str, rules: Rules | None) -> dict:
+        if rules is None:
+            return {"feed": feed}
+        calibration, ranges = self._comparable(rules.calibration, Calibration()), self._comparable(rules.ranges)
+        return {"feed": feed, "zone": rules.zone, "calibration": calibration, "ranges": ranges}
+
+    def _comparable(self, rules: RuleSet, without_effect: tuple | None = None) -> dict | str:
+        if isinstance(rules, str):
+            digest = self.spark.read.parquet(rules).agg(F.hex(F.bit_xor(F.xxhash64("*")))).first()[0]
+            return f"of a table with digest {digest}"
+        return {name: list(pair) for name, pair in rules.items() if pair != without_effect}
 
 
 def table_by_date(location: Location, schema: StructType) -> Table:
@@ -82,16 +111,6 @@ def table_by_date(location: Location, schema: StructType) -> Table:
     return Table(location, schema, partition_by=["date"], order_by=TIME_ORDER)
 
 
-def table_by_sensor_day(location: Location, schema: StructType) -> Table:
-    """Readings in one folder per local date and sensor, so that a sensor-day can be replaced alone.
-
-    The folder is named by a digest of the id, because ids may be empty, too long for a file name, or
-    differ only in case. Expect very many small files unless sensors report often.
-    """
-    sensor_key = F.sha2("sensor_id", 224)
-    return Table(location, schema, ["date", "sensor_key"], ["timestamp_dt"], derived={"sensor_key": sensor_key})
-
-
 def table_by_month(location: Location, schema: StructType) -> Table:
     """Rows per series and date in one folder per month, which is about the size of one date of readings."""
     return Table(location, schema, ["month"], ["date", *SERIES], derived={"month": month_text(F.col("date"))})

@@ -2,11 +2,15 @@
 
 The first write makes a folder for the table's drafts under ``_tables`` beside it. A location that has content but
 no such folder belongs to somebody else and is never written to.
+
+Files and partitions that leave a table without a successor are not deleted. They are moved to ``retired`` in that
+folder, for whoever runs the jobs to delete or restore.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Collection, Mapping, Sequence
+from collections.abc import Callable, Collection, Iterable, Mapping, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter
@@ -14,9 +18,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tilth.schema import BIGINT, STRING, struct
-from tilth.storage.location import Location
+from tilth.storage.location import Location, OwnFolder
 from tilth.storage.parquet import parquet_writer
 
+_RENAMES_AT_ONCE = 8
+
 
 @dataclass(frozen=True)
 class Table:
@@ -49,31 +55,37 @@ class Table:
         values = rows.withColumns(dict(self.derived)).select(F.col(self.partition_by[0]).cast("string"))
         return [value for (value,) in values.distinct().collect()]
 
+    def files_of(self, rows: DataFrame) -> list[str]:
+        """The paths below the table's folder that ``rows`` name by their partition and ``file_name``."""
+        folders = [F.concat(F.lit(f"{name}="), F.col(name).cast("string")) for name in self.partition_by]
+        paths = rows.withColumns(dict(self.derived)).select(F.concat_ws("/", *folders, "file_name"))
+        return sorted(path for (path,) in paths.distinct().collect())
+
     def read(self, partitions: Collection[str] | None = None) -> DataFrame:
         """All rows, or those of some outermost partitions without even listing the others' files."""
-        if partitions is None:
-            folders = [self.location] if self.exists() else []
-        else:
-            stored = sorted(set(partitions) & set(self.partitions()))
-            folders = [self.location / f"{self.partition_by[0]}={value}" for value in stored]
-        on_disk = struct(self.schema, **dict.fromkeys(self.derived, STRING))
-        return _scan(self.location, on_disk, folders).select(self.schema.names)
+        return _scan(self.location, self._stored_schema, self._folders(partitions)).select(self.schema.names)
 
-    def read_with_positions(self) -> DataFrame:
-        """All rows, each with the ``file_name`` and ``row_index`` at which it is stored."""
-        if not self.exists():
-            return _scan(self.location, struct(self.schema, file_name=STRING, row_index=BIGINT), [])
-        return self.read().select("*", "_metadata.file_name", "_metadata.row_index")
+    def read_with_positions(self, partitions: Collection[str] | None = None) -> DataFrame:
+        """Like :meth:`read`, with the ``file_name`` and ``row_index`` at which each row is stored."""
+        return self._positioned(self._folders(partitions))
+
+    def read_files(self, files: Iterable[str]) -> DataFrame:
+        """The rows of those of the files that exist, with their ``file_name``."""
+        wanted = [self.location / file for file in files]
+        return self._positioned([file for file in wanted if file.exists()]).drop("row_index")
 
     def append(self, rows: DataFrame) -> None:
         """Add rows as new files."""
         self.recover()
-        self._writer(rows).mode("append").save()
+        self._writer(rows).mode("append").save(self.location.path)
 
     def overwrite(self, rows: DataFrame) -> None:
-        """Replace the whole table, including partitions that ``rows`` do not touch."""
-        self._writer(rows).mode("overwrite").option("partitionOverwriteMode", "static").save()
-        self._state.write_json({})
+        """Replace the whole table, including partitions that ``rows`` do not touch. A new table appears whole."""
+        if self.exists():
+            self._writer(rows).mode("overwrite").option("partitionOverwriteMode", "static").save(self.location.path)
+        else:
+            self.draft(lambda draft: self._writer(rows).save(draft.path)).move_to(self.location)
+        self.state.write_json({})
 
     def replace_partitions(self, rows: DataFrame) -> None:
         """Replace exactly the innermost partitions that ``rows`` fall into; other files stay untouched."""
@@ -87,23 +99,57 @@ class Table:
         new content is first saved as a draft, from which :meth:`recover` can finish the swap. Call that
         before reading the rows to rewrite.
         """
-        _claim(self.location)
-        draft = _drafts_of(self.location).new_folder("draft")
-        try:
-            parquet_writer(rows.select(self.schema.names)).save(draft.path)
-        except Exception:
-            draft.remove()
-            raise
-        self._state.write_json({"pending_draft": draft.name})
+        draft = self.draft(lambda draft: parquet_writer(rows.select(self.schema.names)).save(draft.path))
+        self.state.write_json({"pending_draft": draft.name})
         self.recover()
         draft.remove()
 
+    def replace_files(self, files: Collection[str], rows: DataFrame, added: DataFrame | None = None) -> None:
+        """Give some files new content and add further rows as new files, writing every row just once.
+
+        The files are written to a draft and then renamed into place, which :meth:`recover` can finish. Call that
+        before reading the rows to replace.
+
+        Args:
+            files: Paths as from :meth:`files_of`. One that gets no rows is retired.
+            rows: Their content, each row with the ``file_name`` that it goes to. One task writes each file.
+            added: Rows that go to as many new files as their size calls for.
+        """
+        keys = [*self.partition_by, "file_name"]
+
+        def write(draft: Location) -> None:
+            placed = rows.select(*self.schema.names, "file_name").withColumns(dict(self.derived)).repartition(*keys)
+            if added is not None:
+                name = F.concat(F.lit("part-"), F.spark_partition_id(), F.lit(f"-{draft.name[-32:]}.snappy.parquet"))
+                placed = placed.unionByName(self._balanced(added).withColumn("file_name", name))
+            parquet_writer(placed.sortWithinPartitions(*keys, *self.order_by)).partitionBy(*keys).save(draft.path)
+
+        draft = self.draft(write)
+        emptied = sorted(set(files) - set(self._drafted_files(draft)))
+        self.state.write_json({"pending_files": draft.name, "emptied": emptied})
+        self.recover()
+        draft.remove()
+
+    def retire(self, partitions: Collection[str]) -> None:
+        """Take some outermost partitions out of the table."""
+        self.recover()
+        self._retire([folder.name for folder in self._folders(partitions)])
+
     def recover(self) -> None:
-        """Finish a :meth:`rewrite` that was stopped, if there is one."""
-        if name := self._state.read_json().get("pending_draft"):
-            draft = _drafts_of(self.location) / name
+        """Finish a :meth:`rewrite` or :meth:`replace_files` that was stopped, if there is one."""
+        state = self.state.read_json()
+        if name := state.get("pending_draft"):
+            draft = self.state.parent / name
             self._swap_in(_scan(draft, self.schema, [draft]))
-            self._state.write_json({})
+        elif name := state.get("pending_files"):
+            drafted = self._drafted_files(self.state.parent / name)
+            with ThreadPoolExecutor(_RENAMES_AT_ONCE) as pool:
+                list(pool.map(Location.move_to, drafted.values(), [self.location / file for file in drafted]))
+            self._retire(state["emptied"])
+            folders = {file.rpartition("/")[0] for file in state["emptied"]} - {""}
+            self._retire([folder for folder in folders if not (self.location / folder).children()])
+        if name:
+            self.state.write_json({})
 
     def merge(self, changes: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame]) -> None:
         """Replace the partitions that ``changes`` touch with ``combine(their stored rows, changes)``.
@@ -121,20 +167,66 @@ class Table:
         """Insert rows with new ``keys``, replace those with known ones and keep the rest."""
         self.merge(changes, lambda stored, new: upserted(stored, new, keys))
 
+    def draft(self, write: Callable[[Location], None]) -> OwnFolder:
+        """A new folder on the table's file system, filled by ``write``."""
+        _claim(self.location)
+        draft = _drafts_of(self.location).new_folder("draft")
+        try:
+            write(draft)
+        except Exception:
+            draft.remove()
+            raise
+        return draft
+
     @property
-    def _state(self) -> Location:
+    def state(self) -> Location:
+        """The JSON file, beside the drafts, that names a draft which has yet to be put in place."""
         return _drafts_of(self.location) / "state.json"
 
+    @property
+    def _stored_schema(self) -> StructType:
+        return struct(self.schema, **dict.fromkeys(self.derived, STRING))
+
+    def _folders(self, partitions: Collection[str] | None) -> list[Location]:
+        if partitions is None:
+            return [self.location] if self.exists() else []
+        stored = sorted(set(partitions) & set(self.partitions()))
+        return [self.location / f"{self.partition_by[0]}={value}" for value in stored]
+
+    def _positioned(self, paths: Sequence[Location]) -> DataFrame:
+        if not paths:
+            return _scan(self.location, struct(self.schema, file_name=STRING, row_index=BIGINT), [])
+        rows = _scan(self.location, self._stored_schema, paths)
+        return rows.select(*self.schema.names, "_metadata.file_name", "_metadata.row_index")
+
+    def _drafted_files(self, draft: Location) -> dict[str, Location]:
+        """The files that are still in a draft of :meth:`replace_files`, by their path in the table."""
+        paths = [[]]
+        for prefix in [*(f"{name}=" for name in self.partition_by), "file_name=", "part-"]:
+            below = [(path, (draft / "/".join(path)).children()) for path in paths]
+            paths = [[*path, name] for path, names in below for name in names if name.startswith(prefix)]
+        return {"/".join([*path[:-2], path[-2].removeprefix("file_name=")]): draft / "/".join(path) for path in paths}
+
+    def _retire(self, paths: Iterable[str]) -> None:
+        retired = (_drafts_of(self.location) / "retired").new_folder("files")
+        for path in paths:
+            if (self.location / path).exists():
+                _claim(self.location)
+                (self.location / path).move_to(retired / path)
+
     def _swap_in(self, rows: DataFrame) -> None:
-        self._writer(rows).mode("overwrite").option("partitionOverwriteMode", "dynamic").save()
+        self._writer(rows).mode("overwrite").option("partitionOverwriteMode", "dynamic").save(self.location.path)
+
+    def _balanced(self, rows: DataFrame) -> DataFrame:
+        """Rebalancing gathers a partition into few files but still splits one that is too large for a task."""
+        return rows.select(self.schema.names).withColumns(dict(self.derived)).hint("rebalance", *self.partition_by)
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
         _claim(self.location)
-        # Rebalancing gathers a partition into few files but still splits one that is too large for a task.
-        rows = rows.select(self.schema.names).withColumns(dict(self.derived)).hint("rebalance", *self.partition_by)
+        rows = self._balanced(rows)
         if self.order_by:
             rows = rows.sortWithinPartitions(*self.partition_by, *self.order_by)
-        return parquet_writer(rows).partitionBy(*self.partition_by).option("path", self.location.path)
+        return parquet_writer(rows).partitionBy(*self.partition_by)
 
 
 @dataclass(frozen=True)

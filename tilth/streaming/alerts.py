@@ -2,33 +2,30 @@
 
 from __future__ import annotations
 
-from datetime import timedelta
+from collections.abc import Callable, Collection
+from datetime import datetime, timedelta, timezone
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tilth.functions.clock import later
+from tilth.functions.clock import later, local_date, month_text
 from tilth.operators.calibration import calibrate, out_of_range
 from tilth.operators.localize import usable_readings
-from tilth.schema import SERIES, SERIES_SCHEMA, STRING, TIMESTAMP, struct
+from tilth.schema import SERIES, SERIES_SCHEMA, TIMESTAMP, struct
 from tilth.settings import Rules
 from tilth.storage.location import Location
 from tilth.storage.scratch import scratch_scope, stage
+from tilth.storage.series_table import SeriesTable
 from tilth.storage.table import Table
-from tilth.streaming.job import StreamJob, append_to_table
+from tilth.streaming.job import StreamJob, append_to_table, ticks
 
 # A reading is due every hour, but gateways upload once a day and up to an hour off schedule.
 PATIENCE = timedelta(hours=1 + 24 + 1)
 
-# A spell in which a series kept reporting, and the silence that followed it.
-_SPELL_SCHEMA = struct(
-    SERIES_SCHEMA,
-    first_contact=TIMESTAMP,
-    last_contact=TIMESTAMP,
-    raised_at=TIMESTAMP,
-    cleared_at=TIMESTAMP,
-    state=STRING,
-)
+# A spell in which a series kept reporting, and the same with the silence that followed it.
+_SPELL_SCHEMA = struct(SERIES_SCHEMA, first_contact=TIMESTAMP, last_contact=TIMESTAMP)
+_SILENCE_SCHEMA = struct(_SPELL_SCHEMA, raised_at=TIMESTAMP, cleared_at=TIMESTAMP)
+_SPELL = [*SERIES, "first_contact"]
 
 
 def anomaly_alerts(deliveries: DataFrame, output: Location, rules: Rules) -> StreamJob:
@@ -37,46 +34,106 @@ def anomaly_alerts(deliveries: DataFrame, output: Location, rules: Rules) -> Str
     return append_to_table(alerts.select(*SERIES, "timestamp_dt", "value", "side", "expected", "source_file"), output)
 
 
-def silence_alerts(deliveries: DataFrame, output: Location, rules: Rules, patience: timedelta = PATIENCE) -> StreamJob:
+def silence_alerts(
+    deliveries: DataFrame,
+    output: Location,
+    rules: Rules,
+    patience: timedelta = PATIENCE,
+    clock: Callable[[], datetime] = lambda: datetime.now(timezone.utc),
+) -> StreamJob:
     """One alert each time no usable reading of a series arrives for longer than ``patience``.
 
-    An alert is ``open`` from ``raised_at`` until the series reports again, and ``cleared`` from then on. Time is
-    the time of arrival, and the present is the latest arrival from any series, so a wrong device clock can
-    neither raise nor hide an alert. The result does not depend on how the stream is cut or ordered.
+    An alert is in the table ``open`` from ``raised_at`` until the series reports again, and in ``cleared`` from then
+    on. Every trigger asks the ``clock``, also one without a delivery, so alerts open even if the whole fleet is
+    silent. Contacts count by their time of arrival, so a wrong device clock can neither raise nor hide an alert. The
+    result does not depend on how the stream is cut or ordered.
     """
-    spells = Table(output / "table", _SPELL_SCHEMA, order_by=[*SERIES, "first_contact"])
+    silences = _Silences(output, patience)
 
-    def note_contacts(batch: DataFrame, _: int) -> None:
+    def review(batch: DataFrame, _: int) -> None:
         with scratch_scope():
-            spells.recover()
-            contacts = stage(batch.distinct(), "contacts", output.spark)
-            spells.rewrite(_merge_spells(spells.read().select(contacts.columns).union(contacts), patience))
-
-    def alerts() -> DataFrame:
-        return spells.read().where(F.col("state") != "reporting").drop("first_contact")
-
-    contact = [F.col("arrived_at").alias(name) for name in ("first_contact", "last_contact")]
-    stream = usable_readings(deliveries, rules).select(*SERIES, *contact)
-    return StreamJob(stream.writeStream.foreachBatch(note_contacts), output, alerts)
+            contacts = stage(_by_period(batch.dropna(), patience), "contacts", output.spark)
+            silences.raise_overdue(clock(), silences.note(contacts))
+
+    contacts = usable_readings(deliveries, rules).select(*SERIES, "arrived_at", "arrived_at").toDF(*_SPELL_SCHEMA.names)
+    stream = contacts.unionByName(ticks(output.spark), allowMissingColumns=True)
+    return StreamJob(stream.writeStream.foreachBatch(review), output, silences.alerts)
+
+
+class _Silences:
+    """Each series' latest spell, kept apart from the earlier ones so that a delivery need not read those."""
+
+    def __init__(self, output: Location, patience: timedelta) -> None:
+        self.patience = patience
+        month = {"month": month_text(local_date(F.col("first_contact"), "UTC"))}
+        self.cleared = SeriesTable(Table(output / "cleared", _SILENCE_SCHEMA, ["month"], _SPELL, derived=month))
+        self.latest = SeriesTable(Table(output / "latest", _SILENCE_SCHEMA))
+        self.open = SeriesTable(Table(output / "open", _SILENCE_SCHEMA, order_by=SERIES))
+        # For each file of latest spells, the second at which the next of them falls overdue.
+        self._due = output / "due.json"
+
+    def alerts(self) -> DataFrame:
+        state = F.when(F.col("cleared_at").isNull(), "open").otherwise("cleared")
+        return self.open.read().union(self.cleared.read()).drop("first_contact").withColumn("state", state)
+
+    def note(self, contacts: DataFrame) -> list[str]:
+        """Merge contacts into the spells, and return the files of latest spells that they belong in.
+
+        A spell leaves one table only after the other has taken it in, so stopping between the writes loses nothing.
+        """
+        files = self.latest.files_of(contacts)
+        if not files:
+            return files
+        latest = self.latest.read(files)
+        reopened = self._history_before(contacts, latest)
+        known = latest.union(self.cleared.read(reopened)).select(_SPELL_SCHEMA.names)
+        spells = stage(_merge_spells(known.union(contacts), self.patience), "spells")
+        ended = spells.where(F.col("cleared_at").isNotNull())
+        self.cleared.upsert(ended, _SPELL)
+        self.latest.replace(files, spells.where(F.col("cleared_at").isNull()))
+        if reopened:
+            self.cleared.replace(reopened, self.cleared.read(reopened).join(ended, _SPELL, "left_semi"))
+        return files
+
+    def raise_overdue(self, now: datetime, changed_files: Collection[str]) -> None:
+        """Bring the open alerts up to date, reading only the files that have changed or fallen due."""
+        due = self._due.read_json()
+        files = sorted({*changed_files, *(file for file, second in due.items() if second < now.timestamp())})
+        if files:
+            latest, overdue = self.latest.read(files), F.col("raised_at") < F.lit(now)
+            self.open.replace(files, latest.where(overdue))
+            waiting = self.latest.placed(latest.where(~overdue)).groupBy("file_name")
+            next_due = dict(waiting.agg(F.unix_seconds(F.min("raised_at"))).collect())
+            self._due.write_json({file: second for file, second in due.items() if file not in files} | next_due)
+
+    def _history_before(self, contacts: DataFrame, latest: DataFrame) -> list[str]:
+        """The files of earlier spells that contacts can change, which takes one from before its series' latest."""
+        since = latest.select(*SERIES, F.col("first_contact").alias("since"))
+        backdated = contacts.join(since, list(SERIES)).where(F.col("first_contact") < F.col("since"))
+        self.cleared.table.recover()
+        months = self.cleared.table.partitions()
+        return [f"month={month}/{file}" for file in self.latest.files_of(backdated) for month in months]
+
+
+def _by_period(spells: DataFrame, patience: timedelta) -> DataFrame:
+    """Spells that begin in the same period belong together anyway, which bounds what a busy series leaves to sort."""
+    period = F.floor(F.unix_micros("first_contact") / (patience / timedelta(microseconds=1)))
+    return spells.groupBy(*SERIES, period).agg(*_extent()).select(_SPELL_SCHEMA.names)
 
 
 def _merge_spells(spells: DataFrame, patience: timedelta) -> DataFrame:
     """Join spells that lie within ``patience`` of each other; a spell given twice counts once."""
-    extent = [F.min("first_contact").alias("first_contact"), F.max("last_contact").alias("last_contact")]
-    # Spells that begin in the same period belong together anyway, which bounds what a busy series leaves to sort.
-    period = F.floor(F.unix_micros("first_contact") / (patience / timedelta(microseconds=1)))
     in_order = Window.partitionBy(*SERIES).orderBy("first_contact")
     heard_until = F.max("last_contact").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
-    now = spells.agg(F.max("last_contact")).scalar()
-    state = F.when(F.col("cleared_at").isNotNull(), "cleared").when(F.col("raised_at") < now, "open")
     return (
-        spells.groupBy(*SERIES, period)
-        .agg(*extent)
-        .withColumn("after_silence", F.col("first_contact") > later(heard_until, patience))
+        spells.withColumn("after_silence", F.col("first_contact") > later(heard_until, patience))
         .withColumn("spell", F.count_if("after_silence").over(in_order))
         .groupBy(*SERIES, "spell")
-        .agg(*extent)
+        .agg(*_extent())
         .withColumn("raised_at", later(F.col("last_contact"), patience))
         .withColumn("cleared_at", F.lead("first_contact").over(in_order))
-        .withColumn("state", state.otherwise("reporting"))
     )
+
+
+def _extent() -> list[Column]:
+    return [F.min("first_contact").alias("first_contact"), F.max("last_contact").alias("last_contact")]

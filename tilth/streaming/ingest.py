@@ -2,18 +2,19 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 from tilth.operators.cleaning import nan_as_null
 from tilth.plans.publish import process_batch
+from tilth.plans.run import run_job
 from tilth.schema import PUBLISHED_SCHEMA, READING_COLUMNS, READING_SCHEMA
 from tilth.settings import JobSettings, Rules
+from tilth.sources.uploads import list_candidates
 from tilth.storage.location import Location
 from tilth.storage.scratch import scratch_scope
 from tilth.storage.store import Store
 from tilth.storage.table import BatchTable
-from tilth.streaming.job import StreamJob, append_to_table
+from tilth.streaming.job import StreamJob, append_to_table, sightings, ticks
 
 
 def raw_readings(deliveries: DataFrame, output: Location) -> StreamJob:
@@ -22,23 +23,13 @@ def raw_readings(deliveries: DataFrame, output: Location) -> StreamJob:
 
 
 def first_occurrences(deliveries: DataFrame, output: Location) -> StreamJob:
-    """Append each reading the first time it is seen and never again, however much later it is repeated.
-
-    ``dropDuplicates`` on a stream shuffles every copy of a reading to one task. An aggregation collapses the
-    copies first; a reading is new as long as the first and the last batch that held it are the same.
-    """
+    """Append each reading the first time it is seen and never again, however much later it is repeated."""
     table = BatchTable(output / "table", READING_SCHEMA)
-    sightings = (
-        nan_as_null(deliveries)
-        .withColumn("batch_time", F.current_timestamp())
-        .groupBy(*READING_COLUMNS)
-        .agg((F.min("batch_time") == F.max("batch_time")).alias("is_new"))
-    )
 
     def append_new(changes: DataFrame, batch_id: int) -> None:
         table.write(batch_id, changes.where("is_new"))
 
-    writer = sightings.writeStream.outputMode("update").foreachBatch(append_new)
+    writer = sightings(nan_as_null(deliveries), READING_COLUMNS).writeStream.outputMode("update").foreachBatch(append_new)
     return StreamJob(writer, output, lambda: table.read().drop("batch_id"))
 
 
@@ -47,8 +38,8 @@ def published_readings(
 ) -> StreamJob:
     """The whole job, continuously: each micro-batch is transformed, assessed and merged into a store at ``output``."""
     store = Store(output.spark, output.path)
-    store.require(feed="stream", zone=rules.zone)
-    store.adopt(feed="stream", zone=rules.zone)
+    store.require("stream", rules)
+    store.adopt("stream", rules)
     report_file = report_file or output / JobSettings.report_file
 
     def publish(batch: DataFrame, batch_id: int) -> None:
@@ -57,3 +48,21 @@ def published_readings(
 
     writer = deliveries.select(*READING_COLUMNS).writeStream.foreachBatch(publish)
     return StreamJob(writer, output, lambda: store.readings.read().select(PUBLISHED_SCHEMA.names))
+
+
+def published_uploads(spark: SparkSession, settings: JobSettings) -> StreamJob:
+    """The whole job, continuously, on a folder of untrusted uploads; no bad file stops it or its restart.
+
+    Spark's file source passes over empty files and never offers a repaired one again. So this stream carries the
+    folder's listing instead, and the ledger decides what is new. Each micro-batch is one run of the scheduled job,
+    with which the stream can therefore take turns on a store.
+    """
+    store = Store(spark, settings.output_dir)
+
+    def publish(candidates: DataFrame, _: int) -> None:
+        if store.progress.unfinished():
+            run_job(spark, settings)
+        run_job(spark, settings, candidates=candidates)
+
+    writer = list_candidates(Location(spark, settings.input_dir), ticks(spark)).writeStream.foreachBatch(publish)
+    return StreamJob(writer, store.location, lambda: store.readings.read().select(PUBLISHED_SCHEMA.names))

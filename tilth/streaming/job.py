@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import threading
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 
@@ -28,7 +28,7 @@ def watch(folder: Location, max_files: int | None = None) -> DataFrame:
     """A stream of the readings in the Parquet files that appear in ``folder``, each file read once.
 
     Rows without ``source_file`` or ``arrived_at`` get the name and the time of their file. Files are read with the
-    declared schema and are not judged one by one; untrusted uploads belong to :func:`tilth.plans.run.run_job`.
+    declared schema and are not judged one by one; for untrusted ones see :func:`~.ingest.published_uploads`.
     """
     folder.make_folder()
     reader = folder.spark.readStream.schema(DELIVERED_SCHEMA).option("pathGlobFilter", "*.parquet")
@@ -42,6 +42,21 @@ def watch(folder: Location, max_files: int | None = None) -> DataFrame:
     )
 
 
+def ticks(spark: SparkSession) -> DataFrame:
+    """A stream with one row, of no columns, at every trigger: for jobs that have work to do even if nothing arrives."""
+    return spark.readStream.format("rate-micro-batch").options(rowsPerBatch=1, numPartitions=1).load().select()
+
+
+def sightings(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """A streaming aggregate that says of each key in a batch whether it ``is_new``, however long ago it was seen.
+
+    ``dropDuplicates`` on a stream shuffles every copy of a key to one task. An aggregation collapses the copies
+    first; a key is new as long as the first and the last batch that held it are the same.
+    """
+    stamped = rows.withColumn("batch_time", F.current_timestamp())
+    return stamped.groupBy(*keys).agg((F.min("batch_time") == F.max("batch_time")).alias("is_new"))
+
+
 @dataclass(frozen=True)
 class StreamJob:
     """A defined stream. Every start resumes from the progress saved under ``output``.
@@ -86,17 +101,17 @@ def append_to_table(rows: DataFrame, output: Location) -> StreamJob:
 
 
 def on_updates(
-    aggregate: DataFrame, output: Location, apply: Callable[[DataFrame], None], result: Callable[[], DataFrame]
+    aggregate: DataFrame, output: Location, apply: Callable[[DataFrame, int], None], result: Callable[[], DataFrame]
 ) -> StreamJob:
-    """Call ``apply`` with the rows of a streaming aggregate that each batch changes.
+    """Call ``apply`` with the rows of a streaming aggregate that each batch changes, and with the batch's id.
 
     The rows are totals so far and not increments, so storing them again after a failure is harmless. They are
     staged because reading a batch twice would update the aggregate's state twice.
     """
 
-    def handle(changes: DataFrame, _: int) -> None:
+    def handle(changes: DataFrame, batch_id: int) -> None:
         with scratch_scope():
-            apply(stage(changes, "changes", output.spark))
+            apply(stage(changes, "changes", output.spark), batch_id)
 
     return StreamJob(aggregate.writeStream.outputMode("update").foreachBatch(handle), output, result)
 

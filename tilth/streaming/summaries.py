@@ -2,25 +2,28 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tilth.functions.clock import local_date
+from tilth.concurrency import together
+from tilth.functions.clock import hour_number, local_date
 from tilth.operators import hourly
 from tilth.operators.averages import daily_means, with_revised_means
 from tilth.operators.calibration import calibrate, flag_anomalies
-from tilth.operators.gaps import hour_blocks, series_with_gaps
 from tilth.operators.localize import usable_readings, with_local_date
-from tilth.schema import DOUBLE, SERIES, SERIES_DAY, struct
-from tilth.settings import Rules
+from tilth.schema import BIGINT, DATE, DOUBLE, SERIES, SERIES_DAY, SERIES_SCHEMA, struct
+from tilth.settings import ROLLING_DAYS, Rules
 from tilth.storage.location import Location
 from tilth.storage.scratch import stage
+from tilth.storage.series_table import SeriesTable
 from tilth.storage.store import table_by_month
 from tilth.storage.table import Table, upserted
-from tilth.streaming.job import StreamJob, on_updates
+from tilth.streaming.job import StreamJob, on_updates, sightings
 
-# About six weeks of hour blocks share a folder.
-_BLOCKS_PER_FOLDER = 16
+# Per series and month, named by its first date, a bit for each day with a reading.
+_CALENDAR_SCHEMA = struct(SERIES_SCHEMA, date=DATE, days=BIGINT)
+_SPAN_SCHEMA = struct(SERIES_SCHEMA, first_hour=BIGINT, last_hour=BIGINT, actual_hours=BIGINT, batch_id=BIGINT)
+_GAP_SCHEMA = struct(SERIES_SCHEMA, expected_hours=BIGINT, actual_hours=BIGINT, missing_hours=BIGINT)
 
 
 def hourly_summary(deliveries: DataFrame, output: Location, rules: Rules) -> StreamJob:
@@ -29,39 +32,61 @@ def hourly_summary(deliveries: DataFrame, output: Location, rules: Rules) -> Str
     keys = [*SERIES, "hour_start"]
     date = local_date(F.col("hour_start"), rules.zone).cast("string")
     table = Table(output / "table", hours.schema, ["date"], order_by=keys, derived={"date": date})
-    return on_updates(hours, output, lambda changes: table.upsert(changes, keys), table.read)
+    return on_updates(hours, output, lambda changes, _: table.upsert(changes, keys), table.read)
 
 
 def rolling_average(deliveries: DataFrame, output: Location, rules: Rules) -> StreamJob:
-    """Daily and rolling means of the calibrated values. A stream has no row windows, so the sink rolls them."""
+    """Daily and rolling means of the calibrated values. A stream has no row windows, so the sink rolls them.
+
+    A calendar of observed days tells which months a change can reach, so no other month is read.
+    """
     readings = with_local_date(calibrate(usable_readings(deliveries, rules), rules.calibration), rules.zone)
     days = daily_means(readings)
-    table = table_by_month(output / "table", struct(days.schema, rolling_7day_avg=DOUBLE))
-
-    def revise(changes: DataFrame) -> None:
-        table.recover()
-        history = table.read().drop("rolling_7day_avg").join(changes, list(SERIES), "left_semi")
-        current = upserted(
-            history.withColumn("changed", F.lit(False)), changes.withColumn("changed", F.lit(True)), SERIES_DAY
-        )
-        table.upsert(stage(with_revised_means(current).where("revised"), "revised"), SERIES_DAY)
+    table = SeriesTable(table_by_month(output / "table", struct(days.schema, rolling_7day_avg=DOUBLE)))
+    calendar = SeriesTable(Table(output / "calendar", _CALENDAR_SCHEMA))
+    month = F.trunc("date", "month")
+
+    def roll(changes: DataFrame, months: DataFrame) -> None:
+        stored = table.read(table.files_of(_within_reach(months))).withColumn("changed", F.lit(False))
+        current = upserted(stored, changes.withColumn("rolling_7day_avg", F.lit(None)), SERIES_DAY)
+        rolled = table.placed(with_revised_means(current.withColumnRenamed("rolling_7day_avg", "stored_mean")))
+        mean = F.when(F.col("revised"), F.col("rolling_7day_avg")).otherwise(F.col("stored_mean"))
+        in_revised_file = F.max("revised").over(Window.partitionBy(month, "file_name"))
+        table.replace([], rolled.withColumns({"rolling_7day_avg": mean, "wanted": in_revised_file}).where("wanted"))
+
+    def revise(changes: DataFrame, _: int) -> None:
+        changes, files = changes.withColumn("changed", F.lit(True)), calendar.files_of(changes)
+        seen = changes.select(*SERIES, month, F.expr("shiftleft(1L, dayofmonth(date))"), "changed")
+        months = calendar.read(files).withColumn("changed", F.lit(False)).union(seen).groupBy(*SERIES_DAY)
+        months = months.agg(F.bit_or("days").alias("days"), F.max("changed").alias("changed"))
+        months = stage(months, "months")
+        together(output.spark, lambda: roll(changes, months), lambda: calendar.replace(files, months))
 
     return on_updates(days, output, revise, table.read)
 
 
 def time_gaps(deliveries: DataFrame, output: Location, rules: Rules) -> StreamJob:
-    """The series with missing hours. A series is withdrawn when late readings have closed all its gaps."""
-    blocks = hour_blocks(usable_readings(deliveries, rules), rules.zone)
-    period = F.floor(F.col("block") / _BLOCKS_PER_FOLDER).cast("string")
-    observed = Table(output / "observed_hours", blocks.schema, ["period"], SERIES, derived={"period": period})
-    gaps = Table(output / "table", series_with_gaps(observed.read()).schema, order_by=SERIES)
+    """The series with missing hours. A series is withdrawn when late readings have closed all its gaps.
+
+    The stream's state knows which hours are new, so the sink only keeps a running total per series.
+    """
+    hours = usable_readings(deliveries, rules).withColumn("hour", hour_number(F.col("timestamp_dt"), rules.zone))
+    spans = SeriesTable(Table(output / "spans", _SPAN_SCHEMA))
+    gaps = SeriesTable(Table(output / "table", _GAP_SCHEMA, order_by=SERIES))
+
+    def recount(changes: DataFrame, batch_id: int) -> None:
+        files = spans.files_of(changes.where("is_new"))
+        stored = spans.read(files)
+        new = changes.where("is_new").groupBy(*SERIES).agg(F.min("hour"), F.max("hour"), F.count("*"), F.lit(batch_id))
+        uncounted = new.join(stored.where(F.col("batch_id") >= batch_id), list(SERIES), "left_anti")
+        totals = [F.min("first_hour"), F.max("last_hour"), F.sum("actual_hours"), F.max("batch_id")]
+        spans.replace(files, stored.union(uncounted).groupBy(*SERIES).agg(*totals).toDF(*_SPAN_SCHEMA.names))
 
-    def recount(changes: DataFrame) -> None:
-        observed.upsert(changes, [*SERIES, "block"])
-        still_open = series_with_gaps(observed.read().join(changes, list(SERIES), "left_semi"))
-        gaps.merge(still_open, lambda stored, new: stored.join(changes, list(SERIES), "left_anti").union(new))
+        expected = F.col("last_hour") - F.col("first_hour") + 1
+        counts = {"expected_hours": expected, "missing_hours": expected - F.col("actual_hours")}
+        gaps.replace(files, spans.read(files).withColumns(counts).where(F.col("missing_hours") > 0))
 
-    return on_updates(blocks, output, recount, gaps.read)
+    return on_updates(sightings(hours, [*SERIES, "hour"]), output, recount, gaps.read)
 
 
 def sensor_status(deliveries: DataFrame, output: Location, rules: Rules) -> StreamJob:
@@ -79,5 +104,16 @@ def sensor_status(deliveries: DataFrame, output: Location, rules: Rules) -> Stre
         .transform(flag_anomalies, rules.ranges)
         .select(*SERIES, "timestamp_dt", "value", "anomalous_reading", "battery_level", "rows_seen")
     )
-    table = Table(output / "table", status.schema, order_by=SERIES)
-    return on_updates(status, output, lambda changes: table.upsert(changes, SERIES), table.read)
+    table = SeriesTable(Table(output / "table", status.schema, order_by=SERIES))
+    return on_updates(status, output, lambda changes, _: table.upsert(changes, SERIES), table.read)
+
+
+def _within_reach(months: DataFrame) -> DataFrame:
+    """The months of a calendar that fewer than six observed days separate from a ``changed`` month of their series."""
+    days, near = F.bit_count("days"), F.col("changed")
+    for name, order in (("forwards", F.asc("date")), ("backwards", F.desc("date"))):
+        so_far = Window.partitionBy(*SERIES).orderBy(order)
+        months = months.withColumn(name, F.sum(days).over(so_far))
+        at_last_change = F.max(F.when(F.col("changed"), F.col(name))).over(so_far)
+        near |= F.col(name) - days - at_last_change < ROLLING_DAYS - 1
+    return months.withColumn("near", near).where("near")
