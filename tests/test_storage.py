@@ -182,7 +182,8 @@ def test_file_of_compressible_rows_has_several_row_groups(spark, folder):
 
 def test_rewrite_that_stops_after_emptying_the_table_is_finished_by_the_next_writer(spark, folder, monkeypatch):
     table = Table(folder / "table", spark.range(0).schema)
-    table.overwrite(spark.range(3))
+    table.overwrite(spark.range(1))
+    table.append(spark.range(1, 3))
 
     def lose_everything(self, rows):
         rows.limit(0).write.parquet(self.location.path, mode="overwrite")
@@ -199,7 +200,7 @@ def test_rewrite_that_stops_after_emptying_the_table_is_finished_by_the_next_wri
 def test_folder_that_somebody_else_filled_is_never_written_to(spark, folder):
     theirs = upload((folder / "readings").path, "theirs.parquet", [reading()])
     table = Table(folder / "readings", spark.range(0).schema)
-    for write in (table.overwrite, table.append, table.replace_partitions, table.rewrite):
+    for write in (table.overwrite, table.append, table.rewrite, table.retire):
         with pytest.raises(FileExistsError):
             write(spark.range(3))
     assert list(theirs.parent.iterdir()) == [theirs]

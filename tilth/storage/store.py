@@ -33,6 +33,9 @@ from tilth.storage.table import BatchTable, Table
 
 TIME_ORDER = ("timestamp_dt", "sensor_id")
 
+# A date's readings are divided into this many groups of sensors, so that a late row revises only part of its files.
+_SENSOR_GROUPS = 4
+
 
 class Store:
     """The published readings, their summaries, what each run found, and the progress of the runs.
@@ -47,7 +50,8 @@ class Store:
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.spark = spark
         self.location = root = Location(spark, path)
-        self.readings = table_by_date(root / "readings", struct(PUBLISHED_SCHEMA, EXTRAS_SCHEMA, batch_id=BIGINT))
+        readings = table_by_date(root / "readings", struct(PUBLISHED_SCHEMA, EXTRAS_SCHEMA, batch_id=BIGINT))
+        self.readings = replace(readings, split_by=[F.pmod(F.hash("sensor_id"), _SENSOR_GROUPS)])
         self.daily_summary = table_by_month(root / "daily_summary", STORED_DAILY_SCHEMA)
         self.sensor_summary = Table(root / "sensor_summary", STORED_SENSOR_SCHEMA, order_by=SERIES)
         self.hourly_archive = Table(root / "hourly_archive", STORED_HOURLY_SCHEMA, ["date"], [*SERIES, "hour_start"])

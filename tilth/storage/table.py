@@ -9,9 +9,11 @@ folder, for whoever runs the jobs to delete or restore.
 
 from __future__ import annotations
 
+import posixpath
 from collections.abc import Callable, Collection, Iterable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
+from itertools import groupby
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter
 from pyspark.sql import functions as F
@@ -34,6 +36,7 @@ class Table:
         partition_by: The columns that name its folders, outermost first.
         order_by: The order of the rows in each file.
         derived: Partition columns that are text computed from the rows; readers do not see them.
+        split_by: Expressions with few values that divide a partition among files, once there is work for many tasks.
     """
 
     location: Location
@@ -41,6 +44,7 @@ class Table:
     partition_by: Sequence[str] = ()
     order_by: Sequence[str] = ()
     derived: Mapping[str, Column] = field(default_factory=dict)
+    split_by: Sequence[Column] = ()
 
     def exists(self) -> bool:
         """Whether the table has ever been written."""
@@ -87,22 +91,21 @@ class Table:
             self.draft(lambda draft: self._writer(rows).save(draft.path)).move_to(self.location)
         self.state.write_json({})
 
-    def replace_partitions(self, rows: DataFrame) -> None:
-        """Replace exactly the innermost partitions that ``rows`` fall into; other files stay untouched."""
-        self.recover()
-        self._swap_in(rows)
-
     def rewrite(self, rows: DataFrame) -> None:
-        """Like :meth:`replace_partitions`, for rows that are computed from this table itself.
+        """Replace exactly the partitions that ``rows`` fall into. They may be computed from this table itself.
 
-        Swapping folders is not atomic, and stopping halfway would lose rows that exist nowhere else. So the
-        new content is first saved as a draft, from which :meth:`recover` can finish the swap. Call that
-        before reading the rows to rewrite.
+        Stopping halfway through a swap would lose rows that exist nowhere else. So the new content is first saved
+        as a draft, from which :meth:`recover` can finish; call that before reading the rows to rewrite. The draft's
+        files are then renamed onto the old ones. Only if a partition is left with fewer files is it written again.
         """
-        draft = self.draft(lambda draft: parquet_writer(rows.select(self.schema.names)).save(draft.path))
-        self.state.write_json({"pending_draft": draft.name})
-        self.recover()
-        draft.remove()
+        draft, moves = self.draft(lambda draft: self._writer(rows).save(draft.path)), {}
+        for folder, paths in groupby(_parts(draft, self.partition_by), posixpath.dirname):
+            new, old = list(paths), [posixpath.join(folder, name) for name in _parts(self.location / folder)]
+            if len(old) > len(new):
+                self._commit(draft)
+                return
+            moves |= zip(new, [*old, *new[len(old) :]])
+        self._commit(draft, moves=moves)
 
     def replace_files(self, files: Collection[str], rows: DataFrame, added: DataFrame | None = None) -> None:
         """Give some files new content and add further rows as new files, writing every row just once.
@@ -125,31 +128,29 @@ class Table:
             parquet_writer(placed.sortWithinPartitions(*keys, *self.order_by)).partitionBy(*keys).save(draft.path)
 
         draft = self.draft(write)
-        emptied = sorted(set(files) - set(self._drafted_files(draft)))
-        self.state.write_json({"pending_files": draft.name, "emptied": emptied})
-        self.recover()
-        draft.remove()
+        moves = {path: posixpath.dirname(path).replace("file_name=", "") for path in _parts(draft, keys)}
+        self._commit(draft, moves=moves, emptied=sorted(set(files) - set(moves.values())))
 
     def retire(self, partitions: Collection[str]) -> None:
         """Take some outermost partitions out of the table."""
+        _claim(self.location)
         self.recover()
         self._retire([folder.name for folder in self._folders(partitions)])
 
     def recover(self) -> None:
         """Finish a :meth:`rewrite` or :meth:`replace_files` that was stopped, if there is one."""
         state = self.state.read_json()
-        if name := state.get("pending_draft"):
-            draft = self.state.parent / name
-            self._swap_in(_scan(draft, self.schema, [draft]))
-        elif name := state.get("pending_files"):
-            drafted = self._drafted_files(self.state.parent / name)
-            with ThreadPoolExecutor(_RENAMES_AT_ONCE) as pool:
-                list(pool.map(Location.move_to, drafted.values(), [self.location / file for file in drafted]))
-            self._retire(state["emptied"])
-            folders = {file.rpartition("/")[0] for file in state["emptied"]} - {""}
+        if "pending_draft" not in state:
+            return
+        draft, emptied = self.state.parent / state["pending_draft"], state.get("emptied", [])
+        if "moves" in state:
+            _move_existing([(draft / source, self.location / target) for source, target in state["moves"].items()])
+            self._retire(emptied)
+            folders = set(map(posixpath.dirname, emptied)) - {""}
             self._retire([folder for folder in folders if not (self.location / folder).children()])
-        if name:
-            self.state.write_json({})
+        else:
+            self._swap_in(_scan(draft, self._stored_schema, [draft]))
+        self.state.write_json({})
 
     def merge(self, changes: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame]) -> None:
         """Replace the partitions that ``changes`` touch with ``combine(their stored rows, changes)``.
@@ -199,27 +200,23 @@ class Table:
         rows = _scan(self.location, self._stored_schema, paths)
         return rows.select(*self.schema.names, "_metadata.file_name", "_metadata.row_index")
 
-    def _drafted_files(self, draft: Location) -> dict[str, Location]:
-        """The files that are still in a draft of :meth:`replace_files`, by their path in the table."""
-        paths = [[]]
-        for prefix in [*(f"{name}=" for name in self.partition_by), "file_name=", "part-"]:
-            below = [(path, (draft / "/".join(path)).children()) for path in paths]
-            paths = [[*path, name] for path, names in below for name in names if name.startswith(prefix)]
-        return {"/".join([*path[:-2], path[-2].removeprefix("file_name=")]): draft / "/".join(path) for path in paths}
+    def _commit(self, draft: OwnFolder, **plan: object) -> None:
+        self.state.write_json({"pending_draft": draft.name, **plan})
+        self.recover()
+        draft.remove()
 
     def _retire(self, paths: Iterable[str]) -> None:
         retired = (_drafts_of(self.location) / "retired").new_folder("files")
-        for path in paths:
-            if (self.location / path).exists():
-                _claim(self.location)
-                (self.location / path).move_to(retired / path)
+        _move_existing([(self.location / path, retired / path) for path in paths])
 
     def _swap_in(self, rows: DataFrame) -> None:
         self._writer(rows).mode("overwrite").option("partitionOverwriteMode", "dynamic").save(self.location.path)
 
     def _balanced(self, rows: DataFrame) -> DataFrame:
         """Rebalancing gathers a partition into few files but still splits one that is too large for a task."""
-        return rows.select(self.schema.names).withColumns(dict(self.derived)).hint("rebalance", *self.partition_by)
+        splits = {f"_split_{number}": split for number, split in enumerate(self.split_by)}
+        rows = rows.select(self.schema.names).withColumns({**self.derived, **splits})
+        return rows.hint("rebalance", *self.partition_by, *splits).drop(*splits)
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
         _claim(self.location)
@@ -276,6 +273,21 @@ def _claim(table: Location) -> None:
     drafts.make_folder()
 
 
+def _parts(root: Location, partition_by: Sequence[str] = ()) -> list[str]:
+    """The paths, below ``root`` and in order, of the files that Spark has written there."""
+    paths = [""]
+    for prefix in [*(f"{name}=" for name in partition_by), "part-"]:
+        below = [(path, name) for path in paths for name in (root / path).children()]
+        paths = [posixpath.join(path, name) for path, name in below if name.startswith(prefix)]
+    return paths
+
+
+def _move_existing(moves: Sequence[tuple[Location, Location]]) -> None:
+    """Move each source to its target, unless an earlier attempt already has."""
+    with ThreadPoolExecutor(_RENAMES_AT_ONCE) as pool:
+        list(pool.map(lambda move: move[0].exists() and move[0].move_to(move[1]), moves))
+
+
 def _scan(root: Location, schema: StructType, folders: Sequence[Location]) -> DataFrame:
     if not folders:
         return root.spark.range(0).select([F.lit(None).cast(column.dataType).alias(column.name) for column in schema])
