@@ -55,6 +55,7 @@ def test_planted_items_are_found_whether_the_index_is_whole_or_in_segments(spark
         f"{' '.join(edited)} {prose(-201, 100)} {prose(-202, 20)}",
         f"{prose(3)} the Onhava {prose(-200, 40)}",
         reordered,
+        f"{prose(6)} {prose(-200, 75)}",
         *[f"{prose(4, before)} {QUESTION} The Onhava {prose(5, before % 70)}" for before in range(200)],
     ]
     docs, items = documents(spark, enumerate(texts)), frame(spark, ITEMS, ITEM_SCHEMA)
@@ -65,6 +66,7 @@ def test_planted_items_are_found_whether_the_index_is_whole_or_in_segments(spark
         [(None, 1, None, 1), (2, 385 / 400, 0.95, 1)],
         [],
         [],
+        [(2, 75 / 400, 0.25, 0)],
         *[[(1, 1, 1, 1)]] * 200,
     ]
     in_segments = find_leaks(docs, items, LeakRules(index_words=1000)).orderBy("doc_id").collect()

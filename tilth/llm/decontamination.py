@@ -8,7 +8,7 @@ spacing never matter. The corpus is read in place and is not shuffled.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import astuple, dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -40,6 +40,7 @@ class LeakRules:
         run_words: A word of an item counts as found if it lies in a run of this many that the document has too.
             A shorter question or answer must appear whole.
         min_overlap: The share of an item's words, question and answer together, that must be found.
+        ample_words: So many found words are enough however long the item is.
         index_words: About how many words one index holds. Tasks are sent one index at a time, so a larger benchmark
             takes several passes over the corpus, with the same result.
     """
@@ -48,10 +49,11 @@ class LeakRules:
     min_score: float = 0.4
     run_words: int = 4
     min_overlap: float = 0.5
+    ample_words: int = 50
     index_words: int = 1_000_000
 
     def __post_init__(self) -> None:
-        if min(self.stride, self.min_score, self.run_words, self.min_overlap, self.index_words) <= 0:
+        if min(astuple(self)) <= 0:
             raise ValueError("all leak rules must be positive")
 
 
@@ -103,6 +105,7 @@ class _ItemIndex:
         self.question_words = items["question_words"].to_numpy()
         lengths = pc.list_value_length(items["words"]).to_numpy().astype(np.int64)
         self.bounds = bounds_of(lengths)
+        self.min_overlaps = np.minimum(rules.min_overlap, rules.ample_words / lengths)
         self.words = pc.list_flatten(items["words"]).to_numpy().view(np.uint64)
 
         terms = idf["term"].to_numpy().view(np.uint64)
@@ -119,7 +122,7 @@ class _ItemIndex:
             best: list[dict[int, tuple]] = [{} for _ in words.bounds[1:]]
             for text, start, item, score in self._retrieve(words):
                 overlap, *by_part = self._verify(words.of(text), start, item)
-                if overlap >= self.rules.min_overlap:
+                if overlap >= self.min_overlaps[item]:
                     best[text][item] = max(best[text].get(item, ()), (overlap, score, by_part))
             yield [[[self._leak(item, *finding) for item, finding in found.items()] for found in best]]
 
