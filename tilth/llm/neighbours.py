@@ -33,13 +33,17 @@ INDEX_SCHEMA = struct(
     neighbours=ArrayType(INT),
 )
 
+SHARD_BYTES = 32 << 20
+
+_SMALL_SHARD_ROWS = 10_000
+_AMPLE_SHARDS = 256
 _CANDIDATE_SCHEMA = struct(query_id=BIGINT, vec_id=BIGINT, score=DOUBLE)
 # Nodes this close to the last wanted one are scored exactly as well, so that rounding cannot decide a tie.
 _ROUNDING = 1e-9
 
 
 def build_index(
-    vectors: DataFrame, folder: str | None = None, shard_rows: int = 10_000, links: int = 16, beam: int = 100
+    vectors: DataFrame, folder: str | None = None, shard_rows: int | None = None, links: int = 16, beam: int = 100
 ) -> DataFrame:
     """Index every usable vector, store the graphs as Parquet and return them, as in ``INDEX_SCHEMA``.
 
@@ -47,15 +51,18 @@ def build_index(
         vectors: The rows to index.
         folder: A new folder to keep the index in; by default it lies in scratch space.
         shard_rows: The mean number of vectors in a shard, which one task holds in memory. Shards go by a hash of
-            the id, so a vector with many copies crowds none of them.
+            the id, so a vector with many copies crowds none of them. Every query visits every shard, so by default
+            shards grow with the input once there are enough of them for a cluster, up to ``SHARD_BYTES``.
         links: How many neighbours a new node chooses; at least 2.
         beam: Among how many candidates it chooses them.
     """
-    if links < 2 or beam < 1 or shard_rows < 1:
+    if links < 2 or beam < 1 or (shard_rows or 1) < 1:
         raise ValueError("an index needs two links or more, a beam and rows in a shard")
     spark = vectors.sparkSession
     folder = folder or scratch_folder(spark, "index").path
-    sharded, _ = _in_groups(vectors, "shard", shard_rows)
+    grown = F.greatest(F.col("rows") / _AMPLE_SHARDS, F.lit(_SMALL_SHARD_ROWS))
+    fitting = F.least(grown, F.ceil(SHARD_BYTES / 8 / F.col("dimension")))
+    sharded, _ = _in_groups(vectors, "shard", shard_rows or fitting)
 
     def build(rows: pa.Table) -> pa.Table:
         return _build_shard(rows, links, beam)
@@ -104,7 +111,7 @@ def _is_usable(vector: Column) -> Column:
     return finite & F.exists(vector, lambda component: component != 0)
 
 
-def _in_groups(vectors: DataFrame, name: str, group_rows: int) -> tuple[DataFrame, DataFrame]:
+def _in_groups(vectors: DataFrame, name: str, group_rows: Column | int) -> tuple[DataFrame, DataFrame]:
     """The usable vectors with ``dimension`` and a group number, and each dimension's ``rows`` and ``groups``."""
     usable = vectors.where(F.col("vec_id").isNotNull() & _is_usable(F.col("embedding")))
     usable = usable.groupBy(F.col("vec_id").cast("long").alias("vec_id")).agg(F.max("embedding").alias("embedding"))
