@@ -29,7 +29,8 @@ def first_occurrences(deliveries: DataFrame, output: Location) -> StreamJob:
     def append_new(changes: DataFrame, batch_id: int) -> None:
         table.write(batch_id, changes.where("is_new"))
 
-    writer = sightings(nan_as_null(deliveries), READING_COLUMNS).writeStream.outputMode("update").foreachBatch(append_new)
+    seen = sightings(nan_as_null(deliveries), READING_COLUMNS)
+    writer = seen.writeStream.outputMode("update").foreachBatch(append_new)
     return StreamJob(writer, output, lambda: table.read().drop("batch_id"))
 
 
