@@ -44,7 +44,7 @@ def matches(text: str) -> list[tuple]:
 
 def test_parsers_agree_with_the_patterns_on_tangled_text():
     chance, scanner, seen = random.Random(1), Scanner(PATTERNS), Counter()
-    pieces = [*"@@..  --+(é٣\n", "a", "b.C", "1", "1.2", "00255", "256.", "4111 1111", "11111111", "+49 ", "\U0001f331"]
+    pieces = [*"@@..  --+(é٣\n🌱", "a", "b.C", "1", "1.2", "00255", "256.", "4111 1111", "11111111", "+49 "]
     for _ in range(30_000):
         text = "".join(chance.choices(pieces, k=chance.randint(0, 25)))
         assert scanner.spans(text.encode()) == matches(text), text

@@ -250,7 +250,8 @@ def _fit_link(
     numbers[chosen] = np.arange(len(chosen))
     cells = np.flatnonzero((numbers >= 0)[counts.terms])
     counts = TermCounts(counts.texts, counts.rows[cells], numbers[counts.terms[cells]], counts.values[cells])
-    scales = np.concatenate([(log_ratios / np.log(_TYPICAL_RATIO)) ** 2, [_CONSTANT_SCALE, 1], [_PROBABILITY_SCALE] * (len(context) - 2)])
+    term_scales = (log_ratios / np.log(_TYPICAL_RATIO)) ** 2
+    scales = np.concatenate([term_scales, [_CONSTANT_SCALE, 1], [_PROBABILITY_SCALE] * (len(context) - 2)])
 
     def loss(point: np.ndarray) -> tuple[float, np.ndarray]:
         for_terms, for_context = np.split(point * scales, [len(chosen)])
