@@ -8,30 +8,22 @@ from collections import Counter
 
 import numpy as np
 import pytest
-from tokenizers import Tokenizer
-
-from tests.llm.samples import column_by_id, corpus_folder, documents, odd_rows, with_clashing_columns
+from tokenizers import Tokenizer, normalizers
+
+from tests.llm.samples import (
+    WORD_BPE,
+    column_by_id,
+    corpus_folder,
+    documents,
+    ids_of,
+    in_stream_order,
+    odd_rows,
+    with_clashing_columns,
+)
 from tilth.llm import queries, tokens
 from tilth.llm.packing import assemble_sequences, pack_documents
 from tilth.llm.tokens import load_encoder, pack_ids, read_definition, tokenizer_file
 
-WORD_BPE = tokenizer_file("word_bpe_49k.json")
-
-
-def ids_of(texts: list[str | None], path: str = WORD_BPE) -> list[list[int]]:
-    tokenizer = Tokenizer.from_file(path)
-    return [tokenizer.encode(text or "", add_special_tokens=False).ids for text in texts]
-
-
-def in_stream_order(pieces: list, sequence_tokens: int) -> list:
-    """The pieces in order; they must fill the sequences from the first without a gap or an overlap."""
-    pieces, position = sorted(pieces, key=lambda piece: (piece.sequence_id, piece.offset)), 0
-    for piece in pieces:
-        assert (piece.sequence_id, piece.offset) == divmod(position, sequence_tokens)
-        assert 0 < piece.length <= sequence_tokens - piece.offset
-        position += piece.length
-    return pieces
-
 
 @pytest.mark.parametrize("name", ["word_bpe_49k.json", "byte_bpe_50k.json"])
 def test_encoder_gives_the_tokenizers_own_ids(name, monkeypatch):
@@ -41,10 +33,19 @@ def test_encoder_gives_the_tokenizers_own_ids(name, monkeypatch):
     texts = [f"{character} A{character}b{character}." for character in characters]
     texts += ["".join(chance.choices(characters + pieces * 40, k=9)) for _ in range(3000)]
     encode = load_encoder(read_definition(tokenizer_file(name)))
+    assert isinstance(encode.__self__, tokens._WordCache)
     for text, ids in zip(texts, ids_of(texts, tokenizer_file(name))):
         assert encode(text.encode()) == pack_ids(ids), repr(text)
 
 
+def test_any_other_tokenizer_sees_the_whole_text_and_never_cuts_it():
+    tokenizer, text = Tokenizer.from_file(tokenizer_file("byte_bpe_50k.json")), "one two three four"
+    tokenizer.normalizer = normalizers.Replace("e t", "-")
+    expected = tokenizer.encode(text).ids
+    tokenizer.enable_truncation(2)
+    assert load_encoder(tokenizer.to_str())(text.encode()) == pack_ids(expected)
+
+
 def test_odd_rows_survive_the_round_trip(spark):
     docs = with_clashing_columns(documents(spark, odd_rows())).repartition(3)
     packed = pack_documents(docs, WORD_BPE, end_id=70_000, sequence_tokens=100)

@@ -9,8 +9,7 @@ import pytest
 
 import corpus_pipeline
 from tests.compare import rows_of
-from tests.llm.samples import odd_rows, prose, with_clashing_columns
-from tests.llm.test_packing import ids_of, in_stream_order
+from tests.llm.samples import ids_of, in_stream_order, odd_rows, prose, with_clashing_columns
 from tests.samples import arrow_table, frame
 from tilth.llm.tokens import pack_ids
 from tilth.schema import BIGINT, INT, STRING, struct

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 import os
+import re
 from collections.abc import Callable, Sequence
 from pathlib import Path
 from struct import pack
@@ -28,6 +29,11 @@ _WORD_SPLITTERS = [
     {"type": "ByteLevel", "add_prefix_space": False, "trim_offsets": True, "use_regex": False},
 ]
 
+# How the usual byte-level BPE splits a text. A space before a visible character always starts a piece.
+_BYTE_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
+_BYTE_SPLITTER = {"type": "ByteLevel", "add_prefix_space": False, "use_regex": True}
+_BEFORE_WORDS = re.compile(rb"(?= [!-~\xc3-\xe0])")
+
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
     """The path of a tokenizer in ``folder``, by default the one that ``TOKENIZER_DIR`` names."""
@@ -49,37 +55,51 @@ def load_encoder(definition: str) -> Callable[[bytes], bytes]:
     tokenizer = Tokenizer.from_str(definition)
     tokenizer.no_truncation()
     tokenizer.no_padding()
-    if _works_word_by_word(json.loads(definition)):
-        return _WordCache(tokenizer).encode
+    settings = json.loads(definition)
+    steps = settings.get("normalizer"), settings.get("pre_tokenizer") or {}
+    if not settings["model"].get("dropout") and all(map(_stays_within_a_word, settings["added_tokens"])):
+        if steps == (_sequence(normalizers=_WORD_NORMALIZERS), _sequence(pretokenizers=_WORD_SPLITTERS)):
+            return _WordCache(tokenizer, bytes.split, str.lower, _WORD_PATTERN).encode
+        if steps[0] is None and steps[1].items() >= _BYTE_SPLITTER.items():
+            return _WordCache(tokenizer, _BEFORE_WORDS.split, str, _BYTE_PATTERN).encode
     return lambda text: _encode(tokenizer, text.decode(errors="replace"))
 
 
 class _WordCache(dict):
-    """The ids of recent words. Most words of a corpus are repeats, so this saves most of the tokenizer's work."""
-
-    def __init__(self, tokenizer: Tokenizer) -> None:
+    """The ids of recent words. Most words of a corpus are repeats, so this saves most of the tokenizer's work.
+
+    Args:
+        tokenizer: A tokenizer that gives each word the same ids wherever it stands.
+        words: Cuts a text into those words.
+        normalize: What the tokenizer's normalizer does to Latin-1 text.
+        pattern: The pieces of a word that the tokenizer merges one by one.
+    """
+
+    def __init__(
+        self, tokenizer: Tokenizer, words: Callable[[bytes], list[bytes]], normalize: Callable[[str], str], pattern: str
+    ) -> None:
         super().__init__()
         self._tokenizer, self._merge = tokenizer, tokenizer.model.tokenize
-        self._split = regex.compile(_WORD_PATTERN).findall
-        # Visible Latin-1 is left alone by NFC and is classed and lowered alike by every Unicode library.
+        self._words, self._normalize, self._split = words, normalize, regex.compile(pattern).findall
+        # Printable Latin-1 is left alone by NFC and is classed and lowered alike by every Unicode library.
         special = {token.content[0] for token in tokenizer.get_added_tokens_decoder().values()}
-        self._plain = frozenset(map(chr, [*range(0x21, 0x7F), *range(0xA1, 0x100)])) - special
+        self._plain = frozenset(map(chr, [*range(0x20, 0x7F), *range(0xA1, 0x100)])) - special
         # A byte-level vocabulary spells the invisible bytes with the characters from U+0100 on.
         invisible = [*range(0x21), *range(0x7F, 0xA1), 0xAD]
-        self._spelling = {byte: 0x100 + number for number, byte in enumerate(invisible)}
+        self._spelling = [0x100 + invisible.index(byte) if byte in invisible else byte for byte in range(256)]
         self._held = 0
 
     def encode(self, text: bytes) -> bytes:
-        return b"".join(map(self.__getitem__, text.split()))
+        return b"".join(map(self.__getitem__, self._words(text)))
 
     def __missing__(self, word: bytes) -> bytes:
         text = word.decode(errors="replace")
         if not self._plain.issuperset(text):
             ids = _encode(self._tokenizer, text)
-        elif (pieces := [text.lower()] if text.isalpha() else self._split(text.lower())) != [text]:
+        elif (pieces := self._pieces(self._normalize(text))) != [text]:
             ids = b"".join([self[piece.encode()] for piece in pieces])
         else:
-            spelled = text if text.isascii() else word.decode("latin-1").translate(self._spelling)
+            spelled = text if word.isalpha() else word.decode("latin-1").translate(self._spelling)
             ids = pack_ids([token.id for token in self._merge(spelled)])
 
         if self._held > _CACHE_BYTES:
@@ -89,15 +109,18 @@ class _WordCache(dict):
         self._held += len(word) + len(ids) + _ENTRY_OVERHEAD
         return ids
 
+    def _pieces(self, word: str) -> list[str]:
+        return [word] if word.removeprefix(" ").isalpha() else self._split(word)
+
 
 def _encode(tokenizer: Tokenizer, text: str) -> bytes:
     return pack_ids(tokenizer.encode(text, add_special_tokens=False).ids)
 
 
-def _works_word_by_word(settings: dict) -> bool:
-    return (
-        settings.get("normalizer") == {"type": "Sequence", "normalizers": _WORD_NORMALIZERS}
-        and settings.get("pre_tokenizer") == {"type": "Sequence", "pretokenizers": _WORD_SPLITTERS}
-        and not settings["model"].get("dropout")
-        and not any(token["normalized"] or regex.search(r"\s", token["content"]) for token in settings["added_tokens"])
-    )
+def _sequence(**steps: list[dict]) -> dict:
+    return {"type": "Sequence", **steps}
+
+
+def _stays_within_a_word(added_token: dict) -> bool:
+    reaches_out = any(added_token[flag] for flag in ("normalized", "lstrip", "rstrip"))
+    return not reaches_out and not re.search(r"\s", added_token["content"])
