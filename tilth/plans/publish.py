@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from tilth.concurrency import together
 from tilth.operators.averages import attach_means, means_lookup, with_revised_means
 from tilth.operators.localize import with_calendar
+from tilth.operators.lookup import GroupLookup
 from tilth.operators.partitioning import crowded_rows
 from tilth.operators.summaries import merge_day_summaries, merge_series_summaries, summarize_days, summarize_series
 from tilth.plans.assess import QualityReport, assess
@@ -92,17 +93,22 @@ def add_to_history(store: Store, prepared: DataFrame, batch_id: int) -> None:
         return
 
     def merge_days() -> None:
-        days = merge_daily_summary(store, prepared, batch_id)
-        revise_readings(store, _means_changed_by(store, days, batch_id), batch_id, prepared)
+        summary, days = store.daily_summary, stage(summarize_days(prepared, batch_id), "days")
+        summary.recover()
+        history = merge_day_summaries(history_of(store, days), days)
+        means = revised_means(history.withColumn("changed", F.col("batch_id") >= batch_id))
+        together(
+            store.spark,
+            lambda: summary.merge(days, merge_day_summaries),
+            lambda: revise_readings(store, means, batch_id, prepared),
+        )
 
     together(store.spark, merge_days, lambda: merge_sensor_summary(store, prepared, batch_id))
 
 
-def merge_daily_summary(store: Store, prepared: DataFrame, batch_id: int) -> DataFrame:
-    """Insert or update the series-days of the batch, and return the batch's own summary of them."""
-    days = stage(summarize_days(prepared, batch_id), "days")
-    store.daily_summary.merge(days, merge_day_summaries)
-    return days
+def merge_daily_summary(store: Store, prepared: DataFrame, batch_id: int) -> None:
+    """Insert or update the series-days of the batch."""
+    store.daily_summary.merge(stage(summarize_days(prepared, batch_id), "days"), merge_day_summaries)
 
 
 def merge_sensor_summary(store: Store, prepared: DataFrame, batch_id: int) -> None:
@@ -110,28 +116,32 @@ def merge_sensor_summary(store: Store, prepared: DataFrame, batch_id: int) -> No
     store.sensor_summary.merge(summarize_series(prepared, batch_id), merge_series_summaries)
 
 
-def revised_means(store: Store, history: DataFrame, days: DataFrame) -> DataFrame:
-    """The means that changes to some ``days`` have ``revised``, from a daily summary with those flagged ``changed``.
+def history_of(store: Store, days: DataFrame) -> DataFrame:
+    """The daily summary of the series that have some ``days``. A rolling mean reaches back any distance."""
+    history = store.daily_summary.read()
+    crowded = history.where(F.col("record_count") > crowded_rows(store.spark))
+    return history.join(days.select(*SERIES).union(crowded.select(*SERIES)), list(SERIES), "left_semi")
+
+
+def revised_means(history: DataFrame) -> GroupLookup:
+    """The means that the ``changed`` days of a :func:`history_of` have ``revised``.
 
-    A rolling mean reaches back any distance, so it cannot be repaired from the readings of the changed dates alone.
     Crowded series-days are listed even if they are unchanged, because their files may be rewritten all the same
     and a lookup can only keep the groups that it knows out of its shuffle.
     """
     renamed = {"avg_value": "daily_avg_value", "record_count": "daily_record_count"}
-    history = history.select(*SERIES_DAY, *renamed, "changed").withColumnsRenamed(renamed)
-    crowded = F.col("daily_record_count") > crowded_rows(store.spark)
-    series = days.select(*SERIES).union(history.where(crowded).select(*SERIES))
-    return with_revised_means(history.join(series, list(SERIES), "left_semi")).where(F.col("revised") | crowded)
+    means = with_revised_means(history.select(*SERIES_DAY, *renamed, "changed").withColumnsRenamed(renamed))
+    crowded = F.col("daily_record_count") > crowded_rows(history.sparkSession)
+    return means_lookup(means.where(F.col("revised") | crowded))
 
 
-def revise_readings(store: Store, means: DataFrame, batch_id: int, prepared: DataFrame | None = None) -> None:
+def revise_readings(store: Store, lookup: GroupLookup, batch_id: int, prepared: DataFrame | None = None) -> None:
     """Store :func:`revised_means`, and put ``prepared`` in place of whatever rows a batch has in the table.
 
     Only the files that hold a revised series-day are rewritten, and the batch's rows go to new files.
     """
     readings = store.readings
     readings.recover()
-    lookup = means_lookup(means)
     revised = lookup.table.where("revised")
     stored_days = readings.read_with_positions(readings.partitions_of(revised)).select(*SERIES_DAY, "file_name")
     files = readings.files_of(stored_days.distinct().join(revised, list(SERIES_DAY), "left_semi"))
@@ -143,9 +153,5 @@ def revise_readings(store: Store, means: DataFrame, batch_id: int, prepared: Dat
     readings.replace_files(files, kept, added)
 
 
-def _means_changed_by(store: Store, days: DataFrame, batch_id: int) -> DataFrame:
-    return revised_means(store, store.daily_summary.read().withColumn("changed", F.col("batch_id") >= batch_id), days)
-
-
 def _as_stored(readings: DataFrame, batch_id: int) -> DataFrame:
     return with_calendar(readings).withColumn("batch_id", F.lit(batch_id).cast("long"))

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from tilth.concurrency import together
 from tilth.operators.summaries import HOURLY_KEY_SCHEMA, summarize_days, summarize_hours, summarize_series
 from tilth.plans.maintain import settle
-from tilth.plans.publish import revise_readings, revised_means
+from tilth.plans.publish import history_of, revise_readings, revised_means
 from tilth.schema import SERIES, SERIES_DAY
 from tilth.settings import DEFAULT_ZONE
 from tilth.storage.scratch import scratch_scope, stage
@@ -41,9 +41,9 @@ def withdraw(store: Store, batch_id: int) -> int:
                 lambda: _repair_daily_summary(store, days, batch_id, last_batch),
                 lambda: _repair_sensor_summary(store, days, batch_id, last_batch),
             )
-            history = store.daily_summary.read().join(days, list(SERIES_DAY), "full")
+            history = history_of(store, days).join(days, list(SERIES_DAY), "full")
             history = history.withColumn("changed", F.col("count").isNotNull())
-            revise_readings(store, revised_means(store, history, days), batch_id)
+            revise_readings(store, revised_means(history), batch_id)
     return withdrawn
 
 

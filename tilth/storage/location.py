@@ -85,14 +85,20 @@ class Location:
 
     def move_to(self, target: Location) -> None:
         """Rename this file or folder. A file that is already at ``target`` gives way to it in one step."""
-        target.parent.make_folder()
-        if target.exists():
+        file_system = self._file_system
+        file_system.mkdirs(target._qualified.getParent())
+        if file_system.getScheme() == "file":
+            # Hadoop's own local file system renames over a file; the proxy that Spark may put before it refuses.
+            file_system = self._hadoop("LocalFileSystem")()
+            file_system.initialize(self._file_system.getUri(), self._configuration)
+        elif target.exists():
             rename = self._hadoop("Options$Rename")
             options = self.spark.sparkContext._gateway.new_array(rename, 1)
             options[0] = rename.OVERWRITE
-            context = self._hadoop("FileContext").getFileContext(self._file_system.getUri(), self._configuration)
+            context = self._hadoop("FileContext").getFileContext(file_system.getUri(), self._configuration)
             context.rename(self._qualified, target._qualified, options)
-        elif not self._file_system.rename(self._path, target._path):
+            return
+        if not file_system.rename(self._path, target._path):
             raise OSError(f"{self.path} could not be renamed to {target.path}")
 
     def _draft(self) -> Location:

@@ -32,7 +32,7 @@ def stage(rows: DataFrame, label: str, spark: SparkSession | None = None) -> Dat
     """
     spark = spark or rows.sparkSession
     folder = scratch_folder(spark, label)
-    parquet_writer(rows).save(folder.path)
+    parquet_writer(rows).option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False).save(folder.path)
     return spark.read.schema(rows.schema).parquet(folder.path)
 
 

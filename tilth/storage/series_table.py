@@ -42,7 +42,7 @@ class SeriesTable:
         if files is None:
             return self.table.read()
         self.table.recover()
-        return self.table.read_files(files).drop("file_name")
+        return self.table.read_files(file for file in files if (self.table.location / file).exists()).drop("file_name")
 
     def replace(self, files: Collection[str], rows: DataFrame) -> None:
         """Make ``rows`` the whole content of their files and of ``files``."""

@@ -74,9 +74,8 @@ class Table:
         return self._positioned(self._folders(partitions))
 
     def read_files(self, files: Iterable[str]) -> DataFrame:
-        """The rows of those of the files that exist, with their ``file_name``."""
-        wanted = [self.location / file for file in files]
-        return self._positioned([file for file in wanted if file.exists()]).drop("row_index")
+        """The rows of some files, with their ``file_name``."""
+        return self._positioned([self.location / file for file in files]).drop("row_index")
 
     def append(self, rows: DataFrame) -> None:
         """Add rows as new files."""
