@@ -5,11 +5,11 @@ from __future__ import annotations
 import json
 import os
 import re
+import sys
+from array import array
 from collections.abc import Callable, Sequence
 from pathlib import Path
-from struct import pack
 
-import regex
 from tokenizers import Tokenizer
 
 ID_BYTES = 4
@@ -30,7 +30,7 @@ _WORD_SPLITTERS = [
 ]
 
 # How the usual byte-level BPE splits a text. A space before a visible character always starts a piece.
-_BYTE_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
+_BYTE_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?[\p{L}]+| ?[\p{N}]+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 _BYTE_SPLITTER = {"type": "ByteLevel", "add_prefix_space": False, "use_regex": True}
 _BEFORE_WORDS = re.compile(rb"(?= [!-~\xc3-\xe0])")
 
@@ -47,7 +47,10 @@ def read_definition(path: str) -> str:
 
 def pack_ids(ids: Sequence[int]) -> bytes:
     """The ids in their stored form."""
-    return pack(f"<{len(ids)}I", *ids)
+    numbers = array("I", ids)
+    if sys.byteorder == "big":
+        numbers.byteswap()
+    return numbers.tobytes()
 
 
 def load_encoder(definition: str) -> Callable[[bytes], bytes]:
@@ -57,7 +60,7 @@ def load_encoder(definition: str) -> Callable[[bytes], bytes]:
     tokenizer.no_padding()
     settings = json.loads(definition)
     steps = settings.get("normalizer"), settings.get("pre_tokenizer") or {}
-    if not settings["model"].get("dropout") and all(map(_stays_within_a_word, settings["added_tokens"])):
+    if not settings["model"].get("dropout") and all(map(_is_a_mere_marker, settings["added_tokens"])):
         if steps == (_sequence(normalizers=_WORD_NORMALIZERS), _sequence(pretokenizers=_WORD_SPLITTERS)):
             return _WordCache(tokenizer, bytes.split, str.lower, _WORD_PATTERN).encode
         if steps[0] is None and steps[1].items() >= _BYTE_SPLITTER.items():
@@ -75,12 +78,14 @@ class _WordCache(dict):
         pattern: The pieces of a word that the tokenizer merges one by one.
     """
 
+    __slots__ = ("_tokenizer", "_merge", "_words", "_normalize", "_split", "_plain", "_spelling", "_held")
+
     def __init__(
         self, tokenizer: Tokenizer, words: Callable[[bytes], list[bytes]], normalize: Callable[[str], str], pattern: str
     ) -> None:
         super().__init__()
         self._tokenizer, self._merge = tokenizer, tokenizer.model.tokenize
-        self._words, self._normalize, self._split = words, normalize, regex.compile(pattern).findall
+        self._words, self._normalize, self._split = words, normalize, _for_latin_1(pattern).findall
         # Printable Latin-1 is left alone by NFC and is classed and lowered alike by every Unicode library.
         special = {token.content[0] for token in tokenizer.get_added_tokens_decoder().values()}
         self._plain = frozenset(map(chr, [*range(0x20, 0x7F), *range(0xA1, 0x100)])) - special
@@ -93,15 +98,10 @@ class _WordCache(dict):
         return b"".join(map(self.__getitem__, self._words(text)))
 
     def __missing__(self, word: bytes) -> bytes:
-        text = word.decode(errors="replace")
-        if not self._plain.issuperset(text):
-            ids = _encode(self._tokenizer, text)
-        elif (pieces := self._pieces(self._normalize(text))) != [text]:
-            ids = b"".join([self[piece.encode()] for piece in pieces])
+        if word.isalpha() and word.islower():
+            ids = pack_ids([token.id for token in self._merge(word.decode())])
         else:
-            spelled = text if word.isalpha() else word.decode("latin-1").translate(self._spelling)
-            ids = pack_ids([token.id for token in self._merge(spelled)])
-
+            ids = self._ids_of(word.decode(errors="replace"))
         if self._held > _CACHE_BYTES:
             self.clear()
             self._held = 0
@@ -109,18 +109,31 @@ class _WordCache(dict):
         self._held += len(word) + len(ids) + _ENTRY_OVERHEAD
         return ids
 
-    def _pieces(self, word: str) -> list[str]:
-        return [word] if word.removeprefix(" ").isalpha() else self._split(word)
+    def _ids_of(self, word: str) -> bytes:
+        if not self._plain.issuperset(word):
+            return _encode(self._tokenizer, word)
+        pieces = self._split(self._normalize(word))
+        if pieces != [word]:
+            return b"".join([self[piece.encode()] for piece in pieces])
+        return pack_ids([token.id for token in self._merge(word.encode().decode("latin-1").translate(self._spelling))])
 
 
 def _encode(tokenizer: Tokenizer, text: str) -> bytes:
     return pack_ids(tokenizer.encode(text, add_special_tokens=False).ids)
 
 
+def _for_latin_1(pattern: str) -> re.Pattern:
+    """The pattern with its letters and numbers spelled out, as far as Latin-1 has them."""
+    for name, belongs in ((r"\p{L}", str.isalpha), (r"\p{N}", str.isnumeric)):
+        pattern = pattern.replace(name, "".join(filter(belongs, map(chr, range(256)))))
+    return re.compile(pattern)
+
+
 def _sequence(**steps: list[dict]) -> dict:
     return {"type": "Sequence", **steps}
 
 
-def _stays_within_a_word(added_token: dict) -> bool:
+def _is_a_mere_marker(added_token: dict) -> bool:
+    """Whether an added token can neither span words nor hide in a word of plain letters."""
     reaches_out = any(added_token[flag] for flag in ("normalized", "lstrip", "rstrip"))
-    return not reaches_out and not re.search(r"\s", added_token["content"])
+    return not reaches_out and not re.search(r"\s|^[a-z]", added_token["content"])
