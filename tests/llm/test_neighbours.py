@@ -24,7 +24,7 @@ def unit(vectors: np.ndarray) -> np.ndarray:
     return vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
 
 
-@pytest.mark.parametrize("spread", [10, 0.01])
+@pytest.mark.parametrize("spread", [10, 0.01, 0.00001])
 def test_graph_is_well_formed_and_recalls_with_a_narrow_beam(spread):
     random = np.random.default_rng(1)
     vectors = unit(random.normal(size=(12, 24))[random.integers(12, size=2100)] + random.normal(0, spread, (2100, 24)))
@@ -35,7 +35,7 @@ def test_graph_is_well_formed_and_recalls_with_a_narrow_beam(spread):
             linked = [other for other in row if other != NO_NODE]
             assert linked and len(set(linked) - {node}) == len(linked) and max(linked) < size
 
-    exact = np.argsort(-asked @ graph.vectors.T, axis=1)[:, :5]
+    exact = np.argsort(-asked @ vectors[:2000].T, axis=1)[:, :5]
     found = graph.search(asked, beam=40)[0][:, :5]
     assert np.mean([np.isin(wanted, got) for wanted, got in zip(exact, found)]) > 0.95
 

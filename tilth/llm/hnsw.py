@@ -3,6 +3,9 @@
 Nodes are numbered from the top layer down, so every layer holds the first so many nodes and node 0 is the entry.
 All neighbour lists have one width and lie in one flat array. Searches and insertions advance in step, a batch at
 a time, so that each move is one array operation.
+
+Distances are squared Euclidean ones in single precision. They order unit vectors as the cosine does, and unlike a dot
+product they still tell near copies apart.
 """
 
 from __future__ import annotations
@@ -19,14 +22,21 @@ _MAX_BATCH = 256
 _BATCH_COMPONENTS = 1 << 15
 # Nodes of one batch cannot link to each other, so a batch is kept to this share of the graph.
 _BATCH_SHARE = 8
+# A step expands up to this share of a beam.
+_STEP_SHARE = 16
+_CACHED_COMPONENTS = 1 << 16
+
+# A place in a beam is one long that sorts by distance: the distance's bits, the node, and whether it is still open.
+_OPEN = 1
+_VACANT = np.int64(np.float32(np.inf).view(np.int32)) << 32 | 0xFFFFFFFE
 
 
 @dataclass(frozen=True)
 class Graph:
-    """Nearness is the dot product.
+    """The nodes and links of all layers.
 
     Attributes:
-        vectors: One unit vector per node.
+        vectors: One unit vector per node, in single precision.
         layer_sizes: How many nodes each layer holds, from the bottom up.
         neighbours: The lists of all layers, from the bottom up, each padded with ``NO_NODE``.
     """
@@ -45,7 +55,7 @@ class Graph:
         sizes = [len(vectors)]
         while sizes[-1] > 2 * links:
             sizes.append(sizes[-1] // links)
-        graph = cls(vectors, sizes, np.full(sum(sizes) * 2 * links, NO_NODE, dtype=np.int32))
+        graph = cls(vectors.astype(np.float32), sizes, np.full(sum(sizes) * 2 * links, NO_NODE, dtype=np.int32))
         inserted = 1
         for level in reversed(range(len(sizes))):
             while inserted < sizes[level]:
@@ -65,11 +75,11 @@ class Graph:
         return self.neighbours.reshape(sum(self.layer_sizes), -1)[first : first + self.layer_sizes[level]]
 
     def search(self, queries: np.ndarray, beam: int) -> tuple[np.ndarray, np.ndarray]:
-        """For each unit vector, the ``beam`` nearest nodes found and their nearness, nearest first.
+        """For each unit vector, the ``beam`` nearest nodes found and their distances, nearest first.
 
-        Where fewer are found, the rest is ``NO_NODE`` at minus infinity.
+        Where fewer are found, the rest is ``NO_NODE`` at infinity.
         """
-        entries = np.zeros(len(queries), dtype=np.int32)
+        queries, entries = queries.astype(np.float32), np.zeros(len(queries), dtype=np.int32)
         for level in reversed(range(1, len(self.layer_sizes))):
             entries = self._search_layer(level, queries, entries, 1)[0][:, 0]
         return self._search_layer(0, queries, entries, beam)
@@ -77,10 +87,10 @@ class Graph:
     def _insert(self, nodes: np.ndarray, top: int, links: int, beam: int) -> None:
         entries = np.zeros(len(nodes), dtype=np.int32)
         for level in reversed(range(len(self.layer_sizes))):
-            found, nearness = self._search_layer(level, self.vectors[nodes], entries, beam if level <= top else 1)
+            found, _ = self._search_layer(level, self.vectors[nodes], entries, beam if level <= top else 1)
             entries = found[:, 0]
             if level <= top:
-                chosen = self._diverse(found, nearness, links)
+                chosen = self._diverse(nodes, found, links)
                 self.layer(level)[nodes, :links] = chosen
                 rows, columns = np.nonzero(chosen != NO_NODE)
                 self._link_back(self.layer(level), chosen[rows, columns], nodes[rows])
@@ -88,49 +98,62 @@ class Graph:
     def _search_layer(
         self, level: int, queries: np.ndarray, entries: np.ndarray, beam: int
     ) -> tuple[np.ndarray, np.ndarray]:
-        """Best-first search: expand the nearest open node of each beam until no beam has one."""
+        """Best-first search: expand the nearest open nodes of each beam until no beam has one."""
         layer, rows = self.layer(level), np.arange(len(queries))
-        nodes = np.full((len(rows), beam + layer.shape[1]), NO_NODE, dtype=np.int32)
-        nearness, is_open = np.full(nodes.shape, -np.inf), np.zeros(nodes.shape, dtype=bool)
-        nodes[:, 0], nearness[:, 0], is_open[:, 0] = entries, _dots(queries, self.vectors[entries]), True
-        # The extra column is where NO_NODE points, so that padding counts as seen.
-        seen = np.zeros((len(rows), len(layer) + 1), dtype=bool)
-        seen[rows, entries] = seen[:, NO_NODE] = True
-
-        while is_open[:, :beam].any():
-            best = is_open[:, :beam].argmax(axis=1)
-            is_open[rows, best] = False
-            reached = layer[nodes[rows, best]]
-            is_new = ~seen[rows[:, None], reached]
-            query, new = np.nonzero(is_new)[0], reached[is_new]
-            seen[query, new] = True
-
-            nodes[:, beam:], nearness[:, beam:], is_open[:, beam:] = reached, -np.inf, is_new
-            nearness[:, beam:][is_new] = _dots(queries.take(query, axis=0), self.vectors.take(new, axis=0))
-            order = np.argsort(-nearness, axis=1, kind="stable") + rows[:, None] * nodes.shape[1]
-            nodes, nearness, is_open = nodes.take(order), nearness.take(order), is_open.take(order)
-        return nodes[:, :beam], nearness[:, :beam]
-
-    def _diverse(self, candidates: np.ndarray, nearness: np.ndarray, count: int) -> np.ndarray:
+        beams = np.full((len(rows), beam), _VACANT)
+        beams[:, 0] = _open_places(entries, self._distances(queries, rows, entries))
+        # A cell is a query and a node. The nodes count from 1, so that padding has a cell too, which counts as seen.
+        node_bits = len(layer).bit_length()
+        origins = (rows << node_bits) + 1
+        seen = np.zeros(len(rows) << node_bits, dtype=bool)
+        seen[origins + entries] = seen[origins + NO_NODE] = True
+
+        while len(places := np.flatnonzero(beams & _OPEN != 0)):
+            query, place = np.divmod(places[rank_in_run(places // beam) <= beam // _STEP_SHARE], beam)
+            beams[query, place] ^= _OPEN
+            cells = (layer.take(_nodes_at(beams[query, place]), axis=0) + origins[query, None]).ravel()
+            cells = np.sort(cells.compress(~seen.take(cells)))
+            cells = cells.compress(np.diff(cells, prepend=0) != 0)
+            seen[cells] = True
+
+            query = cells >> node_bits
+            nodes = cells - origins.take(query)
+            reached = _open_places(nodes, self._distances(queries, query, nodes))
+            nearer = np.flatnonzero(reached < beams[:, -1].take(query))
+            beams = _merged(beams, query[nearer], reached[nearer])
+        return np.where(beams == _VACANT, NO_NODE, _nodes_at(beams)), (beams >> 32).astype(np.int32).view(np.float32)
+
+    def _distances(self, points: np.ndarray, rows: np.ndarray, nodes: np.ndarray) -> np.ndarray:
+        """From each given row of ``points`` to its node, in pieces that fit the processor's cache."""
+        distances, step = np.empty(len(nodes), dtype=np.float32), _CACHED_COMPONENTS // points.shape[1] + 1
+        for first in range(0, len(nodes), step):
+            part = slice(first, first + step)
+            offsets = self.vectors.take(nodes[part], axis=0)
+            offsets -= points.take(rows[part], axis=0)
+            distances[part] = _squares(offsets)
+        return distances
+
+    def _diverse(self, nodes: np.ndarray, candidates: np.ndarray, count: int) -> np.ndarray:
         """Take candidates nearest first, but none that is nearer to one already taken than to the node itself.
 
         Links then point in different directions, which keeps tight clusters connected to the rest.
         """
-        vectors, rows = self.vectors[candidates], np.arange(len(candidates))
-        shadows = vectors @ vectors.transpose(0, 2, 1) > nearness[:, None, :]
-        eligible = candidates != NO_NODE
+        offsets, rows = self.vectors.take(candidates, axis=0), np.arange(len(nodes))
+        offsets -= self.vectors[nodes, None]
+        distances = np.where(candidates == NO_NODE, np.inf, _squares(offsets))
         chosen = np.full((len(rows), count), NO_NODE, dtype=np.int32)
         for place in range(min(count, candidates.shape[1])):
-            first = eligible.argmax(axis=1)
-            chosen[:, place] = np.where(eligible[rows, first], candidates[rows, first], NO_NODE)
-            eligible &= ~shadows[rows, first]
-            eligible[rows, first] = False
+            nearest = distances.argmin(axis=1)
+            reach = distances[rows, nearest]
+            chosen[:, place] = np.where(reach < np.inf, candidates[rows, nearest], NO_NODE)
+            is_beyond_halfway = (offsets @ offsets[rows, nearest, :, None])[..., 0] > reach[:, None] / 2
+            distances[is_beyond_halfway] = distances[rows, nearest] = np.inf
         return chosen
 
     def _link_back(self, layer: np.ndarray, nodes: np.ndarray, newcomers: np.ndarray) -> None:
         """Add each newcomer to its node's list, and choose anew for the nodes whose lists overflow."""
         width = layer.shape[1]
-        order = np.lexsort((-_dots(self.vectors[nodes], self.vectors[newcomers]), nodes))
+        order = np.lexsort((self._distances(self.vectors, nodes, newcomers), nodes))
         order = order[rank_in_run(nodes[order]) < width]
         touched, rows = np.unique(nodes[order], return_inverse=True)
         lists = np.pad(layer[touched], ((0, 0), (0, width)), constant_values=NO_NODE)
@@ -141,11 +164,25 @@ class Graph:
         for first in range(0, len(overflowing), self.batch):
             part = overflowing[first : first + self.batch]
             candidates = lists[part][:, (lists[part] != NO_NODE).any(axis=0)]
-            nearness = _dots(self.vectors[touched[part], None], self.vectors[candidates])
-            order = np.argsort(-nearness, axis=1, kind="stable")
-            ranked = (np.take_along_axis(values, order, axis=1) for values in (candidates, nearness))
-            layer[touched[part]] = self._diverse(*ranked, width)
+            layer[touched[part]] = self._diverse(touched[part], candidates, width)
+
+
+def _squares(offsets: np.ndarray) -> np.ndarray:
+    return np.einsum("...d,...d->...", offsets, offsets)
+
+
+def _open_places(nodes: np.ndarray, distances: np.ndarray) -> np.ndarray:
+    return distances.view(np.int32).astype(np.int64) << 32 | nodes << 1 | _OPEN
+
+
+def _nodes_at(places: np.ndarray) -> np.ndarray:
+    return (places & 0xFFFFFFFF) >> 1
 
 
-def _dots(left: np.ndarray, right: np.ndarray) -> np.ndarray:
-    return np.einsum("...d,...d->...", left, right)
+def _merged(beams: np.ndarray, rows: np.ndarray, places: np.ndarray) -> np.ndarray:
+    """The nearest of each beam's own places and of the new ones, whose ``rows`` must ascend."""
+    ranks, width = rank_in_run(rows), beams.shape[1]
+    merged = np.full((len(beams), width + ranks.max(initial=0) + 1), _VACANT)
+    merged[:, :width], merged[rows, width + ranks] = beams, places
+    merged.sort(axis=1)
+    return merged[:, :width]

@@ -39,7 +39,7 @@ _SMALL_SHARD_ROWS = 10_000
 _AMPLE_SHARDS = 256
 _CANDIDATE_SCHEMA = struct(query_id=BIGINT, vec_id=BIGINT, score=DOUBLE)
 # Nodes this close to the last wanted one are scored exactly as well, so that rounding cannot decide a tie.
-_ROUNDING = 1e-9
+_ROUNDING = 1e-4
 
 
 def build_index(
@@ -158,14 +158,14 @@ def _search_shard(block: pa.Table, shard: pa.Table, k: int, beam: int) -> pa.Tab
     ids, id_bounds, layer_sizes, neighbours = (pc.list_flatten(shard[name]).to_numpy() for name in stored)
     vectors = _matrix(shard, "vectors")
     norms, id_counts = _norms(vectors), np.minimum(np.diff(id_bounds), k + 1)
-    graph = Graph(vectors / norms[:, None], layer_sizes.tolist(), neighbours)
+    graph = Graph((vectors / norms[:, None]).astype(np.float32), layer_sizes.tolist(), neighbours)
 
     results = []
     for first in range(0, len(block), graph.batch):
         part = block.slice(first, graph.batch)
         queries, query_ids = _matrix(part, "embedding"), part["vec_id"].to_numpy()
-        found, nearness = graph.search(queries / _norms(queries)[:, None], beam)
-        query, place = np.nonzero((found != NO_NODE) & (nearness >= nearness[:, k, None] - _ROUNDING))
+        found, distances = graph.search(queries / _norms(queries)[:, None], beam)
+        query, place = np.nonzero((found != NO_NODE) & (distances <= distances[:, k, None] + _ROUNDING))
         nodes = found[query, place]
         scores = (queries[query] * vectors[nodes]).sum(axis=1) / (_norms(queries)[query] * norms[nodes])
 
