@@ -87,5 +87,14 @@ def test_odd_turns(spark):
     ]
 
 
+def test_one_turn_with_a_great_many_versions_counts_once(spark):
+    rows = [(1, side, 0, "user", f"{version:04d}") for side in SIDES for version in range(3000)]
+    rows += [(1, "chosen", 1, "assistant", "yes"), (2, "chosen", 0, "user", "other")]
+    assert sorted(format_preferences(with_clashing_columns(frame(spark, rows, TURN_SCHEMA)), TEMPLATE).collect()) == [
+        (1, 0, True, 1, "<user>2999;", "<assistant>yes;", "", [(11, 15)], []),
+        (2, 0, True, 0, "", "<user>other;", "", [], []),
+    ]
+
+
 def test_empty_table(spark):
     assert tokenize_preferences(format_preferences(frame(spark, [], TURN_SCHEMA)), BYTE_BPE).collect() == []

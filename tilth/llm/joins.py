@@ -8,6 +8,11 @@ from pyspark.sql import functions as F
 HEAVY_GROUPS = 1024
 
 
+def heaviest(groups: DataFrame, key: str, weight: str) -> DataFrame:
+    """The ``HEAVY_GROUPS`` groups of greatest ``weight``. No other holds more than that fraction of the total."""
+    return groups.orderBy(F.desc(weight), key).limit(HEAVY_GROUPS)
+
+
 def attach(rows: DataFrame, groups: DataFrame, key: str, weight: str) -> DataFrame:
     """Left-join ``groups``, which has one fixed-width row per ``key``, onto ``rows``.
 
@@ -15,6 +20,6 @@ def attach(rows: DataFrame, groups: DataFrame, key: str, weight: str) -> DataFra
     skip the shuffle, so no key in the shuffle holds more than that fraction of the rows. Both sides are read more
     than once and should be stored tables.
     """
-    heavy = F.broadcast(groups.orderBy(F.desc(weight), key).limit(HEAVY_GROUPS))
+    heavy = F.broadcast(heaviest(groups, key, weight))
     light = rows.join(heavy, key, "left_anti")
     return rows.join(heavy, key).unionByName(light.join(groups, key, "left"))

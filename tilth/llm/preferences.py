@@ -8,12 +8,12 @@ from typing import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import ArrayType
 
-from tilth.llm.joins import attach
+from tilth.llm.joins import heaviest
 from tilth.llm.tokens import load_encoder, read_definition
 from tilth.schema import BOOLEAN, INT, struct
 from tilth.storage.scratch import stage
@@ -57,34 +57,24 @@ def format_preferences(
     a pair, turn number or known side cannot be placed and are left out. A side has one turn per number: repeated rows
     count once, and of conflicting ones the greatest by role and text. Other columns are ignored.
 
+    Texts are shuffled once, by pair. The pairs with the most rows are instead reduced turn by turn over many tasks.
+
     Args:
         turns: ``pair_id``, ``side`` ("chosen" or "rejected"), ``turn``, ``role`` and ``text``.
         template: How a turn is written.
         turns_per_part: A row covers this many turn numbers, which bounds what one task gathers. A longer pair goes
             on in rows with a higher ``part``, whose prompts and completions continue the earlier ones.
     """
-    aligned = stage(_align(turns), "turns")
-    fork = F.min(F.when(~F.col("agreed"), F.col("turn"))).alias("fork")
-    forks = stage(aligned.groupBy("pair_id").agg(fork, F.count("*").alias("turns")), "forks")
-    marked = attach(aligned, forks, "pair_id", "turns")
+    placed = turns.where(F.col("pair_id").isNotNull() & F.col("turn").isNotNull() & F.col("side").isin(*SIDES))
+    large = placed.groupBy("pair_id").count().where(F.col("count") > len(SIDES) * turns_per_part)
+    heavy = F.broadcast(stage(heaviest(large, "pair_id", "count"), "pairs"))
+    fork = F.min(F.when(~F.col("agreed"), F.col("turn")))
 
-    in_prompt = F.col("fork").isNull() | (F.col("turn") < F.col("fork"))
-    messages = {
-        "prompt": F.when(in_prompt, F.col("chosen")),
-        "chosen": F.when(~in_prompt, F.col("chosen")),
-        "rejected": F.when(~in_prompt, F.when(F.col("agreed"), F.col("chosen")).otherwise(F.col("rejected"))),
-    }
-    lists = [F.sort_array(F.collect_list(_rendered(turn, template))).alias(name) for name, turn in messages.items()]
-    part = F.expr(f"(turn - pmod(turn, {turns_per_part})) div {turns_per_part}").alias("part")
-    pairs = marked.groupBy("pair_id", part, F.col("fork").isNotNull().alias("differs")).agg(*lists)
-    return pairs.select(
-        "pair_id",
-        "part",
-        "differs",
-        F.size("prompt").alias("prompt_turns"),
-        *[F.array_join(F.col(name)["text"], "").alias(name) for name in messages],
-        *[_loss_spans(F.col(side)).alias(f"{side}_spans") for side in SIDES],
-    )
+    gathered = _align(placed.join(heavy, "pair_id", "left_anti").repartition("pair_id"))
+    gathered = gathered.withColumn("fork", fork.over(Window.partitionBy("pair_id")))
+    spread = _align(placed.join(heavy, "pair_id", "left_semi"))
+    spread = spread.join(F.broadcast(spread.groupBy("pair_id").agg(fork.alias("fork"))), "pair_id")
+    return _in_parts(gathered, template, turns_per_part).unionByName(_in_parts(spread, template, turns_per_part))
 
 
 def tokenize_preferences(pairs: DataFrame, tokenizer: str) -> DataFrame:
@@ -110,13 +100,33 @@ def tokenize_preferences(pairs: DataFrame, tokenizer: str) -> DataFrame:
 def _align(turns: DataFrame) -> DataFrame:
     """One row per pair and turn number with both sides' messages. Where they ``agreed``, only one is kept."""
     message = F.struct(*[F.coalesce(name, F.lit("")).alias(name) for name in ("role", "text")])
-    placed = turns.where(F.col("pair_id").isNotNull() & F.col("turn").isNotNull() & F.col("side").isin(*SIDES))
     by_side = [F.max(F.when(F.col("side") == side, message)).alias(side) for side in SIDES]
     agreed = F.col("chosen").eqNullSafe(F.col("rejected"))
-    aligned = placed.groupBy("pair_id", "turn").agg(*by_side)
+    aligned = turns.groupBy("pair_id", "turn").agg(*by_side)
     return aligned.withColumns({"agreed": agreed, "rejected": F.when(~agreed, F.col("rejected"))})
 
 
+def _in_parts(aligned: DataFrame, template: ChatTemplate, turns_per_part: int) -> DataFrame:
+    """Render aligned turns that know their pair's ``fork``, the first turn in which its sides differ."""
+    in_prompt = F.col("fork").isNull() | (F.col("turn") < F.col("fork"))
+    messages = {
+        "prompt": F.when(in_prompt, F.col("chosen")),
+        "chosen": F.when(~in_prompt, F.col("chosen")),
+        "rejected": F.when(~in_prompt, F.when(F.col("agreed"), F.col("chosen")).otherwise(F.col("rejected"))),
+    }
+    lists = [F.sort_array(F.collect_list(_rendered(turn, template))).alias(name) for name, turn in messages.items()]
+    part = F.expr(f"(turn - pmod(turn, {turns_per_part})) div {turns_per_part}").alias("part")
+    pairs = aligned.groupBy("pair_id", part, F.col("fork").isNotNull().alias("differs")).agg(*lists)
+    return pairs.select(
+        "pair_id",
+        "part",
+        "differs",
+        F.size("prompt").alias("prompt_turns"),
+        *[F.array_join(F.col(name)["text"], "").alias(name) for name in messages],
+        *[_loss_spans(F.col(side)).alias(f"{side}_spans") for side in SIDES],
+    )
+
+
 def _rendered(message: Column, template: ChatTemplate) -> Column:
     """The turn's number, its full text and where the loss starts in it; null if there is no message."""
     header = F.concat(F.lit(template.before_role), message["role"], F.lit(template.after_role))
