@@ -8,6 +8,7 @@ import re
 import sys
 from array import array
 from collections.abc import Callable, Sequence
+from functools import lru_cache
 from pathlib import Path
 
 from tokenizers import Tokenizer
@@ -33,6 +34,9 @@ _WORD_SPLITTERS = [
 _BYTE_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?[\p{L}]+| ?[\p{N}]+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 _BYTE_SPLITTER = {"type": "ByteLevel", "add_prefix_space": False, "use_regex": True}
 _BEFORE_WORDS = re.compile(rb"(?= [!-~\xc3-\xe0])")
+_OTHER_SPACE = re.compile(rb" [^!-~\xc3-\xe0]")
+_SPELLED_SPACE = "Ġ"
+_NEVER_IN_UTF8 = b"\xff"
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -53,8 +57,12 @@ def pack_ids(ids: Sequence[int]) -> bytes:
     return numbers.tobytes()
 
 
+@lru_cache(maxsize=1)
 def load_encoder(definition: str) -> Callable[[bytes], bytes]:
-    """A function from UTF-8 text to all of its ids, with nothing added, cut or padded."""
+    """A function from UTF-8 text to all of its ids, with nothing added, cut or padded.
+
+    A worker keeps its latest encoder, so that its next task starts with the words that it already knows.
+    """
     tokenizer = Tokenizer.from_str(definition)
     tokenizer.no_truncation()
     tokenizer.no_padding()
@@ -64,7 +72,7 @@ def load_encoder(definition: str) -> Callable[[bytes], bytes]:
         if steps == (_sequence(normalizers=_WORD_NORMALIZERS), _sequence(pretokenizers=_WORD_SPLITTERS)):
             return _WordCache(tokenizer, bytes.split, str.lower, _WORD_PATTERN).encode
         if steps[0] is None and steps[1].items() >= _BYTE_SPLITTER.items():
-            return _WordCache(tokenizer, _BEFORE_WORDS.split, str, _BYTE_PATTERN).encode
+            return _WordCache(tokenizer, _spaced_words, str, _BYTE_PATTERN).encode
     return lambda text: _encode(tokenizer, text.decode(errors="replace"))
 
 
@@ -98,8 +106,8 @@ class _WordCache(dict):
         return b"".join(map(self.__getitem__, self._words(text)))
 
     def __missing__(self, word: bytes) -> bytes:
-        if word.isalpha() and word.islower():
-            ids = pack_ids([token.id for token in self._merge(word.decode())])
+        if word.islower() and word.removeprefix(b" ").isalpha():
+            ids = pack_ids([token.id for token in self._merge(word.decode().replace(" ", _SPELLED_SPACE))])
         else:
             ids = self._ids_of(word.decode(errors="replace"))
         if self._held > _CACHE_BYTES:
@@ -118,6 +126,13 @@ class _WordCache(dict):
         return pack_ids([token.id for token in self._merge(word.encode().decode("latin-1").translate(self._spelling))])
 
 
+def _spaced_words(text: bytes) -> list[bytes]:
+    """The words of a text, each with its leading space. Where every space starts one, no pattern need cut them."""
+    if _OTHER_SPACE.search(text) or text.endswith(b" ") or _NEVER_IN_UTF8 in text:
+        return _BEFORE_WORDS.split(text)
+    return text.replace(b" ", _NEVER_IN_UTF8 + b" ").split(_NEVER_IN_UTF8)
+
+
 def _encode(tokenizer: Tokenizer, text: str) -> bytes:
     return pack_ids(tokenizer.encode(text, add_special_tokens=False).ids)
 
