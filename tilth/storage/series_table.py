@@ -11,20 +11,22 @@ from tilth.schema import SERIES
 from tilth.storage.table import Table, upserted
 
 SERIES_BUCKETS_CONF = "spark.tilth.seriesBuckets"
-DEFAULT_SERIES_BUCKETS = 8
+FEWEST_DEFAULT_BUCKETS = 8
 
 
 class SeriesTable:
     """A table with one file per partition and hash bucket of series.
 
     ``spark.tilth.seriesBuckets`` sets the number of buckets for good when the first such table of an output folder
-    is opened. One task writes a file, so allow about one per million series.
+    is opened. One task writes a file, so allow about one per million series. By default there is one for each core
+    of the cluster, and at least ``FEWEST_DEFAULT_BUCKETS``.
     """
 
     def __init__(self, table: Table) -> None:
         self.table = table
         layout = table.location.parent / "layout.json"
-        configured = int(layout.spark.conf.get(SERIES_BUCKETS_CONF, str(DEFAULT_SERIES_BUCKETS)))
+        default = max(layout.spark.sparkContext.defaultParallelism, FEWEST_DEFAULT_BUCKETS)
+        configured = int(layout.spark.conf.get(SERIES_BUCKETS_CONF, str(default)))
         self._buckets = layout.read_json().get("series_buckets", configured)
         layout.write_json({"series_buckets": self._buckets})
 
