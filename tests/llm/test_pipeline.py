@@ -45,7 +45,9 @@ def corpus(tmp_path_factory) -> str:
     return write_corpus(tmp_path_factory.mktemp("corpus"), CLEAN + TOXIC + planted, [(1, ITEM)])
 
 
-def test_each_stage_works_on_what_the_one_before_kept(spark, corpus):
+def test_each_stage_works_on_what_the_one_before_kept(spark, corpus, tmp_path, monkeypatch):
+    # Leftover folders are counted, so no other process may share the scratch space.
+    monkeypatch.setattr("tilth.storage.scratch._shared_root", lambda _: f"file:{tmp_path}")
     scratch = scratch_folder(spark, "probe").parent
     before = set(scratch.children())
     pieces = in_stream_order(corpus_pipeline.run(spark, corpus).collect(), 4096)
