@@ -23,7 +23,7 @@ _SYLLABLES = [consonant + vowel for consonant in "bdfgklmnprst" for vowel in "ae
 # Names that the operators give to their results and working columns, and one that needs quoting.
 _CLASHING = (
     "before bucket component_id digest fingerprint found ids key leaks length number offset p_toxic partition "
-    "redacted rejected root row rows score shard size slot spans start text_hash turn odd.name"
+    "redacted rejected repeats root row rows score shard size slot spans start text_hash turn odd.name"
 ).split()
 
 

@@ -109,5 +109,15 @@ def test_one_row_of_each_group_stays(spark):
     assert rows_of(drop_near_duplicates(docs)) == rows_of(with_clashing_columns(kept))
 
 
+def test_texts_are_shuffled_once_and_not_sorted_unless_rows_repeat(spark, capsys):
+    kept = [(1, prose(1)), (1, prose(2)), (None, prose(3)), (4, None)]
+    result = drop_near_duplicates(documents(spark, [*kept, (2, prose(1)), (None, prose(2)), (5, "")]))
+    result.explain()
+    plan = capsys.readouterr().out
+    assert "Sort" not in plan and plan.count("Exchange hashpartitioning") == 2
+    assert rows_of(result) == Counter(kept)
+
+
 def test_empty_table(spark):
     assert near_duplicate_groups(documents(spark, [])).collect() == []
+    assert drop_near_duplicates(documents(spark, [])).collect() == []

@@ -88,6 +88,9 @@ def drop_near_duplicates(
 
     The row with the smallest ``doc_id`` stays, and a null id loses to any other. Equal ids are decided by a hash of
     the text; of rows equal in both, any one stays.
+
+    The texts are shuffled once and stream past a hash table of the ids that stay. They are sorted only if some rows
+    are equal in id and text, to collapse those before the shuffle.
     """
     identity = {
         "anonymous": F.col("doc_id").isNull(),
@@ -96,9 +99,14 @@ def drop_near_duplicates(
     }
     keys = [value.alias(name) for name, value in identity.items()]
     fingerprinted = with_fingerprint(docs.select(*keys, "text"), shingle_words).drop("text")
-    firsts = _with_root(fingerprinted, radius, bucket_rows).groupBy("root").agg(F.min(F.struct(*identity)).alias("row"))
-    rows = docs.select(*keys, F.struct("*").alias("row")).dropDuplicates(list(identity))
-    return rows.join(firsts.select("row.*"), list(identity), "left_semi").select("row.*")
+    members = _with_root(fingerprinted, radius, bucket_rows).groupBy("root", *identity).count()
+    firsts = members.groupBy("root").agg(F.min(F.struct(*identity)).alias("row"), F.max("count").alias("repeats"))
+    firsts = stage(firsts.select("row.*", "repeats"), "firsts")
+
+    rows = docs.select(*keys, F.struct("*").alias("row"))
+    if firsts.where(F.col("repeats") > 1).count():
+        rows = rows.dropDuplicates(list(identity))
+    return rows.join(firsts.hint("shuffle_hash"), list(identity), "left_semi").select("row.*")
 
 
 def link_fingerprints(fingerprints: DataFrame, radius: int = RADIUS, bucket_rows: int = BUCKET_ROWS) -> DataFrame:
