@@ -243,6 +243,32 @@ def test_expiry_keeps_all_history_through_stops_repeats_and_late_rows(spark, set
         recalibrate(store, Rules())
 
 
+def test_batch_is_withdrawn_from_a_store_that_has_partly_expired(spark, settings, tmp_path, monkeypatch):
+    without = replace(settings, output_dir=str(tmp_path / "without"))
+    one_hour = [reading(f"2024-01-01 06:{minute}:00", minute / 10) for minute in (10, 15, 25)]
+    upload(settings.input_dir, "good.parquet", one_per_day([1, 3, 5, 6]) + one_hour + one_per_day([1], "expired"))
+    run_job(spark, settings)
+    run_job(spark, without)
+    bad_rows = one_per_day([1, 2, 3, 6]) + one_per_day([2], "expired") + one_per_day([2], "only bad")
+    upload(settings.input_dir, "bad.parquet", bad_rows)
+    bad = run_job(spark, settings).batch_id
+
+    store, other = Store(spark, settings.output_dir), Store(spark, without.output_dir)
+    for each in (store, other):
+        expire(each, date(2024, 1, 3))
+        with monkeypatch.context() as patch:
+            patch.setattr(Table, "retire", lambda table, partitions: None)
+            expire(each, date(2024, 1, 4))
+
+    with monkeypatch.context() as patch, pytest.raises(ConnectionError):
+        samples.stop_before_writing_json(patch, "hourly_archive", True)
+        withdraw(store, bad)
+    assert [withdraw(store, bad) for _ in range(2)] == [5, 0]
+    for name in ("readings", "daily_summary", "sensor_summary", "hourly_archive"):
+        assert_same_rows(getattr(store, name).read().drop("batch_id"), getattr(other, name).read().drop("batch_id"))
+    assert store.hourly_archive.partitions() == ["2024-01-01", "2024-01-03"]
+
+
 def test_batch_without_a_usable_row_is_recorded_and_changes_no_reading(spark, settings):
     for name, row in (("a", reading("junk")), ("b", reading()), ("c", reading(value=None))):
         upload(settings.input_dir, f"{name}.parquet", [row])

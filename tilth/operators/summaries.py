@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tilth.functions.clock import hour_number, hour_start
@@ -41,7 +41,17 @@ STORED_SENSOR_SCHEMA = struct(SENSOR_SUMMARY_SCHEMA, record_count=BIGINT, batch_
 # Archived hours are kept apart by batch, so that archiving them again replaces them and a late batch adds to them.
 HOURLY_KEY_SCHEMA = struct(SERIES_SCHEMA, date=DATE, hour_start=TIMESTAMP, batch_id=BIGINT)
 STORED_HOURLY_SCHEMA = struct(
-    HOURLY_KEY_SCHEMA, avg_value=DOUBLE, min_value=DOUBLE, max_value=DOUBLE, record_count=BIGINT, anomaly_count=BIGINT
+    HOURLY_KEY_SCHEMA,
+    avg_value=DOUBLE,
+    std_value=DOUBLE,
+    min_value=DOUBLE,
+    max_value=DOUBLE,
+    record_count=BIGINT,
+    anomaly_count=BIGINT,
+    avg_battery_level=DOUBLE,
+    battery_count=BIGINT,
+    first_reading=TIMESTAMP,
+    last_reading=TIMESTAMP,
 )
 
 
@@ -50,8 +60,7 @@ def summarize_days(readings: DataFrame, batch_id: int) -> DataFrame:
     return readings.groupBy("date", *SERIES).agg(
         *_value_statistics(),
         F.count_if("anomalous_reading").alias("anomaly_count"),
-        F.avg("battery_level").alias("avg_battery_level"),
-        F.count("battery_level").alias("battery_count"),
+        *_battery_statistics(),
         F.lit(batch_id).cast("long").alias("batch_id"),
     )
 
@@ -62,21 +71,67 @@ def summarize_series(readings: DataFrame, batch_id: int) -> DataFrame:
         *_value_statistics(),
         sample_std(F.col("value")).alias("std_value"),
         F.count_if("anomalous_reading").alias("total_anomalies"),
-        F.min("timestamp_dt").alias("first_reading"),
-        F.max("timestamp_dt").alias("last_reading"),
+        *_time_span(),
         F.lit(batch_id).cast("long").alias("batch_id"),
     )
 
 
 def summarize_hours(stored: DataFrame, zone: str) -> DataFrame:
-    """Values and anomalies of stored readings per series, local clock hour and batch."""
+    """Stored readings per series, local clock hour and batch, with all that the daily and sensor summaries need."""
+    in_hours = stored.withColumn("hour_start", hour_start(hour_number(F.col("timestamp_dt"), zone), zone))
+    return in_hours.groupBy(HOURLY_KEY_SCHEMA.names).agg(
+        *_value_statistics(),
+        sample_std(F.col("value")).alias("std_value"),
+        F.count_if("anomalous_reading").alias("anomaly_count"),
+        *_battery_statistics(),
+        *_time_span(),
+    )
+
+
+def pool_days(hours: DataFrame, batch_id: int) -> DataFrame:
+    """What :func:`summarize_days` would give for the readings behind :func:`summarize_hours`."""
+    return hours.groupBy("date", *SERIES).agg(
+        *pooled_value_statistics(),
+        F.sum("anomaly_count").alias("anomaly_count"),
+        _weighted_mean("avg_battery_level", "battery_count"),
+        F.sum("battery_count").alias("battery_count"),
+        F.lit(batch_id).cast("long").alias("batch_id"),
+    )
+
+
+def pool_series(hours: DataFrame, batch_id: int) -> DataFrame:
+    """What :func:`summarize_series` would give for the readings behind :func:`summarize_hours`.
+
+    Deviations are taken from the series' own mean, so they do not cancel. That window holds hours, not readings.
+    """
+    rows, series = F.col("record_count"), Window.partitionBy(*SERIES)
+    mean = F.sum(F.col("avg_value") * rows).over(series) / F.sum(rows).over(series)
+    squares = F.coalesce(F.col("std_value") ** 2 * (rows - 1), F.lit(0.0)) + (F.col("avg_value") - mean) ** 2 * rows
+    total = F.when(F.max("max_value") - F.min("min_value") == 0, 0.0).otherwise(F.sum("squares"))
     return (
-        stored.withColumn("hour_start", hour_start(hour_number(F.col("timestamp_dt"), zone), zone))
-        .groupBy(HOURLY_KEY_SCHEMA.names)
-        .agg(*_value_statistics(), F.count_if("anomalous_reading").alias("anomaly_count"))
+        hours.withColumn("squares", squares)
+        .groupBy(*SERIES)
+        .agg(
+            *pooled_value_statistics(),
+            F.sqrt(F.try_divide(total, F.sum(rows) - 1)).alias("std_value"),
+            F.sum("anomaly_count").alias("total_anomalies"),
+            F.min("first_reading").alias("first_reading"),
+            F.max("last_reading").alias("last_reading"),
+            F.lit(batch_id).cast("long").alias("batch_id"),
+        )
     )
 
 
+def pooled_value_statistics() -> list[Column]:
+    """Aggregates for the mean, extremes and number of the readings behind several summary rows."""
+    return [
+        _weighted_mean("avg_value", "record_count"),
+        F.min("min_value").alias("min_value"),
+        F.max("max_value").alias("max_value"),
+        F.sum("record_count").alias("record_count"),
+    ]
+
+
 def summarize_months(readings: DataFrame) -> DataFrame:
     """The whole fleet per local calendar month and reading type; every reading weighs the same."""
     return (
@@ -141,6 +196,18 @@ def _value_statistics() -> list[Column]:
     ]
 
 
+def _battery_statistics() -> list[Column]:
+    return [F.avg("battery_level").alias("avg_battery_level"), F.count("battery_level").alias("battery_count")]
+
+
+def _time_span() -> list[Column]:
+    return [F.min("timestamp_dt").alias("first_reading"), F.max("timestamp_dt").alias("last_reading")]
+
+
+def _weighted_mean(mean: str, count: str) -> Column:
+    return F.try_divide(F.sum(F.col(mean) * F.col(count)), F.sum(count)).alias(mean)
+
+
 def _merged_value_statistics(old: Column, new: Column) -> dict[str, Column]:
     return {
         "avg_value": _pooled_mean(old, new, "avg_value", "record_count"),

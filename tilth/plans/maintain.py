@@ -24,7 +24,9 @@ def recalibrate(store: Store, rules: Rules) -> DataFrame:
     No upload is read and no row is cleaned again, so a recalibration that stops is simply repeated. Later runs
     must use the new rules. Returns, per series and date, the mean and the number of anomalies before and after.
     """
-    settle(store, needs_all_readings=True)
+    settle(store)
+    if store.hourly_archive.partitions():
+        raise RuntimeError("Some readings have expired, so their anomalies cannot be counted again. Rebuild the store.")
     readings = store.readings
     before = stage(store.daily_summary.read(), "before")
     last_batch = before.agg(F.max("batch_id")).first()[0] or 0
@@ -39,14 +41,12 @@ def recalibrate(store: Store, rules: Rules) -> DataFrame:
     return _compare_days(before, readings.read())
 
 
-def settle(store: Store, needs_all_readings: bool = False) -> None:
+def settle(store: Store) -> None:
     """Finish stopped rewrites before a store is maintained, and refuse if it is in no state for that."""
     if store.progress.unfinished():
         raise RuntimeError("A stopped run has to be finished first.")
     for table in (store.readings, store.daily_summary, store.sensor_summary, store.hourly_archive):
         table.recover()
-    if needs_all_readings and store.hourly_archive.partitions():
-        raise RuntimeError("Some readings have expired, so the summaries cannot be computed again. Rebuild the store.")
 
 
 def compact(table: Table, dates: Collection[str] | None = None) -> None:

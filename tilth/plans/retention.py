@@ -8,42 +8,61 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tilth.concurrency import together
-from tilth.operators.summaries import HOURLY_KEY_SCHEMA, summarize_days, summarize_hours, summarize_series
+from tilth.operators.summaries import (
+    HOURLY_KEY_SCHEMA,
+    merge_day_summaries,
+    merge_series_summaries,
+    pool_days,
+    pool_series,
+    pooled_value_statistics,
+    summarize_days,
+    summarize_hours,
+    summarize_series,
+)
 from tilth.plans.maintain import settle
 from tilth.plans.publish import history_of, revise_readings, revised_means
 from tilth.schema import SERIES, SERIES_DAY
 from tilth.settings import DEFAULT_ZONE
 from tilth.storage.scratch import scratch_scope, stage
 from tilth.storage.store import Store
-from tilth.storage.table import Table, upserted
+from tilth.storage.table import Table
+
+# A summary only absorbs later batches, so this is the batch that the archive counts as.
+_BEFORE_ALL_BATCHES = -1
 
 
 def withdraw(store: Store, batch_id: int) -> int:
     """Take a batch's readings out, repair the means and summaries, and return how many readings went.
 
-    No upload is read, and other batches stay as they were cleaned. The batch's files are never loaded again, not even
-    by a rebuild; its report and account stay on record. An unknown or already withdrawn batch changes nothing.
+    No upload is read, and other batches stay as they were cleaned. Readings that have expired leave the archive and
+    count like the others. The batch's files are never loaded again, not even by a rebuild; its report and account stay
+    on record. An unknown or already withdrawn batch changes nothing.
     """
-    settle(store, needs_all_readings=True)
+    settle(store)
     store.progress.withdraw(batch_id)
+    archive, in_batch = store.hourly_archive, F.col("batch_id") == batch_id
+    live = store.readings.read().where(in_batch).select(*SERIES_DAY, F.lit(1).alias("record_count"))
+    going = live.unionByName(_expired_hours(store).where(in_batch).select(live.columns))
     with scratch_scope():
-        days = stage(store.readings.read().where(F.col("batch_id") == batch_id).groupBy(*SERIES_DAY).count(), "days")
+        days = stage(going.groupBy(*SERIES_DAY).agg(F.sum("record_count").alias("count")), "days")
         withdrawn = days.agg(F.sum("count")).first()[0] or 0
         if withdrawn:
-            # The readings go last, because they are what tells a second attempt which days to repair.
+            # Readings and archived hours go last, because they are what tells a second attempt which days to repair.
             last_batch = store.sensor_summary.read().agg(F.max("batch_id")).first()[0] or 0
             together(
                 store.spark,
-                lambda: _repair_daily_summary(store, days, batch_id, last_batch),
-                lambda: _repair_sensor_summary(store, days, batch_id, last_batch),
+                lambda: _repair_daily_summary(store, days, ~in_batch, last_batch),
+                lambda: _repair_sensor_summary(store, days, ~in_batch, last_batch),
             )
             history = history_of(store, days).join(days, list(SERIES_DAY), "full")
             history = history.withColumn("changed", F.col("count").isNotNull())
             revise_readings(store, revised_means(history), batch_id)
+            if dates := archive.partitions_of(archive.read().where(in_batch)):
+                _replace(archive, dates, archive.read(dates).where(~in_batch))
     return withdrawn
 
 
@@ -65,36 +84,45 @@ def expire(store: Store, before: date) -> list[str]:
 
 def hourly_history(store: Store) -> DataFrame:
     """Counts and values per series and local clock hour over all history; ``archived`` if no reading of it is left."""
-    archive = store.hourly_archive.read().withColumn("archived", F.lit(True))
-    hours = upserted(archive, _hours(store).withColumn("archived", F.lit(False)), HOURLY_KEY_SCHEMA.names)
-    return hours.groupBy(*SERIES, "hour_start").agg(
-        F.min("archived").alias("archived"),
-        F.sum("record_count").alias("record_count"),
-        F.sum("anomaly_count").alias("anomaly_count"),
-        (F.sum(F.col("avg_value") * F.col("record_count")) / F.sum("record_count")).alias("avg_value"),
-        F.min("min_value").alias("min_value"),
-        F.max("max_value").alias("max_value"),
+    expired = _expired_hours(store).withColumn("archived", F.lit(True))
+    hours = expired.unionByName(_hours(store).withColumn("archived", F.lit(False)))
+    pooled = hours.groupBy(*SERIES, "hour_start").agg(
+        F.min("archived").alias("archived"), F.sum("anomaly_count").alias("anomaly_count"), *pooled_value_statistics()
     )
+    figures = ["record_count", "anomaly_count", "avg_value", "min_value", "max_value"]
+    return pooled.select(*SERIES, "hour_start", "archived", *figures)
 
 
 def _hours(store: Store, dates: list[str] | None = None) -> DataFrame:
     return summarize_hours(store.readings.read(dates), store.conventions().get("zone", DEFAULT_ZONE))
 
 
-def _repair_daily_summary(store: Store, days: DataFrame, batch_id: int, last_batch: int) -> None:
-    summary, keys = store.daily_summary, list(SERIES_DAY)
-    remaining = store.readings.read(store.readings.partitions_of(days)).where(F.col("batch_id") != batch_id)
-    months = summary.partitions_of(days)
-    repaired = summarize_days(remaining, last_batch).join(days, keys, "left_semi")
-    _replace(summary, months, summary.read(months).join(days, keys, "left_anti").unionByName(repaired))
+def _expired_hours(store: Store, dates: list[str] | None = None) -> DataFrame:
+    """The archive, without the hours whose readings a stopped expiry has left in the table as well."""
+    archive = store.hourly_archive
+    return archive.read(dates).join(_hours(store, archive.partitions()), HOURLY_KEY_SCHEMA.names, "left_anti")
+
 
+def _repair_daily_summary(store: Store, days: DataFrame, stays: Column, last_batch: int) -> None:
+    summary = store.daily_summary
+    dates, months = store.readings.partitions_of(days), summary.partitions_of(days)
+    expired = pool_days(_expired_hours(store, dates).where(stays), _BEFORE_ALL_BATCHES)
+    fresh = merge_day_summaries(expired, summarize_days(store.readings.read(dates).where(stays), last_batch))
+    _replace(summary, months, _refreshed(summary.read(months), fresh, days.select(*SERIES_DAY), last_batch))
 
-def _repair_sensor_summary(store: Store, days: DataFrame, batch_id: int, last_batch: int) -> None:
+
+def _repair_sensor_summary(store: Store, days: DataFrame, stays: Column, last_batch: int) -> None:
     """Extremes cannot be subtracted, so the batch's series are summarized afresh from a narrow scan."""
-    summary, keys = store.sensor_summary, list(SERIES)
-    remaining = store.readings.read().where(F.col("batch_id") != batch_id)
-    repaired = summarize_series(remaining, last_batch).join(days, keys, "left_semi")
-    _replace(summary, None, summary.read().join(days, keys, "left_anti").unionByName(repaired))
+    summary = store.sensor_summary
+    expired = pool_series(_expired_hours(store).where(stays), _BEFORE_ALL_BATCHES)
+    fresh = merge_series_summaries(expired, summarize_series(store.readings.read().where(stays), last_batch))
+    _replace(summary, None, _refreshed(summary.read(), fresh, days.select(*SERIES), last_batch))
+
+
+def _refreshed(stored: DataFrame, fresh: DataFrame, keys: DataFrame, last_batch: int) -> DataFrame:
+    """``stored``, with the ``fresh`` rows of some ``keys`` in place of its own. A key without a fresh row goes."""
+    fresh = fresh.join(keys, keys.columns, "left_semi").withColumn("batch_id", F.lit(last_batch))
+    return stored.join(keys, keys.columns, "left_anti").unionByName(fresh)
 
 
 def _replace(table: Table, partitions: list[str] | None, rows: DataFrame) -> None:
