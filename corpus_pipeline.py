@@ -1,7 +1,8 @@
 """From raw documents to packed training sequences, by the operators of :mod:`tilth.llm`.
 
 Each stage takes the session, the documents that the stage before it kept, and the corpus folder, which also holds the
-labels and the benchmark. All but the last return documents with the columns that they were given.
+labels and the benchmark. All but the last return documents with the columns that they were given, whatever their
+names. Every stage reads whole texts, however long, and gives an empty table for an empty one.
 """
 
 from __future__ import annotations
@@ -22,23 +23,29 @@ from tilth.storage.scratch import scratch_folder, scratch_scope
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that a chain fitted to the corpus' labels rejects."""
+    """Drop the documents that a chain fitted to the corpus' labels rejects.
+
+    Only the text counts, so repeated rows stay or go together. A null text is judged as an empty one.
+    """
     corpus = Corpus(spark, sf_dir)
     return drop_toxic(docs, fit_toxicity(corpus.documents(), corpus.labels(), cues=CATEGORY_CUES))
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first document of each group whose fingerprints of 3-word shingles link at 3 bits or fewer."""
+    """Keep the first document of each group whose fingerprints of 3-word shingles link at 3 bits or fewer.
+
+    Null, empty and blank texts form one group. A repeated row stays once, and a null id loses to any other.
+    """
     return drop_near_duplicates(docs, shingle_words=3, radius=3)
 
 
 def remove_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that hold an item of the benchmark."""
+    """Drop the documents that hold an item of the benchmark. Null and empty texts stay, and so do clean repeats."""
     return drop_contaminated(docs, split_items(Corpus(spark, sf_dir).benchmark()))
 
 
 def redact_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace personal data by marks, and keep ``n_chars`` true to the text."""
+    """Replace personal data by marks, and keep ``n_chars`` true to the text. All rows stay, and null stays null."""
     redacted = redact_pii(docs)
     if "n_chars" not in docs.columns:
         return redacted
@@ -46,7 +53,10 @@ def redact_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut the documents' tokens into sequences of 4096: one row per piece, with its ids."""
+    """Cut the documents' tokens into sequences of 4096: one row per piece, with its ids.
+
+    Every row is packed, also a repeated one. A null or empty text is just the id that ends a document.
+    """
     return pack_documents(docs, tokenizer_file(PACKING_TOKENIZER), END_OF_DOCUMENT)
 
 
