@@ -239,3 +239,15 @@ def test_cluster_without_a_checkpoint_folder_is_refused():
     cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         scratch_folder(cluster, "anything")
+
+
+def test_sensor_days_are_read_without_listing_their_files_on_the_driver(spark, folder):
+    times = ("0001-01-01", "2024-01-01", "2024-01-02", "9999-12-31 23:00:00-03:00")
+    rows = dated(spark, [reading(time, 1.0, sensor) for time in times for sensor in ODD_SENSORS])
+    table = SensorDayTable(folder / "readings", rows.schema)
+    assert table.read().isEmpty()
+    table.replace(rows)
+    stored = table.read()
+    assert (stored.inputFiles(), stored.dtypes) == ([], rows.dtypes)
+    as_text = [F.col(name).cast("string") for name in rows.columns]
+    assert_same_rows(stored.select(as_text), rows.select(as_text))

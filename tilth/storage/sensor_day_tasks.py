@@ -9,6 +9,7 @@ import posixpath
 import sys
 import uuid
 from collections.abc import Iterator
+from functools import cache
 from itertools import count, groupby, takewhile
 
 import pyarrow as pa
@@ -20,6 +21,11 @@ from tilth.sources.file_tasks import Batches, connect
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+_ROWS_PER_BATCH = 10_000
+_BUFFER_BYTES = 64 << 10
+# In a file with fewer rows, dictionaries and statistics cost more than they save.
+_FEW_ROWS = 500
+
 
 def write_parts(batches: Batches, schema: pa.Schema, draft: str) -> Iterator[pa.RecordBatch]:
     """Write each run of rows with one ``stem`` to a new file in the draft, and give the stem and that ``part``."""
@@ -28,7 +34,11 @@ def write_parts(batches: Batches, schema: pa.Schema, draft: str) -> Iterator[pa.
     file_system.create_dir(f"{root}/{attempt}")
     for stem, runs in groupby(_runs(batches), lambda run: run[0]):
         part, (_, first) = f"{attempt}/{len(written)}.parquet", next(runs)
-        with pq.ParquetWriter(f"{root}/{part}", first.schema, file_system, store_schema=False) as writer:
+        options = dict.fromkeys(("use_dictionary", "write_statistics"), len(first) >= _FEW_ROWS)
+        with (
+            file_system.open_output_stream(f"{root}/{part}", compression=None, buffer_size=_BUFFER_BYTES) as file,
+            pq.ParquetWriter(file, first.schema, store_schema=False, **options) as writer,
+        ):
             writer.write_batch(first)
             for _, rows in runs:
                 writer.write_batch(rows)
@@ -40,13 +50,14 @@ def place_parts(batches: Batches, schema: pa.Schema, draft: str, table: str, ret
     """Rename each stem's ``parts`` onto its files, and retire those it no longer needs. Repeating this is harmless."""
     file_system, draft = connect(draft)
     table, retired = connect(table)[1], connect(retired)[1]
+    make_folder = cache(file_system.create_dir)
 
     def exists(path: str) -> bool:
         return file_system.get_file_info(path).is_file
 
     def move(source: str, target: str) -> None:
         if exists(source):
-            file_system.create_dir(posixpath.dirname(target))
+            make_folder(posixpath.dirname(target))
             file_system.move(source, target)
 
     for batch in batches:
@@ -60,6 +71,37 @@ def place_parts(batches: Batches, schema: pa.Schema, draft: str, table: str, ret
         yield batch.select(schema.names)
 
 
+def read_parts(batches: Batches, schema: pa.Schema, table: str) -> Iterator[pa.RecordBatch]:
+    """The rows of the file at each ``path`` in the folder of each ``date``, with that date's text as last column."""
+    file_system, root = connect(table)
+    files = (file for batch in batches for file in zip(batch["date"].to_pylist(), batch["path"].to_pylist()))
+
+    def pieces(date: str, paths: Iterator[str]) -> Iterator[pa.Table]:
+        for path in paths:
+            with file_system.open_input_file(f"{root}/date={date}/{path}") as source:
+                file = pq.ParquetFile(source, pre_buffer=False)
+                for group in range(file.num_row_groups):
+                    yield file.read_row_group(group, use_threads=False)
+
+    for date, of_date in groupby(files, lambda file: file[0]):
+        for rows in _joined(pieces(date, (path for _, path in of_date))):
+            dated = rows.append_column("date", pa.repeat(date, len(rows)))
+            yield from dated.select(schema.names).cast(schema).to_batches()
+
+
+def _joined(pieces: Iterator[pa.Table]) -> Iterator[pa.Table]:
+    """Handing a batch to Spark costs as much as reading a small file, so small pieces go together."""
+    waiting, rows = [], 0
+    for piece in pieces:
+        waiting.append(piece)
+        rows += len(piece)
+        if rows >= _ROWS_PER_BATCH:
+            yield pa.concat_tables(waiting, promote_options="default").combine_chunks()
+            waiting, rows = [], 0
+    if waiting:
+        yield pa.concat_tables(waiting, promote_options="default").combine_chunks()
+
+
 def _runs(batches: Batches) -> Iterator[tuple[str, pa.RecordBatch]]:
     for batch in batches:
         stems, rows, start = pc.run_end_encode(batch["stem"]), batch.drop_columns("stem"), 0

@@ -7,13 +7,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
 from tilth.schema import STRING, struct
-from tilth.sources.uploads import run_file_task
+from tilth.sources.file_tasks import list_folders
+from tilth.sources.uploads import FILE_SCHEMA, run_file_task
 from tilth.storage import sensor_day_tasks
 from tilth.storage.location import Location
 from tilth.storage.parquet import parquet_writer
 from tilth.storage.table import Table
 
 _MANIFEST_SCHEMA = struct(stem=STRING, parts=ArrayType(STRING))
+_TASKS_PER_CORE = 2
 
 
 class SensorDayTable:
@@ -28,8 +30,26 @@ class SensorDayTable:
         self.table = Table(location, schema, partition_by=["date"])
 
     def read(self) -> DataFrame:
-        """All rows."""
-        return self.table.read()
+        """All rows. Each action lists the date folders' files anew.
+
+        Tasks list and open the files. Spark's own scan would hold an entry for each of them on the driver, and takes
+        far longer to set up a file than to decode its few rows.
+        """
+        location, schema = self.table.location, self.table.schema
+        spark, root, dates = location.spark, location.uri, self.table.partitions()
+        cores = spark.sparkContext.defaultParallelism
+        names = spark.range(1).select(F.explode(F.lit(dates).cast("array<string>")).alias("date"))
+        folders = names.select(F.concat(F.lit(f"{root}/date="), "date").alias("folder")).repartition(cores)
+        files = (
+            run_file_task(folders, list_folders, struct(FILE_SCHEMA, folder=STRING))
+            .where(F.col("path").startswith("part-"))
+            .select(F.substring_index("folder", "=", -1).alias("date"), "path")
+            .repartition(cores * _TASKS_PER_CORE, "date", "path")
+            .sortWithinPartitions("date")
+        )
+        stored = struct(**{column.name: column.dataType for column in schema if column.name != "date"}, date=STRING)
+        rows = run_file_task(files, sensor_day_tasks.read_parts, stored, table=root)
+        return rows.withColumn("date", F.col("date").cast("date")).select(schema.names)
 
     def replace(self, rows: DataFrame) -> None:
         """Replace exactly the sensor-days that ``rows`` hold. One too large for a task gets several files."""
@@ -60,6 +80,7 @@ class SensorDayTable:
         if name := state.read_json().get("pending_manifest"):
             draft = state.parent / name
             manifest = location.spark.read.schema(_MANIFEST_SCHEMA).parquet((draft / "manifest").path)
+            manifest = manifest.repartition(location.spark.sparkContext.defaultParallelism, "stem")
             places = {"draft": draft.uri, "table": location.uri, "retired": (state.parent / "retired" / name).uri}
             placed = run_file_task(manifest, sensor_day_tasks.place_parts, struct(stem=STRING), **places)
             placed.write.format("noop").mode("append").save()
