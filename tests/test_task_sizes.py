@@ -40,6 +40,7 @@ def largest_task(rows: DataFrame) -> int:
     "name",
     [
         "learned_anomaly_scores",
+        "conflicting_readings",
     ],
 )
 def test_query_takes_as_many_tasks_as_its_rows_need_and_gives_the_same_result(spark, even_archive, set_conf, name):
@@ -63,3 +64,13 @@ def test_lookup_too_large_to_broadcast_is_joined_in_small_tasks(spark, set_conf)
     rows = spark.range(20_000).selectExpr("string(id % 5000) AS key")
     joined = GroupLookup(rows.groupBy("key").agg(F.count("*").alias("rows")), ["key"], "rows").attach(rows)
     assert largest_task(joined) < 1000
+
+
+def test_series_larger_than_a_task_is_spread_even_if_it_is_a_small_share(spark, set_conf):
+    set_conf(CROWDED_ROWS_CONF, 10)
+    set_conf(TASK_ROWS_CONF, 500)
+    set_conf("spark.sql.adaptive.enabled", "false")
+    rows = spark.range(24_000).selectExpr(
+        "if(id < 1200, 'mast', string(id)) AS sensor_id", "if(id < 5000, 'ph', 'humidity') AS reading_type", "id"
+    )
+    assert largest_task(per_series(rows, lambda part: part.distinct())) < 1000
