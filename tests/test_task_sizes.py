@@ -74,3 +74,29 @@ def test_series_larger_than_a_task_is_spread_even_if_it_is_a_small_share(spark,
         "if(id < 1200, 'mast', string(id)) AS sensor_id", "if(id < 5000, 'ph', 'humidity') AS reading_type", "id"
     )
     assert largest_task(per_series(rows, lambda part: part.distinct())) < 1000
+
+
+@pytest.mark.parametrize(
+    "name",
+    [
+        "stream_deduplicate",
+    ],
+)
+def test_state_is_divided_by_the_size_of_the_largest_delivery(spark, even_archive, set_conf, monkeypatch, name):
+    set_conf(TASK_ROWS_CONF, 2 * TASK_ROWS)
+    outputs, drain = [], StreamJob.drain
+    monkeypatch.setattr(StreamJob, "drain", lambda job: outputs.append(job.output.uri) or drain(job))
+    assert all_queries()[name](spark, even_archive).select("sensor_id").distinct().count() == SENSORS
+    offsets = Path(outputs[0].removeprefix("file:"), "checkpoint", "offsets", "0").read_text().splitlines()
+    partitions = int(json.loads(offsets[1])["conf"]["spark.sql.shuffle.partitions"])
+    assert partitions >= SENSORS * HOURS / (2 * TASK_ROWS)
+
+
+def test_stream_scans_small_splits_unless_the_session_has_its_own_size(spark, folder, set_conf):
+    key, seen = "spark.sql.files.maxPartitionBytes", []
+    writer = ticks(spark).writeStream.foreachBatch(lambda batch, _: seen.append(batch.sparkSession.conf.get(key)))
+    StreamJob(writer, folder / "first", lambda: None).drain()
+    assert spark.conf.get(key, None) is None
+    set_conf(key, "3m")
+    StreamJob(writer, folder / "second", lambda: None).drain()
+    assert seen == ["8m", "3m"]

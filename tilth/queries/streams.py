@@ -13,6 +13,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tilth.operators.partitioning import tasks_for
 from tilth.settings import Rules
 from tilth.sources.archive import Archive
 from tilth.sources.replay import Replay, deliver
@@ -21,8 +22,6 @@ from tilth.storage.scratch import scratch_folder
 from tilth.streaming import alerts, ingest, summaries
 from tilth.streaming.job import StreamJob, watch
 
-_ROWS_PER_STATE_PARTITION = 5_000_000
-
 
 def stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw table: every delivered row exactly as often as it was delivered."""
@@ -86,7 +85,7 @@ def _play(replay: Replay, define: Callable[[DataFrame, Location], StreamJob]) ->
     spark = replay.archived.sparkSession
     folder = scratch_folder(spark, "stream")
     inbox = folder / "deliveries"
-    partitions = max(spark.sparkContext.defaultParallelism, replay.archived.count() // _ROWS_PER_STATE_PARTITION)
+    partitions = tasks_for(spark, replay.largest_month())
     job = replace(define(watch(inbox), folder / "output"), state_partitions=partitions)
     for month in replay:
         deliver(month, inbox)

@@ -29,6 +29,10 @@ class Replay:
             start, end = F.timestamp_micros(F.lit(first)), F.timestamp_micros(F.lit(last))
             yield self.archived.where(F.col("arrived_at").between(start, end))
 
+    def largest_month(self) -> int:
+        """The most rows that are given out at once."""
+        return self.archived.groupBy(arrival_month()).count().agg(F.max("count")).first()[0] or 0
+
     def now(self) -> datetime:
         """The latest arrival given out so far."""
         return datetime(1970, 1, 1, tzinfo=timezone.utc) + timedelta(microseconds=self._micros)
