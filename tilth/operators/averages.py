@@ -5,13 +5,20 @@ Windows run over one row per series and date, so even the busiest series is a fe
 
 from __future__ import annotations
 
+import math
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from tilth.functions.time_text import offset_of, to_offset_text
 from tilth.operators.lookup import GroupLookup
-from tilth.schema import SERIES, SERIES_DAY
+from tilth.operators.partitioning import task_rows
+from tilth.schema import MEAN_COLUMNS, SERIES, SERIES_DAY
 from tilth.settings import ROLLING_DAYS
 
+_SHARE_SCHEMA = pa.schema(dict.fromkeys(("_day", "_first_task", "_parts"), pa.int32()))
+
 
 def daily_means(readings: DataFrame) -> DataFrame:
     """``daily_avg_value`` and ``daily_record_count`` per series and local date."""
@@ -58,10 +65,61 @@ def attach_means(readings: DataFrame) -> DataFrame:
     return means_lookup(with_rolling_mean(daily_means(readings))).attach(readings)
 
 
+def attach_means_by_date(readings: DataFrame) -> tuple[DataFrame, bool]:
+    """Localized readings with their means for a writer of date folders, and whether they are already arranged for it.
+
+    Means that are too many to broadcast would cost the readings one shuffle for the join and another for the writer.
+    Instead both go once to the task that writes their date and sensor, where a window hands each mean to its readings.
+    A series-day that is too large for a task gets its means by broadcast and is split by size.
+    """
+    lookup = means_lookup(with_rolling_mean(daily_means(readings)))
+    if lookup.is_broadcast:
+        return lookup.attach(readings), False
+
+    keys, is_crowded = list(SERIES_DAY), F.col("daily_record_count") > task_rows(readings.sparkSession)
+    crowded, means = lookup.table.where(is_crowded), lookup.table.where(~is_crowded)
+    if crowded.isEmpty():
+        return _dealt_with_means(readings, means), True
+    ordinary = readings.join(F.broadcast(crowded), keys, "left_anti")
+    split = readings.join(F.broadcast(crowded), keys).hint("rebalance", "date")
+    return _dealt_with_means(ordinary, means).unionByName(split), True
+
+
 def in_series_order(daily: DataFrame) -> DataFrame:
     """Order a final result by sensor, type and date."""
     return daily.orderBy(*SERIES_DAY)
 
 
+def _dealt_with_means(readings: DataFrame, means: DataFrame) -> DataFrame:
+    """Readings with their means. A large date is divided among tasks by sensor, and small dates share a task.
+
+    The time text is the widest column, so only its offset is shuffled and the text is written again afterwards.
+    """
+    spark, limit = readings.sparkSession, task_rows(readings.sparkSession)
+    shares, tasks, room = [], 0, 0
+    for day, rows in sorted(means.groupBy(F.unix_date("date")).agg(F.sum("daily_record_count")).collect()):
+        parts = math.ceil(rows / limit)
+        if rows > room:
+            tasks, room = tasks + parts, limit
+        room -= rows
+        shares.append({"_day": day, "_first_task": tasks - parts, "_parts": parts})
+
+    task = F.col("_first_task") + F.pmod(F.hash("sensor_id"), F.col("_parts"))
+    # The window sorts its input, which is much faster on a leading number than on ids with a common prefix.
+    series_day = Window.partitionBy("_key", "_task", *SERIES_DAY)
+    return (
+        readings.unionByName(means, allowMissingColumns=True)
+        .withColumns({"_day": F.unix_date("date"), "_is_reading": F.isnull("daily_record_count")})
+        .join(F.broadcast(spark.createDataFrame(pa.Table.from_pylist(shares, _SHARE_SCHEMA))), "_day")
+        .withColumns({"_task": task, "timestamp": offset_of(F.col("timestamp"))})
+        .repartitionById(max(tasks, 1), "_task")
+        .withColumn("_key", F.xxhash64(*SERIES_DAY))
+        .withColumns({name: F.first(name, ignorenulls=True).over(series_day) for name in MEAN_COLUMNS})
+        .where("_is_reading")
+        .withColumn("timestamp", to_offset_text(F.col("timestamp_dt"), F.col("timestamp")))
+        .select(*readings.columns, *MEAN_COLUMNS)
+    )
+
+
 def _observed_week(*apart: Column) -> WindowSpec:
     return Window.partitionBy(*SERIES, *apart).orderBy("date").rowsBetween(1 - ROLLING_DAYS, 0)

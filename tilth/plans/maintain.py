@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 from collections.abc import Collection
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tilth.concurrency import together
-from tilth.operators.averages import attach_means
+from tilth.operators.averages import attach_means_by_date
 from tilth.operators.calibration import calibrate, flag_anomalies
 from tilth.operators.summaries import summarize_days, summarize_series
 from tilth.schema import MEAN_COLUMNS, SERIES_DAY
@@ -34,10 +35,10 @@ def recalibrate(store: Store, rules: Rules) -> DataFrame:
     with scratch_scope(), store.changing_rules(rules):
         rows = calibrate(readings.read().drop(*MEAN_COLUMNS), rules.calibration, source="raw_value")
         rows = flag_anomalies(rows, rules.ranges)
-        with_means, _ = together(
-            store.spark, lambda: attach_means(rows), lambda: _rewrite_summaries(store, rows, last_batch)
+        (with_means, arranged), _ = together(
+            store.spark, lambda: attach_means_by_date(rows), lambda: _rewrite_summaries(store, rows, last_batch)
         )
-        readings.rewrite(with_means)
+        replace(readings, arranged=arranged).rewrite(with_means)
     return _compare_days(before, readings.read())
 
 

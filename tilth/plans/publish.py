@@ -6,13 +6,14 @@ must increase from one batch to the next.
 
 from __future__ import annotations
 
+from dataclasses import replace
 from datetime import datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tilth.concurrency import together
-from tilth.operators.averages import attach_means, means_lookup, with_revised_means
+from tilth.operators.averages import attach_means_by_date, means_lookup, with_revised_means
 from tilth.operators.localize import with_calendar
 from tilth.operators.lookup import GroupLookup
 from tilth.operators.partitioning import crowded_rows
@@ -72,8 +73,9 @@ def replace_history(store: Store, prepared: DataFrame, batch_id: int) -> None:
 
 def replace_readings(store: Store, prepared: DataFrame, batch_id: int) -> None:
     """Overwrite the readings table; no date folder of its earlier content lingers."""
-    readings = store.readings
-    readings.overwrite(_as_stored(attach_means(prepared), batch_id).to(readings.schema))
+    with_means, arranged = attach_means_by_date(prepared)
+    readings = replace(store.readings, arranged=arranged)
+    readings.overwrite(_as_stored(with_means, batch_id).to(readings.schema))
 
 
 def replace_daily_summary(store: Store, prepared: DataFrame, batch_id: int) -> None:

@@ -12,7 +12,7 @@ from __future__ import annotations
 import posixpath
 from collections.abc import Callable, Collection, Iterable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 from itertools import groupby
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter
@@ -37,6 +37,7 @@ class Table:
         order_by: The order of the rows in each file.
         derived: Partition columns that are text computed from the rows; readers do not see them.
         split_by: Expressions with few values that divide a partition among files, once there is work for many tasks.
+        arranged: Whether the rows to write come in tasks that each hold few partitions, so that they need no shuffle.
     """
 
     location: Location
@@ -45,6 +46,7 @@ class Table:
     order_by: Sequence[str] = ()
     derived: Mapping[str, Column] = field(default_factory=dict)
     split_by: Sequence[Column] = ()
+    arranged: bool = False
 
     def exists(self) -> bool:
         """Whether the table has ever been written."""
@@ -209,13 +211,14 @@ class Table:
         _move_existing([(self.location / path, retired / path) for path in paths])
 
     def _swap_in(self, rows: DataFrame) -> None:
-        self._writer(rows).mode("overwrite").option("partitionOverwriteMode", "dynamic").save(self.location.path)
+        writer = replace(self, arranged=False)._writer(rows)
+        writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").save(self.location.path)
 
     def _balanced(self, rows: DataFrame) -> DataFrame:
         """Rebalancing gathers a partition into few files but still splits one that is too large for a task."""
         splits = {f"_split_{number}": split for number, split in enumerate(self.split_by)}
         rows = rows.select(self.schema.names).withColumns({**self.derived, **splits})
-        return rows.hint("rebalance", *self.partition_by, *splits).drop(*splits)
+        return (rows if self.arranged else rows.hint("rebalance", *self.partition_by, *splits)).drop(*splits)
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
         _claim(self.location)
