@@ -45,3 +45,10 @@ def test_large_date_is_written_in_order_by_the_tasks_that_attach_its_means(spark
 def test_recalibration_gives_the_same_changes(spark, odd_archive):
     expected = run_sql(tables_sql.RECALIBRATION_CHANGES, odd_archive)
     assert_same_rows(tables.recalibrate_history(spark, odd_archive), expected)
+
+
+def test_hourly_history_takes_one_shuffle(spark, odd_archive, capsys):
+    history = tables.expire_history(spark, odd_archive)
+    history.explain("formatted")
+    assert capsys.readouterr().out.count("hashpartitioning") == 1
+    assert_same_rows(history, run_sql(tables_sql.HOURLY_HISTORY, odd_archive))

@@ -12,6 +12,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tilth.concurrency import together
+from tilth.functions.clock import hour_number, hour_start
+from tilth.operators.partitioning import per_series
 from tilth.operators.summaries import (
     HOURLY_KEY_SCHEMA,
     merge_day_summaries,
@@ -77,15 +79,25 @@ def expire(store: Store, before: date) -> list[str]:
     dates = [day for day in store.readings.partitions() if day < before.isoformat() and not day.startswith("+")]
     if dates:
         with scratch_scope():
-            store.hourly_archive.upsert(stage(_hours(store, dates), "hours"), HOURLY_KEY_SCHEMA.names)
+            archive, hours = store.hourly_archive, _hours(store, dates)
+            archive.upsert(stage(hours, "hours") if archive.exists() else hours, HOURLY_KEY_SCHEMA.names)
         store.readings.retire(dates)
     return dates
 
 
 def hourly_history(store: Store) -> DataFrame:
     """Counts and values per series and local clock hour over all history; ``archived`` if no reading of it is left."""
-    expired = _expired_hours(store).withColumn("archived", F.lit(True))
-    hours = expired.unionByName(_hours(store).withColumn("archived", F.lit(False)))
+    zone = _zone(store)
+    # Each reading enters as an hour of its own, so that one aggregation serves both tables.
+    live = store.readings.read().select(
+        *SERIES,
+        hour_start(hour_number(F.col("timestamp_dt"), zone), zone).alias("hour_start"),
+        F.lit(False).alias("archived"),
+        F.lit(1).cast("long").alias("record_count"),
+        F.when(F.col("anomalous_reading"), 1).otherwise(0).cast("long").alias("anomaly_count"),
+        *[F.col("value").alias(name) for name in ("avg_value", "min_value", "max_value")],
+    )
+    hours = live.union(_expired_hours(store).withColumn("archived", F.lit(True)).select(live.columns))
     pooled = hours.groupBy(*SERIES, "hour_start").agg(
         F.min("archived").alias("archived"), F.sum("anomaly_count").alias("anomaly_count"), *pooled_value_statistics()
     )
@@ -93,14 +105,20 @@ def hourly_history(store: Store) -> DataFrame:
     return pooled.select(*SERIES, "hour_start", "archived", *figures)
 
 
-def _hours(store: Store, dates: list[str] | None = None) -> DataFrame:
-    return summarize_hours(store.readings.read(dates), store.conventions().get("zone", DEFAULT_ZONE))
+def _zone(store: Store) -> str:
+    return store.conventions().get("zone", DEFAULT_ZONE)
+
+
+def _hours(store: Store, dates: list[str]) -> DataFrame:
+    """Most hours hold one reading, which is far narrower than their summary, so the readings are shuffled."""
+    return per_series(store.readings.read(dates), lambda readings: summarize_hours(readings, _zone(store)))
 
 
 def _expired_hours(store: Store, dates: list[str] | None = None) -> DataFrame:
     """The archive, without the hours whose readings a stopped expiry has left in the table as well."""
     archive = store.hourly_archive
-    return archive.read(dates).join(_hours(store, archive.partitions()), HOURLY_KEY_SCHEMA.names, "left_anti")
+    hours, in_both = archive.read(dates), sorted(set(archive.partitions()) & set(store.readings.partitions()))
+    return hours.join(_hours(store, in_both), HOURLY_KEY_SCHEMA.names, "left_anti") if in_both else hours
 
 
 def _repair_daily_summary(store: Store, days: DataFrame, stays: Column, last_batch: int) -> None:
