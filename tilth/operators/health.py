@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tilth.functions.clock import DAY_SECONDS, HOUR_SECONDS, hours_between
 from tilth.functions.numbers import nan_to_null
 from tilth.functions.time_text import try_to_instant
+from tilth.operators.partitioning import gathered, per_series
 from tilth.schema import SERIES
 from tilth.storage.scratch import stage
 
@@ -101,18 +102,23 @@ def _step_counts(readings: DataFrame) -> DataFrame:
     Steps are taken within days and then between them, so no task ever sorts a whole series.
     """
     second = F.col("second")
-    instants = readings.select(*SERIES, F.unix_seconds("timestamp_dt").alias("second")).distinct()
-    within_days = (
-        instants.withColumn("day", F.floor(second / DAY_SECONDS))
-        .withColumn("step", second - F.lag(second).over(Window.partitionBy(*SERIES, "day").orderBy(second)))
-        .groupBy(*SERIES, "day", "step")
-        .agg(F.count("*").alias("count"), F.min(second).alias("first"), F.max(second).alias("last"))
-    )
-    within_days = stage(within_days, "steps")
+
+    def count_within_days(instants: DataFrame) -> DataFrame:
+        return (
+            instants.distinct()
+            .withColumn("day", F.floor(second / DAY_SECONDS))
+            .withColumn("step", second - F.lag(second).over(Window.partitionBy(*SERIES, "day").orderBy(second)))
+            .groupBy(*SERIES, "day", "step")
+            .agg(F.count("*").alias("count"), F.min(second).alias("first"), F.max(second).alias("last"))
+        )
+
+    seconds = readings.select(*SERIES, F.unix_seconds("timestamp_dt").alias("second"))
+    within_days = stage(per_series(seconds, count_within_days), "steps")
     days = within_days.groupBy(*SERIES, "day").agg(F.min("first").alias("first"), F.max("last").alias("last"))
     overnight = F.col("first") - F.lag("last").over(Window.partitionBy(*SERIES).orderBy("day"))
     steps = within_days.select(*SERIES, "step", "count").union(days.select(*SERIES, overnight, F.lit(1)))
-    return steps.where(F.col("step").isNotNull()).groupBy(*SERIES, "step").agg(F.sum("count").alias("count"))
+    steps = gathered(steps.where(F.col("step").isNotNull()), within_days.count(), *SERIES)
+    return steps.groupBy(*SERIES, "step").agg(F.sum("count").alias("count"))
 
 
 def _raw_activity(raw: DataFrame) -> DataFrame:
