@@ -83,6 +83,7 @@ def test_series_larger_than_a_task_is_spread_even_if_it_is_a_small_share(spark,
     "name",
     [
         "stream_deduplicate",
+        "stream_hourly_summary",
     ],
 )
 def test_state_is_divided_by_the_size_of_the_largest_delivery(spark, even_archive, set_conf, monkeypatch, name):
