@@ -46,6 +46,8 @@ def largest_task(rows: DataFrame) -> int:
         "reporting_cadence",
         "upsert_sensor_summary",
         "dataset_overview",
+        "rejected_rows",
+        "deduplicate",
     ],
 )
 def test_query_takes_as_many_tasks_as_its_rows_need_and_gives_the_same_result(spark, even_archive, set_conf, name):

@@ -13,6 +13,7 @@ from tilth.functions.time_text import try_to_instant
 from tilth.operators.calibration import calibrate, flag_anomalies
 from tilth.operators.cleaning import is_complete, nan_as_null
 from tilth.operators.outliers import capped_value, is_outlier
+from tilth.operators.partitioning import per_series
 from tilth.operators.quality import missing_share
 from tilth.plans.transform import Batch, parsed_readings, score
 from tilth.schema import ACCOUNT_SCHEMA
@@ -62,9 +63,7 @@ def rejected_rows(raw: DataFrame, rules: Rules) -> DataFrame:
         F.struct(flaw.alias("reason"), F.lit(1).cast("long").alias("row_count")),
     )
     return (
-        nan_as_null(raw)
-        .groupBy(raw.columns)
-        .agg(F.count("*").alias("_copies"))
+        per_series(nan_as_null(raw), lambda rows: rows.groupBy(raw.columns).agg(F.count("*").alias("_copies")))
         .select(*raw.columns, F.inline(losses))
         .where(F.col("reason").isNotNull() & (F.col("row_count") > 0))
     )

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tilth.operators import cleaning
 from tilth.operators.outliers import capped_value, is_outlier
+from tilth.operators.partitioning import per_series
 from tilth.plans import audit
 from tilth.plans.transform import clean, distinct_readings, score
 from tilth.schema import READING_COLUMNS
@@ -15,7 +16,7 @@ from tilth.sources.archive import Archive
 
 def deduplicate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each reading once, however often and in whichever files it was delivered."""
-    return cleaning.deduplicate(Archive(spark, data_dir).readings())
+    return per_series(Archive(spark, data_dir).readings(), cleaning.deduplicate)
 
 
 def impute_battery(spark: SparkSession, data_dir: str) -> DataFrame:
