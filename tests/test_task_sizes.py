@@ -78,7 +78,9 @@ def test_series_larger_than_a_task_is_spread_even_if_it_is_a_small_share(spark,
     set_conf(TASK_ROWS_CONF, 500)
     set_conf("spark.sql.adaptive.enabled", "false")
     rows = spark.range(24_000).selectExpr(
-        "if(id < 1200, 'mast', string(id)) AS sensor_id", "if(id < 5000, 'ph', 'humidity') AS reading_type", "id"
+        "if(id < 1200, 'mast', string(id)) AS sensor_id",
+        "if(id < 5000, 'ph', 'humidity') AS reading_type",
+        "sqrt(id) AS value",
     )
     assert largest_task(per_series(rows, lambda part: part.distinct())) < 1000
 
