@@ -146,13 +146,9 @@ def revise_readings(store: Store, lookup: GroupLookup, batch_id: int, prepared:
     readings.recover()
     revised = lookup.table.where("revised")
     stored_days = readings.read_with_positions(readings.partitions_of(revised)).select(*SERIES_DAY, "file_name")
-    files = readings.files_of(stored_days.distinct().join(revised, list(SERIES_DAY), "left_semi"))
-
-    kept = readings.read_files(files).where(F.col("batch_id") != batch_id)
-    with_both = lookup.attach(kept.withColumnsRenamed({name: f"_stored_{name}" for name in MEAN_COLUMNS}))
-    kept = with_both.withColumns({name: F.coalesce(name, f"_stored_{name}") for name in MEAN_COLUMNS})
+    updates = stored_days.distinct().join(revised.select(*SERIES_DAY, *MEAN_COLUMNS), list(SERIES_DAY))
     added = None if prepared is None else _as_stored(lookup.attach(prepared), batch_id).to(readings.schema)
-    readings.replace_files(files, kept, added)
+    readings.update_files(updates, SERIES, {"batch_id": batch_id}, added)
 
 
 def _as_stored(readings: DataFrame, batch_id: int) -> DataFrame:

@@ -15,15 +15,21 @@ from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field, replace
 from itertools import groupby
 
+import pyarrow as pa
+from pyarrow.fs import FileType
 from pyspark.sql import Column, DataFrame, DataFrameWriter
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tilth.schema import BIGINT, STRING, struct
+from tilth.sources.file_tasks import connect
 from tilth.storage.location import Location, OwnFolder
-from tilth.storage.parquet import parquet_writer
+from tilth.storage.parquet import ROW_GROUP_ROWS, parquet_writer
+from tilth.storage.update_tasks import update_file
 
 _RENAMES_AT_ONCE = 8
+_UPDATE_TASKS_PER_CORE = 4
+_COPY_SCHEMA = struct(path=STRING, copy=STRING, rows=BIGINT)
 
 
 @dataclass(frozen=True)
@@ -63,8 +69,7 @@ class Table:
 
     def files_of(self, rows: DataFrame) -> list[str]:
         """The paths below the table's folder that ``rows`` name by their partition and ``file_name``."""
-        folders = [F.concat(F.lit(f"{name}="), F.col(name).cast("string")) for name in self.partition_by]
-        paths = rows.withColumns(dict(self.derived)).select(F.concat_ws("/", *folders, "file_name"))
+        paths = rows.withColumns(dict(self.derived)).select(self._file_path)
         return sorted(path for (path,) in paths.distinct().collect())
 
     def read(self, partitions: Collection[str] | None = None) -> DataFrame:
@@ -132,6 +137,51 @@ class Table:
         moves = {path: posixpath.dirname(path).replace("file_name=", "") for path in _parts(draft, keys)}
         self._commit(draft, moves=moves, emptied=sorted(set(files) - set(moves.values())))
 
+    def update_files(
+        self, updates: DataFrame, keys: Sequence[str], without: Mapping[str, object], added: DataFrame | None = None
+    ) -> None:
+        """Like :meth:`replace_files`, for rows that stay in their file and in their order, with some new values.
+
+        Only the values are shuffled, to the task that copies their file. If PyArrow has no access to the table's file
+        system, the stored rows are shuffled too.
+
+        Args:
+            updates: Per partition, ``file_name`` and ``keys``, the new values of other columns; null keeps a value.
+            keys: The columns that match an update with the rows of its file.
+            without: Rows of those files that have one of these values in the named column are taken out.
+            added: Rows that go to as many new files as their size calls for.
+        """
+        matching = [*self.partition_by, "file_name", *keys]
+        values = [name for name in updates.columns if name not in matching]
+        if not _is_open_to_arrow(self.location):
+            files = self.files_of(updates)
+            new = updates.select(*matching, F.struct(*values).alias("_new"))
+            rows = self.read_files(files).join(new, matching, "left")
+            rows = rows.withColumns({name: F.coalesce(F.col("_new")[name], name) for name in values})
+            for name, value in without.items():
+                rows = rows.where(~F.col(name).eqNullSafe(value))
+            self.replace_files(files, rows, added)
+            return
+
+        moves, emptied = {}, []
+
+        def write(draft: Location) -> None:
+            if added is not None:
+                self._writer(added).save(draft.path)
+                moves.update((path, path) for path in _parts(draft, self.partition_by))
+            folders = self.location.uri, draft.uri
+            # Spark would size these tasks by the updates, which are far smaller than their files.
+            tasks = self.location.spark.sparkContext.defaultParallelism * _UPDATE_TASKS_PER_CORE
+            by_file = updates.select(self._file_path, *keys, *values).repartition(tasks, "path").groupBy("path")
+            copies = by_file.applyInArrow(
+                lambda of_file: update_file(of_file, keys, without, folders, connect, ROW_GROUP_ROWS), _COPY_SCHEMA
+            ).collect()
+            moves.update((copy, path) for path, copy, rows in copies if rows)
+            emptied.extend(path for path, _, rows in copies if not rows)
+
+        draft = self.draft(write)
+        self._commit(draft, moves=moves, emptied=sorted(emptied))
+
     def retire(self, partitions: Collection[str]) -> None:
         """Take some outermost partitions out of the table."""
         _claim(self.location)
@@ -189,6 +239,11 @@ class Table:
     def _stored_schema(self) -> StructType:
         return struct(self.schema, **dict.fromkeys(self.derived, STRING))
 
+    @property
+    def _file_path(self) -> Column:
+        folders = [F.concat(F.lit(f"{name}="), F.col(name).cast("string")) for name in self.partition_by]
+        return F.concat_ws("/", *folders, "file_name").alias("path")
+
     def _folders(self, partitions: Collection[str] | None) -> list[Location]:
         if partitions is None:
             return [self.location] if self.exists() else []
@@ -275,6 +330,14 @@ def _claim(table: Location) -> None:
     drafts.make_folder()
 
 
+def _is_open_to_arrow(folder: Location) -> bool:
+    try:
+        file_system, path = connect(folder.uri)
+        return file_system.get_file_info(path).type == FileType.Directory
+    except (pa.ArrowException, OSError):
+        return False
+
+
 def _parts(root: Location, partition_by: Sequence[str] = ()) -> list[str]:
     """The paths, below ``root`` and in order, of the files that Spark has written there."""
     paths = [""]
