@@ -65,14 +65,16 @@ def attach_means(readings: DataFrame) -> DataFrame:
     return means_lookup(with_rolling_mean(daily_means(readings))).attach(readings)
 
 
-def attach_means_by_date(readings: DataFrame) -> tuple[DataFrame, bool]:
+def attach_means_by_date(readings: DataFrame, lookup: GroupLookup | None = None) -> tuple[DataFrame, bool]:
     """Localized readings with their means for a writer of date folders, and whether they are already arranged for it.
 
     Means that are too many to broadcast would cost the readings one shuffle for the join and another for the writer.
     Instead both go once to the task that writes their date and sensor, where a window hands each mean to its readings.
     A series-day that is too large for a task gets its means by broadcast and is split by size.
+
+    The means are the readings' own, unless a ``lookup`` is given that has each of their series-days.
     """
-    lookup = means_lookup(with_rolling_mean(daily_means(readings)))
+    lookup = lookup or means_lookup(with_rolling_mean(daily_means(readings)))
     if lookup.is_broadcast:
         return lookup.attach(readings), False
 

@@ -126,13 +126,14 @@ def history_of(store: Store, days: DataFrame) -> DataFrame:
 
 
 def revised_means(history: DataFrame) -> GroupLookup:
-    """The means that the ``changed`` days of a :func:`history_of` have ``revised``.
+    """The means that the ``changed`` days of a :func:`history_of` have ``revised``; those days are ``touched``.
 
     Crowded series-days are listed even if they are unchanged, because their files may be rewritten all the same
     and a lookup can only keep the groups that it knows out of its shuffle.
     """
     renamed = {"avg_value": "daily_avg_value", "record_count": "daily_record_count"}
-    means = with_revised_means(history.select(*SERIES_DAY, *renamed, "changed").withColumnsRenamed(renamed))
+    days = history.select(*SERIES_DAY, *renamed, "changed", F.col("changed").alias("touched"))
+    means = with_revised_means(days.withColumnsRenamed(renamed))
     crowded = F.col("daily_record_count") > crowded_rows(history.sparkSession)
     return means_lookup(means.where(F.col("revised") | crowded))
 
@@ -147,7 +148,10 @@ def revise_readings(store: Store, lookup: GroupLookup, batch_id: int, prepared:
     revised = lookup.table.where("revised")
     stored_days = readings.read_with_positions(readings.partitions_of(revised)).select(*SERIES_DAY, "file_name")
     updates = stored_days.distinct().join(revised.select(*SERIES_DAY, *MEAN_COLUMNS), list(SERIES_DAY))
-    added = None if prepared is None else _as_stored(lookup.attach(prepared), batch_id).to(readings.schema)
+    added = None
+    if prepared is not None:
+        with_means, arranged = attach_means_by_date(prepared, lookup.where("touched"))
+        readings, added = replace(readings, arranged=arranged), _as_stored(with_means, batch_id).to(readings.schema)
     readings.update_files(updates, SERIES, {"batch_id": batch_id}, added)
 
 
