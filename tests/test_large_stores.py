@@ -52,3 +52,11 @@ def test_hourly_history_takes_one_shuffle(spark, odd_archive, capsys):
     history.explain("formatted")
     assert capsys.readouterr().out.count("hashpartitioning") == 1
     assert_same_rows(history, run_sql(tables_sql.HOURLY_HISTORY, odd_archive))
+
+
+def test_means_are_attached_by_date_in_one_shuffle_of_each_side_and_without_a_sort(spark, odd_archive, capsys):
+    with_means, _ = attach_means_by_date(prepare(Archive(spark, odd_archive).readings(), Rules()))
+    with_means.explain()
+    plan = capsys.readouterr().out
+    assert "Sort" not in plan
+    assert plan.count("- Exchange") == 2

@@ -69,7 +69,7 @@ def attach_means_by_date(readings: DataFrame, lookup: GroupLookup | None = None)
     """Localized readings with their means for a writer of date folders, and whether they are already arranged for it.
 
     Means that are too many to broadcast would cost the readings one shuffle for the join and another for the writer.
-    Instead both go once to the task that writes their date and sensor, where a window hands each mean to its readings.
+    Instead both go once to the task that writes their date and sensor, where they are joined without a sort.
     A series-day that is too large for a task gets its means by broadcast and is split by size.
 
     The means are the readings' own, unless a ``lookup`` is given that has each of their series-days.
@@ -106,18 +106,16 @@ def _dealt_with_means(readings: DataFrame, means: DataFrame) -> DataFrame:
         room -= rows
         shares.append({"_day": day, "_first_task": tasks - parts, "_parts": parts})
 
+    by_day = F.broadcast(spark.createDataFrame(pa.Table.from_pylist(shares, _SHARE_SCHEMA)))
     task = F.col("_first_task") + F.pmod(F.hash("sensor_id"), F.col("_parts"))
-    # The window sorts its input, which is much faster on a leading number than on ids with a common prefix.
-    series_day = Window.partitionBy("_key", "_task", *SERIES_DAY)
+
+    def dealt(rows: DataFrame) -> DataFrame:
+        placed = rows.join(by_day, F.unix_date("date") == F.col("_day")).select(*rows.columns, task.alias("_task"))
+        return placed.repartitionById(max(tasks, 1), "_task")
+
     return (
-        readings.unionByName(means, allowMissingColumns=True)
-        .withColumns({"_day": F.unix_date("date"), "_is_reading": F.isnull("daily_record_count")})
-        .join(F.broadcast(spark.createDataFrame(pa.Table.from_pylist(shares, _SHARE_SCHEMA))), "_day")
-        .withColumns({"_task": task, "timestamp": offset_of(F.col("timestamp"))})
-        .repartitionById(max(tasks, 1), "_task")
-        .withColumn("_key", F.xxhash64(*SERIES_DAY))
-        .withColumns({name: F.first(name, ignorenulls=True).over(series_day) for name in MEAN_COLUMNS})
-        .where("_is_reading")
+        dealt(readings.withColumn("timestamp", offset_of(F.col("timestamp"))))
+        .join(dealt(means.select(*SERIES_DAY, *MEAN_COLUMNS)).hint("shuffle_hash"), ["_task", *SERIES_DAY], "left")
         .withColumn("timestamp", to_offset_text(F.col("timestamp_dt"), F.col("timestamp")))
         .select(*readings.columns, *MEAN_COLUMNS)
     )
