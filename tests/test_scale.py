@@ -11,13 +11,15 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tests.compare import assert_same_rows
-from tests.samples import frame
+from tests.compare import assert_same_rows, rows_of
+from tests.samples import frame, reading, utc
 from tilth.operators.lookup import BROADCAST_BYTES_CONF, GroupLookup
 from tilth.operators.median import exact_median, exact_medians
 from tilth.operators.partitioning import CROWDED_ROWS_CONF, per_series
+from tilth.plans.transform import parsed_readings
 from tilth.queries import averages, cleaning, coverage, deliveries, enrichment, quality
 from tilth.schema import DOUBLE, STRING, struct
+from tilth.settings import Rules
 
 
 def plan_of(result: DataFrame, capsys: pytest.CaptureFixture) -> str:
@@ -109,3 +111,10 @@ def test_scan_reads_only_what_the_query_needs(spark, odd_archive, capsys):
 @pytest.mark.parametrize("query", [enrichment.flag_anomalies, enrichment.calendar_columns, cleaning.drop_incomplete])
 def test_row_by_row_steps_do_not_shuffle(spark, odd_archive, capsys, query):
     assert "Exchange" not in plan_of(query(spark, odd_archive), capsys)
+
+
+def test_parsed_batch_is_staged_with_its_instants_as_numbers(spark):
+    parsed = parsed_readings(frame(spark, map(reading, ["1969-12-31 23:59:59.9", "junk"])), Rules())
+    assert dict(spark.read.parquet(*parsed.inputFiles()).dtypes)["timestamp_dt"] == "bigint"
+    expected = {("", utc(1969, 12, 31, 23, 59, 59)), ("junk", None)}
+    assert set(rows_of(parsed.select("timestamp", "timestamp_dt"))) == expected
