@@ -3,17 +3,20 @@
 from __future__ import annotations
 
 import json
+from collections.abc import Callable
 from datetime import timedelta
 from pathlib import Path
+from uuid import uuid4
 
 import pytest
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tests.compare import assert_same_rows
+from tests.compare import assert_same_rows, run_sql
 from tests.samples import reading, utc, write_archive
 from tilth.operators.lookup import BROADCAST_BYTES_CONF, GroupLookup
 from tilth.operators.partitioning import CROWDED_ROWS_CONF, TASK_ROWS_CONF, per_series
+from tilth.queries import coverage_sql
 from tilth.queries.catalog import all_queries
 from tilth.streaming.job import StreamJob, ticks
 
@@ -110,3 +113,38 @@ def test_stream_scans_small_splits_unless_the_session_has_its_own_size(spark, fo
     set_conf(key, "3m")
     StreamJob(writer, folder / "second", lambda: None).drain()
     assert seen == ["8m", "3m"]
+
+
+@pytest.fixture(scope="module")
+def busy_archive(tmp_path_factory) -> str:
+    """One series with all the readings, one of which is repeated very often."""
+    start = utc(2024, 11, 1)
+    times = [(start + timedelta(seconds=7 * step)).isoformat() for step in range(SENSORS * HOURS)]
+    rows = [(*reading(time, 20.0 + step % 5, "mast"), "file", start) for step, time in enumerate(times)]
+    return write_archive(tmp_path_factory.mktemp("busy"), rows + rows[:1] * 1000, {})
+
+
+def widest_stage(spark: SparkSession, work: Callable[[], object]) -> int:
+    context, group = spark.sparkContext, uuid4().hex
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        work()
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    tracker = context.statusTracker()
+    stages = [stage for job in tracker.getJobIdsForGroup(group) for stage in tracker.getJobInfo(job).stageIds]
+    return max(info.numTasks for info in map(tracker.getStageInfo, stages) if info)
+
+
+BUSY_QUERIES = {
+    "hourly_counts": coverage_sql.HOURLY_COUNTS,
+}
+
+
+@pytest.mark.parametrize("name", BUSY_QUERIES)
+def test_busy_series_takes_as_many_tasks_as_its_rows_need(spark, busy_archive, set_conf, name):
+    set_conf(CROWDED_ROWS_CONF, 10)
+    set_conf(TASK_ROWS_CONF, TASK_ROWS)
+    query, expected = all_queries()[name], run_sql(BUSY_QUERIES[name], busy_archive)
+    tasks = widest_stage(spark, lambda: assert_same_rows(query(spark, busy_archive), expected))
+    assert tasks >= SENSORS * HOURS / TASK_ROWS
