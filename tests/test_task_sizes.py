@@ -14,8 +14,10 @@ from pyspark.sql import functions as F
 
 from tests.compare import assert_same_rows, run_sql
 from tests.samples import reading, utc, write_archive
+from tilth import Store
 from tilth.operators.lookup import BROADCAST_BYTES_CONF, GroupLookup
 from tilth.operators.partitioning import CROWDED_ROWS_CONF, TASK_ROWS_CONF, per_series
+from tilth.plans.publish import merge_daily_summary
 from tilth.queries import coverage_sql
 from tilth.queries.catalog import all_queries
 from tilth.streaming.job import StreamJob, ticks
@@ -148,3 +150,12 @@ def test_busy_series_takes_as_many_tasks_as_its_rows_need(spark, busy_archive, s
     query, expected = all_queries()[name], run_sql(BUSY_QUERIES[name], busy_archive)
     tasks = widest_stage(spark, lambda: assert_same_rows(query(spark, busy_archive), expected))
     assert tasks >= SENSORS * HOURS / TASK_ROWS
+
+
+def test_daily_summaries_are_merged_in_as_many_tasks_as_their_rows_need(spark, folder, set_conf):
+    set_conf(TASK_ROWS_CONF, 100)
+    cells = ["'ph' AS reading_type", "DATE '2024-01-01' AS date", "false AS anomalous_reading", "9d AS battery_level"]
+    store, readings = Store(spark, folder.path), spark.range(2000).selectExpr("string(id) AS sensor_id", *cells)
+    merge_daily_summary(store, readings.withColumn("value", F.lit(1.0)), 1)
+    assert widest_stage(spark, lambda: merge_daily_summary(store, readings.withColumn("value", F.lit(3.0)), 2)) >= 40
+    assert store.daily_summary.read().groupBy("avg_value", "record_count").count().collect() == [(2.0, 2, 2000)]

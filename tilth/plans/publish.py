@@ -16,7 +16,7 @@ from tilth.concurrency import together
 from tilth.operators.averages import attach_means_by_date, means_lookup, with_revised_means
 from tilth.operators.localize import with_calendar
 from tilth.operators.lookup import GroupLookup
-from tilth.operators.partitioning import crowded_rows
+from tilth.operators.partitioning import crowded_rows, gathered_for_join
 from tilth.operators.summaries import merge_day_summaries, merge_series_summaries, summarize_days, summarize_series
 from tilth.plans.assess import QualityReport, assess
 from tilth.plans.audit import account_for
@@ -101,7 +101,7 @@ def add_to_history(store: Store, prepared: DataFrame, batch_id: int) -> None:
         means = revised_means(history.withColumn("changed", F.col("batch_id") >= batch_id))
         together(
             store.spark,
-            lambda: summary.merge(days, merge_day_summaries),
+            lambda: summary.merge(days, _merged_days),
             lambda: revise_readings(store, means, batch_id, prepared),
         )
 
@@ -110,7 +110,7 @@ def add_to_history(store: Store, prepared: DataFrame, batch_id: int) -> None:
 
 def merge_daily_summary(store: Store, prepared: DataFrame, batch_id: int) -> None:
     """Insert or update the series-days of the batch."""
-    store.daily_summary.merge(stage(summarize_days(prepared, batch_id), "days"), merge_day_summaries)
+    store.daily_summary.merge(stage(summarize_days(prepared, batch_id), "days"), _merged_days)
 
 
 def merge_sensor_summary(store: Store, prepared: DataFrame, batch_id: int) -> None:
@@ -155,5 +155,9 @@ def revise_readings(store: Store, lookup: GroupLookup, batch_id: int, prepared:
     readings.update_files(updates, SERIES, {"batch_id": batch_id}, added)
 
 
+def _merged_days(stored: DataFrame, days: DataFrame) -> DataFrame:
+    return merge_day_summaries(*gathered_for_join(stored, days, SERIES_DAY))
+
+
 def _as_stored(readings: DataFrame, batch_id: int) -> DataFrame:
     return with_calendar(readings).withColumn("batch_id", F.lit(batch_id).cast("long"))
