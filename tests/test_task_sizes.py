@@ -20,6 +20,7 @@ from tilth.operators.partitioning import CROWDED_ROWS_CONF, TASK_ROWS_CONF, per_
 from tilth.plans.publish import merge_daily_summary
 from tilth.queries import coverage_sql
 from tilth.queries.catalog import all_queries
+from tilth.storage.table import Table
 from tilth.streaming.job import StreamJob, ticks
 
 SENSORS, HOURS, TASK_ROWS = 400, 12, 120
@@ -159,3 +160,12 @@ def test_daily_summaries_are_merged_in_as_many_tasks_as_their_rows_need(spark, f
     merge_daily_summary(store, readings.withColumn("value", F.lit(1.0)), 1)
     assert widest_stage(spark, lambda: merge_daily_summary(store, readings.withColumn("value", F.lit(3.0)), 2)) >= 40
     assert store.daily_summary.read().groupBy("avg_value", "record_count").count().collect() == [(2.0, 2, 2000)]
+
+
+def test_upsert_takes_as_many_tasks_as_its_rows_need(spark, folder, set_conf):
+    set_conf(TASK_ROWS_CONF, 100)
+    old, new = (spark.range(start, start + 2000).withColumn("start", F.lit(start)) for start in (0, 500))
+    table = Table(folder / "table", old.schema)
+    table.upsert(old, ["id"])
+    assert widest_stage(spark, lambda: table.upsert(new, ["id"])) >= 40
+    assert dict(table.read().groupBy("start").count().collect()) == {0: 500, 500: 2000}

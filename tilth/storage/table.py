@@ -21,6 +21,7 @@ from pyspark.sql import Column, DataFrame, DataFrameWriter
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tilth.operators.partitioning import gathered_for_join
 from tilth.schema import BIGINT, STRING, struct
 from tilth.sources.file_tasks import connect
 from tilth.storage.location import Location, OwnFolder
@@ -314,7 +315,8 @@ class BatchTable:
 
 def upserted(stored: DataFrame, changes: DataFrame, keys: Sequence[str]) -> DataFrame:
     """``changes``, and the rows of ``stored`` whose keys are not among them."""
-    return stored.join(changes, list(keys), "left_anti").unionByName(changes.select(stored.columns))
+    old, new_keys = gathered_for_join(stored, changes.select(*keys), keys)
+    return old.join(new_keys, list(keys), "left_anti").unionByName(changes.select(stored.columns))
 
 
 def _drafts_of(table: Location) -> Location:
