@@ -18,7 +18,7 @@ from tilth import Store
 from tilth.operators.lookup import BROADCAST_BYTES_CONF, GroupLookup
 from tilth.operators.partitioning import CROWDED_ROWS_CONF, TASK_ROWS_CONF, per_series
 from tilth.plans.publish import merge_daily_summary
-from tilth.queries import coverage_sql, tables_sql
+from tilth.queries import coverage_sql, quality_sql, tables_sql
 from tilth.queries.catalog import all_queries
 from tilth.storage.table import Table
 from tilth.streaming.job import StreamJob, ticks
@@ -142,6 +142,7 @@ def widest_stage(spark: SparkSession, work: Callable[[], object]) -> int:
 BUSY_QUERIES = {
     "hourly_counts": coverage_sql.HOURLY_COUNTS,
     "upsert_sensor_summary": tables_sql.SENSOR_SUMMARY_OF_MONTHLY_BATCHES,
+    "dataset_overview": quality_sql.DATASET_OVERVIEW,
 }
 
 

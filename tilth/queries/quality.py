@@ -58,7 +58,7 @@ def anomaly_pct(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dataset_overview(spark: SparkSession, data_dir: str) -> DataFrame:
     """The number of distinct usable readings and of their sensors, and the list of their types."""
-    readings = per_series(Archive(spark, data_dir).readings(), distinct_usable_readings)
+    readings = per_series(Archive(spark, data_dir).readings(), distinct_usable_readings, finer=["timestamp"])
     return quality.overview(readings.groupBy(*SERIES).agg(F.count("*").alias("total_rows")))
 
 
