@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import timedelta
+
 import pyarrow.parquet as pq
 import pytest
 
@@ -60,3 +62,12 @@ def test_means_are_attached_by_date_in_one_shuffle_of_each_side_and_without_a_so
     plan = capsys.readouterr().out
     assert "Sort" not in plan
     assert plan.count("- Exchange") == 2
+
+
+def test_small_dates_are_spread_over_all_cores(spark):
+    cores = spark.sparkContext.defaultParallelism
+    times = [(utc(2024, 1, 1) + timedelta(days=day)).isoformat() for day in range(2 * cores)]
+    rows = [reading(time, 1.0, f"s{sensor}") for time in times for sensor in range(30)]
+    with_means, arranged = attach_means_by_date(prepare(frame(spark, rows), Rules()))
+    assert arranged
+    assert with_means.rdd.getNumPartitions() == cores

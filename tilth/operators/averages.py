@@ -98,11 +98,13 @@ def _dealt_with_means(readings: DataFrame, means: DataFrame) -> DataFrame:
     The time text is the widest column, so only its offset is shuffled and the text is written again afterwards.
     """
     spark, limit = readings.sparkSession, task_rows(readings.sparkSession)
+    days = sorted(means.groupBy(F.unix_date("date")).agg(F.sum("daily_record_count")).collect())
+    rows_per_core = sum(rows for _, rows in days) / spark.sparkContext.defaultParallelism
     shares, tasks, room = [], 0, 0
-    for day, rows in sorted(means.groupBy(F.unix_date("date")).agg(F.sum("daily_record_count")).collect()):
+    for day, rows in days:
         parts = math.ceil(rows / limit)
         if rows > room:
-            tasks, room = tasks + parts, limit
+            tasks, room = tasks + parts, min(limit, rows_per_core)
         room -= rows
         shares.append({"_day": day, "_first_task": tasks - parts, "_parts": parts})
 
