@@ -14,7 +14,7 @@ from tests import brute_force
 from tests.compare import rows_of
 from tests.samples import UNPARSABLE_TIMES, frame, reading, utc
 from tilth.functions.clock import hour_number, hour_of_day, hour_start
-from tilth.functions.time_text import is_time_text, try_to_instant
+from tilth.functions.time_text import is_time_text, offset_of, to_local_text, try_to_instant
 from tilth.operators.localize import count_unparsable, localize, parse_timestamps, with_calendar
 
 ZONES = ["Asia/Kolkata", "Asia/Kathmandu", "America/New_York", "America/St_Johns", "Pacific/Kiritimati", "UTC"]
@@ -98,3 +98,11 @@ def test_clock_agrees_with_zoneinfo_across_clock_changes(spark, zone):
         hour = instant - timedelta(minutes=local.minute, seconds=local.second)
         expected.add((instant, instant, f"{local:%Y-%m-%dT%H:%M:%S%z}", local.date(), local.hour, hour))
     assert set(rows_of(clock)) == expected
+
+
+def test_offset_is_read_without_writing_the_text_for_a_null_test(spark, capsys):
+    instant = F.timestamp_seconds(F.nullif(F.col("id"), F.lit(1)))
+    offsets = spark.range(2).select(offset_of(to_local_text(instant, "America/St_Johns")).alias("offset"))
+    offsets.explain()
+    assert "isnull(concat" not in capsys.readouterr().out
+    assert offsets.collect() == [(-12_600,), (None,)]
