@@ -14,7 +14,7 @@ from tilth.sources.archive import Archive
 def hourly_counts(spark: SparkSession, data_dir: str, *, zone: str = DEFAULT_ZONE) -> DataFrame:
     """The number of distinct readings of each series per local clock hour."""
     raw = Archive(spark, data_dir).readings()
-    return per_series(raw, lambda rows: hourly.hourly_counts(distinct_usable_readings(rows), zone), finer=["timestamp"])
+    return per_series(raw, distinct_usable_readings, ["timestamp"], then=lambda rows: hourly.hourly_counts(rows, zone))
 
 
 def hourly_spine(spark: SparkSession, data_dir: str, *, zone: str = DEFAULT_ZONE) -> DataFrame:
