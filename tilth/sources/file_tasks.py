@@ -35,6 +35,7 @@ Batches = Iterable[pa.RecordBatch]
 
 _ROWS_PER_BATCH = 10_000
 _CELLS_PER_BATCH = 1_000_000
+_BYTES_PER_BATCH = 8 << 20
 _MAX_MILLISECONDS = (2**63 - 1) // 1000
 # Arrow reports damaged content in all these ways. Only those of the second line are about the file when opening it.
 _DECODING_ERRORS = (pa.ArrowException, OSError, ValueError)
@@ -88,6 +89,25 @@ def scan_pieces(
         check_pages: Whether to read more than the footer.
         accepted: Rows are converted only if the file has all these columns, each of one of the given kinds.
     """
+    return _joined(_scanned(batches, schema, check_pages, accepted))
+
+
+def _joined(batches: Batches) -> Iterator[pa.RecordBatch]:
+    """Send the rows of small files together, since each batch has a fixed cost on its way to the JVM."""
+    waiting, rows, size = [], 0, 0
+    for batch in batches:
+        waiting.append(batch)
+        rows, size = rows + batch.num_rows, size + batch.get_total_buffer_size()
+        if rows >= _ROWS_PER_BATCH or size >= _BYTES_PER_BATCH:
+            yield from pa.Table.from_batches(waiting).combine_chunks().to_batches()
+            waiting, rows, size = [], 0, 0
+    if waiting:
+        yield from pa.Table.from_batches(waiting).combine_chunks().to_batches()
+
+
+def _scanned(
+    batches: Batches, schema: pa.Schema, check_pages: bool, accepted: Mapping[str, Collection[str]]
+) -> Iterator[pa.RecordBatch]:
     connection = cache(connect)
     for batch in batches:
         findings = []
